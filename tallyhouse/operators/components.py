@@ -1,0 +1,77 @@
+"""Connected components of rows that are linked by shared values.
+
+The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which
+needs a number of passes that is polylogarithmic in the length of the longest chain. An edge always
+leads from a ``node`` to a smaller ``parent``. No step lists the neighbours of a node, so a value
+that a third of all rows share costs no more than its rows.
+"""
+
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.skew import lookup
+from tallyhouse.storage.scratch import checkpoint
+
+_ARROW_BATCHES_AT_ONCE = 200
+
+
+def connected_components(rows: DataFrame, node: str, links: str, name: str) -> DataFrame:
+    """Replace ``links`` by ``name``: the lowest ``node`` that chains of shared values lead to.
+
+    ``node`` is a unique integer column and ``links`` an array, in which nulls link nothing.
+    """
+    holders = rows.select(F.col(node).alias("node"), F.explode(links).alias("link")).dropna()
+    hubs = holders.groupBy("link").agg(F.min("node").alias("parent"))
+    edges = _settle(lookup(holders, hubs, ["link"], "inner"))
+    while not _is_star_forest(edges):
+        edges = _settle(_small_star(_large_star(edges)))
+    labels = edges.toDF(node, name)
+    return rows.drop(links).join(labels, node, "left").withColumn(name, F.coalesce(name, node))
+
+
+def _lowest_parents(edges: DataFrame, key: str) -> DataFrame:
+    return edges.groupBy(F.col("node").alias(key)).agg(F.min("parent").alias("lowest"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Move every edge from its parent on to that parent's lowest parent."""
+    moved = lookup(edges, _lowest_parents(edges, "parent"), ["parent"])
+    return moved.select("node", F.coalesce("lowest", "parent").alias("parent"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Keep each node's lowest parent, and attach its other parents to that one."""
+    moved = lookup(edges, _lowest_parents(edges, "node"), ["node"])
+    child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
+    return moved.select(child.alias("node"), F.col("lowest").alias("parent"))
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether every node with a parent has no other edge, which makes that parent its root."""
+    ends = edges.select(F.posexplode(F.array("node", "parent")).alias("end", "id"))
+    uses = ends.groupBy("id").agg(F.count("*").alias("edges"), F.min("end").alias("first_end"))
+    return uses.where((F.col("first_end") == 0) & (F.col("edges") > 1)).isEmpty()
+
+
+def _settle(edges: DataFrame) -> DataFrame:
+    """Drop loops and repeats, shortcut the chains within each partition, and cut the lineage."""
+
+    def shortcut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while portion := list(islice(batches, _ARROW_BATCHES_AT_ONCE)):
+            ids, index = np.unique(pd.concat(portion).to_numpy(), return_inverse=True)
+            ends = index.reshape(-1, 2)
+            root = np.arange(len(ids))
+            while np.any((roots := root[ends])[:, 0] != roots[:, 1]):
+                np.minimum.at(root, roots.max(axis=1), roots.min(axis=1))
+                while np.any((jumped := root[root]) != root):
+                    root = jumped
+            is_child = ids[root] != ids
+            yield pd.DataFrame({"node": ids[is_child], "parent": ids[root][is_child]})
+
+    distinct = edges.select("node", "parent").where(F.col("node") != F.col("parent")).distinct()
+    return checkpoint(distinct.mapInPandas(shortcut, "node bigint, parent bigint"))

@@ -1,0 +1,89 @@
+"""All pairs of names within two edits of each other, without comparing every pair.
+
+A name is cut into five segments. Two edits touch at most two of them, so the other three appear
+unchanged, and at known offsets, in any close name. Those three are the key of a block, and only
+names in one block are compared. This extends the pigeonhole argument of Li et al., "Pass-Join"
+(2011), from one intact segment to all of them.
+
+Names that agree in the three segments are close only if the rest of them is. So a crowded block
+is not paired up, but cut again on that rest, until it is small. No pair is ever missed.
+"""
+
+from itertools import combinations, pairwise
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.frames import stack
+from tallyhouse.operators.skew import lookup
+from tallyhouse.storage.scratch import checkpoint
+
+MAX_EDITS = 2
+_SEGMENTS = 5
+_CROWDED_BLOCK = 200
+
+# A cut leaves out segments i and j. In the other name, the first of them may have grown by `shift`
+# characters and both together by `growth`. Between neighbours there is nothing to shift.
+_OFFSETS = range(-MAX_EDITS, MAX_EDITS + 1)
+_TARGET_CUTS = [(i, j, 0, 0) for i, j in combinations(range(_SEGMENTS), 2)]
+_QUERY_CUTS = [
+    (i, j, shift, growth)
+    for i, j in combinations(range(_SEGMENTS), 2)
+    for growth in _OFFSETS
+    for shift in ([0] if j == i + 1 else _OFFSETS)
+    if abs(shift) + abs(growth - shift) <= MAX_EDITS
+]
+
+
+def close_names(
+    queries: DataFrame, targets: DataFrame, crowded_block: int = _CROWDED_BLOCK
+) -> DataFrame:
+    """Each ``query`` with every ``target`` at a Levenshtein ``distance`` of two or less.
+
+    The inputs hold the distinct, non-null texts ``query`` and ``target``.
+    """
+    whole = F.lit(0).cast("bigint").alias("block")
+    queries = queries.select("query", F.col("query").alias("rest"), whole)
+    targets = targets.select("target", F.col("target").alias("rest"), whole)
+    candidates = []
+    while True:
+        queries, targets = _cut(queries, _QUERY_CUTS), _cut(targets, _TARGET_CUTS)
+        sizes = targets.where(F.length("rest") > MAX_EDITS).groupBy("block").count()
+        crowded = checkpoint(sizes.where(F.col("count") > crowded_block).select("block"))
+        if crowded.isEmpty():
+            candidates.append(_pair_up(queries, targets))
+            return stack(candidates).distinct()
+        candidates.append(_pair_up(queries, lookup(targets, crowded, ["block"], "left_anti")))
+        queries = checkpoint(lookup(queries, crowded, ["block"], "left_semi").distinct())
+        targets = checkpoint(lookup(targets, crowded, ["block"], "left_semi"))
+
+
+def _cut(names: DataFrame, cuts: list[tuple[int, int, int, int]]) -> DataFrame:
+    """Each name once per cut, in the ``block`` of what is kept and with the ``rest`` left out."""
+    listed = ", ".join(f"struct{cut}" for cut in cuts)
+    cut = names.select("*", F.expr(f"inline(array({listed}))").alias("i", "j", "shift", "growth"))
+    i, j, shift, growth = map(F.col, ("i", "j", "shift", "growth"))
+    target_length = F.length("rest") - growth
+
+    def start(segment: Column) -> Column:
+        return (target_length * segment / _SEGMENTS).cast("int")
+
+    bounds = [
+        F.lit(0),
+        start(i),
+        start(i + 1) + shift,
+        start(j) + shift,
+        start(j + 1) + growth,
+        F.length("rest"),
+    ]
+    head, first, middle, second, tail = (
+        F.col("rest").substr(begin + 1, end - begin) for begin, end in pairwise(bounds)
+    )
+    block = F.xxhash64("block", target_length, i, j, head, middle, tail)
+    return cut.withColumns({"block": block, "rest": F.concat(first, second)}).select(*names.columns)
+
+
+def _pair_up(queries: DataFrame, targets: DataFrame) -> DataFrame:
+    pairs = queries.drop("rest").join(targets.drop("rest"), "block")
+    distance = F.levenshtein("query", "target", MAX_EDITS).alias("distance")
+    return pairs.select("query", "target", distance).where(F.col("distance") >= 0)

@@ -1,0 +1,30 @@
+"""Small helpers for shaping DataFrames."""
+
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of ``frames``, aligned by column name. Absent columns become null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def empty(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows that the optimizer knows to be empty."""
+    fields = StructType.fromDDL(schema).fields
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+    return spark.range(1).select(*nulls).limit(0)
+
+
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """``rows``, with the costly columns ``names`` evaluated only once per row.
+
+    Spark copies a column's expression into every filter that mentions it, so a parse would run
+    again for each of them. It copies nothing past a generator, and this one yields a single row.
+    """
+    packed = rows.withColumn("_computed", F.explode(F.array(F.struct(*names))))
+    return packed.withColumns({name: F.col("_computed")[name] for name in names}).drop("_computed")

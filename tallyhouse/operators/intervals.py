@@ -1,0 +1,49 @@
+"""Counting overlapping time slots without forming pairs."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.times import MINUTES_PER_DAY
+
+SLOT = ("day", "start", "end")
+
+
+def count_overlaps(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Each distinct slot and, in ``name``, how many other rows overlap a row in that slot.
+
+    Rows overlap if they have equal ``keys`` and each starts before the other ends. ``start`` and
+    ``end`` are minutes from the beginning of ``day``; a slot is shorter than a day but not empty.
+
+    The slots that overlap one are those that start before it ends, less those that have ended when
+    it starts. Both are running counts along one day, over distinct slots, so the minutes of a day
+    bound the window however many rows a key has.
+    """
+    slots = rows.groupBy(*keys, *SLOT).agg(F.count("*").alias("copies"))
+
+    def event(days_later: int, minute: Column, is_start: bool) -> Column:
+        return F.struct(
+            F.date_add("day", days_later).alias("on"),
+            minute.alias("minute"),
+            F.lit(is_start).alias("is_start"),
+        )
+
+    # A slot that runs past midnight is also under way on the next day, from before it begins.
+    same_day = [event(0, F.col("start"), True), event(0, F.col("end"), False)]
+    next_day = [event(1, F.lit(-1), True), event(1, F.col("end") - MINUTES_PER_DAY, False)]
+    runs_on = F.col("end") > MINUTES_PER_DAY
+    events = F.when(runs_on, F.array(*same_day, *next_day)).otherwise(F.array(*same_day))
+
+    # At equal minutes ends sort first, because touching isn't overlapping.
+    so_far = Window.partitionBy(*keys, "on").orderBy("minute", "is_start")
+    started = F.sum(F.when(F.col("is_start"), F.col("copies")).otherwise(0)).over(so_far)
+    ended = F.sum(F.when(F.col("is_start"), 0).otherwise(F.col("copies"))).over(so_far)
+    # Slots that both run past the same midnight have met on the day before.
+    share = F.when(F.col("minute") < 0, -started).when(F.col("is_start"), -ended).otherwise(started)
+    return (
+        slots.select("*", F.inline(events))
+        .withColumn("share", share)
+        .groupBy(*keys, *SLOT)
+        .agg((F.sum("share") - 1).alias(name))
+    )

@@ -1,0 +1,75 @@
+"""Gap-free numbering that never sorts a whole table or a whole payer in one task."""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.numbers import money
+from tallyhouse.operators.skew import lookup, repeat_rows
+from tallyhouse.schemas import PAYER
+from tallyhouse.storage.scratch import checkpoint
+
+# monotonically_increasing_id counts a partition's rows in its lowest 33 bits.
+_ROW_BITS = 33
+
+
+def rank_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all ``rows`` from 1 by ``order``, in the new column ``name``.
+
+    Each range partition is sorted and numbered on its own, then shifted by the sizes of the
+    partitions before it; only those sizes are collected. Range bounds are sampled, so the
+    partitions are checkpointed to give every later reader, and every retry, the same numbers.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = checkpoint(ordered.withColumn("_place", F.monotonically_increasing_id()))
+    partition = F.shiftright("_place", _ROW_BITS).cast("int")
+    sizes = dict(placed.groupBy(partition).count().collect())
+    starts = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=1)
+    start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})")[partition]
+    within = F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
+    return placed.withColumn(name, start + within).drop("_place")
+
+
+def _sum_before(value: str, window: WindowSpec) -> Column:
+    running = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(value).over(running) - F.col(value)
+
+
+def number_charges(charges: DataFrame, day: str, order: Sequence[str]) -> DataFrame:
+    """Number each payer's charges by ``day``, then ``order``, then ``price``.
+
+    The result has those columns, the payer, ``line_no`` and the running ``balance``. A shared tab
+    can hold a third of all charges, so the work is split three ways: equal charges are counted
+    first, each day's different lines are ordered on their own, and only one total per day is
+    accumulated along the payer.
+    """
+    lines = charges.groupBy(*PAYER, day, *order, "price").agg(
+        F.count("*").alias("copies"), F.sum("price").alias("amount")
+    )
+    days = lines.groupBy(*PAYER, day).agg(
+        F.sum("copies").alias("copies"), F.sum("amount").alias("amount")
+    )
+    along_payer = Window.partitionBy(*PAYER).orderBy(day)
+    carried = days.select(
+        *PAYER,
+        day,
+        _sum_before("copies", along_payer).alias("lines_before"),
+        _sum_before("amount", along_payer).alias("amount_before"),
+    )
+    along_day = Window.partitionBy(*PAYER, day).orderBy(*order, "price")
+    placed = lookup(lines, carried, [*PAYER, day]).withColumns(
+        {
+            "lines_before": F.col("lines_before") + _sum_before("copies", along_day),
+            "amount_before": money(F.col("amount_before") + _sum_before("amount", along_day)),
+        }
+    )
+    return repeat_rows(placed, [*PAYER, "lines_before"]).select(
+        *PAYER,
+        (F.col("lines_before") + F.col("copy")).alias("line_no"),
+        day,
+        *order,
+        "price",
+        money(F.col("amount_before") + F.col("price") * F.col("copy")).alias("balance"),
+    )

@@ -1,0 +1,104 @@
+"""Pairs of short texts that share most of their character trigrams.
+
+Equal texts are handled once. The different ones are put into buckets by MinHash bands, and only
+those in one bucket are compared, exactly. A pair of similarity 0.8 shares a bucket 99.2 times in
+a hundred, and one of similarity 1 always does.
+
+A crowded bucket is not paired up. It is split by the prefix filter of Chaudhuri et al., "A
+Primitive Operator for Similarity Joins" (2006), which loses no qualifying pair.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.skew import fan_out, lookup
+from tallyhouse.storage.scratch import checkpoint
+
+_GRAM = 3
+_BANDS = 16
+_HASHES_PER_BAND = 6
+_CROWDED_BUCKET = 100
+
+
+def similar_pairs(
+    rows: DataFrame, threshold: float = 0.8, crowded_bucket: int = _CROWDED_BUCKET
+) -> DataFrame:
+    """Pairs ``id_a < id_b`` of rows whose ``text`` has a ``similarity`` of ``threshold`` or more.
+
+    The similarity is the Jaccard index of the trigram sets. The bands are sized for thresholds
+    from 0.8 up; lower ones miss more pairs.
+    """
+    rows = rows.select("id", "text").where(F.length("text") >= _GRAM)
+    texts = checkpoint(rows.groupBy("text").agg(F.count("*").alias("copies")))
+    candidates = _candidates(texts, threshold, crowded_bucket)
+
+    grams = candidates.withColumns({"a": _grams("text_a"), "b": _grams("text_b")})
+    similarity = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
+    scored = grams.select("text_a", "text_b", similarity.alias("similarity"))
+    repeated = texts.where(F.col("copies") > 1).select("text", "text", F.lit(1.0))
+    text_pairs = scored.where(F.col("similarity") >= threshold).union(repeated)
+
+    pairs = fan_out(text_pairs, rows.toDF("first", "text_a"), ["text_a"])
+    pairs = fan_out(pairs, rows.toDF("second", "text_b"), ["text_b"])
+    once = (F.col("text_a") != F.col("text_b")) | (F.col("first") < F.col("second"))
+    return pairs.where(once).select(
+        F.least("first", "second").alias("id_a"),
+        F.greatest("first", "second").alias("id_b"),
+        "similarity",
+    )
+
+
+def _grams(text: str) -> Column:
+    starts = F.sequence(F.lit(1), F.length(text) - _GRAM + 1)
+    return F.array_distinct(F.transform(starts, lambda at: F.col(text).substr(at, F.lit(_GRAM))))
+
+
+def _buckets(texts: DataFrame) -> DataFrame:
+    """Each ``text`` with the ``bucket`` of each of its bands."""
+    seeds = range(_BANDS * _HASHES_PER_BAND)
+    grams = texts.select("text", F.explode(_grams("text")).alias("gram"))
+    minima = (
+        grams.withColumn("gram", F.xxhash64("gram"))
+        .groupBy("text")
+        .agg(*(F.expr(f"min(xxhash64({seed}, gram)) AS min_{seed}") for seed in seeds))
+    )
+    bands = [
+        F.xxhash64(*(f"min_{seed}" for seed in seeds[band::_BANDS])) for band in range(_BANDS)
+    ]
+    return minima.select("text", F.explode(F.array(*bands)).alias("bucket"))
+
+
+def _candidates(texts: DataFrame, threshold: float, crowded_bucket: int) -> DataFrame:
+    """The distinct pairs ``text_a < text_b`` that are worth comparing."""
+    buckets = checkpoint(_buckets(texts))
+    sizes = buckets.groupBy("bucket").count().where(F.col("count") > 1)
+    shared = checkpoint(lookup(buckets, sizes, ["bucket"], "inner"))
+
+    def sides(members: DataFrame) -> list[DataFrame]:
+        return [members.select("bucket", F.col("text").alias(f"text_{side}")) for side in "ab"]
+
+    left, right = sides(shared.where(F.col("count") <= crowded_bucket))
+    pairs = left.join(right, "bucket")
+    crowded = shared.where(F.col("count") > crowded_bucket)
+    if not crowded.isEmpty():
+        pairs = pairs.unionByName(fan_out(*sides(_by_rare_grams(crowded, threshold)), ["bucket"]))
+    return pairs.where(F.col("text_a") < F.col("text_b")).drop("bucket").distinct()
+
+
+def _by_rare_grams(members: DataFrame, threshold: float) -> DataFrame:
+    """Split each bucket by the grams that are rarest within it.
+
+    A text may lack only so many of a similar text's grams. If both list theirs in the same order,
+    they therefore share one that stands near the front of both lists.
+    """
+    grams = members.withColumn("grams", _grams("text")).select(
+        "bucket", "text", F.size("grams").alias("size"), F.explode("grams").alias("gram")
+    )
+    counted = lookup(grams, grams.groupBy("bucket", "gram").count(), ["bucket", "gram"])
+    rarity = F.row_number().over(Window.partitionBy("bucket", "text").orderBy("count", "gram"))
+    # The margin keeps a product such as 0.8 * 35 from being rounded up past a whole number.
+    front = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9) + 1
+    rare = counted.withColumn("rarity", rarity).where(F.col("rarity") <= front)
+    return rare.where(F.col("count") > 1).select(
+        "text", F.xxhash64("bucket", "gram").alias("bucket")
+    )

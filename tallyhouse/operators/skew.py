@@ -1,0 +1,95 @@
+"""Joins and expansions that stay parallel when one key holds a large share of all rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.frames import stack
+from tallyhouse.storage.scratch import checkpoint
+
+_COPIES_PER_CHUNK = 10_000
+_ROWS_PER_TILE_SIDE = 256
+_SIDES = ("_left", "_right")
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a ``table`` with one row per key.
+
+    Null keys match each other. Adaptive execution splits a hot key's rows over many tasks, but
+    only if both sides come straight from a shuffle, and a ``table`` that was aggregated by
+    ``keys`` would enter a plain join without one. The null-safe condition has its own
+    partitioning, so both sides are shuffled and the split always applies. Whether ``table`` is
+    small enough to broadcast instead is left to Spark's size check.
+    """
+    aliases = {key: f"_lookup_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal rows that are small but will cause much work over all shuffle partitions.
+
+    The explicit count stops adaptive execution from packing them together again by size.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys)
+
+
+def repeat_rows(
+    rows: DataFrame, keys: Sequence[str], chunk_size: int = _COPIES_PER_CHUNK
+) -> DataFrame:
+    """Give each row as often as its ``copies`` column says, numbered from 1 in ``copy``.
+
+    This undoes the counting of equal rows. Large counts are cut into chunks that are dealt out by
+    ``keys``, so no task produces a whole group of copies.
+    """
+    first_copies = F.sequence(F.lit(1).cast("bigint"), "copies", F.lit(chunk_size).cast("bigint"))
+    chunks = spread(rows.withColumn("_first", F.explode(first_copies)), *keys, "_first")
+    last_copy = F.least(F.col("_first") + chunk_size - 1, F.col("copies"))
+    numbered = chunks.withColumn("copy", F.explode(F.sequence("_first", last_copy)))
+    return numbered.drop("_first", "copies")
+
+
+def fan_out(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    tile_size: int = _ROWS_PER_TILE_SIDE,
+) -> DataFrame:
+    """An inner or left join for keys that may be frequent on both sides. Null keys don't match.
+
+    The result of such a key is far larger than its input, which adaptive execution can't see. So
+    each side of a frequent key is salted into parts of about ``tile_size`` rows, and every pair of
+    parts is joined under a key of its own. Other keys are neither salted nor copied.
+    """
+    keys = list(keys)
+    # Equal rows need different salts. The checkpoints keep a row's salt the same in every retry.
+    salt = F.xxhash64(F.monotonically_increasing_id())
+    left = checkpoint(left.withColumn("_left", salt))
+    right = checkpoint(right.dropna(subset=keys).withColumn("_right", salt))
+    parts = (
+        stack([left.select(*keys, "_left"), right.select(*keys, "_right")])
+        .groupBy(*keys)
+        .agg(*(F.ceil(F.count(side) / tile_size).alias(f"{side}_parts") for side in _SIDES))
+    )
+    frequent = parts.where(F.col("_left_parts") * F.col("_right_parts") > 1)
+    if frequent.isEmpty():
+        return left.join(right, keys, how).drop(*_SIDES)
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_parts, other_parts = (F.coalesce(f"{side}_parts", F.lit(1)) for side in (own, other))
+        placed = lookup(rows, frequent, keys).withColumns(
+            {own: F.pmod(own, own_parts), "_is_tiled": F.isnotnull(f"{own}_parts")}
+        )
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), other_parts - 1)))
+        return spread(copied.drop("_left_parts", "_right_parts"), *tile)
+
+    tile = [*keys, *_SIDES, "_is_tiled"]
+    partners = tiled(right, "_right", "_left").withColumn("_is_matched", F.lit(True))
+    joined = tiled(left, "_left", "_right").join(partners, tile, how)
+    # A tiled key always has partners, even if chance left one of its parts empty.
+    return joined.where(F.col("_is_matched") | ~F.col("_is_tiled")).drop(
+        *_SIDES, "_is_tiled", "_is_matched"
+    )

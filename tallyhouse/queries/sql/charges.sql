@@ -1,0 +1,2 @@
+-- uses: open_rows
+SELECT * FROM open_rows WHERE reason IS NULL

@@ -1,0 +1,2 @@
+-- uses: directory_versions
+SELECT * EXCLUDE (age) FROM directory_versions WHERE age = 'old'

@@ -1,0 +1,2 @@
+-- uses: typed_rows
+SELECT * FROM typed_rows WHERE origin = 'export'

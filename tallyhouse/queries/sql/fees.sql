@@ -1,0 +1,2 @@
+-- uses: open_bookings
+SELECT * FROM open_bookings WHERE reason IS NULL

@@ -1,0 +1,55 @@
+"""The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
+
+import uuid
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether some file matches the glob ``pattern``."""
+    file_system, path = _resolve(spark, pattern)
+    return bool(file_system.globStatus(path))
+
+
+def read_text(spark: SparkSession, location: str) -> str | None:
+    """The content of a small UTF-8 file, or ``None`` if there is no such file."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        return None
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make a small file appear whole, by writing a draft and renaming it.
+
+    Raises:
+        FileExistsError: if ``location`` is taken. The file there is left as it is.
+    """
+    file_system, path = _resolve(spark, location)
+    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if file_system.exists(path) or not file_system.rename(draft, path):
+        raise FileExistsError(location)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Create a folder with a new, random name that lasts until the application ends."""
+    location = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return file_system.makeQualified(path).toString()

@@ -1,0 +1,48 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.storage.files import make_temporary_folder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints.
+
+    Only a session on a single machine may leave it unset; that one gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="tallyhouse-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder within the shared one, for the lifetime of the application."""
+    return make_temporary_folder(spark, shared_folder(spark), label)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and cut their lineage. The cheaper choice for narrow rows."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now into a scratch Parquet table.
+
+    Unlike a checkpoint, the table lets each reader skip columns and rows, and tells Spark its
+    true size.
+    """
+    spark = rows.sparkSession
+    location = f"{scratch_folder(spark, 'table')}/rows"
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
