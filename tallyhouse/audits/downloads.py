@@ -57,7 +57,7 @@ def _successions(files: DataFrame) -> DataFrame:
 def diff_successive_exports(records: DataFrame) -> DataFrame:
     """How many purchases each download added, dropped, kept and newly shows as paid."""
     held = checkpoint(
-        records.groupBy("file_id", "site", "exported_at", text_key(PURCHASE_IDENTITY)).agg(
+        records.groupBy("file_id", "site", "exported_at", text_key(*PURCHASE_IDENTITY)).agg(
             (F.count_if(is_paid()) > 0).alias("paid")
         )
     )

@@ -9,6 +9,7 @@ from tallyhouse.functions.numbers import money
 from tallyhouse.operators.frames import computed_once, stack
 from tallyhouse.operators.invoices import revenue_items
 from tallyhouse.operators.skew import lookup
+from tallyhouse.storage.scratch import checkpoint
 
 # Sequences stay below 2^60, so three levels of blocks of 2^20 cover every series.
 _BLOCK_BITS = 20
@@ -30,9 +31,8 @@ def invoice_number_gaps(invoices: DataFrame) -> DataFrame:
         spans = spans.withColumn("block", F.shiftright("low", level * _BLOCK_BITS))
         previous = F.lag("high").over(Window.partitionBy("series", "block").orderBy("low"))
         gaps.append(spans.select("series", previous.alias("previous"), "low"))
-        spans = spans.groupBy("series", "block").agg(
-            F.min("low").alias("low"), F.max("high").alias("high")
-        )
+        blocks = spans.groupBy("series", "block")
+        spans = checkpoint(blocks.agg(F.min("low").alias("low"), F.max("high").alias("high")))
     gaps.append(spans.select("series", F.lit(0).alias("previous"), "low"))
     missing = F.col("low") - F.col("previous") - 1
     return (

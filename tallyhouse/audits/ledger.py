@@ -12,6 +12,7 @@ from tallyhouse.operators.invoices import revenue_items
 from tallyhouse.operators.ledger import (
     ROW_KEY,
     compact,
+    join_on_key,
     mark_billed,
     open_rows,
     row_key,
@@ -30,6 +31,7 @@ from tallyhouse.operators.routing import is_billable
 from tallyhouse.operators.skew import lookup
 from tallyhouse.operators.statements import PAYER_DAY, date_range, payer_amounts
 from tallyhouse.schemas import PAYER
+from tallyhouse.storage.scratch import materialize
 
 _SAME_SALE = (*PAYER, "purchased_at", "product")
 
@@ -143,7 +145,7 @@ def invoiced_but_still_open(
 
 def paid_after_billing(purchases: DataFrame, ledger: DataFrame) -> DataFrame:
     """Purchases that were invoiced while unpaid and now show as paid, so may be paid twice."""
-    key = row_key(_all_but_status(purchases))
+    key = row_key(*_all_but_status(purchases))
     paid_twice = rows_in(purchases.where(is_paid()), filter_unpaid(ledger), key)
     return parse_quantities(parse_prices(paid_twice)).select(*_SAME_SALE, "quantity", "price")
 
@@ -154,8 +156,8 @@ def changed_after_billing(purchases: DataFrame, ledger: DataFrame) -> DataFrame:
     One was ``edited`` if open purchases of the same payer, time and product have taken its place,
     which would be billed again; otherwise it was ``deleted`` and needs a credit.
     """
-    gone = rows_not_in(filter_unpaid(ledger), purchases, row_key(_all_but_status(purchases)))
-    sale = row_key(_SAME_SALE)
+    gone = rows_not_in(filter_unpaid(ledger), purchases, row_key(*_all_but_status(purchases)))
+    sale = row_key(*_SAME_SALE)
     successors = (
         parse_prices(open_rows(purchases, ledger))
         .groupBy(sale)
@@ -174,15 +176,24 @@ def changed_after_billing(purchases: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def masked_repeat_purchases(purchases: DataFrame, ledger: DataFrame) -> DataFrame:
     """Groups of equal unpaid purchases that outnumber the ledger rows which cancel them all."""
-    key = row_key(purchases.columns)
-    recorded = filter_unpaid(ledger).groupBy(key).agg(F.count("*").alias("ledger_copies"))
-    smallest = [F.min(name).alias(name) for name in (*_SAME_SALE, "quantity_text", "price_text")]
-    exported = filter_unpaid(purchases).groupBy(key).agg(*smallest, F.count("*").alias("copies"))
-    repeated = exported.where(F.col("copies") > 1).withColumnRenamed("copies", "export_copies")
-    groups = repeated.join(recorded.hint("merge"), ROW_KEY)
+    key = row_key(*purchases.columns)
+    unpaid = filter_unpaid(purchases).select("*", key)
+    sides = unpaid.select(ROW_KEY, F.lit(True).alias("is_export")).union(
+        filter_unpaid(ledger).select(key, F.lit(False))
+    )
+    counts = sides.groupBy(ROW_KEY).agg(
+        F.count_if("is_export").alias("export_copies"),
+        F.count_if(~F.col("is_export")).alias("ledger_copies"),
+    )
     hidden = F.col("export_copies") - F.col("ledger_copies")
-    # All spellings of a group parse alike, so only the few groups that matter are parsed.
-    return valid_purchases(groups.where(hidden > 0)).select(
+    # Only keys are counted. Stored, the few that matter can be broadcast to fetch their values.
+    masked = materialize(counts.where((F.col("ledger_copies") > 0) & (hidden > 0)))
+    groups = (
+        valid_purchases(lookup(unpaid, masked, [ROW_KEY], "inner"))
+        .groupBy(*masked.columns, "purchase_time", "price")
+        .agg(*(F.min(name).alias(name) for name in (*PAYER, "product")))
+    )
+    return groups.select(
         *PAYER,
         "purchase_time",
         "product",
@@ -195,7 +206,8 @@ def masked_repeat_purchases(purchases: DataFrame, ledger: DataFrame) -> DataFram
 
 def ledger_number_drift(purchases: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per payer, what a plain text comparison would bill again because numbers were respelled."""
-    ledger = filter_unpaid(ledger)
-    respelled = rows_not_in(filter_unpaid(purchases), ledger, text_key(purchases.columns))
-    drifted = rows_in(respelled, ledger, row_key(purchases.columns))
+    key, spelling = row_key(*purchases.columns), text_key(*purchases.columns)
+    recorded = filter_unpaid(ledger).groupBy(key).agg(F.collect_set(spelling).alias("spellings"))
+    cancelled = join_on_key(filter_unpaid(purchases), recorded, key, "inner")
+    drifted = cancelled.where(~F.array_contains("spellings", spelling))
     return payer_amounts(valid_purchases(drifted), *date_range("purchase_date"))

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.learning.segments import TIMES_OF_DAY, time_of_day
 from tallyhouse.operators.frames import computed_once
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import hot_keys, lookup
 from tallyhouse.schemas import PAYER
-from tallyhouse.storage.scratch import checkpoint
+from tallyhouse.storage.scratch import materialize
 
 # Each check gives 1 at its limit: a price per unit three times off the product's median, a
 # quantity four standard deviations above the payer's, a day half a year outside the export's bulk,
@@ -35,7 +35,7 @@ def flag_unusual_purchases(purchases: DataFrame) -> DataFrame:
 
     ``purchases`` are valid and typed. The score is the worst check's result, from 1 upward.
     """
-    features = checkpoint(purchases.select(*_SHOWN, "is_open")).withColumns(
+    features = materialize(purchases.select(*_SHOWN, "is_open")).withColumns(
         {
             "size": F.log(F.greatest(F.abs(F.col("quantity").cast("double")), F.lit(1.0))),
             "unit_price": F.try_divide(F.col("price").cast("double"), "quantity"),
@@ -61,7 +61,9 @@ def flag_unusual_purchases(purchases: DataFrame) -> DataFrame:
     )
 
     checks = _checks(club)
-    judged = lookup(lookup(features.where("is_open"), payers, PAYER), products, ["product"])
+    judged = features.where("is_open")
+    judged = lookup(judged, materialize(payers), PAYER, salted=hot_keys(judged, *PAYER))
+    judged = lookup(judged, materialize(products), ["product"])
     judged = computed_once(judged.withColumns(checks), *checks)
     reasons = F.concat_ws(", ", *(F.when(F.col(name) >= 1, name) for name in checks))
     worst = F.greatest(*checks)

@@ -17,9 +17,11 @@ from tallyhouse.functions.people import clean_postcode, fold_name, loose_iban, l
 from tallyhouse.functions.text import or_null, shared_value
 from tallyhouse.operators.contacts import members_and_guests
 from tallyhouse.operators.edit_distance import close_names
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.routing import unmatched_payers
 from tallyhouse.operators.skew import fan_out, lookup
 from tallyhouse.schemas import PAYER
+from tallyhouse.session import side_by_side
 from tallyhouse.storage.scratch import checkpoint
 
 PAIR = (*PAYER, "contact_id")
@@ -178,17 +180,22 @@ def link_held_payers(
     matcher trained on all ``reviews``. A payer without any gets one row without a contact.
     ``is_likely`` marks the proposals that are more probably right than wrong.
     """
-    payers = checkpoint(unmatched_payers(routed).select(*PAYER, "amount"))
+    spark = routed.sparkSession
+    payers, matcher = side_by_side(
+        spark,
+        lambda: checkpoint(unmatched_payers(routed).select(*PAYER, "amount")),
+        lambda: train_matcher(reviews, pair_evidence(reviews, roster, contacts)),
+    )
     eligible = members_and_guests(contacts, groups)
-    candidates = checkpoint(
-        _similarly_named(payers, eligible).union(_sharing_details(payers, roster, eligible))
+    candidates = side_by_side(
+        spark,
+        lambda: _similarly_named(payers, eligible),
+        lambda: _sharing_details(payers, roster, eligible),
     )
-    evidence = checkpoint(pair_evidence(candidates.union(reviews.select(*PAIR)), roster, contacts))
-    matcher = train_matcher(reviews, evidence)
     best_first = Window.partitionBy(*PAYER).orderBy(F.desc("score"), "contact_id")
     # Spark applies a limit on row_number before the shuffle too, so a common name stays small.
     best = (
-        matcher.score(evidence.join(candidates, list(PAIR), "left_semi"))
+        matcher.score(pair_evidence(stack(candidates), roster, contacts))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= proposals)
     )

@@ -16,7 +16,7 @@ from tallyhouse.operators.filters import filter_sold, is_unpaid
 from tallyhouse.operators.purchases import valid_purchases
 from tallyhouse.operators.skew import lookup
 from tallyhouse.schemas import PAYER
-from tallyhouse.storage.scratch import checkpoint
+from tallyhouse.storage.scratch import checkpoint, materialize
 
 # How many purchases at the overall share are added to each hour, to steady the quiet ones.
 _HOUR_SMOOTHING = 200
@@ -59,7 +59,7 @@ def fit_payment_model(history: DataFrame) -> PaymentModel:
         (unpaid + _HOUR_SMOOTHING * overall) / (bought + _HOUR_SMOOTHING)
         for bought, unpaid in counts
     )
-    records = cells.groupBy(*PAYER).agg(*_counts())
+    records = materialize(cells.groupBy(*PAYER).agg(*_counts()))
     return PaymentModel(records, hourly_shares, _prior_weight(records))
 
 
@@ -79,10 +79,8 @@ def _prior_weight(records: DataFrame) -> float:
 
 def predict_unpaid_purchases(purchases: DataFrame, since: date) -> DataFrame:
     """The sales from ``since`` on, with a prediction that rests on earlier sales alone."""
-    sales = checkpoint(
-        valid_purchases(filter_sold(purchases)).select(
-            *PAYER, "purchase_time", "product", "price", is_unpaid().alias("unpaid")
-        )
+    sales = valid_purchases(filter_sold(purchases)).select(
+        *PAYER, "purchase_time", "product", "price", is_unpaid().alias("unpaid")
     )
     is_earlier = F.col("purchase_time").cast("date") < F.lit(since)
     return fit_payment_model(sales.where(is_earlier)).predict(sales.where(~is_earlier))

@@ -30,18 +30,24 @@ def segment_payers(purchases: DataFrame, segments: int = 4, seed: int = 0) -> Da
     """
     shares = [F.avg((time_of_day() == name).cast("int")).alias(name) for name in TIMES_OF_DAY]
     payers = checkpoint(purchases.groupBy(*PAYER).agg(F.count("*").alias("row_count"), *shares))
-    if payers.isEmpty():
-        return payers.withColumn("segment", F.lit(0))
+    centres = sorted(_centres(payers, segments, seed), key=_mean_time_of_day)
+    distances = F.array(*map(_squared_distance, centres)).cast("array<double>")
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return payers.withColumn("segment", nearest.cast("int"))
+
 
-    patterns = payers.groupBy(*TIMES_OF_DAY).count()
-    points = patterns.select("count", array_to_vector(F.array(*TIMES_OF_DAY)).alias("features"))
+def _centres(payers: DataFrame, segments: int, seed: int) -> list[list[float]]:
+    patterns = checkpoint(payers.groupBy(F.array(*TIMES_OF_DAY).alias("shares")).count())
+    first_few = [row.shares for row in patterns.take(segments + 1)]
+    if len(first_few) <= segments:
+        return first_few
     kmeans = KMeans(k=segments, weightCol="count", seed=seed, maxIter=50, tol=1e-3)
-    centres = kmeans.fit(checkpoint(points)).clusterCenters()
-    centres.sort(key=lambda centre: centre @ range(len(TIMES_OF_DAY)))
+    model = kmeans.fit(patterns.withColumn("features", array_to_vector("shares")))
+    return [centre.tolist() for centre in model.clusterCenters()]
 
-    distances = F.array(*(_squared_distance(centre.tolist()) for centre in centres))
-    nearest = F.array_position(distances, F.array_min(distances)) - 1
-    return payers.withColumn("segment", nearest.cast("int"))
+
+def _mean_time_of_day(centre: list[float]) -> float:
+    return sum(index * share for index, share in enumerate(centre))
 
 
 def _squared_distance(centre: list[float]) -> Column:

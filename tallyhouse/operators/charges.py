@@ -18,7 +18,7 @@ from tallyhouse.schemas import (
     BOOKING_COLUMNS,
     PAYER,
     PURCHASE_COLUMNS,
-    ColumnError,
+    InputError,
     mandatory,
     require_columns,
 )
@@ -30,7 +30,8 @@ class ChargeKind:
 
     Attributes:
         name: What the charges are for.
-        ledger_table: The table of a run that takes the billed raw rows.
+        export_table: The name of the export.
+        ledger_table: The name of its ledger, both as an input and among the tables of a run.
         export_columns: The raw columns that an export has.
         parsed_columns: The columns that ``parse`` adds to them.
         day: The column that dates a charge.
@@ -41,6 +42,7 @@ class ChargeKind:
     """
 
     name: str
+    export_table: str
     ledger_table: str
     export_columns: tuple[str, ...]
     parsed_columns: tuple[str, ...]
@@ -56,13 +58,19 @@ class ChargeKind:
         """The unpaid, not yet billed rows of ``export``, parsed, whether valid or not."""
         require_columns(export.columns, mandatory(self.export_columns), f"the {self.name} export")
         if reserved := [name for name in export.columns if name.lower() in self.parsed_columns]:
-            raise ColumnError(f"the {self.name} export uses reserved names: {', '.join(reserved)}")
+            raise InputError(f"the {self.name} export uses reserved names: {', '.join(reserved)}")
         return self.parse(open_rows(export, ledger, keys))
 
     def charges(self, export: DataFrame, ledger: DataFrame) -> DataFrame:
         """The open rows of ``export`` that are valid, which is what their payers owe."""
         return valid_rows(self.open_rows(export, ledger))
 
+    def due(self, parsed: DataFrame, config: BillingConfig) -> DataFrame:
+        """The rows up to the run's cutoff, if it has one. Undated rows stay, to be rejected."""
+        if config.bill_through is None:
+            return parsed
+        return parsed.where(F.isnull(self.day) | (F.col(self.day) <= F.lit(config.bill_through)))
+
     def totals(self, charges: DataFrame) -> DataFrame:
         """Each payer's ``amount``, and the number of charges and of items that make it up."""
         items = F.count_distinct(self.items_per) if self.items_per else F.count("*")
@@ -104,6 +112,7 @@ class Export:
 
 DRINKS = ChargeKind(
     name="drinks",
+    export_table="purchases",
     ledger_table="purchase_ledger",
     export_columns=PURCHASE_COLUMNS,
     parsed_columns=purchases.PARSED_COLUMNS,
@@ -114,6 +123,7 @@ DRINKS = ChargeKind(
 )
 FEES = ChargeKind(
     name="fees",
+    export_table="court_bookings",
     ledger_table="booking_ledger",
     export_columns=BOOKING_COLUMNS,
     parsed_columns=bookings.PARSED_COLUMNS,

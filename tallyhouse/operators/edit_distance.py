@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import stack
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import lookup, spread
 from tallyhouse.storage.scratch import checkpoint
 
 MAX_EDITS = 2
@@ -43,8 +43,8 @@ def close_names(
     The inputs hold the distinct, non-null texts ``query`` and ``target``.
     """
     whole = F.lit(0).cast("bigint").alias("block")
-    queries = queries.select("query", F.col("query").alias("rest"), whole)
-    targets = targets.select("target", F.col("target").alias("rest"), whole)
+    queries = spread(queries, "query").select("query", F.col("query").alias("rest"), whole)
+    targets = spread(targets, "target").select("target", F.col("target").alias("rest"), whole)
     candidates = []
     while True:
         queries, targets = _cut(queries, _QUERY_CUTS), _cut(targets, _TARGET_CUTS)

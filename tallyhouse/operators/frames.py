@@ -28,3 +28,8 @@ def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     """
     packed = rows.withColumn("_computed", F.explode(F.array(F.struct(*names))))
     return packed.withColumns({name: F.col("_computed")[name] for name in names}).drop("_computed")
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimizer expects ``rows`` to have. Nothing is computed."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

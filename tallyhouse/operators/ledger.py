@@ -5,6 +5,7 @@ by value and all other text compares exactly. One ledger row cancels every equal
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,18 +13,19 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import comparable_text
 from tallyhouse.functions.text import exact_column, fingerprint
 from tallyhouse.operators.filters import filter_unpaid
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import hot_keys, lookup
 from tallyhouse.schemas import PAYER, UNPAID, require_columns
 
 ROW_KEY = "_row_key"
 
 
-def row_key(columns: Sequence[str]) -> Column:
+@cache
+def row_key(*columns: str) -> Column:
     """The identity of a row in ``columns``, with plain numbers compared by value."""
     return fingerprint(*(comparable_text(exact_column(name)) for name in columns)).alias(ROW_KEY)
 
 
-def text_key(columns: Sequence[str]) -> Column:
+def text_key(*columns: str) -> Column:
     """The identity of a row in ``columns``, with everything compared as exact text."""
     return fingerprint(*(exact_column(name).cast("string") for name in columns)).alias(ROW_KEY)
 
@@ -33,24 +35,29 @@ def align_join_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: comparable_text(exact_column(name)) for name in columns})
 
 
-def _match(rows: DataFrame, others: DataFrame, key: Column, how: str) -> DataFrame:
-    """Join ``rows`` to the distinct keys of ``others``, whose other columns are never shuffled.
+def distinct_keys(rows: DataFrame, key: Column) -> DataFrame:
+    """Each ``key`` of ``rows`` once. This is all of a ledger that is ever shuffled."""
+    return rows.select(key).distinct()
 
-    Both sides grow without bound and a ledger compresses far better than its keys do, so the hint
+
+def join_on_key(rows: DataFrame, keyed: DataFrame, key: Column, how: str) -> DataFrame:
+    """Join stored ``rows`` by their ``key`` to a table with one row per ``ROW_KEY``.
+
+    Both sides grow without bound, and a ledger compresses far better than its keys do. So the hint
     keeps Spark from broadcasting on the strength of a file size.
     """
-    keys = others.select(key).distinct().withColumn("in_ledger", F.lit(True))
-    return lookup(rows.select("*", key), keys.hint("merge"), [ROW_KEY], how).drop(ROW_KEY)
+    identified = rows.select("*", key).hint("merge")
+    return lookup(identified, keyed, [ROW_KEY], how, salted=hot_keys(rows, key)).drop(ROW_KEY)
 
 
 def rows_in(rows: DataFrame, others: DataFrame, key: Column) -> DataFrame:
     """The ``rows`` that share their ``key`` with one of ``others``, repeats kept."""
-    return _match(rows, others, key, "left_semi")
+    return join_on_key(rows, distinct_keys(others, key), key, "left_semi")
 
 
 def rows_not_in(rows: DataFrame, others: DataFrame, key: Column) -> DataFrame:
     """The ``rows`` that share their ``key`` with none of ``others``, repeats kept."""
-    return _match(rows, others, key, "left_anti")
+    return join_on_key(rows, distinct_keys(others, key), key, "left_anti")
 
 
 def drop_already_billed(
@@ -60,28 +67,34 @@ def drop_already_billed(
     keys = keys or rows.columns
     require_columns(rows.columns, keys, "the export")
     require_columns(ledger.columns, keys, "the ledger")
-    return rows_not_in(rows, ledger, row_key(keys))
+    return rows_not_in(rows, ledger, row_key(*keys))
+
+
+def cancelling_rows(ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ledger rows that can equal an unpaid row in ``keys``. The filter reaches the scan."""
+    require_columns(ledger.columns, keys, "the ledger")
+    return filter_unpaid(ledger) if "paid_status" in keys else ledger
 
 
 def open_rows(export: DataFrame, ledger: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """The raw rows of ``export`` that are unpaid and not yet billed, malformed ones included."""
-    if "paid_status" in (keys or export.columns) and "paid_status" in ledger.columns:
-        # Only unpaid ledger rows can match then, and this filter reaches the scan.
-        ledger = filter_unpaid(ledger)
-    return drop_already_billed(filter_unpaid(export), ledger, keys)
+    keys = keys or export.columns
+    return drop_already_billed(filter_unpaid(export), cancelling_rows(ledger, keys), keys)
 
 
 def mark_billed(export: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add ``in_ledger``, which is true for the unpaid rows that the ledger cancels."""
     require_columns(ledger.columns, export.columns, "the ledger")
-    unpaid = _match(filter_unpaid(export), filter_unpaid(ledger), row_key(export.columns), "left")
+    key = row_key(*export.columns)
+    billed = distinct_keys(filter_unpaid(ledger), key).withColumn("in_ledger", F.lit(True))
+    unpaid = join_on_key(filter_unpaid(export), billed, key, "left")
     others = export.where(~F.col("paid_status").eqNullSafe(UNPAID))
     return unpaid.unionByName(others, allowMissingColumns=True).fillna({"in_ledger": False})
 
 
 def rows_of_billed_payers(rows: DataFrame, billed: DataFrame) -> DataFrame:
     """The ``rows`` of the payers that ``billed`` lists, once each."""
-    return lookup(rows, billed.select(*PAYER), PAYER, "left_semi")
+    return lookup(rows, billed.select(*PAYER), PAYER, "left_semi", salted=hot_keys(rows, *PAYER))
 
 
 def compact(ledger: DataFrame) -> DataFrame:
@@ -93,7 +106,7 @@ def compact(ledger: DataFrame) -> DataFrame:
     columns = [name for name in ledger.columns if name != "copies"]
     copies = F.coalesce("copies", F.lit(1)) if "copies" in ledger.columns else F.lit(1)
     smallest = F.min(F.struct(*map(exact_column, columns)))
-    groups = filter_unpaid(ledger).groupBy(row_key(columns))
+    groups = filter_unpaid(ledger).groupBy(row_key(*columns))
     return groups.agg(smallest.alias("row"), F.sum(copies).alias("copies")).select(
         "row.*", "copies"
     )

@@ -11,7 +11,8 @@ Primitive Operator for Similarity Joins" (2006), which loses no qualifying pair.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import fan_out, lookup
+from tallyhouse.operators.frames import computed_once
+from tallyhouse.operators.skew import fan_out, lookup, spread
 from tallyhouse.storage.scratch import checkpoint
 
 _GRAM = 3
@@ -28,16 +29,23 @@ def similar_pairs(
     The similarity is the Jaccard index of the trigram sets. The bands are sized for thresholds
     from 0.8 up; lower ones miss more pairs.
     """
-    rows = rows.select("id", "text").where(F.length("text") >= _GRAM)
-    texts = checkpoint(rows.groupBy("text").agg(F.count("*").alias("copies")))
-    candidates = _candidates(texts, threshold, crowded_bucket)
-
-    grams = candidates.withColumns({"a": _grams("text_a"), "b": _grams("text_b")})
-    similarity = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
-    scored = grams.select("text_a", "text_b", similarity.alias("similarity"))
+    rows = checkpoint(rows.select("id", "text").where(F.length("text") >= _GRAM))
+    texts = rows.groupBy("text").agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
+    texts = checkpoint(spread(texts, "text_id").withColumn("grams", _grams(F.col("text"))))
+
+    pairs = _candidates(texts, threshold, crowded_bucket)
+    for side in "ab":
+        described = texts.toDF(*(f"{name}_{side}" for name in texts.columns))
+        pairs = lookup(pairs, described, [f"text_id_{side}"], "inner")
+    shared = F.size(F.array_intersect("grams_a", "grams_b"))
+    similarity = shared / (F.size("grams_a") + F.size("grams_b") - shared)
+    scored = pairs.select("text_a", "text_b", similarity.alias("similarity"))
+    similar = computed_once(scored, "similarity").where(F.col("similarity") >= threshold)
     repeated = texts.where(F.col("copies") > 1).select("text", "text", F.lit(1.0))
-    text_pairs = scored.where(F.col("similarity") >= threshold).union(repeated)
+    return _pairs_of_rows(similar.union(repeated), rows)
+
 
+def _pairs_of_rows(text_pairs: DataFrame, rows: DataFrame) -> DataFrame:
     pairs = fan_out(text_pairs, rows.toDF("first", "text_a"), ["text_a"])
     pairs = fan_out(pairs, rows.toDF("second", "text_b"), ["text_b"])
     once = (F.col("text_a") != F.col("text_b")) | (F.col("first") < F.col("second"))
@@ -48,41 +56,42 @@ def similar_pairs(
     )
 
 
-def _grams(text: str) -> Column:
+def _grams(text: Column) -> Column:
+    """The distinct trigrams of ``text`` as 64-bit hashes, which are quicker to compare."""
     starts = F.sequence(F.lit(1), F.length(text) - _GRAM + 1)
-    return F.array_distinct(F.transform(starts, lambda at: F.col(text).substr(at, F.lit(_GRAM))))
+    hashes = F.transform(starts, lambda start: F.xxhash64(text.substr(start, F.lit(_GRAM))))
+    return F.array_distinct(hashes)
 
 
 def _buckets(texts: DataFrame) -> DataFrame:
-    """Each ``text`` with the ``bucket`` of each of its bands."""
-    seeds = range(_BANDS * _HASHES_PER_BAND)
-    grams = texts.select("text", F.explode(_grams("text")).alias("gram"))
-    minima = (
-        grams.withColumn("gram", F.xxhash64("gram"))
-        .groupBy("text")
-        .agg(*(F.expr(f"min(xxhash64({seed}, gram)) AS min_{seed}") for seed in seeds))
+    """Each ``text_id`` with the ``bucket`` of each of its bands."""
+    minima = [f"min(xxhash64(gram, {seed}))" for seed in range(_BANDS * _HASHES_PER_BAND)]
+    bands = [F.expr(f"xxhash64({', '.join(minima[band::_BANDS])})") for band in range(_BANDS)]
+    return (
+        texts.select("text_id", F.explode("grams").alias("gram"))
+        .groupBy("text_id")
+        .agg(F.array(*bands).alias("buckets"))
+        .select("text_id", F.explode("buckets").alias("bucket"))
     )
-    bands = [
-        F.xxhash64(*(f"min_{seed}" for seed in seeds[band::_BANDS])) for band in range(_BANDS)
-    ]
-    return minima.select("text", F.explode(F.array(*bands)).alias("bucket"))
 
 
 def _candidates(texts: DataFrame, threshold: float, crowded_bucket: int) -> DataFrame:
-    """The distinct pairs ``text_a < text_b`` that are worth comparing."""
+    """The distinct pairs ``text_id_a < text_id_b`` that are worth comparing."""
     buckets = checkpoint(_buckets(texts))
     sizes = buckets.groupBy("bucket").count().where(F.col("count") > 1)
     shared = checkpoint(lookup(buckets, sizes, ["bucket"], "inner"))
 
     def sides(members: DataFrame) -> list[DataFrame]:
-        return [members.select("bucket", F.col("text").alias(f"text_{side}")) for side in "ab"]
+        ids = members.select("bucket", "text_id")
+        return [ids.toDF("bucket", f"text_id_{side}") for side in "ab"]
 
     left, right = sides(shared.where(F.col("count") <= crowded_bucket))
     pairs = left.join(right, "bucket")
     crowded = shared.where(F.col("count") > crowded_bucket)
     if not crowded.isEmpty():
-        pairs = pairs.unionByName(fan_out(*sides(_by_rare_grams(crowded, threshold)), ["bucket"]))
-    return pairs.where(F.col("text_a") < F.col("text_b")).drop("bucket").distinct()
+        split = checkpoint(_by_rare_grams(crowded.join(texts, "text_id"), threshold))
+        pairs = pairs.unionByName(fan_out(*sides(split), ["bucket"]))
+    return pairs.where(F.col("text_id_a") < F.col("text_id_b")).drop("bucket").distinct()
 
 
 def _by_rare_grams(members: DataFrame, threshold: float) -> DataFrame:
@@ -91,14 +100,14 @@ def _by_rare_grams(members: DataFrame, threshold: float) -> DataFrame:
     A text may lack only so many of a similar text's grams. If both list theirs in the same order,
     they therefore share one that stands near the front of both lists.
     """
-    grams = members.withColumn("grams", _grams("text")).select(
-        "bucket", "text", F.size("grams").alias("size"), F.explode("grams").alias("gram")
+    grams = members.select(
+        "bucket", "text_id", F.size("grams").alias("size"), F.explode("grams").alias("gram")
     )
     counted = lookup(grams, grams.groupBy("bucket", "gram").count(), ["bucket", "gram"])
-    rarity = F.row_number().over(Window.partitionBy("bucket", "text").orderBy("count", "gram"))
+    rarity = F.row_number().over(Window.partitionBy("bucket", "text_id").orderBy("count", "gram"))
     # The margin keeps a product such as 0.8 * 35 from being rounded up past a whole number.
     front = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9) + 1
     rare = counted.withColumn("rarity", rarity).where(F.col("rarity") <= front)
     return rare.where(F.col("count") > 1).select(
-        "text", F.xxhash64("bucket", "gram").alias("bucket")
+        "text_id", F.xxhash64("bucket", "gram").alias("bucket")
     )

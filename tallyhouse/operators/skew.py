@@ -5,26 +5,70 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import stack
+from tallyhouse.operators.frames import estimated_bytes, stack
 from tallyhouse.storage.scratch import checkpoint
 
+_HOT_KEY_ROWS = 100_000
+_SAMPLED_ROWS_PER_HOT_KEY = 50
+# Beyond these, a key has at most a thousandth of the rows and is left to adaptive execution.
+_MOST_HOT_KEYS = 1_000
+# With this many bytes a row, only tables that are a single task's work anyway go unsampled.
+_BYTES_PER_ROW = 40
+
 _COPIES_PER_CHUNK = 10_000
 _ROWS_PER_TILE_SIDE = 256
 _SIDES = ("_left", "_right")
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    salted: Sequence[int] = (),
+) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with one row per key.
 
     Null keys match each other. Adaptive execution splits a hot key's rows over many tasks, but
     only if both sides come straight from a shuffle, and a ``table`` that was aggregated by
     ``keys`` would enter a plain join without one. The null-safe condition has its own
-    partitioning, so both sides are shuffled and the split always applies. Whether ``table`` is
-    small enough to broadcast instead is left to Spark's size check.
+    partitioning, so both sides are shuffled and the split applies. Whether ``table`` is small
+    enough to broadcast instead is left to Spark's size check.
+
+    The keys in ``salted``, from :func:`hot_keys`, are split in any case: their rows are salted
+    with the partition that they come from, and their row of ``table`` is copied for every salt.
     """
+    if salted:
+        salts = _shuffle_partitions(rows)
+        typed_keys = (F.col(key).cast(rows.schema[key].dataType) for key in keys)
+        is_hot = F.xxhash64(*typed_keys).isin(*salted)
+        own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+        rows, table = rows.withColumn("_salt", own_salt), table.withColumn("_salt", every_salt)
+        keys = [*keys, "_salt"]
     aliases = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+    matches = [F.equal_null(key, alias) for key, alias in aliases.items()]
+    joined = rows.join(table.withColumnsRenamed(aliases), matches, how)
+    return joined.drop("_salt", *aliases.values())
+
+
+def hot_keys(rows: DataFrame, *keys: Column | str, min_rows: int = _HOT_KEY_ROWS) -> list[int]:
+    """The hashes of the most frequent ``keys`` that seem to have ``min_rows`` rows or more.
+
+    Adaptive execution goes by compressed bytes, and a group of copies compresses to almost
+    nothing. Wherever whole rows may repeat, this sample finds what it would overlook. It costs one
+    more pass over ``rows``, so they should come straight from storage.
+    """
+    if estimated_bytes(rows) < min_rows * _BYTES_PER_ROW:
+        return []
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
+    counts = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
+    frequent = counts.where(F.col("count") >= fraction * min_rows)
+    return [row.hash for row in frequent.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -32,8 +76,7 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
     The explicit count stops adaptive execution from packing them together again by size.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
 def repeat_rows(

@@ -12,8 +12,9 @@ A run has these tables:
     The contacts to create first, if the run takes on new guests.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,15 +31,18 @@ from tallyhouse.operators.routing import billing_directory, is_billable, route_p
 from tallyhouse.operators.skew import lookup
 from tallyhouse.operators.statements import payer_amounts
 from tallyhouse.plans.onboarding import GUEST_CONTACTS, not_yet_emitted
-from tallyhouse.schemas import PAYER, require_columns
-from tallyhouse.sources import tables
+from tallyhouse.schemas import PAYER, InputError, require_columns
+from tallyhouse.session import side_by_side
+from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.runs import Attempt, RunStore
-from tallyhouse.storage.scratch import checkpoint
+from tallyhouse.storage.scratch import checkpoint, materialize
 
 INVOICES = "invoices"
 ITEMS = "items"
 REJECTS = "rejects"
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class InputLocations:
@@ -74,33 +78,29 @@ def run_billing(
     """Bill whatever is unpaid and not yet billed, and return the run's tables by name.
 
     The tables are committed to ``output_dir`` together, and repeating a committed ``run_id``
-    only returns them again. A dry run shows what the next run would commit and leaves
-    ``output_dir`` untouched.
+    only returns them again. A dry run shows what the next run would commit; it writes no table and
+    leaves ``output_dir`` untouched.
     """
     inputs = load_inputs(spark, locations)
     store = RunStore(spark, output_dir)
-    return draft_next_run(store, inputs, config) if dry_run else bill(store, run_id, inputs, config)
+    if dry_run:
+        return draft_next_run(store, inputs, config, keep=checkpoint)
+    return bill(store, run_id, inputs, config)
 
 
 def load_inputs(spark: SparkSession, locations: InputLocations) -> BillingInputs:
     """Open the inputs of a run and check their columns."""
-    exports = []
-    for kind, read, rows, ledger in (
-        (DRINKS, tables.read_purchases, locations.purchases, locations.purchase_ledger),
-        (FEES, tables.read_bookings, locations.court_bookings, locations.booking_ledger),
-    ):
-        if rows and not ledger:
-            raise ValueError(f"without {kind.ledger_table}, old {kind.name} would be billed again")
-        if rows:
-            exports.append(Export(kind, read(spark, rows), read(spark, ledger)))
-    if not exports:
-        raise ValueError("there is nothing to bill: give purchases, court_bookings or both")
-    return BillingInputs(
-        exports,
-        tables.read_roster(spark, locations.roster),
-        tables.read_contacts(spark, locations.contacts),
-        tables.read_issued_invoices(spark, locations.issued_invoices),
-    )
+    given = {table: location for table, location in asdict(locations).items() if location}
+    kinds = [kind for kind in (DRINKS, FEES) if kind.export_table in given]
+    if not kinds:
+        raise InputError("there is nothing to bill: give purchases, court_bookings or both")
+    for kind in kinds:
+        if kind.ledger_table not in given:
+            raise InputError(f"without {kind.ledger_table}, old {kind.name} would be billed again")
+    reads = (partial(read_table, spark, table, location) for table, location in given.items())
+    tables = dict(zip(given, side_by_side(spark, *reads), strict=True))
+    exports = [Export(kind, tables[kind.export_table], tables[kind.ledger_table]) for kind in kinds]
+    return BillingInputs(exports, tables["roster"], tables["contacts"], tables["issued_invoices"])
 
 
 def bill(
@@ -113,41 +113,51 @@ def bill(
 
 
 def draft_next_run(
-    store: RunStore, inputs: BillingInputs, config: BillingConfig
+    store: RunStore, inputs: BillingInputs, config: BillingConfig, keep: Keep = materialize
 ) -> dict[str, DataFrame]:
     """The tables of a run that follows on from the inputs and from all runs in ``store``."""
-    open_rows = {}
-    for export in inputs.exports:
-        keys = config.ledger_keys or export.rows.columns
-        require_columns(export.ledger.columns, keys, f"the {export.kind.name} ledger")
-        ledger = store.read(export.kind.ledger_table, base=export.ledger)
-        open_rows[export.kind] = export.kind.open_rows(export.rows, ledger, keys)
-    directory = billing_directory(inputs.roster, inputs.contacts, config.groups)
-    last_issued = last_invoice_sequence(inputs.issued_invoices, config.invoice_date.year)
-    return draft_run(store, open_rows, directory, inputs.roster, last_issued, config)
+
+    def due_rows(export: Export) -> tuple[ChargeKind, DataFrame]:
+        return export.kind, keep(export.kind.due(_open_rows(store, export, config), config))
+
+    directory, last_issued, *due = side_by_side(
+        store.spark,
+        lambda: keep(billing_directory(inputs.roster, inputs.contacts, config.groups)),
+        lambda: last_invoice_sequence(inputs.issued_invoices, config.invoice_date.year),
+        *(partial(due_rows, export) for export in inputs.exports),
+    )
+    return draft_run(store, dict(due), directory, inputs.roster, last_issued, config, keep)
+
+
+def _open_rows(store: RunStore, export: Export, config: BillingConfig) -> DataFrame:
+    """The parsed unpaid rows that neither the export's ledger nor a run in ``store`` holds."""
+    keys = config.ledger_keys or export.rows.columns
+    require_columns(export.ledger.columns, keys, f"the {export.kind.name} ledger")
+    ledger = store.read(export.kind.ledger_table, base=export.ledger)
+    return export.kind.open_rows(export.rows, ledger, keys)
 
 
 def draft_run(
     store: RunStore,
-    open_rows: Mapping[ChargeKind, DataFrame],
+    due: Mapping[ChargeKind, DataFrame],
     directory: DataFrame,
     roster: DataFrame,
     last_issued: int,
     config: BillingConfig,
+    keep: Keep = materialize,
 ) -> dict[str, DataFrame]:
-    """The tables of a run that bills the given parsed ``open_rows``.
+    """The tables of a run that bills the parsed open rows in ``due``.
 
     Its numbers follow on from the sequence ``last_issued`` and from all runs in ``store``.
 
-    The open rows and the routed payers are each computed once. Every table derives from those
-    two checkpoints, so the tables agree even if an input changes or a task is retried.
+    ``due`` must have been through ``keep``, as the routed payers are here. Every table derives
+    from those two, so the tables agree even if an input changes or a task is retried.
     """
-    due = {kind: checkpoint(_due(rows, kind, config)) for kind, rows in open_rows.items()}
-    routed = checkpoint(route_payers(_payer_totals(due), directory))
+    routed = keep(route_payers(_payer_totals(due), directory))
     run = {}
     if config.onboard_guests:
-        guests = checkpoint(guest_contacts(routed, roster, config.groups))
-        routed = checkpoint(route_to_guests(routed, guests))
+        guests = keep(guest_contacts(routed, roster, config.groups))
+        routed = keep(route_to_guests(routed, guests))
         run[GUEST_CONTACTS] = not_yet_emitted(guests, store)
 
     year = config.invoice_date.year
@@ -163,13 +173,6 @@ def draft_run(
     return run
 
 
-def _due(rows: DataFrame, kind: ChargeKind, config: BillingConfig) -> DataFrame:
-    """``rows`` up to the cutoff, if there is one. Undated rows stay, to be reported as rejects."""
-    if config.bill_through is None:
-        return rows
-    return rows.where(F.isnull(kind.day) | (F.col(kind.day) <= F.lit(config.bill_through)))
-
-
 def _share(kind: ChargeKind, measure: str) -> str:
     """The column of a payer's totals that holds ``measure`` for one kind of charge."""
     return f"{kind.name}_{measure}"
@@ -225,13 +228,14 @@ def _rejects(kind: ChargeKind, rows: DataFrame, routed: DataFrame) -> DataFrame:
     return kind.rejects(rows, payers)
 
 
-def record_rejects(store: RunStore, run_id: str, export: Export, directory: DataFrame) -> DataFrame:
+def record_rejects(
+    store: RunStore, run_id: str, export: Export, directory: DataFrame, config: BillingConfig
+) -> DataFrame:
     """Commit only the rejects of a run, for a clerk to work through before anything is billed."""
 
     def fill(attempt: Attempt) -> None:
-        ledger = store.read(export.kind.ledger_table, base=export.ledger)
-        rows = export.kind.open_rows(export.rows, ledger)
-        rows = checkpoint(rows.select(*PAYER, *export.kind.reject_details, "price", "reason"))
+        rows = export.kind.due(_open_rows(store, export, config), config)
+        rows = materialize(rows.select(*PAYER, *export.kind.reject_details, "price", "reason"))
         routed = route_payers(payer_amounts(valid_rows(rows)), directory)
         attempt.append({REJECTS: export.kind.rejects(rows, routed)})
 

@@ -165,15 +165,15 @@ def bill_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def billing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each invalid open purchase and each payer who can't be billed, with the reason."""
-    club = Club(spark, data_dir)
-    rejects = billing.record_rejects(new_store(spark), "rejects", club.drinks, club.directory)
+    club, store = Club(spark, data_dir), new_store(spark)
+    rejects = billing.record_rejects(store, "rejects", club.drinks, club.directory, CONFIG)
     return rejects.drop("source")
 
 
 def guest_fee_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each invalid open booking and each host who can't be billed, with the reason."""
-    club = Club(spark, data_dir)
-    rejects = billing.record_rejects(new_store(spark), "rejects", club.fees, club.directory)
+    club, store = Club(spark, data_dir), new_store(spark)
+    rejects = billing.record_rejects(store, "rejects", club.fees, club.directory, CONFIG)
     return rejects.drop("source")
 
 

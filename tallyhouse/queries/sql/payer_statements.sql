@@ -4,7 +4,8 @@ SELECT first_name, last_name,
     sum(amount)::DECIMAL(18, 2) AS total
 FROM (
     SELECT first_name, last_name, purchase_date, sum(price * copies) AS amount,
-        list(struct_pack(product, quantity, price, copies) ORDER BY product, quantity, price) AS lines
+        list(struct_pack(product, quantity, price, copies) ORDER BY product, quantity, price)
+            AS lines
     FROM (
         SELECT first_name, last_name, purchase_date, product, quantity, price, count(*) AS copies
         FROM charges

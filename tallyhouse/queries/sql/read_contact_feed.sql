@@ -11,6 +11,7 @@ SELECT record_id, contact_id, fetched_at, contact IS NOT NULL AS usable,
 FROM (
     SELECT *,
         if(json_valid(payload), payload, NULL)::JSON AS answer,
-        if(coalesce(answer ->> 'firstName', answer ->> 'familyName') IS NULL, NULL, answer) AS contact
+        if(coalesce(answer ->> 'firstName', answer ->> 'familyName') IS NULL, NULL, answer)
+            AS contact
     FROM (SELECT DISTINCT * FROM contact_feed)
 )

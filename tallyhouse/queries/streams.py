@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse import schemas
 from tallyhouse.operators.charges import DRINKS, Export
 from tallyhouse.operators.contacts import classify_contacts
 from tallyhouse.operators.statements import PAYER_DAY, list_distinct_products
@@ -14,14 +13,14 @@ from tallyhouse.streaming.batches import catch_up
 from tallyhouse.streaming.sources import replay_table
 
 
-def _replay(club: Club, table: str, schema: str) -> DataFrame:
-    return replay_table(club.spark, club.location(table), schema)
+def _replay(club: Club, table: str) -> DataFrame:
+    return replay_table(club.spark, table, club.location(table))
 
 
 def stream_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bill each batch of arriving purchases as a run, and total every payer's invoices."""
     club, store = Club(spark, data_dir), new_store(spark)
-    arriving = Export(DRINKS, _replay(club, "purchases", schemas.PURCHASES), club.purchase_ledger)
+    arriving = Export(DRINKS, _replay(club, "purchases"), club.purchase_ledger)
     catch_up(billing.bill_continuously(club.billing_inputs(arriving), store, CONFIG))
     return billing.billed_payers(store)
 
@@ -29,14 +28,14 @@ def stream_billing(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_export_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge downloads as they arrive, and keep each site's daily paid and unpaid totals."""
     club, store = Club(spark, data_dir), new_store(spark)
-    catch_up(intake.track_downloads(_replay(club, "export_files", schemas.EXPORT_FILES), store))
+    catch_up(intake.track_downloads(_replay(club, "export_files"), store))
     return intake.SITE_TOTALS.read(store)
 
 
 def stream_open_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each payer's unbilled balance, and the day on which it reached the credit limit."""
     club, store = Club(spark, data_dir), new_store(spark)
-    purchases = _replay(club, "purchases", schemas.PURCHASES)
+    purchases = _replay(club, "purchases")
     catch_up(totals.track_open_balances(purchases, club.purchase_ledger, store))
     return totals.BALANCES.read(store)
 
@@ -44,7 +43,7 @@ def stream_open_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each payer's open totals per day, correcting old days as late purchases arrive."""
     club, store = Club(spark, data_dir), new_store(spark)
-    purchases = _replay(club, "purchases", schemas.PURCHASES)
+    purchases = _replay(club, "purchases")
     catch_up(totals.track_daily_totals(purchases, club.purchase_ledger, store))
     days = list_distinct_products(totals.DAILY_TOTALS.read(store))
     return days.select(*PAYER_DAY, "row_count", "units", "amount", "products")
@@ -53,7 +52,7 @@ def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_contact_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the contacts current from the stream of fetches, and list those that aren't firms."""
     club, store = Club(spark, data_dir), new_store(spark)
-    feed = _replay(club, "contact_feed", schemas.CONTACT_FEED)
+    feed = _replay(club, "contact_feed")
     catch_up(contacts.track_contacts(feed, club.contacts, store))
     return classify_contacts(contacts.CONTACTS.read(store)).select(
         "contact_id",
@@ -69,7 +68,7 @@ def stream_contact_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_guest_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each host's unbilled guest fees and route as bookings arrive."""
     club, store = Club(spark, data_dir), new_store(spark)
-    bookings = _replay(club, "court_bookings", schemas.BOOKINGS)
+    bookings = _replay(club, "court_bookings")
     catch_up(totals.track_guest_fees(bookings, club.booking_ledger, club.directory, store))
     return totals.GUEST_FEES.read(store).select(
         *PAYER,
@@ -84,5 +83,5 @@ def stream_guest_fees(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bar_tabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group arriving purchases into one tab per payer and visit."""
     club, store = Club(spark, data_dir), new_store(spark)
-    catch_up(tabs.track_bar_tabs(_replay(club, "purchases", schemas.PURCHASES), store))
+    catch_up(tabs.track_bar_tabs(_replay(club, "purchases"), store))
     return tabs.TABS.read(store)

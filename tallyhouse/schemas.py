@@ -68,6 +68,7 @@ CONTACT_FIELDS = (
 PURCHASE_IDENTITY = tuple(name for name in PURCHASE_COLUMNS if name != "paid_status")
 
 PURCHASES = ", ".join(f"{name} string" for name in PURCHASE_COLUMNS)
+ROSTER = ", ".join(f"{name} string" for name in ROSTER_COLUMNS)
 BOOKINGS = """
     booking_date date, start_text string, end_text string, players string, duration string,
     price_text string, paid_status string, court string
@@ -94,9 +95,23 @@ MATCH_REVIEWS = """
 """
 PRICE_LIST = "product string, valid_from date, unit_price decimal(18,2)"
 
+TABLES = {
+    "purchases": PURCHASES,
+    "purchase_ledger": PURCHASES,
+    "court_bookings": BOOKINGS,
+    "booking_ledger": BOOKINGS,
+    "roster": ROSTER,
+    "contacts": CONTACTS,
+    "contact_feed": CONTACT_FEED,
+    "issued_invoices": ISSUED_INVOICES,
+    "export_files": EXPORT_FILES,
+    "match_reviews": MATCH_REVIEWS,
+    "price_list": PRICE_LIST,
+}
+
 
-class ColumnError(ValueError):
-    """An input doesn't have the columns that a job needs."""
+class InputError(ValueError):
+    """An input that a job needs is absent, or has the wrong columns."""
 
 
 def require_columns(present: Iterable[str], required: Iterable[str], what: str) -> None:
@@ -104,7 +119,7 @@ def require_columns(present: Iterable[str], required: Iterable[str], what: str)
     present = set(present)
     missing = [name for name in required if name not in present]
     if missing:
-        raise ColumnError(f"{what} lacks required columns: {', '.join(missing)}")
+        raise InputError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
 def mandatory(columns: Iterable[str]) -> list[str]:

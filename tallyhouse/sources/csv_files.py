@@ -3,11 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import exact_column
+from tallyhouse.functions.text import exact_column, or_null
 from tallyhouse.schemas import mandatory_headers, require_columns
 
 ENCODING = "ISO-8859-1"
-_DIALECT = {"sep": ";", "quote": '"', "escape": '"', "header": True, "encoding": ENCODING}
+_DIALECT = {
+    "encoding": ENCODING,
+    "header": True,
+    "sep": ";",
+    "lineSep": "\n",
+    "quote": '"',
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+}
+_RAGGED = "_ragged_record"
 
 # Quoted line breaks make a file unsplittable, so each one is kept small enough for one task.
 _ROWS_PER_FILE = 1_000_000
@@ -21,11 +30,9 @@ def read_export(spark: SparkSession, location: str, headers: dict[str, str]) ->
     wrong amount; :mod:`tallyhouse.sources.downloads` takes files that can't be trusted.
 
     Raises:
-        ColumnError: if a required header is missing.
+        InputError: if a required header is missing.
     """
-    rows = spark.read.options(**_DIALECT).csv(
-        location, multiLine=True, enforceSchema=False, mode="FAILFAST"
-    )
+    rows = _read_records(spark, location)
     require_columns(rows.columns, mandatory_headers(headers), location)
     known = [header for header in headers if header in rows.columns]
     further = [header for header in rows.columns if header not in headers]
@@ -34,6 +41,29 @@ def read_export(spark: SparkSession, location: str, headers: dict[str, str]) ->
     )
 
 
+def _read_records(spark: SparkSession, location: str) -> DataFrame:
+    """The records under their header names, with every value as it stands in the file.
+
+    If Spark knows that lines end in CRLF, it also rewrites the line breaks inside quoted values.
+    So it is always told that they end in LF, and the CR of such a file is taken off here.
+    """
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    first_line = spark.read.text(location, lineSep="\n").first()
+    if first_line is None or not first_line.value.endswith("\r"):
+        return reader.csv(location, mode="FAILFAST")
+
+    header = reader.csv(location).schema
+    *leading, last = names = header.fieldNames()
+    records = reader.csv(location, header.add(_RAGGED, "string"), columnNameOfCorruptRecord=_RAGGED)
+    is_empty_line = F.concat_ws(";", *map(exact_column, names)) == "\r"
+    failure = F.raise_error(F.concat(F.lit(f"Malformed record in {location}: "), _RAGGED))
+    is_record = F.when(F.isnull(_RAGGED), True).when(is_empty_line, False).otherwise(failure)
+    return records.where(is_record).select(
+        *map(exact_column, leading),
+        or_null(F.regexp_replace(exact_column(last), r"\r\z", "")).alias(last.removesuffix("\r")),
+    )
+
+
 def _fits_encoding(rows: DataFrame) -> Column:
     return ~F.concat_ws("", *map(exact_column, rows.columns)).rlike(r"[^\x00-\xFF]")
 

@@ -5,7 +5,7 @@ file. So records and fields are cut by patterns, inside the JVM. The patterns ar
 never backtrack, and a field of any length needs no stack.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import or_null
@@ -26,6 +26,18 @@ _RECORDS_PER_BLOCK = 1_000
 _FILE = ("file_id", "site", "exported_at")
 
 
+def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files ``<folder>/<site>/<name>.csv`` as a table, dated by their last modification."""
+    files = spark.read.format("binaryFile").load(f"{folder}/*/*.csv")
+    return files.select(
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        F.element_at(F.split("path", "/"), -2).alias("site"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("exported_at"),
+        F.col("content").alias("file_bytes"),
+    )
+
+
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     is_quoted = field.startswith('"') & field.endswith('"')
@@ -70,8 +82,7 @@ def split_records(files: DataFrame, block_size: int = _RECORDS_PER_BLOCK) -> Dat
     )
     return (
         spread(dealt, "file_id", "block")
-        .select(*_FILE, "header", F.explode_outer("records").alias("record"))
-        .where(F.isnotnull("record"))
+        .select(*_FILE, "header", F.explode("records").alias("record"))
         .withColumn("fields", _split_fields(F.col("record")))
         .transform(computed_once, "fields")
         .withColumn("is_ragged", F.size("fields") != F.size("header"))

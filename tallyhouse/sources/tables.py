@@ -9,64 +9,57 @@ from tallyhouse import schemas
 from tallyhouse.sources.csv_files import read_export
 from tallyhouse.storage.files import any_match
 
+_CSV_HEADERS = {
+    "purchases": schemas.PURCHASE_HEADERS,
+    "purchase_ledger": schemas.PURCHASE_HEADERS,
+    "roster": schemas.ROSTER_HEADERS,
+}
+# The booking system's tables keep any further columns, as these are part of a row's identity.
+_OPEN_SCHEMAS = ("purchases", "purchase_ledger", "court_bookings", "booking_ledger", "roster")
 
-def _has_format(spark: SparkSession, location: str, suffix: str) -> bool:
-    """Whether ``location`` is a file with ``suffix`` or a folder of such files."""
-    return location.lower().endswith(suffix) or any_match(spark, f"{location}/*{suffix}")
 
+def read_table(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """The input table ``name`` from a file or a folder of files.
 
-def read_snapshot(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """A Parquet or JSON Lines table with exactly the columns and types of ``schema``.
+    All tables may be Parquet. Purchases, their ledger and the roster may also be the booking
+    system's ``.csv`` files, and the accounting snapshots may be JSON Lines in ``.json`` files.
 
     Raises:
-        ColumnError: if a Parquet table lacks a column, which Spark would fill with nulls.
+        InputError: if a column is missing, which Spark would otherwise fill with nulls.
     """
-    declared = StructType.fromDDL(schema)
-    if _has_format(spark, location, ".json"):
+    if name in _CSV_HEADERS and _has_suffix(spark, location, ".csv"):
+        return read_export(spark, location, _CSV_HEADERS[name])
+    declared = StructType.fromDDL(schemas.TABLES[name])
+    if name not in _OPEN_SCHEMAS and _has_suffix(spark, location, ".json"):
         return spark.read.schema(declared).json(location, mode="FAILFAST")
-    schemas.require_columns(spark.read.parquet(location).columns, declared.names, location)
-    return spark.read.schema(declared).parquet(location)
-
-
-def read_contacts(spark: SparkSession, location: str) -> DataFrame:
-    """A snapshot of the accounting service's contacts."""
-    return read_snapshot(spark, location, schemas.CONTACTS)
-
-
-def read_issued_invoices(spark: SparkSession, location: str) -> DataFrame:
-    """A snapshot of the invoices issued so far."""
-    return read_snapshot(spark, location, schemas.ISSUED_INVOICES)
-
+    stored = spark.read.parquet(location)
+    schemas.require_columns(stored.columns, schemas.mandatory(declared.names), location)
+    return stored if name in _OPEN_SCHEMAS else spark.read.schema(declared).parquet(location)
 
-def _read_raw(spark: SparkSession, location: str, columns: tuple[str, ...]) -> DataFrame:
-    """A Parquet export. Its further columns stay, as they are part of a row's identity."""
-    rows = spark.read.parquet(location)
-    schemas.require_columns(rows.columns, schemas.mandatory(columns), location)
-    return rows
 
-
-def read_purchases(spark: SparkSession, location: str) -> DataFrame:
-    """The drinks export or its ledger, from CSV or Parquet."""
-    if _has_format(spark, location, ".csv"):
-        return read_export(spark, location, schemas.PURCHASE_HEADERS)
-    return _read_raw(spark, location, schemas.PURCHASE_COLUMNS)
-
-
-def read_roster(spark: SparkSession, location: str) -> DataFrame:
-    """The booking system's list of people, from CSV or Parquet."""
-    if _has_format(spark, location, ".csv"):
-        return read_export(spark, location, schemas.ROSTER_HEADERS)
-    return _read_raw(spark, location, schemas.ROSTER_COLUMNS)
+def _has_suffix(spark: SparkSession, location: str, suffix: str) -> bool:
+    return location.lower().endswith(suffix) or any_match(spark, f"{location}/*{suffix}")
 
 
-def read_bookings(spark: SparkSession, location: str) -> DataFrame:
-    """The export of court bookings or its ledger, from Parquet."""
-    return _read_raw(spark, location, schemas.BOOKING_COLUMNS)
+def _table(name: str) -> cached_property[DataFrame]:
+    return cached_property(lambda tables: read_table(tables.spark, name, tables.location(name)))
 
 
 class Tables:
     """A folder that holds each table as ``<name>.parquet``. Tables are opened when first used."""
 
+    purchases = _table("purchases")
+    purchase_ledger = _table("purchase_ledger")
+    court_bookings = _table("court_bookings")
+    booking_ledger = _table("booking_ledger")
+    roster = _table("roster")
+    contacts = _table("contacts")
+    contact_feed = _table("contact_feed")
+    issued_invoices = _table("issued_invoices")
+    export_files = _table("export_files")
+    match_reviews = _table("match_reviews")
+    price_list = _table("price_list")
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
@@ -74,47 +67,3 @@ class Tables:
     def location(self, name: str) -> str:
         """Where the table ``name`` lies."""
         return f"{self.folder}/{name}.parquet"
-
-    @cached_property
-    def purchases(self) -> DataFrame:
-        return read_purchases(self.spark, self.location("purchases"))
-
-    @cached_property
-    def purchase_ledger(self) -> DataFrame:
-        return read_purchases(self.spark, self.location("purchase_ledger"))
-
-    @cached_property
-    def court_bookings(self) -> DataFrame:
-        return read_bookings(self.spark, self.location("court_bookings"))
-
-    @cached_property
-    def booking_ledger(self) -> DataFrame:
-        return read_bookings(self.spark, self.location("booking_ledger"))
-
-    @cached_property
-    def roster(self) -> DataFrame:
-        return read_roster(self.spark, self.location("roster"))
-
-    @cached_property
-    def contacts(self) -> DataFrame:
-        return read_contacts(self.spark, self.location("contacts"))
-
-    @cached_property
-    def issued_invoices(self) -> DataFrame:
-        return read_issued_invoices(self.spark, self.location("issued_invoices"))
-
-    @cached_property
-    def contact_feed(self) -> DataFrame:
-        return read_snapshot(self.spark, self.location("contact_feed"), schemas.CONTACT_FEED)
-
-    @cached_property
-    def export_files(self) -> DataFrame:
-        return read_snapshot(self.spark, self.location("export_files"), schemas.EXPORT_FILES)
-
-    @cached_property
-    def match_reviews(self) -> DataFrame:
-        return read_snapshot(self.spark, self.location("match_reviews"), schemas.MATCH_REVIEWS)
-
-    @cached_property
-    def price_list(self) -> DataFrame:
-        return read_snapshot(self.spark, self.location("price_list"), schemas.PRICE_LIST)

@@ -15,14 +15,14 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.frames import stack
+from tallyhouse.session import side_by_side
 from tallyhouse.storage.files import publish_text, read_text
 
 
@@ -131,17 +131,11 @@ class Attempt:
 
     def flush(self) -> Commit:
         """Write the tables added so far, side by side, and describe all that is written."""
-
-        def write(table: str, rows: DataFrame) -> None:
-            rows.write.parquet(self._location(table))
-
-        with ThreadPoolExecutor() as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.store.spark)(write), table, rows)
-                for table, rows in self._unwritten.items()
-            ]
-        for finished in writes:
-            finished.result()
+        writes = [
+            partial(rows.write.parquet, self._location(table))
+            for table, rows in self._unwritten.items()
+        ]
+        side_by_side(self.store.spark, *writes)
         for table, rows in self._unwritten.items():
             self._commit.schemas[table] = rows.schema.jsonValue()
         self._unwritten.clear()

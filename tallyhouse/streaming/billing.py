@@ -12,8 +12,9 @@ from tallyhouse.operators.invoices import last_invoice_sequence
 from tallyhouse.operators.routing import billing_directory
 from tallyhouse.plans.billing import INVOICES, BillingInputs, draft_run
 from tallyhouse.schemas import PAYER
+from tallyhouse.session import side_by_side
 from tallyhouse.storage.runs import Attempt, RunStore
-from tallyhouse.storage.scratch import checkpoint
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.streaming.batches import commit_each_batch
 from tallyhouse.streaming.ledger_check import LedgerCheck
 
@@ -32,13 +33,16 @@ def bill_continuously(
     an equal purchase in a later batch is billed too. Numbers follow on from batch to batch.
     """
     (export,) = inputs.exports
-    check = LedgerCheck(export.kind, export.ledger, config.ledger_keys or export.rows.columns)
-    directory = checkpoint(billing_directory(inputs.roster, inputs.contacts, config.groups))
-    last_issued = last_invoice_sequence(inputs.issued_invoices, config.invoice_date.year)
+    check, directory, last_issued = side_by_side(
+        store.spark,
+        lambda: LedgerCheck(export.kind, export.ledger, config.ledger_keys or export.rows.columns),
+        lambda: materialize(billing_directory(inputs.roster, inputs.contacts, config.groups)),
+        lambda: last_invoice_sequence(inputs.issued_invoices, config.invoice_date.year),
+    )
 
     def apply(attempt: Attempt, batch: DataFrame) -> None:
-        rows = {export.kind: check.open_rows(batch)}
-        run = draft_run(attempt.store, rows, directory, inputs.roster, last_issued, config)
+        due = {export.kind: materialize(export.kind.due(check.open_rows(batch), config))}
+        run = draft_run(attempt.store, due, directory, inputs.roster, last_issued, config)
         attempt.append(run)
 
     return commit_each_batch(export.rows, store, apply)

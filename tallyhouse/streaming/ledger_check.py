@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.charges import ChargeKind
 from tallyhouse.operators.filters import filter_unpaid
-from tallyhouse.operators.ledger import ROW_KEY, row_key
-from tallyhouse.schemas import require_columns
+from tallyhouse.operators.ledger import (
+    ROW_KEY,
+    cancelling_rows,
+    distinct_keys,
+    join_on_key,
+    row_key,
+)
 from tallyhouse.storage.scratch import checkpoint
 
 # The most batch keys, of 16 bytes each, that are ever broadcast.
@@ -25,19 +30,17 @@ class LedgerCheck:
         keys: Sequence[str],
         broadcast_keys: int = _BROADCAST_KEYS,
     ):
-        require_columns(ledger.columns, keys, f"the {kind.name} ledger")
         self._kind = kind
-        self._key = row_key(keys)
-        self._billed = checkpoint(ledger.select(self._key).distinct())
+        self._key = row_key(*keys)
+        self._billed = checkpoint(distinct_keys(cancelling_rows(ledger, keys), self._key))
         self._broadcast_keys = broadcast_keys
-        self._is_large = self._billed.count() > 10 * broadcast_keys
+        self._is_large = ledger.count() > 10 * broadcast_keys
 
     def open_rows(self, batch: DataFrame) -> DataFrame:
         """The unpaid rows of ``batch`` that the ledger doesn't hold, parsed."""
-        unpaid = filter_unpaid(batch).select("*", self._key)
+        unpaid = filter_unpaid(batch)
         billed = self._billed
         if self._is_large and unpaid.count() <= self._broadcast_keys:
             # A small batch picks its few keys out of the ledger, which then isn't shuffled.
-            billed = billed.join(F.broadcast(unpaid.select(ROW_KEY)), ROW_KEY, "left_semi")
-        still_open = unpaid.join(billed.hint("merge"), ROW_KEY, "left_anti")
-        return self._kind.parse(still_open.drop(ROW_KEY))
+            billed = billed.join(F.broadcast(unpaid.select(self._key)), ROW_KEY, "left_semi")
+        return self._kind.parse(join_on_key(unpaid, billed, self._key, "left_anti"))

@@ -4,29 +4,30 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.tables import read_snapshot
+from tallyhouse import schemas
+from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.scratch import scratch_folder
 
 
 def watch_folder(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that lie in ``folder`` or arrive there, oldest file first."""
-    reader = spark.readStream.schema(schema)
+    """The table ``name`` from the files that lie in ``folder`` or arrive there, oldest first."""
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
-def replay_table(spark: SparkSession, location: str, schema: str, batches: int = 3) -> DataFrame:
+def replay_table(spark: SparkSession, name: str, location: str, batches: int = 3) -> DataFrame:
     """All rows of a stored table as a stream of about ``batches`` batches, to backfill a job.
 
-    A table of enough files is read where it lies. One of fewer is first cut into a scratch copy.
+    A table of many files is read where it lies. One of few is first cut into a scratch copy.
     """
-    table = read_snapshot(spark, location, schema)
-    if len(table.inputFiles()) < batches:
+    table = read_table(spark, name, location)
+    if len(table.inputFiles()) < batches**2:
         location = f"{scratch_folder(spark, 'replay')}/rows"
         rows_per_file = max(1, math.ceil(table.count() / batches))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(location)
-        table = spark.read.schema(schema).parquet(location)
-    return watch_folder(spark, location, schema, math.ceil(len(table.inputFiles()) / batches))
+        table = spark.read.schema(table.schema).parquet(location)
+    return watch_folder(spark, name, location, math.ceil(len(table.inputFiles()) / batches))
