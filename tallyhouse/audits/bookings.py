@@ -7,7 +7,7 @@ from tallyhouse.functions.times import MINUTES_PER_DAY, at_minute, minute_of_day
 from tallyhouse.operators.bookings import valid_bookings
 from tallyhouse.operators.filters import filter_sold
 from tallyhouse.operators.intervals import SLOT, count_overlaps
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import hot_keys, lookup
 from tallyhouse.schemas import PAYER
 from tallyhouse.storage.scratch import checkpoint
 
@@ -32,8 +32,9 @@ def overlapping_bookings(bookings: DataFrame) -> DataFrame:
     )
     on_court = count_overlaps(slots, ["court"], "overlap_count").where(F.col("overlap_count") > 0)
     of_payer = count_overlaps(slots, ["court", *PAYER], "same_payer_count")
-    overlapping = lookup(slots, on_court, ["court", *SLOT], "inner")
-    return lookup(overlapping, of_payer, ["court", *PAYER, *SLOT]).select(
+    counts = lookup(of_payer, on_court, ["court", *SLOT], "inner")
+    keys = ["court", *PAYER, *SLOT]
+    return lookup(slots, counts, keys, "inner", salted=hot_keys(slots, *keys)).select(
         "court",
         at_minute(F.col("day"), F.col("start")).alias("starts_at"),
         at_minute(F.col("day"), F.col("end")).alias("ends_at"),

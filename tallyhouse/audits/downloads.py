@@ -14,35 +14,22 @@ from tallyhouse.storage.scratch import checkpoint
 
 def audit_export_files(files: DataFrame) -> DataFrame:
     """Each file's ``status``, its whole and ragged records, and the file that it repeats."""
+    ragged = F.size("ragged").cast("bigint")
+    status = F.coalesce("problem", F.when(ragged > 0, downloads.RAGGED).otherwise("ok"))
     described = checkpoint(
-        downloads.check_headers(files).select(
-            "file_id", "site", "problem", "missing_columns", F.sha2("file_bytes", 256).alias("hash")
-        )
-    )
-    originals = described.groupBy("site", "hash").agg(F.min("file_id").alias("original"))
-    counts = (
-        downloads.split_records(files)
-        .groupBy("file_id")
-        .agg(
-            F.count_if(~F.col("is_ragged")).alias("good_records"),
-            F.count_if("is_ragged").alias("ragged_records"),
-        )
-    )
-    by_records = F.when(F.col("ragged_records") > 0, downloads.RAGGED).otherwise("ok")
-    return (
-        lookup(described, originals, ["site", "hash"])
-        .join(counts, "file_id", "left")
-        .fillna(0, ["good_records", "ragged_records"])
-        .select(
+        downloads.inspect_files(files).select(
             "file_id",
             "site",
-            F.coalesce("problem", by_records).alias("status"),
+            status.alias("status"),
             "missing_columns",
-            "good_records",
-            "ragged_records",
-            F.nullif("original", "file_id").alias("repeat_of"),
+            (F.size("records") - ragged).alias("good_records"),
+            ragged.alias("ragged_records"),
+            F.sha2("file_bytes", 256).alias("hash"),
         )
     )
+    originals = described.groupBy("site", "hash").agg(F.min("file_id").alias("repeat_of"))
+    audited = lookup(described, originals, ["site", "hash"]).drop("hash")
+    return audited.withColumn("repeat_of", F.nullif("repeat_of", "file_id"))
 
 
 def _successions(files: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.config import DEFAULT_ACCOUNTS, Accounts
 from tallyhouse.functions.numbers import money, money_sum
+from tallyhouse.functions.text import exact_column
 from tallyhouse.functions.times import month_start, print_month
 from tallyhouse.operators.charges import DRINKS
 from tallyhouse.operators.filters import filter_unpaid, is_paid, is_unpaid
@@ -12,6 +13,7 @@ from tallyhouse.operators.invoices import revenue_items
 from tallyhouse.operators.ledger import (
     ROW_KEY,
     compact,
+    distinct_keys,
     join_on_key,
     mark_billed,
     open_rows,
@@ -35,6 +37,9 @@ from tallyhouse.storage.scratch import materialize
 
 _SAME_SALE = (*PAYER, "purchased_at", "product")
 
+# Words that data frame tools read as a missing value.
+_PLACEHOLDERS = ("NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "NULL", "null", "None")
+
 
 def _all_but_status(purchases: DataFrame) -> list[str]:
     return [name for name in purchases.columns if name != "paid_status"]
@@ -211,3 +216,19 @@ def ledger_number_drift(purchases: DataFrame, ledger: DataFrame) -> DataFrame:
     cancelled = join_on_key(filter_unpaid(purchases), recorded, key, "inner")
     drifted = cancelled.where(~F.array_contains("spellings", spelling))
     return payer_amounts(valid_purchases(drifted), *date_range("purchase_date"))
+
+
+def blanked_placeholders(purchases: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The open purchases that hold a word such as ``NA``, and whether each ``was_billed``.
+
+    Data frame tools save such words as empty fields. A ledger that has been through one no longer
+    cancels those purchases, so this is worth checking before the first run on an imported ledger.
+    """
+    is_placeholder = {name: exact_column(name).isin(*_PLACEHOLDERS) for name in purchases.columns}
+    holders = purchases.where(F.array_contains(F.array(*is_placeholder.values()), True))
+    blanks = {name: F.when(~test, exact_column(name)) for name, test in is_placeholder.items()}
+    blanked = open_rows(holders, ledger).withColumn("_raw", F.struct("*")).withColumns(blanks)
+    key = row_key(*purchases.columns)
+    billed = distinct_keys(filter_unpaid(ledger), key).withColumn("was_billed", F.lit(True))
+    checked = join_on_key(materialize(blanked), billed, key, "left")
+    return checked.select("_raw.*", "was_billed").fillna({"was_billed": False})

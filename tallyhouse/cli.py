@@ -13,7 +13,8 @@ from tallyhouse import schemas
 from tallyhouse.config import Accounts, BillingConfig, ContactGroups
 from tallyhouse.operators.charges import DRINKS, Export
 from tallyhouse.plans import delivery, intake, ledger
-from tallyhouse.plans.billing import INVOICES, REJECTS, InputLocations, run_billing
+from tallyhouse.plans.billing import InputLocations, run_billing
+from tallyhouse.plans.drafting import INVOICES, REJECTS
 from tallyhouse.queries.catalog import all_queries
 from tallyhouse.queries.common import Club
 from tallyhouse.session import build_session
@@ -78,7 +79,8 @@ def _config_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--invoice-date", required=True, **day)
     parser.add_argument("--completion-date", help="when paper tallies were typed in", **day)
     parser.add_argument("--onboard-guests", action="store_true", help="create missing contacts")
-    parser.add_argument("--ledger-keys", nargs="+", metavar="COLUMN", help="default: all columns")
+    for flag in ("--purchase-keys", "--booking-keys"):
+        parser.add_argument(flag, nargs="+", default=(), help="columns to compare with the ledger")
     parser.add_argument("--contact-link-prefix", default=BillingConfig.contact_link_prefix)
     parser.add_argument("--main-account", type=int, default=Accounts.main)
     parser.add_argument("--drinks-account", default=Accounts.drinks)
@@ -93,7 +95,7 @@ def _config(options: argparse.Namespace, bill_through: date | None = None) -> Bi
         completion_date=options.completion_date or options.invoice_date,
         bill_through=bill_through,
         onboard_guests=options.onboard_guests,
-        ledger_keys=tuple(options.ledger_keys) if options.ledger_keys else None,
+        ledger_keys={"purchases": options.purchase_keys, "court_bookings": options.booking_keys},
         contact_link_prefix=options.contact_link_prefix,
         accounts=Accounts(options.main_account, options.drinks_account, options.guests_account),
         groups=ContactGroups(options.member_group, options.guest_group, options.company_group),

@@ -1,6 +1,7 @@
 """Settings of a billing run. Nothing reads the clock, so a run can always be repeated."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 
 
@@ -55,7 +56,8 @@ class BillingConfig:
             the date filters nothing.
         bill_through: If set, charges of later days wait for a later run.
         onboard_guests: Whether payers unknown to accounting get a guest contact and an invoice.
-        ledger_keys: The columns that identify a charge in the ledger; all of them by default.
+        ledger_keys: The columns on which ``purchases`` or ``court_bookings`` are compared with
+            their ledger. An export that isn't named is compared on all of its columns.
         contact_link_prefix: Put before a contact id to link an invoice to its contact.
     """
 
@@ -63,7 +65,7 @@ class BillingConfig:
     completion_date: date
     bill_through: date | None = None
     onboard_guests: bool = False
-    ledger_keys: tuple[str, ...] | None = None
+    ledger_keys: Mapping[str, Sequence[str]] = field(default_factory=dict)
     contact_link_prefix: str = "contacts/"
     accounts: Accounts = DEFAULT_ACCOUNTS
     groups: ContactGroups = DEFAULT_GROUPS

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 MINUTES_PER_DAY = 24 * 60
 
-# The shapes of a purchase time (17.08.2024 19:05), a booking time (18:30 Uhr) and a printed day.
+# The shapes of a day (7.8.2024), a purchase time (17.08.2024 19:05), a booking time (18:30 Uhr)
+# and a day as invoices print it.
+_DAY = r"\A[0-9]{1,2}\.[0-9]{1,2}\.(?!0000)[0-9]{4}\z"
 _PURCHASE_TIME = r"\A[0-9]{1,2}\.[0-9]{1,2}\.(?!0000)[0-9]{4} [0-9]{1,2}:[0-9]{1,2}\z"
 _CLOCK_TIME = r"\A(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9] Uhr\z"
 _PRINTED_DAY = r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}"
@@ -18,6 +20,11 @@ def _iso_day(day_month_year: Column) -> Column:
     return F.concat(year, F.lit("-"), month, F.lit("-"), day)
 
 
+def parse_day(text: Column) -> Column:
+    """``day.month.year`` as a date; null if that day can't exist."""
+    return F.when(text.rlike(_DAY), _iso_day(text).try_cast("date"))
+
+
 def parse_purchase_time(text: Column) -> Column:
     """``day.month.year hour:minute`` as a zoneless timestamp; null if that time can't exist.
 

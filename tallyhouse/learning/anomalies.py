@@ -2,17 +2,21 @@
 
 Habits are learned from all valid purchases. A purchase is always judged against the payer's other
 purchases, so it can't vouch for itself, and a short record is filled up with the club's habits.
+Paper tallies add up weeks of drinks and are typed in at one sitting, so they are only compared
+with other tallies.
 """
 
 import math
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.learning.segments import TIMES_OF_DAY, time_of_day
 from tallyhouse.operators.frames import computed_once
 from tallyhouse.operators.skew import hot_keys, lookup
 from tallyhouse.schemas import PAYER
+from tallyhouse.session import side_by_side
 from tallyhouse.storage.scratch import materialize
 
 # Each check gives 1 at its limit: a price per unit three times off the product's median, a
@@ -28,72 +32,80 @@ _PRIOR_PURCHASES = 2
 _LEAST_VARIANCE = 0.25
 
 _SHOWN = (*PAYER, "purchase_time", "product", "quantity", "price")
+_RECORD = (*PAYER, "is_tally")
+_HABITS = ("size", "size_squared", *TIMES_OF_DAY)
 
 
-def flag_unusual_purchases(purchases: DataFrame) -> DataFrame:
+def flag_unusual_purchases(purchases: DataFrame, tally_day: date) -> DataFrame:
     """The purchases marked ``is_open`` that fail a check, with all ``reasons`` and a ``score``.
 
     ``purchases`` are valid and typed. The score is the worst check's result, from 1 upward.
     """
-    features = materialize(purchases.select(*_SHOWN, "is_open")).withColumns(
+    features = _features(materialize(purchases.select(*_SHOWN, "is_open")), tally_day)
+    usual_price = F.percentile_approx("unit_price", 0.5, 1_000).alias("usual_price")
+    records, products = side_by_side(
+        purchases.sparkSession,
+        lambda: materialize(_payer_records(features)),
+        lambda: materialize(features.groupBy("product").agg(usual_price)),
+    )
+    still_open = features.where("is_open")
+    compared = lookup(still_open, records, _RECORD, salted=hot_keys(still_open, *_RECORD))
+    checks = _checks()
+    judged = computed_once(lookup(compared, products, ["product"]).withColumns(checks), *checks)
+
+    worst = F.greatest(*checks)
+    reasons = F.concat_ws(", ", *(F.when(F.col(name) >= 1, name) for name in checks))
+    return judged.where(worst >= 1).select(
+        *_SHOWN, F.round(worst, 2).alias("score"), reasons.alias("reasons")
+    )
+
+
+def _features(purchases: DataFrame, tally_day: date) -> DataFrame:
+    day = F.col("purchase_time").cast("date")
+    size = F.log(F.greatest(F.abs(F.col("quantity").cast("double")), F.lit(1.0)))
+    return purchases.withColumns(
         {
-            "size": F.log(F.greatest(F.abs(F.col("quantity").cast("double")), F.lit(1.0))),
+            "is_tally": day == F.lit(tally_day),
+            "day": F.unix_date(day),
             "unit_price": F.try_divide(F.col("price").cast("double"), "quantity"),
-            "day": F.unix_date(F.col("purchase_time").cast("date")),
+            "size": size,
+            "size_squared": size * size,
             **{name: (time_of_day() == name).cast("int") for name in TIMES_OF_DAY},
         }
     )
-    club = features.agg(
-        F.avg("size").alias("size"),
-        F.avg(F.col("size") ** 2).alias("size_squared"),
-        *(F.avg(name).alias(name) for name in TIMES_OF_DAY),
+
+
+def _payer_records(features: DataFrame) -> DataFrame:
+    """Each payer's totals of the ``_HABITS``, beside the club's means and its usual days."""
+    club = features.groupBy("is_tally").agg(
         F.percentile("day", 0.01).alias("first_day"),
         F.percentile("day", 0.99).alias("last_day"),
-    ).first()
-    payers = features.groupBy(*PAYER).agg(
-        F.count("*").alias("purchases"),
-        F.sum("size").alias("total_size"),
-        F.sum(F.col("size") ** 2).alias("total_size_squared"),
-        *(F.sum(name).alias(f"total_{name}") for name in TIMES_OF_DAY),
-    )
-    products = features.groupBy("product").agg(
-        F.percentile_approx("unit_price", 0.5, 1_000).alias("usual_price")
+        *(F.avg(habit).alias(f"mean_{habit}") for habit in _HABITS),
     )
-
-    checks = _checks(club)
-    judged = features.where("is_open")
-    judged = lookup(judged, materialize(payers), PAYER, salted=hot_keys(judged, *PAYER))
-    judged = lookup(judged, materialize(products), ["product"])
-    judged = computed_once(judged.withColumns(checks), *checks)
-    reasons = F.concat_ws(", ", *(F.when(F.col(name) >= 1, name) for name in checks))
-    worst = F.greatest(*checks)
-    return judged.where(worst >= 1).select(
-        *_SHOWN, F.round(worst, 2).alias("score"), reasons.alias("reasons")
+    payers = features.groupBy(*_RECORD).agg(
+        F.count("*").alias("purchases"),
+        *(F.sum(habit).alias(f"total_{habit}") for habit in _HABITS),
     )
+    # The club has two rows at most.
+    return payers.join(F.broadcast(club), "is_tally")
 
 
-def _checks(club: Row) -> dict[str, Column]:
-    def usual(measure: str, own: Column) -> Column:
-        """The mean of ``measure`` over the payer's other purchases and the prior ones."""
-        others = F.col(f"total_{measure}") - own + F.lit(club[measure]) * _PRIOR_PURCHASES
-        return others / (F.col("purchases") - 1 + _PRIOR_PURCHASES)
+def _usual(habit: str) -> Column:
+    """The mean of ``habit`` over the payer's other purchases and the prior ones."""
+    others = F.col(f"total_{habit}") - F.col(habit) + F.col(f"mean_{habit}") * _PRIOR_PURCHASES
+    return others / (F.col("purchases") - 1 + _PRIOR_PURCHASES)
 
-    size = F.col("size")
-    usual_size = usual("size", size)
-    variance = F.greatest(usual("size_squared", size**2) - usual_size**2, F.lit(_LEAST_VARIANCE))
 
-    # Money without units, units without money and opposite signs are as far off as can be told.
+def _checks() -> dict[str, Column]:
+    # Money without units, units without money and opposite signs have no ratio, and always fail.
     price_ratio = F.try_divide("unit_price", "usual_price")
     mismatch = F.signum("price") != F.signum("quantity") * F.signum("usual_price")
-    price_gap = F.coalesce(F.abs(F.log(_PRICE_FACTOR, price_ratio)), mismatch.cast("double"))
-
-    days_outside = F.greatest(
-        F.lit(club["first_day"]) - F.col("day"), F.col("day") - F.lit(club["last_day"])
-    )
-    time_share = sum(F.col(name) * usual(name, F.col(name)) for name in TIMES_OF_DAY)
+    variance = F.greatest(_usual("size_squared") - _usual("size") ** 2, F.lit(_LEAST_VARIANCE))
+    days_outside = F.greatest(F.col("first_day") - F.col("day"), F.col("day") - F.col("last_day"))
+    time_share = sum(F.col(name) * _usual(name) for name in TIMES_OF_DAY)
     return {
-        "odd_price": price_gap,
-        "odd_quantity": (size - usual_size) / F.sqrt(variance) / _QUANTITY_DEVIATIONS,
+        "odd_price": F.coalesce(F.abs(F.log(_PRICE_FACTOR, price_ratio)), mismatch.cast("double")),
+        "odd_quantity": (F.col("size") - _usual("size")) / F.sqrt(variance) / _QUANTITY_DEVIATIONS,
         "odd_date": days_outside / _STRAY_DAYS,
         "odd_time_for_payer": F.log(time_share) / math.log(_RARE_SHARE),
     }

@@ -18,13 +18,15 @@ from tallyhouse.storage.scratch import checkpoint
 _YEAR = 365.25
 _HISTORY_DAYS = 3 * 365
 _HARMONICS = 2
-# Weekdays need this many days of history; trend and season can't be told apart within one year.
-_DAYS_FOR_WEEKDAYS = 28
+# Trend and season can't be told apart within a year. Until then, the last four weeks are used.
 _DAYS_FOR_SEASONS = 400
-# In training, a purchase counts as at most this many units, so a typing error can't steer the fit.
+_RECENT_DAYS = 28
+# So that typing errors and repeated rows can't steer the fit, a purchase counts as at most 30 units
+# in training, and a product's day as at most twice the 99th percentile of such days.
 _PLAUSIBLE_UNITS = 30
-# History starts once this share of all purchases has been made, which skips mistyped old dates.
-_STRAY_SHARE = 0.002
+_BUSY_DAY_QUANTILE = 0.99
+# History starts after this share of the products' days, which skips mistyped old dates.
+_STRAY_SHARE = 0.005
 
 
 def forecast_demand(
@@ -34,18 +36,16 @@ def forecast_demand(
 
     Only those of the valid, typed ``purchases`` that precede the period are learned from.
     """
-    day = F.col("sale_date")
     plausible = F.least(F.greatest("quantity", F.lit(-_PLAUSIBLE_UNITS)), F.lit(_PLAUSIBLE_UNITS))
     sales = checkpoint(
         purchases.groupBy("product", F.col("purchase_date").alias("sale_date")).agg(
-            F.count("*").alias("purchases"),
             F.sum("quantity").alias("actual_units"),
             F.greatest(F.sum(plausible), F.lit(0)).alias("units"),
         )
     )
-    history = sales.where(F.datediff(F.lit(first_day), day).between(1, _HISTORY_DAYS))
+    history, span = _history(sales, first_day)
     period = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
-    forecast = _fit_daily_total(history, first_day) * F.coalesce("share", F.lit(0.0))
+    forecast = _fit_daily_total(history, span, first_day) * F.coalesce("share", F.lit(0.0))
     return (
         products.select("product")
         .distinct()
@@ -57,6 +57,18 @@ def forecast_demand(
     )
 
 
+def _history(sales: DataFrame, first_day: date) -> tuple[DataFrame, int]:
+    """The products' days to learn from, and how many days they go back."""
+    days_ago = F.datediff(F.lit(first_day), "sale_date")
+    past = sales.where(days_ago.between(1, _HISTORY_DAYS))
+    span, busy_day = past.agg(
+        F.percentile(days_ago, 1 - _STRAY_SHARE),
+        F.percentile("units", _BUSY_DAY_QUANTILE),
+    ).first()
+    units = F.least("units", F.lit(2 * (busy_day or 0)))
+    return past.withColumn("units", units), int(span or 1)
+
+
 def _product_shares(history: DataFrame, around: date) -> DataFrame:
     """Each product's share of all units, weighted toward recent days and this time of year."""
     years_ago = F.datediff(F.lit(around), "sale_date") / _YEAR
@@ -66,17 +78,15 @@ def _product_shares(history: DataFrame, around: date) -> DataFrame:
     return weighted.select("product", (F.col("units") / total).alias("share"))
 
 
-def _fit_daily_total(history: DataFrame, first_day: date) -> Column:
+def _fit_daily_total(history: DataFrame, span: int, first_day: date) -> Column:
     """An expression of ``sale_date`` for the expected units of all products together."""
     days_ago = F.datediff(F.lit(first_day), "sale_date")
-    oldest = F.percentile(days_ago, 1 - _STRAY_SHARE, frequency=F.col("purchases"))
-    span = int(history.agg(oldest).first()[0] or 1)
     features = [(F.weekday("sale_date") == weekday).cast("double") for weekday in range(1, 7)]
     if span >= _DAYS_FOR_SEASONS:
         angles = [2 * math.pi * k * days_ago / _YEAR for k in range(1, _HARMONICS + 1)]
         features += [days_ago / _YEAR, *map(F.sin, angles), *map(F.cos, angles)]
     else:
-        span = min(span, _DAYS_FOR_WEEKDAYS)
+        span = min(span, _RECENT_DAYS)
 
     calendar = history.sparkSession.range(1, span + 1, numPartitions=1).select(
         F.date_sub(F.lit(first_day), F.col("id").cast("int")).alias("sale_date"),

@@ -109,6 +109,13 @@ class Export:
     rows: DataFrame
     ledger: DataFrame
 
+    def ledger_keys(self, config: BillingConfig) -> Sequence[str]:
+        """The columns on which ``config`` compares rows and ledger. Both must have them."""
+        keys = config.ledger_keys.get(self.kind.export_table) or self.rows.columns
+        require_columns(self.rows.columns, keys, self.kind.export_table)
+        require_columns(self.ledger.columns, keys, self.kind.ledger_table)
+        return keys
+
 
 DRINKS = ChargeKind(
     name="drinks",

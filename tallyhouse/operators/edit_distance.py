@@ -84,6 +84,7 @@ def _cut(names: DataFrame, cuts: list[tuple[int, int, int, int]]) -> DataFrame:
 
 
 def _pair_up(queries: DataFrame, targets: DataFrame) -> DataFrame:
-    pairs = queries.drop("rest").join(targets.drop("rest"), "block")
+    # Spark's size estimates don't allow for the cuts, so neither side may be broadcast.
+    pairs = queries.drop("rest").join(targets.drop("rest").hint("merge"), "block")
     distance = F.levenshtein("query", "target", MAX_EDITS).alias("distance")
     return pairs.select("query", "target", distance).where(F.col("distance") >= 0)

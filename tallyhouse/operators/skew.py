@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import estimated_bytes, stack
+from tallyhouse.operators.frames import computed_once, estimated_bytes, stack
 from tallyhouse.storage.scratch import checkpoint
 
 _HOT_KEY_ROWS = 100_000
@@ -38,6 +38,10 @@ def lookup(
     The keys in ``salted``, from :func:`hot_keys`, are split in any case: their rows are salted
     with the partition that they come from, and their row of ``table`` is copied for every salt.
     """
+    if how == "inner":
+        # In a true inner join Spark might broadcast the rows, which look small if many are copies.
+        joined = lookup(rows, table.withColumn("_found", F.lit(True)), keys, "left", salted)
+        return computed_once(joined, "_found").where("_found").drop("_found")
     if salted:
         salts = _shuffle_partitions(rows)
         typed_keys = (F.col(key).cast(rows.schema[key].dataType) for key in keys)

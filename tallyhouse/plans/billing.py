@@ -1,47 +1,26 @@
 """The billing run: from exports to numbered invoices, ledger rows and rejects, in one commit.
 
-A run has these tables:
-
-``invoices``, ``items``
-    The outbox. Items are a table of their own, so no payer's charges are gathered in one row.
-``purchase_ledger``, ``booking_ledger``
-    The raw rows that this run billed. Later runs add them to the imported ledger.
-``rejects``
-    What was held back and why. It stays out of the ledger, so the next run tries it again.
-``guest_contacts``
-    The contacts to create first, if the run takes on new guests.
+:mod:`tallyhouse.plans.drafting` describes the tables that a run has.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.config import BillingConfig
-from tallyhouse.functions.numbers import money, money_sum
 from tallyhouse.operators.charges import DRINKS, FEES, ChargeKind, Export
 from tallyhouse.operators.filters import valid_rows
-from tallyhouse.operators.frames import stack
-from tallyhouse.operators.guests import guest_contacts, route_to_guests
-from tallyhouse.operators.invoices import invoice_headers, last_invoice_sequence, number_invoices
-from tallyhouse.operators.items import ITEM_COLUMNS
-from tallyhouse.operators.routing import billing_directory, is_billable, route_payers
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.invoices import last_invoice_sequence
+from tallyhouse.operators.routing import billing_directory, route_payers
 from tallyhouse.operators.statements import payer_amounts
-from tallyhouse.plans.onboarding import GUEST_CONTACTS, not_yet_emitted
-from tallyhouse.schemas import PAYER, InputError, require_columns
+from tallyhouse.plans.drafting import INVOICES, REJECTS, draft_run
+from tallyhouse.schemas import PAYER, InputError
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.runs import Attempt, RunStore
-from tallyhouse.storage.scratch import checkpoint, materialize
-
-INVOICES = "invoices"
-ITEMS = "items"
-REJECTS = "rejects"
-
-Keep = Callable[[DataFrame], DataFrame]
+from tallyhouse.storage.scratch import Keep, checkpoint, materialize, short_lived_tables
 
 
 @dataclass(frozen=True)
@@ -107,9 +86,10 @@ def bill(
     store: RunStore, run_id: str, inputs: BillingInputs, config: BillingConfig
 ) -> dict[str, DataFrame]:
     """Commit the next run under ``run_id``, unless that has been done, and return its tables."""
-    return store.run_once(
-        run_id, lambda attempt: attempt.append(draft_next_run(store, inputs, config))
-    )
+    with short_lived_tables(store.spark) as keep:
+        return store.run_once(
+            run_id, lambda attempt: attempt.append(draft_next_run(store, inputs, config, keep))
+        )
 
 
 def draft_next_run(
@@ -123,7 +103,7 @@ def draft_next_run(
     directory, last_issued, *due = side_by_side(
         store.spark,
         lambda: keep(billing_directory(inputs.roster, inputs.contacts, config.groups)),
-        lambda: last_invoice_sequence(inputs.issued_invoices, config.invoice_date.year),
+        lambda: last_sequence_in_use(store, inputs.issued_invoices, config.invoice_date.year),
         *(partial(due_rows, export) for export in inputs.exports),
     )
     return draft_run(store, dict(due), directory, inputs.roster, last_issued, config, keep)
@@ -131,101 +111,14 @@ def draft_next_run(
 
 def _open_rows(store: RunStore, export: Export, config: BillingConfig) -> DataFrame:
     """The parsed unpaid rows that neither the export's ledger nor a run in ``store`` holds."""
-    keys = config.ledger_keys or export.rows.columns
-    require_columns(export.ledger.columns, keys, f"the {export.kind.name} ledger")
     ledger = store.read(export.kind.ledger_table, base=export.ledger)
-    return export.kind.open_rows(export.rows, ledger, keys)
-
-
-def draft_run(
-    store: RunStore,
-    due: Mapping[ChargeKind, DataFrame],
-    directory: DataFrame,
-    roster: DataFrame,
-    last_issued: int,
-    config: BillingConfig,
-    keep: Keep = materialize,
-) -> dict[str, DataFrame]:
-    """The tables of a run that bills the parsed open rows in ``due``.
-
-    Its numbers follow on from the sequence ``last_issued`` and from all runs in ``store``.
+    return export.kind.open_rows(export.rows, ledger, export.ledger_keys(config))
 
-    ``due`` must have been through ``keep``, as the routed payers are here. Every table derives
-    from those two, so the tables agree even if an input changes or a task is retried.
-    """
-    routed = keep(route_payers(_payer_totals(due), directory))
-    run = {}
-    if config.onboard_guests:
-        guests = keep(guest_contacts(routed, roster, config.groups))
-        routed = keep(route_to_guests(routed, guests))
-        run[GUEST_CONTACTS] = not_yet_emitted(guests, store)
-
-    year = config.invoice_date.year
-    if store.segments(INVOICES):
-        last_issued = max(last_issued, last_invoice_sequence(store.read(INVOICES), year))
-    numbered = number_invoices(routed.where(is_billable()), year, last_issued)
-
-    run[INVOICES] = invoice_headers(numbered, config)
-    run[ITEMS] = _items(due, numbered, config)
-    run[REJECTS] = stack(_rejects(kind, rows, routed) for kind, rows in due.items())
-    for kind, rows in due.items():
-        run[kind.ledger_table] = kind.ledger_rows(valid_rows(rows), routed)
-    return run
-
-
-def _share(kind: ChargeKind, measure: str) -> str:
-    """The column of a payer's totals that holds ``measure`` for one kind of charge."""
-    return f"{kind.name}_{measure}"
-
-
-def _payer_totals(due: Mapping[ChargeKind, DataFrame]) -> DataFrame:
-    """Each payer's totals over all kinds of charge, and the share of each kind in them."""
-    shares = [
-        F.sum(F.when(F.col("source") == kind.name, F.col(measure))).alias(_share(kind, measure))
-        for kind in due
-        for measure in ("amount", "item_count", "row_count")
-    ]
-    totals = stack(
-        kind.totals(valid_rows(rows)).withColumn("source", F.lit(kind.name))
-        for kind, rows in due.items()
-    )
-    return totals.groupBy(*PAYER).agg(
-        money_sum("amount").alias("total"),
-        F.sum("item_count").alias("item_count"),
-        F.sum("row_count").alias("row_count"),
-        *shares,
-    )
 
-
-def _items(
-    due: Mapping[ChargeKind, DataFrame], numbered: DataFrame, config: BillingConfig
-) -> DataFrame:
-    """The items of all invoices. On each, one kind of charge follows after the other."""
-    parts = []
-    items_before: Column = F.lit(0)
-    for kind, rows in due.items():
-        invoices = numbered.select(*PAYER, "invoice_number", items_before.alias("items_before"))
-        items = lookup(kind.items(valid_rows(rows), config), invoices, PAYER, "inner")
-        parts.append(
-            items.select(
-                "invoice_number",
-                (F.col("items_before") + F.col("position")).cast("int").alias("position"),
-                F.col(kind.day).alias("service_date"),
-                *ITEM_COLUMNS,
-            )
-        )
-        items_before += F.coalesce(_share(kind, "item_count"), F.lit(0))
-    return stack(parts)
-
-
-def _rejects(kind: ChargeKind, rows: DataFrame, routed: DataFrame) -> DataFrame:
-    payers = routed.where(F.isnotnull(_share(kind, "row_count"))).select(
-        *PAYER,
-        "route",
-        money(F.col(_share(kind, "amount"))).alias("amount"),
-        F.col(_share(kind, "row_count")).alias("row_count"),
-    )
-    return kind.rejects(rows, payers)
+def last_sequence_in_use(store: RunStore, issued_invoices: DataFrame, year: int) -> int:
+    """The highest sequence of ``year`` in accounting's snapshot and in the runs of ``store``."""
+    snapshot = issued_invoices.select("invoice_number", "invoice_date")
+    return last_invoice_sequence(store.read(INVOICES, base=snapshot), year)
 
 
 def record_rejects(

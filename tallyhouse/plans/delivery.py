@@ -16,7 +16,7 @@ from tallyhouse.operators.frames import empty, stack
 from tallyhouse.operators.items import ITEM_COLUMNS
 from tallyhouse.operators.ordering import rank_rows
 from tallyhouse.operators.skew import lookup
-from tallyhouse.plans.billing import INVOICES, ITEMS
+from tallyhouse.plans.drafting import INVOICES, ITEMS
 from tallyhouse.plans.onboarding import GUEST_CONTACTS
 from tallyhouse.sources.gateways import DELIVERED, Document, Gateway, Lane, Receipt
 from tallyhouse.storage.keyed import KeyedTable

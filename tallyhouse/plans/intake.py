@@ -28,9 +28,8 @@ MERGED_PURCHASES = KeyedTable(
 
 def _readable_records(attempt: Attempt, files: DataFrame) -> DataFrame:
     """The purchase rows in ``files``. Whatever can't be read goes to the attempt's quarantine."""
-    records = downloads.split_records(files)
-    attempt.append({QUARANTINE: downloads.quarantine(files, records)})
-    return downloads.purchase_records(records)
+    attempt.append({QUARANTINE: downloads.quarantine(files)})
+    return downloads.purchase_records(files)
 
 
 def import_downloads(store: RunStore, run_id: str, files: DataFrame) -> dict[str, DataFrame]:

@@ -53,6 +53,12 @@ def ledger_number_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.ledger_number_drift(club.purchases, club.purchase_ledger)
 
 
+def blanked_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether purchases are open only because the ledger lost a word such as NA."""
+    club = Club(spark, data_dir)
+    return ledger.blanked_placeholders(club.purchases, club.purchase_ledger)
+
+
 def double_billed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find drink days and court fees that a contact was charged for more than once."""
     return invoices.double_billed_items(Club(spark, data_dir).issued_invoices)

@@ -13,7 +13,7 @@ from tallyhouse.operators.purchases import parse_prices
 from tallyhouse.operators.skew import lookup
 from tallyhouse.operators.statements import payer_amounts
 from tallyhouse.plans import billing, delivery
-from tallyhouse.plans.billing import INVOICES, ITEMS
+from tallyhouse.plans.drafting import INVOICES, ITEMS
 from tallyhouse.plans.intake import merge_downloads
 from tallyhouse.queries.common import CONFIG, Club, new_store
 from tallyhouse.schemas import PAYER, PURCHASE_COLUMNS

@@ -9,7 +9,7 @@ from tallyhouse.learning import anomalies, demand, matching, payment, segments
 from tallyhouse.operators.filters import is_unpaid
 from tallyhouse.operators.ledger import mark_billed
 from tallyhouse.operators.purchases import valid_purchases
-from tallyhouse.queries.common import Club
+from tallyhouse.queries.common import BILLING_DATE, Club
 
 
 def learn_contact_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,4 +51,4 @@ def flag_unusual_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     club = Club(spark, data_dir)
     purchases = valid_purchases(mark_billed(club.purchases, club.purchase_ledger))
     is_open = is_unpaid() & ~F.col("in_ledger")
-    return anomalies.flag_unusual_purchases(purchases.withColumn("is_open", is_open))
+    return anomalies.flag_unusual_purchases(purchases.withColumn("is_open", is_open), BILLING_DATE)

@@ -20,7 +20,8 @@ from tallyhouse.operators import (
 )
 from tallyhouse.operators.charges import DRINKS, FEES
 from tallyhouse.operators.statements import PAYER_DAY
-from tallyhouse.plans.billing import INVOICES, draft_next_run
+from tallyhouse.plans.billing import draft_next_run
+from tallyhouse.plans.drafting import INVOICES
 from tallyhouse.queries.common import BILLING_DATE, CONFIG, Club, new_store
 from tallyhouse.schemas import PAYER, PURCHASE_COLUMNS
 

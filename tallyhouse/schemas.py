@@ -37,20 +37,21 @@ ROSTER_HEADERS = {
     "BIC": "bic",
     "Mandatsreferenz": "mandate",
 }
+BOOKING_HEADERS = {
+    "Datum": "booking_date",
+    "Von": "start_text",
+    "Bis": "end_text",
+    "Spieler": "players",
+    "Dauer": "duration",
+    "Preis": "price_text",
+    "Gezahlt": "paid_status",
+    "Platz": "court",
+}
 OPTIONAL_COLUMNS = frozenset({"note"})
 
 PURCHASE_COLUMNS = tuple(PURCHASE_HEADERS.values())
 ROSTER_COLUMNS = tuple(ROSTER_HEADERS.values())
-BOOKING_COLUMNS = (
-    "booking_date",
-    "start_text",
-    "end_text",
-    "players",
-    "duration",
-    "price_text",
-    "paid_status",
-    "court",
-)
+BOOKING_COLUMNS = tuple(BOOKING_HEADERS.values())
 CONTACT_FIELDS = (
     "first_name",
     "last_name",

@@ -51,67 +51,64 @@ def _split_fields(record: Column) -> Column:
     )
 
 
-def check_headers(files: DataFrame) -> DataFrame:
-    """Add each file's ``header`` and, if it can't be read, its ``problem``.
+def inspect_files(files: DataFrame) -> DataFrame:
+    """Add each file's ``header``, its ``records`` as text and, among them, the ``ragged`` ones.
 
-    The problem is that the file is empty or that it has ``missing_columns``.
+    A file that is empty or has ``missing_columns`` has that as its ``problem``, and no records.
     """
-    first_record = F.regexp_extract(F.decode("file_bytes", ENCODING), _RECORD, 0)
-    headed = files.withColumn("header", or_null(first_record))
-    headed = computed_once(headed.withColumn("header", _split_fields(F.col("header"))), "header")
+    text = F.decode("file_bytes", ENCODING)
+    cut = files.withColumn("lines", F.regexp_extract_all(text, F.lit(_RECORD), 0))
+    cut = computed_once(cut.withColumn("header", _split_fields(F.get("lines", 0))), "header")
+
     missing = F.array_except(F.lit(mandatory_headers(PURCHASE_HEADERS)), "header")
     problem = F.when(F.isnull("header"), EMPTY).when(F.size(missing) > 0, MISSING_COLUMNS)
-    return headed.withColumns(
-        {"problem": problem, "missing_columns": or_null(F.array_join(missing, ", "))}
-    )
+    records = F.slice("lines", 2, F.when(problem.isNull(), F.size("lines")).otherwise(0))
+    ragged = F.filter(records, lambda record: F.size(_split_fields(record)) != F.size("header"))
+    return cut.withColumns(
+        {
+            "problem": problem,
+            "missing_columns": or_null(F.array_join(missing, ", ")),
+            "records": records,
+            "ragged": ragged,
+        }
+    ).drop("lines")
 
 
-def split_records(files: DataFrame, block_size: int = _RECORDS_PER_BLOCK) -> DataFrame:
-    """One row per record of each readable file, with its ``fields`` and whether it ``is_ragged``.
-
-    The task that holds a file only finds its line ends. The records are then dealt out in blocks,
-    so the site with the largest files doesn't hold up the rest.
-    """
-    lines = F.regexp_extract_all(F.decode("file_bytes", ENCODING), F.lit(_RECORD), 0)
-    readable = check_headers(files).where(F.isnull("problem"))
-    # Line 1 is the header. A file without records gets one empty block.
-    starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(block_size))
-    blocks = F.transform(starts, lambda start: F.slice("lines", start, block_size))
-    dealt = readable.select(*_FILE, "header", lines.alias("lines")).select(
-        *_FILE, "header", F.posexplode(blocks).alias("block", "records")
-    )
-    return (
-        spread(dealt, "file_id", "block")
-        .select(*_FILE, "header", F.explode("records").alias("record"))
-        .withColumn("fields", _split_fields(F.col("record")))
-        .transform(computed_once, "fields")
-        .withColumn("is_ragged", F.size("fields") != F.size("header"))
-    )
-
-
-def purchase_records(records: DataFrame) -> DataFrame:
-    """The whole ones of the split ``records`` as purchase rows, bound by header name.
+def purchase_records(files: DataFrame, block_size: int = _RECORDS_PER_BLOCK) -> DataFrame:
+    """The whole records of all readable ``files`` as purchase rows, bound by header name.
 
     Values stay untrimmed text, and empty fields are null. Columns that the library doesn't know
     are kept in the map ``other_columns``.
+
+    The task that holds a file only finds its line ends. The records are then dealt out in blocks,
+    so the site with the largest files doesn't hold up the rest.
     """
+    starts = F.sequence(F.lit(1), F.size("records") + 1, F.lit(block_size))
+    blocks = F.transform(starts, lambda start: F.slice("records", start, block_size))
+    cut = inspect_files(files).select(*_FILE, "header", F.posexplode(blocks).alias("at", "block"))
+    records = spread(cut, "file_id", "at").withColumn("record", F.explode("block"))
+    split = computed_once(records.withColumn("fields", _split_fields(F.col("record"))), "fields")
 
     def value_under(header: Column) -> Column:
         position = F.array_position("header", header).cast("int")
         return or_null(F.get("fields", position - 1))
 
     others = F.array_except("header", F.lit(list(PURCHASE_HEADERS)))
-    return records.where(~F.col("is_ragged")).select(
+    return split.where(F.size("fields") == F.size("header")).select(
         *_FILE,
         *(value_under(F.lit(header)).alias(name) for header, name in PURCHASE_HEADERS.items()),
         F.map_from_arrays(others, F.transform(others, value_under)).alias("other_columns"),
     )
 
 
-def quarantine(files: DataFrame, records: DataFrame) -> DataFrame:
-    """What could not be read: unreadable files with their bytes, and ragged records as text."""
-    unreadable = check_headers(files).where(F.isnotnull("problem"))
-    ragged = records.where("is_ragged").select(*_FILE, F.lit(RAGGED).alias("problem"), "record")
-    return unreadable.select(*_FILE, "problem", "missing_columns", "file_bytes").unionByName(
-        ragged, allowMissingColumns=True
+def quarantine(files: DataFrame) -> DataFrame:
+    """What can't be read: each unreadable file with its bytes, and each ragged record as text."""
+    is_unreadable = F.isnotnull("problem")
+    return (
+        inspect_files(files)
+        .withColumn("file_bytes", F.when(is_unreadable, F.col("file_bytes")))
+        .withColumn("record", F.explode_outer("ragged"))
+        .where(is_unreadable | F.isnotnull("record"))
+        .fillna({"problem": RAGGED})
+        .select(*_FILE, "problem", "missing_columns", "file_bytes", "record")
     )

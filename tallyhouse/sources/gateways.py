@@ -114,11 +114,11 @@ class HttpService:
     def send(self, document: Document) -> str:
         """Post the document under an ``Idempotency-Key``."""
         headers = {
-            "Authorization": f"Bearer {self.token}",
             "Content-Type": "application/json",
             "Idempotency-Key": f"{document.kind}:{document.key}",
         }
         request = urllib.request.Request(self.urls[document.kind], document.message(), headers)
+        request.add_unredirected_header("Authorization", f"Bearer {self.token}")
         try:
             with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
                 return str(json.load(response)["id"])

@@ -3,38 +3,44 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
 
 from tallyhouse import schemas
+from tallyhouse.functions.times import parse_day
 from tallyhouse.sources.csv_files import read_export
 from tallyhouse.storage.files import any_match
 
-_CSV_HEADERS = {
+_EXPORT_HEADERS = {
     "purchases": schemas.PURCHASE_HEADERS,
     "purchase_ledger": schemas.PURCHASE_HEADERS,
+    "court_bookings": schemas.BOOKING_HEADERS,
+    "booking_ledger": schemas.BOOKING_HEADERS,
     "roster": schemas.ROSTER_HEADERS,
 }
-# The booking system's tables keep any further columns, as these are part of a row's identity.
-_OPEN_SCHEMAS = ("purchases", "purchase_ledger", "court_bookings", "booking_ledger", "roster")
 
 
 def read_table(spark: SparkSession, name: str, location: str) -> DataFrame:
     """The input table ``name`` from a file or a folder of files.
 
-    All tables may be Parquet. Purchases, their ledger and the roster may also be the booking
-    system's ``.csv`` files, and the accounting snapshots may be JSON Lines in ``.json`` files.
+    The booking system's exports may be Parquet or ``.csv`` files. They keep any further columns,
+    as these are part of a row's identity. All other tables may be Parquet or JSON Lines in
+    ``.json`` files, and are read against their declared schema.
 
     Raises:
         InputError: if a column is missing, which Spark would otherwise fill with nulls.
     """
-    if name in _CSV_HEADERS and _has_suffix(spark, location, ".csv"):
-        return read_export(spark, location, _CSV_HEADERS[name])
+    is_export = name in _EXPORT_HEADERS
     declared = StructType.fromDDL(schemas.TABLES[name])
-    if name not in _OPEN_SCHEMAS and _has_suffix(spark, location, ".json"):
+    if is_export and _has_suffix(spark, location, ".csv"):
+        days = [field.name for field in declared if field.dataType == DateType()]
+        rows = read_export(spark, location, _EXPORT_HEADERS[name])
+        return rows.withColumns({day: parse_day(F.col(day)) for day in days})
+    if not is_export and _has_suffix(spark, location, ".json"):
         return spark.read.schema(declared).json(location, mode="FAILFAST")
     stored = spark.read.parquet(location)
     schemas.require_columns(stored.columns, schemas.mandatory(declared.names), location)
-    return stored if name in _OPEN_SCHEMAS else spark.read.schema(declared).parquet(location)
+    return stored if is_export else spark.read.schema(declared).parquet(location)
 
 
 def _has_suffix(spark: SparkSession, location: str, suffix: str) -> bool:

@@ -46,10 +46,16 @@ def publish_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a folder with a new, random name that lasts until the application ends."""
-    location = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    file_system, path = _resolve(spark, location)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return file_system.makeQualified(path).toString()
+class TemporaryFolder:
+    """A folder with a new, random name. It is removed on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._file_system, self._path = _resolve(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+        self.location: str = self._file_system.makeQualified(self._path).toString()
+
+    def close(self) -> None:
+        """Remove the folder that this object created, and nothing else."""
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)

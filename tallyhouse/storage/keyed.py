@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import empty
@@ -32,14 +32,20 @@ class KeyedTable:
         """Whether any run has written to the table."""
         return bool(store.segments(self.name))
 
-    def read(self, store: RunStore, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those that match ``only`` in its columns, which are keys.
+    def read(
+        self, store: RunStore, only: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """The current rows, or just those that match a row of ``only`` in the keys that it has.
 
-        That restriction applies before anything is shuffled, so it is cheap for a small batch.
+        ``where`` narrows the match by further columns of both. If it holds for an old version of
+        a key, it must hold for the newer ones. All this applies before the table is shuffled, so
+        it is cheap for a small batch.
         """
         versions = self._versions(store)
         if only is not None:
-            versions = lookup(versions, only.distinct(), only.columns, "left_semi")
+            keys = [key for key in self.keys if key in only.columns]
+            matches = lookup(versions, only.distinct(), keys, "inner")
+            versions = (matches if where is None else matches.where(where)).select(versions.columns)
         if len(store.segments(self.name)) > 1:
             versions = self._newest(versions)
         return versions.where(~F.col(DELETED)).drop(DELETED, _VERSION)

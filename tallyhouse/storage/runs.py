@@ -60,6 +60,10 @@ class RunStore:
             attempt = Attempt(self, run_id)
             fill(attempt)
             commit = self.commit(attempt)
+        return self.tables_of(commit)
+
+    def tables_of(self, commit: Commit) -> dict[str, DataFrame]:
+        """The rows that one run wrote, by table name."""
         return {table: self._scan(table, [commit]) for table in commit.schemas}
 
     def commit(self, attempt: "Attempt") -> Commit:
@@ -124,11 +128,6 @@ class Attempt:
         self._unwritten[table] = rows
         self._commit.replaces.append(table)
 
-    def written(self, table: str) -> DataFrame:
-        """This attempt's rows of ``table`` from storage, for further tables to build on."""
-        schema = StructType.fromJson(self.flush().schemas[table])
-        return self.store.spark.read.schema(schema).parquet(self._location(table))
-
     def flush(self) -> Commit:
         """Write the tables added so far, side by side, and describe all that is written."""
         writes = [

@@ -1,13 +1,20 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.storage.files import make_temporary_folder
+from tallyhouse.storage.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Computes rows once and returns them from storage.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -27,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder within the shared one, for the lifetime of the application."""
-    return make_temporary_folder(spark, shared_folder(spark), label)
+    return TemporaryFolder(spark, shared_folder(spark), label).location
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -42,7 +49,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table lets each reader skip columns and rows, and tells Spark its
     true size.
     """
-    spark = rows.sparkSession
-    location = f"{scratch_folder(spark, 'table')}/rows"
+    return _write_table(scratch_folder(rows.sparkSession, "table"), rows)
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[Keep]:
+    """A :func:`materialize` whose tables last only until the ``with`` block ends."""
+    with closing(TemporaryFolder(spark, shared_folder(spark), "tables")) as folder:
+        yield partial(_write_table, folder.location)
+
+
+def _write_table(folder: str, rows: DataFrame) -> DataFrame:
+    location = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)

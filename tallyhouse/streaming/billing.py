@@ -10,11 +10,12 @@ from tallyhouse.functions.numbers import money_sum
 from tallyhouse.operators.frames import empty
 from tallyhouse.operators.invoices import last_invoice_sequence
 from tallyhouse.operators.routing import billing_directory
-from tallyhouse.plans.billing import INVOICES, BillingInputs, draft_run
+from tallyhouse.plans.billing import BillingInputs, last_sequence_in_use
+from tallyhouse.plans.drafting import INVOICES, draft_run
 from tallyhouse.schemas import PAYER
 from tallyhouse.session import side_by_side
 from tallyhouse.storage.runs import Attempt, RunStore
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, short_lived_tables
 from tallyhouse.streaming.batches import commit_each_batch
 from tallyhouse.streaming.ledger_check import LedgerCheck
 
@@ -33,17 +34,24 @@ def bill_continuously(
     an equal purchase in a later batch is billed too. Numbers follow on from batch to batch.
     """
     (export,) = inputs.exports
+    year = config.invoice_date.year
     check, directory, last_issued = side_by_side(
         store.spark,
-        lambda: LedgerCheck(export.kind, export.ledger, config.ledger_keys or export.rows.columns),
+        lambda: LedgerCheck(export.kind, export.ledger, export.ledger_keys(config)),
         lambda: materialize(billing_directory(inputs.roster, inputs.contacts, config.groups)),
-        lambda: last_invoice_sequence(inputs.issued_invoices, config.invoice_date.year),
+        lambda: last_sequence_in_use(store, inputs.issued_invoices, year),
     )
 
     def apply(attempt: Attempt, batch: DataFrame) -> None:
-        due = {export.kind: materialize(export.kind.due(check.open_rows(batch), config))}
-        run = draft_run(attempt.store, due, directory, inputs.roster, last_issued, config)
-        attempt.append(run)
+        nonlocal last_issued
+        if earlier_runs := store.segments(INVOICES):
+            invoices = store.tables_of(earlier_runs[-1])[INVOICES]
+            last_issued = max(last_issued, last_invoice_sequence(invoices, year))
+        with short_lived_tables(store.spark) as keep:
+            due = {export.kind: keep(export.kind.due(check.open_rows(batch), config))}
+            run = draft_run(store, due, directory, inputs.roster, last_issued, config, keep)
+            attempt.append(run)
+            attempt.flush()
 
     return commit_each_batch(export.rows, store, apply)
 

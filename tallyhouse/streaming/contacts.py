@@ -6,7 +6,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse import schemas
 from tallyhouse.operators.contacts import fetched_versions, newest_versions
-from tallyhouse.operators.frames import empty
 from tallyhouse.plans.contacts import stage_feed
 from tallyhouse.storage.keyed import KeyedTable
 from tallyhouse.storage.runs import Attempt, RunStore
@@ -17,7 +16,7 @@ CONTACTS = KeyedTable(
     schema=f"{schemas.CONTACTS}, fetched_at timestamp_ntz, record_id bigint, versions bigint",
     keys=("contact_id",),
 )
-APPLIED_RECORDS = "applied_records"
+APPLIED_RECORDS = KeyedTable(name="applied_records", schema="record_id bigint", keys=("record_id",))
 
 
 def track_contacts(feed: DataFrame, snapshot: DataFrame, store: RunStore) -> DataStreamWriter:
@@ -36,10 +35,10 @@ def track_contacts(feed: DataFrame, snapshot: DataFrame, store: RunStore) -> Dat
     )
 
     def apply(attempt: Attempt, batch: DataFrame) -> None:
-        store = attempt.store
-        applied = store.read(APPLIED_RECORDS, base=empty(store.spark, "record_id bigint"))
-        new = fetched_versions(stage_feed(attempt, batch)).join(applied, "record_id", "left_anti")
-        attempt.append({APPLIED_RECORDS: new.select("record_id")})
+        arrived = fetched_versions(stage_feed(attempt, batch))
+        applied = APPLIED_RECORDS.read(store, only=arrived.select("record_id"))
+        new = arrived.join(applied, "record_id", "left_anti")
+        APPLIED_RECORDS.upsert(attempt, new)
         CONTACTS.merge(attempt, newest_versions(new), newest_versions)
 
     return commit_each_batch(feed, store, apply)

@@ -13,7 +13,8 @@ def watch_folder(
     spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The table ``name`` from the files that lie in ``folder`` or arrive there, oldest first."""
-    reader = spark.readStream.schema(schemas.TABLES[name])
+    # By default Spark would skip a file that is a week older than the newest it has seen.
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

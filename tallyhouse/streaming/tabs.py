@@ -1,6 +1,6 @@
 """Bar tabs: a payer's purchases of one visit, even if it runs past midnight."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -31,11 +31,11 @@ def track_bar_tabs(
 
     A late purchase may extend a stored tab or join two of them.
     """
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
 
     def apply(attempt: Attempt, batch: DataFrame) -> None:
         spans = checkpoint(_spans(valid_purchases(batch), gap_minutes))
-        stored = TABS.read(attempt.store, only=spans.select(*PAYER))
-        TABS.upsert(attempt, _changed_tabs(spans, stored, gap_minutes))
+        TABS.upsert(attempt, _changed_tabs(spans, _tabs_within_reach(store, spans, gap), gap))
 
     return commit_each_batch(purchases, store, apply)
 
@@ -56,14 +56,23 @@ def _spans(purchases: DataFrame, gap_minutes: int) -> DataFrame:
     return spans.drop("purchase_date", "stretch")
 
 
-def _changed_tabs(spans: DataFrame, stored: DataFrame, gap_minutes: int) -> DataFrame:
+def _tabs_within_reach(store: RunStore, spans: DataFrame, gap: Column) -> DataFrame:
+    """The stored tabs that ``spans`` could touch. A tab only ever grows, so none is overlooked."""
+    reach = spans.groupBy(*PAYER).agg(
+        (F.min("opened_at") - gap).alias("earliest"), (F.max("closed_at") + gap).alias("latest")
+    )
+    is_near = (F.col("closed_at") >= F.col("earliest")) & (F.col("opened_at") <= F.col("latest"))
+    return TABS.read(store, only=reach, where=is_near)
+
+
+def _changed_tabs(spans: DataFrame, stored: DataFrame, gap: Column) -> DataFrame:
     """The tabs that hold one of the new ``spans``, and removals of the tabs that they absorb."""
     pieces = stack(
         [spans.withColumn("is_new", F.lit(True)), stored.withColumn("is_new", F.lit(False))]
     )
     in_time = Window.partitionBy(*PAYER).orderBy("opened_at", "is_new")
     closed_before = F.max("closed_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.col("opened_at") <= closed_before + F.make_dt_interval(mins=F.lit(gap_minutes))
+    continues = F.col("opened_at") <= closed_before + gap
     pieces = pieces.withColumn("opens", ~F.coalesce(continues, F.lit(False)))
     pieces = pieces.withColumn("tab", F.count_if("opens").over(in_time))
 

@@ -158,6 +158,14 @@ def test_numbers_carry_on_from_run_to_run_and_restart_with_the_year(spark, drink
         assert sorted(row.invoice_number for row in invoices.collect()) == numbers.split()
 
 
+def test_chosen_ledger_keys_keep_a_corrected_row_from_being_billed(spark, drinks, store, tmp_path):
+    corrected = [ALREADY_BILLED | {"price_text": "1,80"}]
+    export = write_table(tmp_path / "corrected.parquet", corrected, PURCHASES)
+    config = replace(CONFIG, ledger_keys={"purchases": ["last_name", "purchased_at"]})
+    run = run_billing(spark, replace(drinks, purchases=export), store.root, "first", config)
+    assert run["invoices"].isEmpty()
+
+
 def test_csv_inputs_give_the_same_invoices(spark, drinks, store, tmp_path):
     headers = {
         "purchases": PURCHASE_HEADERS,

@@ -1,5 +1,6 @@
 """The CSV dialect. The odd texts are made up to be as hard on it as possible."""
 
+from datetime import date
 from itertools import product
 
 import pytest
@@ -9,7 +10,8 @@ from pyspark.errors import PySparkException
 from tallyhouse.plans.ledger import export_ledger
 from tallyhouse.schemas import PURCHASE_HEADERS, PURCHASES, InputError
 from tallyhouse.sources.csv_files import read_export
-from tests.builders import CSV_HEADER, frame, purchase
+from tallyhouse.sources.tables import read_table
+from tests.builders import CSV_HEADER, booking, frame, purchase
 from tests.compare import assert_same_rows
 
 HARD_CHARACTERS = ' ;"\\\r\n\t#\0äÿ'
@@ -71,6 +73,16 @@ def test_line_ends_and_empty_lines_leave_no_trace(spark, tmp_path, last_header):
     assert rows.count() == len(rows.select("product").collect()) == len(notes)
 
 
+def test_bookings_get_their_date(spark, tmp_path):
+    rest = '18:00 Uhr;19:00 Uhr;"Anna Adler; Gast";60 Min;8,00;Nicht gezahlt;Platz 1'
+    header = "Datum;Von;Bis;Spieler;Dauer;Preis;Gezahlt;Platz"
+    location = write_file(tmp_path, header, f"1.6.2024;{rest}", f"31.6.2024;{rest}")
+    assert_same_rows(
+        read_table(spark, "court_bookings", location),
+        [booking(booking_date=date(2024, 6, 1)), booking(booking_date=None)],
+    )
+
+
 def test_missing_headers_are_named(spark, tmp_path):
     location = write_file(tmp_path, "Vorname;Nachname;Kaufdatum;Anzahl;Gezahlt")
     with pytest.raises(InputError, match="Getränk, Preis"):

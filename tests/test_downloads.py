@@ -8,7 +8,7 @@ import pytest
 
 from tallyhouse import schemas
 from tallyhouse.plans.intake import QUARANTINE, RECORDS, import_downloads, merge_downloads
-from tallyhouse.sources.downloads import purchase_records, split_records
+from tallyhouse.sources.downloads import purchase_records
 from tests.builders import CSV_HEADER, download, frame
 from tests.compare import assert_same_rows
 
@@ -34,7 +34,7 @@ def test_records_come_back_as_the_csv_module_wrote_them(spark, line_end):
     writer.writerows([list(schemas.PURCHASE_HEADERS), *rows])
     file = (*download(1)[:-1], text.getvalue().removesuffix(line_end).encode("latin-1"))
 
-    records = purchase_records(split_records(files(spark, file), block_size=7))
+    records = purchase_records(files(spark, file), block_size=7)
     expected = [[value or None for value in row] for row in rows]
     assert_same_rows(records.select(*schemas.PURCHASE_COLUMNS), expected)
 

@@ -169,6 +169,15 @@ def test_steady_sales_are_forecast_as_they_were(spark, days):
         assert row.forecast == pytest.approx(4 if days and row.product == "Bier" else 0, abs=0.01)
 
 
+def test_a_row_entered_over_and_over_is_not_taken_for_a_rush(spark):
+    days = [NOVEMBER[0] - timedelta(ago) for ago in range(1, 500)]
+    sales = [(product, day, 4) for day in days for product in ("Bier", "Tee")]
+    schema = "product string, purchase_date date, quantity int"
+    rows = frame(spark, sales + sales[30:31] * 5_000, schema)
+    for row in demand.forecast_demand(rows, rows, *NOVEMBER).collect():
+        assert row.forecast == pytest.approx(4, rel=0.05)
+
+
 def test_segments_are_tight_and_each_payer_is_in_the_nearest(spark, medium_tables):
     payers = learning.segment_payers(spark, medium_tables).toPandas()
     rows = exact_purchases(medium_tables)
@@ -201,6 +210,8 @@ def test_unusual_purchases_are_judged_by_the_payers_own_habits(spark):
     history = [bought("Single", 18, 1, day=day, is_open=False) for day in days]
     history += [bought("Crates", 9, 20, day=day, is_open=False) for day in days]
     usual = [bought("Single", 18, 2), bought("Single", 18, -1), bought("Crates", 9, 24)]
+    tally_day = date(2024, 12, 6)
+    usual += [bought(payer, 9, 24, day=tally_day) for payer in ("Single", "Crates")]
     unusual = {
         "odd_quantity": bought("Single", 18, 24),
         "odd_price": bought("Single", 18, 1, price=300),
@@ -212,7 +223,7 @@ def test_unusual_purchases_are_judged_by_the_payers_own_habits(spark):
         quantity int, price decimal(18,2), is_open boolean"""
     rows = frame(spark, [*history, *usual, *unusual.values(), settled], schema)
 
-    flagged = anomalies.flag_unusual_purchases(rows).drop("score")
+    flagged = anomalies.flag_unusual_purchases(rows, tally_day).drop("score")
     assert_same_rows(flagged, [(*row[:-1], reason) for reason, row in unusual.items()])
 
 

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
+from tallyhouse.audits.ledger import blanked_placeholders
 from tallyhouse.operators.charges import DRINKS
 from tallyhouse.operators.ledger import compact, open_rows
 from tallyhouse.plans.ledger import LEDGER, append_ledger, compact_ledger, import_ledger
@@ -59,6 +60,12 @@ def test_chosen_keys_ignore_later_corrections(spark):
     assert_same_rows(still_open, [purchase(at="03.11.2024 18:00")])
 
 
+def test_a_word_that_the_ledger_lost_is_noticed(spark):
+    lost, new = purchase(note="NA"), purchase(product="Tee", note="NA")
+    found = blanked_placeholders(purchases(spark, lost, new), purchases(spark, purchase()))
+    assert_same_rows(found, [lost | {"was_billed": True}, new | {"was_billed": False}])
+
+
 def test_a_compact_ledger_cancels_the_same_purchases(spark, small_tables):
     club = Club(spark, small_tables)
     compacted = compact(club.purchase_ledger)

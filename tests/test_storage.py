@@ -6,9 +6,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse import RunStore
+from tallyhouse.storage.files import any_match
 from tallyhouse.storage.keyed import DELETED, KeyedTable
 from tallyhouse.storage.runs import Attempt
-from tallyhouse.storage.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from tallyhouse.storage.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    shared_folder,
+    short_lived_tables,
+)
 from tests.builders import frame
 from tests.compare import assert_same_rows
 
@@ -66,6 +72,15 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     assert shared_folder(spark).removeprefix("file:") in location
 
 
+def test_short_lived_tables_are_removed_and_others_stay(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_tables(spark) as keep:
+        (location,) = keep(spark.range(1, numPartitions=1)).inputFiles()
+        assert any_match(spark, location)
+    assert not any_match(spark, location)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

@@ -1,5 +1,6 @@
 """Streams give the batch results, whatever the order of arrival and wherever they are stopped."""
 
+import os
 import random
 from pathlib import Path
 
@@ -112,6 +113,14 @@ def test_a_late_purchase_joins_two_stored_tabs(store, arrive):
     assert tabs_after("1.7.2024 23:00", "1.7.2024 20:00") == ["20:00-01:00 x4", "03:01-03:01 x1"]
 
 
+def test_a_file_that_arrives_with_an_old_date_is_not_skipped(store, arrive, tmp_path):
+    catch_up(track_bar_tabs(arrive(purchase()), store))
+    stream = arrive(purchase())
+    os.utime(tmp_path / "arrivals" / "1.parquet", (1e9, 1e9))
+    catch_up(track_bar_tabs(stream, store))
+    assert TABS.read(store).first().row_count == 2
+
+
 def test_only_an_earlier_refund_clears_the_day_of_the_credit_limit(spark, store, arrive):
     def limit_day_after(*rows):
         catch_up(track_open_balances(arrive(*rows), frame(spark, [], schemas.PURCHASES), store))
