@@ -1,33 +1,49 @@
 """Each query that SQL can state returns exactly the rows that DuckDB gives for that SQL."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.queries.catalog import all_queries, has_sql, sql_for
+from tests.awkward_club import AwkwardClub
+from tests.brute_force import rows_of
 from tests.builders import write_club
 from tests.compare import assert_matches_sql
 
 QUERIES = all_queries()
-WITH_SQL = [name for name in QUERIES if has_sql(name)]
-WITHOUT_SQL = [name for name in QUERIES if not has_sql(name)]
 
 
 @pytest.fixture(scope="module")
-def empty_tables(spark, tmp_path_factory) -> str:
-    return write_club(tmp_path_factory.mktemp("empty"))
+def mixed_tables(spark, small_tables, tmp_path_factory) -> str:
+    """The small tables with the rows of the awkward club among them."""
+    awkward = AwkwardClub(seed=1).tables()
+    tables = {name: rows_of(small_tables, name) + rows for name, rows in awkward.items()}
+    return write_club(tmp_path_factory.mktemp("mixed"), **tables)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, mixed_tables) -> Iterator[dict[str, Future]]:
+    """The selected comparisons, several at a time, since one query keeps only one core busy."""
+    session = spark.newSession()
+    # One of the awkward purchase times doesn't exist in this zone.
+    session.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
 
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](session, mixed_tables), mixed_tables, sql_for(name))
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, small_tables, name):
-    assert_matches_sql(QUERIES[name](spark, small_tables), small_tables, sql_for(name))
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql_on_awkward_values(spark, configure, awkward_tables, name):
-    # One of the purchase times doesn't exist in this zone.
-    configure({"spark.sql.session.timeZone": "Europe/Berlin"})
-    assert_matches_sql(QUERIES[name](spark, awkward_tables), awkward_tables, sql_for(name))
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_query_without_sql_gives_no_rows_for_empty_tables(spark, empty_tables, name):
-    assert QUERIES[name](spark, empty_tables).collect() == []
+@pytest.mark.parametrize("name", [name for name in QUERIES if not has_sql(name)])
+def test_query_without_sql_gives_no_rows_for_empty_tables(spark, tmp_path, name):
+    assert QUERIES[name](spark, write_club(tmp_path)).collect() == []
