@@ -2,7 +2,7 @@
 
 from tallyhouse.config import Accounts, BillingConfig, ContactGroups, Wording
 from tallyhouse.plans.billing import InputLocations, run_billing
-from tallyhouse.session import build_session
+from tallyhouse.runtime.session import build_session
 from tallyhouse.storage.runs import RunStore
 
 __all__ = [

@@ -14,8 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import lookup
-from tallyhouse.storage.scratch import checkpoint
+from tallyhouse.algorithms.skew import lookup
+from tallyhouse.runtime.scratch import checkpoint
 
 _ARROW_BATCHES_AT_ONCE = 200
 

@@ -14,9 +14,9 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import stack
-from tallyhouse.operators.skew import lookup, spread
-from tallyhouse.storage.scratch import checkpoint
+from tallyhouse.algorithms.frames import stack
+from tallyhouse.algorithms.skew import lookup, spread
+from tallyhouse.runtime.scratch import checkpoint
 
 MAX_EDITS = 2
 _SEGMENTS = 5

@@ -11,9 +11,9 @@ Primitive Operator for Similarity Joins" (2006), which loses no qualifying pair.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import computed_once
-from tallyhouse.operators.skew import fan_out, lookup, spread
-from tallyhouse.storage.scratch import checkpoint
+from tallyhouse.algorithms.frames import computed_once
+from tallyhouse.algorithms.skew import fan_out, lookup, spread
+from tallyhouse.runtime.scratch import checkpoint
 
 _GRAM = 3
 _BANDS = 16

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import computed_once, estimated_bytes, stack
-from tallyhouse.storage.scratch import checkpoint
+from tallyhouse.algorithms.frames import computed_once, estimated_bytes, stack
+from tallyhouse.runtime.scratch import checkpoint
 
 _HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50

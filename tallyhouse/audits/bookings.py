@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.algorithms.intervals import SLOT, count_overlaps
+from tallyhouse.algorithms.skew import hot_keys, lookup
 from tallyhouse.functions.times import MINUTES_PER_DAY, at_minute, minute_of_day
 from tallyhouse.operators.bookings import valid_bookings
 from tallyhouse.operators.filters import filter_sold
-from tallyhouse.operators.intervals import SLOT, count_overlaps
-from tallyhouse.operators.skew import hot_keys, lookup
+from tallyhouse.runtime.scratch import checkpoint
 from tallyhouse.schemas import PAYER
-from tallyhouse.storage.scratch import checkpoint
 
 
 def overlapping_bookings(bookings: DataFrame) -> DataFrame:

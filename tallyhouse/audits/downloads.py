@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.algorithms.ordering import rank_rows
+from tallyhouse.algorithms.skew import lookup
 from tallyhouse.operators.filters import is_paid
 from tallyhouse.operators.ledger import ROW_KEY, text_key
-from tallyhouse.operators.ordering import rank_rows
-from tallyhouse.operators.skew import lookup
+from tallyhouse.runtime.scratch import checkpoint
 from tallyhouse.schemas import PURCHASE_IDENTITY
 from tallyhouse.sources import downloads
-from tallyhouse.storage.scratch import checkpoint
 
 
 def audit_export_files(files: DataFrame) -> DataFrame:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.algorithms.components import connected_components
+from tallyhouse.algorithms.similar_texts import similar_pairs
+from tallyhouse.algorithms.skew import lookup
 from tallyhouse.config import DEFAULT_GROUPS, ContactGroups
 from tallyhouse.functions.people import GUEST, MEMBER, loose_iban, loose_text
 from tallyhouse.functions.text import or_empty, or_null, shared_value
-from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.contacts import classify_contacts
-from tallyhouse.operators.similar_texts import similar_pairs
-from tallyhouse.operators.skew import lookup
 from tallyhouse.schemas import PAYER
 
 

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.algorithms.frames import computed_once, stack
+from tallyhouse.algorithms.skew import lookup
 from tallyhouse.config import DEFAULT_ACCOUNTS, Accounts
 from tallyhouse.functions.invoice_numbers import is_well_formed, sequence_of, series_of
 from tallyhouse.functions.numbers import money
-from tallyhouse.operators.frames import computed_once, stack
 from tallyhouse.operators.invoices import revenue_items
-from tallyhouse.operators.skew import lookup
-from tallyhouse.storage.scratch import checkpoint
+from tallyhouse.runtime.scratch import checkpoint
 
 # Sequences stay below 2^60, so three levels of blocks of 2^20 cover every series.
 _BLOCK_BITS = 20

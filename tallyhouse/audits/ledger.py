@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.algorithms.skew import lookup
 from tallyhouse.config import DEFAULT_ACCOUNTS, Accounts
 from tallyhouse.functions.numbers import money, money_sum
 from tallyhouse.functions.text import exact_column
@@ -30,10 +31,9 @@ from tallyhouse.operators.purchases import (
     valid_purchases,
 )
 from tallyhouse.operators.routing import is_billable
-from tallyhouse.operators.skew import lookup
 from tallyhouse.operators.statements import PAYER_DAY, date_range, payer_amounts
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import PAYER
-from tallyhouse.storage.scratch import materialize
 
 _SAME_SALE = (*PAYER, "purchased_at", "product")
 

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.algorithms.edit_distance import close_names
+from tallyhouse.algorithms.skew import fan_out, lookup
 from tallyhouse.config import DEFAULT_GROUPS, ContactGroups
 from tallyhouse.functions.payments import DIRECT_DEBIT, compact_iban, is_sound_iban
 from tallyhouse.functions.people import fold_name
 from tallyhouse.functions.text import ascii_lower, or_null
 from tallyhouse.operators.contacts import classify_contacts, flatten_contacts, members_and_guests
-from tallyhouse.operators.edit_distance import close_names
 from tallyhouse.operators.roster import normalize_postcodes
 from tallyhouse.operators.routing import (
     MATCH_KEY,
@@ -17,9 +18,8 @@ from tallyhouse.operators.routing import (
     route_payers,
     unmatched_payers,
 )
-from tallyhouse.operators.skew import fan_out, lookup
+from tallyhouse.runtime.scratch import checkpoint
 from tallyhouse.schemas import PAYER
-from tallyhouse.storage.scratch import checkpoint
 
 
 def _comparable_details() -> Column:

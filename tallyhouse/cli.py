@@ -17,7 +17,7 @@ from tallyhouse.plans.billing import InputLocations, run_billing
 from tallyhouse.plans.drafting import INVOICES, REJECTS
 from tallyhouse.queries.catalog import all_queries
 from tallyhouse.queries.common import Club
-from tallyhouse.session import build_session
+from tallyhouse.runtime.session import build_session
 from tallyhouse.sources.downloads import read_download_folder
 from tallyhouse.sources.gateways import DropFolder, HttpService
 from tallyhouse.sources.tables import read_table

@@ -12,12 +12,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.algorithms.frames import computed_once
+from tallyhouse.algorithms.skew import hot_keys, lookup
 from tallyhouse.learning.segments import TIMES_OF_DAY, time_of_day
-from tallyhouse.operators.frames import computed_once
-from tallyhouse.operators.skew import hot_keys, lookup
+from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.session import side_by_side
 from tallyhouse.schemas import PAYER
-from tallyhouse.session import side_by_side
-from tallyhouse.storage.scratch import materialize
 
 # Each check gives 1 at its limit: a price per unit three times off the product's median, a
 # quantity four standard deviations above the payer's, a day half a year outside the export's bulk,

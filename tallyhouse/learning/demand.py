@@ -13,7 +13,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.storage.scratch import checkpoint
+from tallyhouse.runtime.scratch import checkpoint
 
 _YEAR = 365.25
 _HISTORY_DAYS = 3 * 365

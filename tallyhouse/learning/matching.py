@@ -12,17 +12,17 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.algorithms.edit_distance import close_names
+from tallyhouse.algorithms.frames import stack
+from tallyhouse.algorithms.skew import fan_out, lookup
 from tallyhouse.config import DEFAULT_GROUPS, ContactGroups
 from tallyhouse.functions.people import clean_postcode, fold_name, loose_iban, loose_text
 from tallyhouse.functions.text import or_null, shared_value
 from tallyhouse.operators.contacts import members_and_guests
-from tallyhouse.operators.edit_distance import close_names
-from tallyhouse.operators.frames import stack
 from tallyhouse.operators.routing import unmatched_payers
-from tallyhouse.operators.skew import fan_out, lookup
+from tallyhouse.runtime.scratch import checkpoint
+from tallyhouse.runtime.session import side_by_side
 from tallyhouse.schemas import PAYER
-from tallyhouse.session import side_by_side
-from tallyhouse.storage.scratch import checkpoint
 
 PAIR = (*PAYER, "contact_id")
 _DETAILS = ("postcode", "street", "email", "iban")

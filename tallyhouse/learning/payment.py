@@ -12,11 +12,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.algorithms.skew import lookup
 from tallyhouse.operators.filters import filter_sold, is_unpaid
 from tallyhouse.operators.purchases import valid_purchases
-from tallyhouse.operators.skew import lookup
+from tallyhouse.runtime.scratch import checkpoint, materialize
 from tallyhouse.schemas import PAYER
-from tallyhouse.storage.scratch import checkpoint, materialize
 
 # How many purchases at the overall share are added to each hour, to steady the quiet ones.
 _HOUR_SMOOTHING = 200

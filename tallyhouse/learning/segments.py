@@ -5,8 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.runtime.scratch import checkpoint
 from tallyhouse.schemas import PAYER
-from tallyhouse.storage.scratch import checkpoint
 
 TIMES_OF_DAY = ("morning", "afternoon", "evening", "night")
 

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames, from which the jobs are put together."""
+"""The steps of billing, as transformations from DataFrames to DataFrames."""

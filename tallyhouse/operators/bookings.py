@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.algorithms.frames import computed_once
 from tallyhouse.functions.players import family_name, given_name, player_entries
 from tallyhouse.functions.times import parse_clock_time, print_day
 from tallyhouse.operators.filters import valid_rows
-from tallyhouse.operators.frames import computed_once
 from tallyhouse.operators.purchases import parse_prices
 from tallyhouse.schemas import PAYER
 

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.algorithms.frames import stack
 from tallyhouse.config import BillingConfig
 from tallyhouse.operators import bookings, purchases
 from tallyhouse.operators.filters import invalid_rows, valid_rows
-from tallyhouse.operators.frames import stack
 from tallyhouse.operators.items import guest_items, purchase_items
 from tallyhouse.operators.ledger import open_rows, rows_of_billed_payers
 from tallyhouse.operators.routing import is_billable

@@ -6,7 +6,7 @@ A purchase is its site and its columns other than the payment status, compared a
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import repeat_rows
+from tallyhouse.algorithms.skew import repeat_rows
 from tallyhouse.schemas import PURCHASE_COLUMNS, PURCHASE_IDENTITY
 
 PURCHASE_KEY = ("site", *PURCHASE_IDENTITY)

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.algorithms.ordering import rank_rows
 from tallyhouse.config import BillingConfig
 from tallyhouse.functions.invoice_numbers import print_number, sequence_of
 from tallyhouse.functions.numbers import money
 from tallyhouse.functions.times import first_printed_day
-from tallyhouse.operators.ordering import rank_rows
 from tallyhouse.schemas import PAYER, REVENUE
 
 

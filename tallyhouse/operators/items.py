@@ -7,7 +7,7 @@ from tallyhouse.config import BillingConfig
 from tallyhouse.functions.numbers import money
 from tallyhouse.functions.text import fill_template
 from tallyhouse.functions.times import print_day
-from tallyhouse.operators.ordering import number_charges
+from tallyhouse.operators.line_numbers import number_charges
 from tallyhouse.operators.statements import daily_totals, list_distinct_products
 from tallyhouse.schemas import PAYER
 

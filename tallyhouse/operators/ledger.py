@@ -10,10 +10,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.algorithms.skew import hot_keys, lookup
 from tallyhouse.functions.numbers import comparable_text
 from tallyhouse.functions.text import exact_column, fingerprint
 from tallyhouse.operators.filters import filter_unpaid
-from tallyhouse.operators.skew import hot_keys, lookup
 from tallyhouse.schemas import PAYER, UNPAID, require_columns
 
 ROW_KEY = "_row_key"

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.algorithms.frames import computed_once
 from tallyhouse.functions.numbers import parse_price, parse_quantity
 from tallyhouse.functions.times import parse_purchase_time
 from tallyhouse.operators.filters import valid_rows
-from tallyhouse.operators.frames import computed_once
 
 PARSED_COLUMNS = ("purchase_time", "purchase_date", "price", "quantity", "reason")
 

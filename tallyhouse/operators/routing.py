@@ -7,12 +7,12 @@ together find the contact. Every comparison is exact.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.algorithms.skew import fan_out, lookup
 from tallyhouse.config import DEFAULT_GROUPS, ContactGroups
 from tallyhouse.operators.contacts import classify_contacts
 from tallyhouse.operators.roster import normalize_postcodes
-from tallyhouse.operators.skew import fan_out, lookup
+from tallyhouse.runtime.scratch import checkpoint
 from tallyhouse.schemas import PAYER
-from tallyhouse.storage.scratch import checkpoint
 
 BILLABLE = "billable"
 AMBIGUOUS = "ambiguous"

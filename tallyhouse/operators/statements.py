@@ -7,10 +7,11 @@ an exact pair of first and last name.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.algorithms.ordering import rank_rows
 from tallyhouse.functions.numbers import money, money_sum
-from tallyhouse.operators.ordering import number_charges, rank_rows
+from tallyhouse.operators.line_numbers import number_charges
+from tallyhouse.runtime.scratch import checkpoint
 from tallyhouse.schemas import PAYER
-from tallyhouse.storage.scratch import checkpoint
 
 PAYER_DAY = (*PAYER, "purchase_date")
 _LINE = ("product", "quantity", "price")

@@ -16,11 +16,11 @@ from tallyhouse.operators.invoices import last_invoice_sequence
 from tallyhouse.operators.routing import billing_directory, route_payers
 from tallyhouse.operators.statements import payer_amounts
 from tallyhouse.plans.drafting import INVOICES, REJECTS, draft_run
+from tallyhouse.runtime.scratch import Keep, checkpoint, materialize, short_lived_tables
+from tallyhouse.runtime.session import side_by_side
 from tallyhouse.schemas import PAYER, InputError
-from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.runs import Attempt, RunStore
-from tallyhouse.storage.scratch import Keep, checkpoint, materialize, short_lived_tables
 
 
 @dataclass(frozen=True)

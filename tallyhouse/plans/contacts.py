@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.config import DEFAULT_GROUPS, ContactGroups
 from tallyhouse.operators.contacts import classify_contacts, unknown_group_contacts, upsert_contacts
+from tallyhouse.runtime.scratch import checkpoint
 from tallyhouse.sources.contact_feed import parse_contact_feed, unusable_records
 from tallyhouse.storage.runs import Attempt, RunStore
-from tallyhouse.storage.scratch import checkpoint
 
 CONTACTS = "contacts"
 CLASSIFIED = "classified_contacts"

@@ -12,16 +12,16 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import empty, stack
+from tallyhouse.algorithms.frames import empty, stack
+from tallyhouse.algorithms.ordering import rank_rows
+from tallyhouse.algorithms.skew import lookup
 from tallyhouse.operators.items import ITEM_COLUMNS
-from tallyhouse.operators.ordering import rank_rows
-from tallyhouse.operators.skew import lookup
 from tallyhouse.plans.drafting import INVOICES, ITEMS
 from tallyhouse.plans.onboarding import GUEST_CONTACTS
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.sources.gateways import DELIVERED, Document, Gateway, Lane, Receipt
 from tallyhouse.storage.keyed import KeyedTable
 from tallyhouse.storage.runs import RunStore
-from tallyhouse.storage.scratch import materialize
 
 CONTACT, INVOICE, ITEM_PAGE = KINDS = ("contact", "invoice", "item_page")
 WAITING = "waiting"

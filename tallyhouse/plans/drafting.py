@@ -15,20 +15,20 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.algorithms.frames import stack
+from tallyhouse.algorithms.skew import lookup
 from tallyhouse.config import BillingConfig
 from tallyhouse.functions.numbers import money, money_sum
 from tallyhouse.operators.charges import ChargeKind
 from tallyhouse.operators.filters import valid_rows
-from tallyhouse.operators.frames import stack
 from tallyhouse.operators.guests import guest_contacts, route_to_guests
 from tallyhouse.operators.invoices import invoice_headers, number_invoices
 from tallyhouse.operators.items import ITEM_COLUMNS
 from tallyhouse.operators.routing import is_billable, route_payers
-from tallyhouse.operators.skew import lookup
 from tallyhouse.plans.onboarding import GUEST_CONTACTS, not_yet_emitted
+from tallyhouse.runtime.scratch import Keep
 from tallyhouse.schemas import PAYER
 from tallyhouse.storage.runs import RunStore
-from tallyhouse.storage.scratch import Keep
 
 INVOICES = "invoices"
 ITEMS = "items"

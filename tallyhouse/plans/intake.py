@@ -10,10 +10,10 @@ from tallyhouse.operators.exports import (
     newest_records,
     single_purchases,
 )
+from tallyhouse.runtime.scratch import checkpoint
 from tallyhouse.sources import downloads
 from tallyhouse.storage.keyed import KeyedTable
 from tallyhouse.storage.runs import Attempt, RunStore
-from tallyhouse.storage.scratch import checkpoint
 
 RECORDS = "records"
 QUARANTINE = "quarantine"

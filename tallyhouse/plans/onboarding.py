@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.frames import empty
+from tallyhouse.algorithms.frames import empty
 from tallyhouse.storage.runs import RunStore
 
 GUEST_CONTACTS = "guest_contacts"

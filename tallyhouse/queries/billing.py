@@ -6,20 +6,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.algorithms.skew import lookup
 from tallyhouse.config import BillingConfig
 from tallyhouse.functions.numbers import money_sum
 from tallyhouse.operators.charges import DRINKS, Export
 from tallyhouse.operators.purchases import parse_prices
-from tallyhouse.operators.skew import lookup
 from tallyhouse.operators.statements import payer_amounts
 from tallyhouse.plans import billing, delivery
 from tallyhouse.plans.drafting import INVOICES, ITEMS
 from tallyhouse.plans.intake import merge_downloads
 from tallyhouse.queries.common import CONFIG, Club, new_store
+from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.schemas import PAYER, PURCHASE_COLUMNS
 from tallyhouse.sources.gateways import DropFolder
 from tallyhouse.storage.runs import Attempt, RunStore
-from tallyhouse.storage.scratch import scratch_folder
 
 _DRINKS = ("purchases", "purchase_ledger")
 _FEES = ("court_bookings", "booking_ledger")

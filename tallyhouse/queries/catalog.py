@@ -4,7 +4,6 @@ import inspect
 import re
 from collections.abc import Callable
 from importlib import resources
-from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +22,7 @@ from tallyhouse.queries import (
 Query = Callable[[SparkSession, str], DataFrame]
 
 _TOPICS = (billing, files, charges, people, audits, reports, streams, learning, steps)
+_SQL = resources.files(__package__) / "sql"
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
@@ -40,19 +40,20 @@ def all_queries() -> dict[str, Query]:
 
 def has_sql(name: str) -> bool:
     """Whether the result of the query ``name`` can be stated in SQL."""
-    return _sql_file(name).is_file()
+    return (_SQL / f"{name}.sql").is_file()
 
 
 def sql_for(name: str) -> str:
     """A DuckDB statement over the input tables that gives the rows of the query ``name``.
 
     Each file in ``sql/`` is one SELECT. A ``-- uses:`` line names the other files that it selects
-    from, and these are put in front of it as common table expressions.
+    from, there or in ``sql/parts/``. These are put in front of it as common table expressions.
     """
     parts: dict[str, str] = {}
 
     def add(part: str) -> None:
-        text = _sql_file(part).read_text(encoding="utf-8")
+        folder = _SQL if has_sql(part) else _SQL / "parts"
+        text = (folder / f"{part}.sql").read_text(encoding="utf-8")
         for line in _USES.findall(text):
             for used in line.split(", "):
                 add(used)
@@ -60,7 +61,3 @@ def sql_for(name: str) -> str:
 
     add(name)
     return "WITH " + ",\n".join(parts.values()) + f"\nSELECT * FROM {name}"
-
-
-def _sql_file(name: str) -> Traversable:
-    return resources.files(__package__) / "sql" / f"{name}.sql"

@@ -9,9 +9,9 @@ from tallyhouse.operators.charges import DRINKS, FEES, Export
 from tallyhouse.operators.routing import billing_directory, route_payers
 from tallyhouse.operators.statements import payer_amounts
 from tallyhouse.plans.billing import BillingInputs
+from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.sources.tables import Tables
 from tallyhouse.storage.runs import RunStore
-from tallyhouse.storage.scratch import scratch_folder
 
 BILLING_DATE = date(2024, 12, 6)
 CONFIG = BillingConfig(invoice_date=BILLING_DATE, completion_date=BILLING_DATE)

@@ -7,9 +7,9 @@ from tallyhouse.audits import downloads as download_audits
 from tallyhouse.operators import invoices
 from tallyhouse.plans import contacts, intake, ledger
 from tallyhouse.queries.common import Club, new_store
+from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.schemas import PURCHASE_COLUMNS
 from tallyhouse.sources import downloads
-from tallyhouse.storage.scratch import scratch_folder
 
 
 def _flagged(name: str, true_rows: DataFrame, false_rows: DataFrame) -> DataFrame:

@@ -6,15 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.algorithms.components import connected_components
+from tallyhouse.algorithms.frames import stack
 from tallyhouse.config import DEFAULT_GROUPS, ContactGroups
 from tallyhouse.functions.numbers import money, money_sum
 from tallyhouse.functions.people import loose_iban, loose_text
 from tallyhouse.functions.text import or_null, shared_value
 from tallyhouse.operators.charges import Export
-from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.contacts import classify_contacts
 from tallyhouse.operators.filters import filter_sold, is_paid, valid_rows
-from tallyhouse.operators.frames import stack
 from tallyhouse.operators.ledger import mark_billed
 from tallyhouse.operators.routing import is_billable, route_payers
 from tallyhouse.schemas import PAYER

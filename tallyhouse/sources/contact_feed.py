@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import computed_once
+from tallyhouse.algorithms.frames import computed_once
 
 # The service's JSON fields. Scalars are read as text, since a postcode may come as a number.
 _CONTACT = """struct<

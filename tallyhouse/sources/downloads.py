@@ -8,9 +8,9 @@ never backtrack, and a field of any length needs no stack.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.algorithms.frames import computed_once
+from tallyhouse.algorithms.skew import spread
 from tallyhouse.functions.text import or_null
-from tallyhouse.operators.frames import computed_once
-from tallyhouse.operators.skew import spread
 from tallyhouse.schemas import PURCHASE_HEADERS, mandatory_headers
 from tallyhouse.sources.csv_files import ENCODING
 

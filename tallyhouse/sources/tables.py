@@ -8,8 +8,8 @@ from pyspark.sql.types import DateType, StructType
 
 from tallyhouse import schemas
 from tallyhouse.functions.times import parse_day
+from tallyhouse.runtime.files import any_match
 from tallyhouse.sources.csv_files import read_export
-from tallyhouse.storage.files import any_match
 
 _EXPORT_HEADERS = {
     "purchases": schemas.PURCHASE_HEADERS,

@@ -1 +1 @@
-"""Where jobs keep their output and their intermediate results."""
+"""Where jobs keep their output."""

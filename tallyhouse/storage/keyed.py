@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import empty
-from tallyhouse.operators.skew import lookup
+from tallyhouse.algorithms.frames import empty
+from tallyhouse.algorithms.skew import lookup
+from tallyhouse.runtime.scratch import checkpoint
 from tallyhouse.storage.runs import Attempt, RunStore
-from tallyhouse.storage.scratch import checkpoint
 
 DELETED = "_deleted"
 _VERSION = "_version"

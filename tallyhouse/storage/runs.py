@@ -21,9 +21,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.frames import stack
-from tallyhouse.session import side_by_side
-from tallyhouse.storage.files import publish_text, read_text
+from tallyhouse.algorithms.frames import stack
+from tallyhouse.runtime.files import publish_text, read_text
+from tallyhouse.runtime.session import side_by_side
 
 
 class ConcurrentRunError(RuntimeError):

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.algorithms.frames import empty
 from tallyhouse.config import BillingConfig
 from tallyhouse.functions.invoice_numbers import sequence_of
 from tallyhouse.functions.numbers import money_sum
-from tallyhouse.operators.frames import empty
 from tallyhouse.operators.invoices import last_invoice_sequence
 from tallyhouse.operators.routing import billing_directory
 from tallyhouse.plans.billing import BillingInputs, last_sequence_in_use
 from tallyhouse.plans.drafting import INVOICES, draft_run
+from tallyhouse.runtime.scratch import materialize, short_lived_tables
+from tallyhouse.runtime.session import side_by_side
 from tallyhouse.schemas import PAYER
-from tallyhouse.session import side_by_side
 from tallyhouse.storage.runs import Attempt, RunStore
-from tallyhouse.storage.scratch import materialize, short_lived_tables
 from tallyhouse.streaming.batches import commit_each_batch
 from tallyhouse.streaming.ledger_check import LedgerCheck
 

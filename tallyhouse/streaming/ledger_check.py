@@ -14,7 +14,7 @@ from tallyhouse.operators.ledger import (
     join_on_key,
     row_key,
 )
-from tallyhouse.storage.scratch import checkpoint
+from tallyhouse.runtime.scratch import checkpoint
 
 # The most batch keys, of 16 bytes each, that are ever broadcast.
 _BROADCAST_KEYS = 1_000_000

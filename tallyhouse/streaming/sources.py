@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
+from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.sources.tables import read_table
-from tallyhouse.storage.scratch import scratch_folder
 
 
 def watch_folder(

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.algorithms.frames import stack
 from tallyhouse.functions.numbers import money, money_sum
-from tallyhouse.operators.frames import stack
 from tallyhouse.operators.purchases import valid_purchases
+from tallyhouse.runtime.scratch import checkpoint
 from tallyhouse.schemas import PAYER
 from tallyhouse.storage.keyed import DELETED, KeyedTable
 from tallyhouse.storage.runs import Attempt, RunStore
-from tallyhouse.storage.scratch import checkpoint
 from tallyhouse.streaming.batches import commit_each_batch
 
 GAP_MINUTES = 120

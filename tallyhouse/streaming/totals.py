@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.algorithms.frames import stack
 from tallyhouse.functions.numbers import money_sum
 from tallyhouse.operators.charges import DRINKS, FEES
 from tallyhouse.operators.filters import invalid_rows, valid_rows
-from tallyhouse.operators.frames import stack
 from tallyhouse.operators.routing import route_payers
 from tallyhouse.operators.statements import (
     PAYER_DAY,
@@ -17,10 +17,10 @@ from tallyhouse.operators.statements import (
     first_day_at_limit,
     guest_totals,
 )
+from tallyhouse.runtime.scratch import checkpoint
 from tallyhouse.schemas import PAYER
 from tallyhouse.storage.keyed import KeyedTable
 from tallyhouse.storage.runs import Attempt, RunStore
-from tallyhouse.storage.scratch import checkpoint
 from tallyhouse.streaming.batches import commit_each_batch
 from tallyhouse.streaming.ledger_check import LedgerCheck
 

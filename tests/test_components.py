@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tallyhouse.operators.components import connected_components
+from tallyhouse.algorithms.components import connected_components
 from tallyhouse.queries.catalog import sql_for
 from tallyhouse.queries.people import duplicate_contact_clusters
 from tallyhouse.queries.reports import household_balances

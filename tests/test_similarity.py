@@ -2,8 +2,8 @@ import random
 
 import pytest
 
-from tallyhouse.operators.edit_distance import close_names
-from tallyhouse.operators.similar_texts import similar_pairs
+from tallyhouse.algorithms.edit_distance import close_names
+from tallyhouse.algorithms.similar_texts import similar_pairs
 from tallyhouse.queries.catalog import sql_for
 from tallyhouse.queries.people import approx_similar_contacts, suggest_contact_matches
 from tests import brute_force

@@ -7,8 +7,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ordering import number_charges, rank_rows
-from tallyhouse.operators.skew import fan_out, hot_keys, lookup, repeat_rows
+from tallyhouse.algorithms.ordering import rank_rows
+from tallyhouse.algorithms.skew import fan_out, hot_keys, lookup, repeat_rows
+from tallyhouse.operators.line_numbers import number_charges
 from tests.builders import frame
 from tests.compare import assert_same_rows
 

@@ -6,15 +6,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse import RunStore
-from tallyhouse.storage.files import any_match
-from tallyhouse.storage.keyed import DELETED, KeyedTable
-from tallyhouse.storage.runs import Attempt
-from tallyhouse.storage.scratch import (
+from tallyhouse.runtime.files import any_match
+from tallyhouse.runtime.scratch import (
     SHARED_FOLDER_SETTING,
     materialize,
     shared_folder,
     short_lived_tables,
 )
+from tallyhouse.storage.keyed import DELETED, KeyedTable
+from tallyhouse.storage.runs import Attempt
 from tests.builders import frame
 from tests.compare import assert_same_rows
 
