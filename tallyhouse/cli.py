@@ -7,28 +7,31 @@ from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse import schemas
 from tallyhouse.config import Accounts, BillingConfig, ContactGroups
+from tallyhouse.functions.numbers import money_sum
 from tallyhouse.operators.charges import DRINKS, Export
 from tallyhouse.plans import delivery, intake, ledger
 from tallyhouse.plans.billing import InputLocations, run_billing
 from tallyhouse.plans.drafting import INVOICES, REJECTS
 from tallyhouse.queries.catalog import all_queries
 from tallyhouse.queries.common import Club
+from tallyhouse.runtime.files import full_uri
 from tallyhouse.runtime.session import build_session
 from tallyhouse.sources.downloads import read_download_folder
 from tallyhouse.sources.gateways import DropFolder, HttpService
 from tallyhouse.sources.tables import read_table
-from tallyhouse.storage.runs import RunStore
+from tallyhouse.storage.runs import ConcurrentRunError, RunStore
 from tallyhouse.streaming import totals
 from tallyhouse.streaming.batches import catch_up
 from tallyhouse.streaming.billing import bill_continuously
-from tallyhouse.streaming.contacts import track_contacts
-from tallyhouse.streaming.intake import track_downloads
+from tallyhouse.streaming.contacts import CONTACTS, track_contacts
+from tallyhouse.streaming.intake import SITE_TOTALS, track_downloads
 from tallyhouse.streaming.sources import watch_folder
-from tallyhouse.streaming.tabs import track_bar_tabs
+from tallyhouse.streaming.tabs import TABS, track_bar_tabs
 
 _STREAMED_TABLES = {
     "billing": "purchases",
@@ -39,6 +42,17 @@ _STREAMED_TABLES = {
     "contacts": "contact_feed",
     "downloads": "export_files",
 }
+_KEYED_TABLES = (
+    totals.BALANCES,
+    totals.DAILY_AMOUNTS,
+    totals.DAILY_TOTALS,
+    totals.GUEST_FEES,
+    TABS,
+    CONTACTS,
+    SITE_TOTALS,
+    intake.MERGED_PURCHASES,
+    delivery.RECEIPTS,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -51,7 +65,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     try:
         options.run(build_session(options.master), options)
-    except schemas.InputError as error:
+    except (schemas.InputError, ConcurrentRunError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -66,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
         ("export-ledger", _export_ledger, _export_ledger_options),
         ("deliver", _deliver, _deliver_options),
         ("stream", _stream, _stream_options),
+        ("read", _read, _read_options),
         ("query", _query, _query_options),
     ):
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -119,7 +134,11 @@ def _bill(spark: SparkSession, options: argparse.Namespace) -> None:
     config = _config(options, options.bill_through)
     run = run_billing(spark, locations, options.output, options.run_id, config, options.dry_run)
     _show(run[INVOICES].select("invoice_number", *schemas.PAYER, "item_count", "total"))
-    _show(run[REJECTS].groupBy("source", "reason").sum("row_count", "amount"))
+    held = [F.sum("row_count").alias("rows_held"), F.sum("amount").alias("amount_held")]
+    _show(run[REJECTS].groupBy("source", "reason").agg(*held))
+    count, total = run[INVOICES].agg(F.count("*"), money_sum("total")).first()
+    state = "would issue" if options.dry_run else "is committed with"
+    print(f"Run {options.run_id} {state} {count} invoices for {total}.")
 
 
 def _intake_options(parser: argparse.ArgumentParser) -> None:
@@ -148,7 +167,7 @@ def _export_ledger_options(parser: argparse.ArgumentParser) -> None:
 def _export_ledger(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write everything billed so far as the booking system's CSV."""
     imported = read_table(spark, ledger.LEDGER, options.purchase_ledger)
-    billed = RunStore(spark, options.runs).read(ledger.LEDGER, base=imported)
+    billed = _committed_runs(spark, options.runs).read(ledger.LEDGER, base=imported)
     _, set_aside = ledger.export_ledger(billed, options.output)
     print(f"{set_aside.count()} rows were set aside because Latin-1 can't hold them")
 
@@ -158,7 +177,7 @@ def _deliver_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--runs", required=True, help="the output folder of the billing runs")
     parser.add_argument("--journal", required=True, help="the folder that keeps the receipts")
     target = parser.add_mutually_exclusive_group(required=True)
-    target.add_argument("--drop-folder", metavar="URI")
+    target.add_argument("--drop-folder", help="a shared folder that the service imports from")
     target.add_argument("--service", nargs=2, metavar=("URL", "TOKEN_FILE"))
     parser.add_argument("--requests-per-second", type=float, default=policy.requests_per_second)
     parser.add_argument("--lanes", type=int, default=policy.lanes)
@@ -173,14 +192,14 @@ def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
         urls = {kind: f"{url.rstrip('/')}/{kind}" for kind in delivery.KINDS}
         gateway = HttpService(urls, Path(token_file).read_text().strip())
     else:
-        gateway = DropFolder(options.drop_folder)
+        gateway = DropFolder(full_uri(spark, options.drop_folder))
     policy = delivery.DeliveryPolicy(
         options.requests_per_second,
         options.lanes,
         options.wave_size,
         retry_refused=options.retry_refused,
     )
-    outbox, journal = RunStore(spark, options.runs), RunStore(spark, options.journal)
+    outbox, journal = _committed_runs(spark, options.runs), RunStore(spark, options.journal)
     documents = delivery.deliver_outbox(outbox, journal, gateway, policy)
     _show(documents.groupBy("kind", "status").count())
 
@@ -230,6 +249,22 @@ def _writer(
             return track_downloads(rows, store)
 
 
+def _read_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("table", help="such as invoices, items, rejects, balances or quarantine")
+    parser.add_argument("--runs", required=True, help="the output folder of any job")
+    parser.add_argument("--output", help="a new Parquet table for all of the rows")
+
+
+def _read(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show or save the committed rows of a table that a job keeps."""
+    store = _committed_runs(spark, options.runs)
+    if not store.segments(options.table):
+        known = sorted({table for commit in store.commits for table in commit.schemas})
+        raise schemas.InputError(f"{options.runs} has only these tables: {', '.join(known)}")
+    keyed = next((table for table in _KEYED_TABLES if table.name == options.table), None)
+    _show(keyed.read(store) if keyed else store.read(options.table), options.output)
+
+
 def _query_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
     parser.add_argument("--data", required=True, help="a folder of <table>.parquet")
@@ -238,12 +273,19 @@ def _query_options(parser: argparse.ArgumentParser) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run an audit, a report or any other query over a folder of tables."""
-    result = all_queries()[options.name](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    _show(all_queries()[options.name](spark, options.data), options.output)
+
 
+def _committed_runs(spark: SparkSession, folder: str) -> RunStore:
+    """The runs in ``folder``. A mistyped name must not pass for a history without any."""
+    store = RunStore(spark, folder)
+    if not store.commits:
+        raise schemas.InputError(f"there is no committed run in {folder}")
+    return store
 
-def _show(rows: DataFrame) -> None:
-    rows.show(50, truncate=60)
+
+def _show(rows: DataFrame, save_to: str | None = None) -> None:
+    if save_to:
+        rows.write.parquet(save_to)
+    else:
+        rows.show(50, truncate=60)

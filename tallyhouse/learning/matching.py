@@ -35,6 +35,7 @@ FEATURES = (
 
 # The likeness of a name that contains the other, as with a title, an initial or a double name.
 _CONTAINED = 0.85
+_WORD = "[^ -]+"
 
 
 @dataclass(frozen=True)
@@ -143,27 +144,28 @@ def _similarly_named(payers: DataFrame, contacts: DataFrame) -> DataFrame:
 
 
 def _sharing_details(payers: DataFrame, roster: DataFrame, contacts: DataFrame) -> DataFrame:
-    """The pairs that share one of the two names and also an email, an IBAN or an address."""
-
-    def links(postcode: str) -> Column:
-        details = {
-            "email": [loose_text("email")],
-            "iban": [loose_iban("iban")],
-            "address": [loose_text("street"), or_null(clean_postcode(F.col(postcode)))],
-        }
-        keys = [
-            shared_value(f"{name} {label}", or_null(fold_name(name)), *values)
-            for name in PAYER
-            for label, values in details.items()
-        ]
-        return F.explode(F.array(*keys)).alias("link")
+    """The pairs that share an initial, a word of the last name, and an email, IBAN or address.
+
+    That finds names with a title, an abbreviation or a second part. Few different payers agree in
+    so much of their name, so a placeholder that a third of all people have pairs up no crowds.
+    """
+
+    def links(people: DataFrame, postcode: str, *identity: str) -> DataFrame:
+        initial, word = F.col("given").substr(1, 1), fold_name("family")
+        address = loose_text("street"), or_null(clean_postcode(F.col(postcode)))
+        keys = F.array(
+            shared_value("email", initial, word, loose_text("email")),
+            shared_value("iban", initial, word, loose_iban("iban")),
+            shared_value("address", initial, word, *address),
+        )
+        for part, name in zip(("given", "family"), PAYER, strict=True):
+            words = F.regexp_extract_all(F.lower(name), F.lit(_WORD), 0)
+            people = people.withColumn(part, F.explode(words))
+        return people.select(*identity, F.explode(keys).alias("link")).dropna()
 
     listed = lookup(roster, payers.select(*PAYER), PAYER, "left_semi")
-    return fan_out(
-        listed.select(*PAYER, links("postcode_text")).dropna().distinct(),
-        contacts.select("contact_id", links("postcode")),
-        ["link"],
-    ).select(*PAIR)
+    of_payers = links(listed, "postcode_text", *PAYER).distinct()
+    return fan_out(of_payers, links(contacts, "postcode", "contact_id"), ["link"]).select(*PAIR)
 
 
 def link_held_payers(
@@ -176,8 +178,8 @@ def link_held_payers(
 ) -> DataFrame:
     """Each unmatched payer with the members and guests that it most probably is, best first.
 
-    Every contact with a similar name, or with one name and a detail in common, is scored by a
-    matcher trained on all ``reviews``. A payer without any gets one row without a contact.
+    Every contact with a similar name, or with part of the name and a detail in common, is scored
+    by a matcher trained on all ``reviews``. A payer without any gets one row without a contact.
     ``is_likely`` marks the proposals that are more probably right than wrong.
     """
     spark = routed.sparkSession

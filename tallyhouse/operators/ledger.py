@@ -10,6 +10,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.algorithms.frames import estimated_bytes
 from tallyhouse.algorithms.skew import hot_keys, lookup
 from tallyhouse.functions.numbers import comparable_text
 from tallyhouse.functions.text import exact_column, fingerprint
@@ -18,6 +19,10 @@ from tallyhouse.schemas import PAYER, UNPAID, require_columns
 
 ROW_KEY = "_row_key"
 
+_LARGE_BYTES = 256 << 20
+# At 16 bytes a key, this bounds the broadcast.
+_MOST_BROADCAST_KEYS = 1_000_000
+
 
 @cache
 def row_key(*columns: str) -> Column:
@@ -40,12 +45,19 @@ def distinct_keys(rows: DataFrame, key: Column) -> DataFrame:
     return rows.select(key).distinct()
 
 
-def join_on_key(rows: DataFrame, keyed: DataFrame, key: Column, how: str) -> DataFrame:
+def join_on_key(
+    rows: DataFrame, keyed: DataFrame, key: Column, how: str, large_bytes: int = _LARGE_BYTES
+) -> DataFrame:
     """Join stored ``rows`` by their ``key`` to a table with one row per ``ROW_KEY``.
 
     Both sides grow without bound, and a ledger compresses far better than its keys do. So the hint
-    keeps Spark from broadcasting on the strength of a file size.
+    keeps Spark from broadcasting on the strength of a file size. But where a week's rows meet
+    years of ledger, their counted keys pick out what matters and the rest is never shuffled.
     """
+    size = estimated_bytes(keyed)
+    is_lopsided = size > large_bytes and size > 10 * estimated_bytes(rows)
+    if is_lopsided and rows.count() <= _MOST_BROADCAST_KEYS:
+        keyed = keyed.join(F.broadcast(rows.select(key)), ROW_KEY, "left_semi")
     identified = rows.select("*", key).hint("merge")
     return lookup(identified, keyed, [ROW_KEY], how, salted=hot_keys(rows, key)).drop(ROW_KEY)
 

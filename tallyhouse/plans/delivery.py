@@ -8,6 +8,7 @@ wave is sent again, and the gateway recognises those documents by their keys.
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from tallyhouse.plans.onboarding import GUEST_CONTACTS
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.sources.gateways import DELIVERED, Document, Gateway, Lane, Receipt
 from tallyhouse.storage.keyed import KeyedTable
-from tallyhouse.storage.runs import RunStore
+from tallyhouse.storage.runs import Attempt, RunStore
 
 CONTACT, INVOICE, ITEM_PAGE = KINDS = ("contact", "invoice", "item_page")
 WAITING = "waiting"
@@ -29,6 +30,7 @@ WAITING = "waiting"
 RECEIPTS = KeyedTable(
     "receipts", ", ".join(f"{name} string" for name in Receipt._fields), keys=("kind", "key")
 )
+_OFFERED = "offered_runs"
 _DOCUMENTS = "kind string, key string, parent_key string, body string"
 
 
@@ -61,18 +63,34 @@ def deliver_outbox(
     Returns:
         Every document with its ``status``: delivered, refused, or waiting for a refused one.
     """
-    documents = materialize(outbox_documents(outbox, policy.items_per_request))
-    present = {row.kind for row in documents.select("kind").distinct().collect()}
-    for parent_kind, kind in zip((None, *KINDS), KINDS, strict=False):
+    offered = 0 if policy.retry_refused else _runs_offered(journal)
+    documents = materialize(outbox_documents(outbox, offered, policy.items_per_request))
+    present = {row.kind for row in documents.select("kind").distinct().take(len(KINDS))}
+    for parent_kind, kind in pairwise((None, *KINDS)):
         if kind in present:
             ready = _ready(documents, RECEIPTS.read(journal), kind, parent_kind, policy)
             _send_in_waves(ready, journal, gateway, policy)
-    statuses = documents.select("kind", "key").join(RECEIPTS.read(journal), ["kind", "key"], "left")
-    return statuses.fillna({"status": WAITING})
 
+    def close(attempt: Attempt) -> None:
+        unsent = documents.join(RECEIPTS.read(journal), ["kind", "key"], "left_anti")
+        nothing = F.lit(None).cast("string")
+        receipt = {"status": F.lit(WAITING), "remote_id": nothing, "reason": nothing}
+        RECEIPTS.upsert(attempt, unsent.withColumns(receipt))
+        runs = F.lit(len(outbox.commits)).alias("runs")
+        attempt.replace(_OFFERED, journal.spark.range(1, numPartitions=1).select(runs))
 
-def outbox_documents(outbox: RunStore, items_per_request: int) -> DataFrame:
-    """One row per request, with its JSON ``body`` and the key of the document that it needs."""
+    if present:
+        journal.run_once(f"close-{len(journal.commits) + 1}", close)
+    return RECEIPTS.read(journal)
+
+
+def _runs_offered(journal: RunStore) -> int:
+    """How many of the outbox's runs earlier deliveries have been through to the end."""
+    return journal.read(_OFFERED).first().runs if journal.segments(_OFFERED) else 0
+
+
+def outbox_documents(outbox: RunStore, skip: int, items_per_request: int) -> DataFrame:
+    """The requests for the runs after the first ``skip``, each with the key of the one it needs."""
 
     def documents(rows: DataFrame, kind: str, key: Column, parent: Column) -> DataFrame:
         return rows.select(
@@ -83,18 +101,18 @@ def outbox_documents(outbox: RunStore, items_per_request: int) -> DataFrame:
         )
 
     parts = [empty(outbox.spark, _DOCUMENTS)]
-    if outbox.segments(GUEST_CONTACTS):
-        guests = outbox.read(GUEST_CONTACTS)
+    if outbox.segments(GUEST_CONTACTS, skip):
+        guests = outbox.read(GUEST_CONTACTS, skip=skip)
         parts.append(documents(guests, CONTACT, F.col("contact_key"), F.lit(None)))
-    if outbox.segments(INVOICES):
+    if outbox.segments(INVOICES, skip):
         number, page = F.col("invoice_number"), F.col("page")
         pages = (
-            outbox.read(ITEMS)
+            outbox.read(ITEMS, skip=skip)
             .groupBy(number, F.ceil(F.col("position") / items_per_request).alias("page"))
             .agg(F.sort_array(F.collect_list(F.struct("position", *ITEM_COLUMNS))).alias("items"))
         )
         first_pages = pages.where(page == 1).drop("page")
-        invoices = outbox.read(INVOICES).join(first_pages, "invoice_number")
+        invoices = outbox.read(INVOICES, skip=skip).join(first_pages, "invoice_number")
         page_key = F.concat_ws("/", number, page)
         parts.append(documents(invoices, INVOICE, number, F.col("contact_key")))
         parts.append(documents(pages.where(page > 1), ITEM_PAGE, page_key, number))

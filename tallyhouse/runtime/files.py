@@ -11,6 +11,12 @@ def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """``location`` in a form that means the same to every executor."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether some file matches the glob ``pattern``."""
     file_system, path = _resolve(spark, pattern)

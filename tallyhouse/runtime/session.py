@@ -13,6 +13,9 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Purchases compress to about ten bytes a row, so the default splits would be far too large.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "1m",
     # One run generates more classes than the default cache holds, and a stream repeats them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes large plans slow to build.

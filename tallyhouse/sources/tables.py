@@ -28,8 +28,10 @@ def read_table(spark: SparkSession, name: str, location: str) -> DataFrame:
     ``.json`` files, and are read against their declared schema.
 
     Raises:
-        InputError: if a column is missing, which Spark would otherwise fill with nulls.
+        InputError: if the table is missing, or a column, which Spark would fill with nulls.
     """
+    if not any_match(spark, location):
+        raise schemas.InputError(f"{name} not found at {location}")
     is_export = name in _EXPORT_HEADERS
     declared = StructType.fromDDL(schemas.TABLES[name])
     if is_export and _has_suffix(spark, location, ".csv"):

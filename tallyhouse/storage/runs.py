@@ -76,19 +76,19 @@ class RunStore:
         self.commits.append(commit)
         return commit
 
-    def segments(self, table: str) -> list[Commit]:
-        """The commits that hold rows of ``table``, from its last replacement on."""
+    def segments(self, table: str, skip: int = 0) -> list[Commit]:
+        """The commits after the first ``skip`` that hold current rows of ``table``."""
         holders: list[Commit] = []
-        for commit in self.commits:
+        for commit in self.commits[skip:]:
             if table in commit.replaces:
                 holders.clear()
             if table in commit.schemas:
                 holders.append(commit)
         return holders
 
-    def read(self, table: str, base: DataFrame | None = None) -> DataFrame:
+    def read(self, table: str, base: DataFrame | None = None, skip: int = 0) -> DataFrame:
         """The committed rows of ``table``, after those of ``base``, aligned by column name."""
-        segments = self.segments(table)
+        segments = self.segments(table, skip)
         if not segments and base is None:
             raise KeyError(f"no committed run in {self.root} has a table {table}")
         parts = [] if base is None else [base]

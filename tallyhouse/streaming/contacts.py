@@ -12,7 +12,7 @@ from tallyhouse.storage.runs import Attempt, RunStore
 from tallyhouse.streaming.batches import commit_each_batch
 
 CONTACTS = KeyedTable(
-    name="contacts",
+    name="current_contacts",
     schema=f"{schemas.CONTACTS}, fetched_at timestamp_ntz, record_id bigint, versions bigint",
     keys=("contact_id",),
 )

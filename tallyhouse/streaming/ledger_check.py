@@ -3,44 +3,22 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.operators.charges import ChargeKind
 from tallyhouse.operators.filters import filter_unpaid
-from tallyhouse.operators.ledger import (
-    ROW_KEY,
-    cancelling_rows,
-    distinct_keys,
-    join_on_key,
-    row_key,
-)
+from tallyhouse.operators.ledger import cancelling_rows, distinct_keys, join_on_key, row_key
 from tallyhouse.runtime.scratch import checkpoint
 
-# The most batch keys, of 16 bytes each, that are ever broadcast.
-_BROADCAST_KEYS = 1_000_000
-
 
 class LedgerCheck:
     """Finds the open rows of each batch. The ledger is reduced to its row keys only once."""
 
-    def __init__(
-        self,
-        kind: ChargeKind,
-        ledger: DataFrame,
-        keys: Sequence[str],
-        broadcast_keys: int = _BROADCAST_KEYS,
-    ):
+    def __init__(self, kind: ChargeKind, ledger: DataFrame, keys: Sequence[str]):
         self._kind = kind
         self._key = row_key(*keys)
         self._billed = checkpoint(distinct_keys(cancelling_rows(ledger, keys), self._key))
-        self._broadcast_keys = broadcast_keys
-        self._is_large = ledger.count() > 10 * broadcast_keys
 
     def open_rows(self, batch: DataFrame) -> DataFrame:
         """The unpaid rows of ``batch`` that the ledger doesn't hold, parsed."""
-        unpaid = filter_unpaid(batch)
-        billed = self._billed
-        if self._is_large and unpaid.count() <= self._broadcast_keys:
-            # A small batch picks its few keys out of the ledger, which then isn't shuffled.
-            billed = billed.join(F.broadcast(unpaid.select(self._key)), ROW_KEY, "left_semi")
-        return self._kind.parse(join_on_key(unpaid, billed, self._key, "left_anti"))
+        still_open = join_on_key(filter_unpaid(batch), self._billed, self._key, "left_anti")
+        return self._kind.parse(still_open)

@@ -54,6 +54,25 @@ def test_a_wrong_input_ends_with_a_message(club, store, capsys):
     assert "lacks required columns: purchased_at" in capsys.readouterr().err
 
 
+def test_mistyped_folders_end_with_a_message(club, store, capsys):
+    export = f"export-ledger --purchase-ledger {club}/purchase_ledger.parquet --output {club}/new"
+    for command, message in (
+        (bill_command(club, f"{club}/absent.csv", store.root), "purchases not found at"),
+        (f"{export} --runs {club}/absent", "there is no committed run"),
+    ):
+        with pytest.raises(SystemExit):
+            run(command)
+        assert message in capsys.readouterr().err
+
+
+def test_a_stored_table_is_read_as_it_now_stands(spark, store, tmp_path):
+    for name in ("first", "second"):
+        write_table(tmp_path / "arrivals" / f"{name}.parquet", [purchase()], schemas.PURCHASES)
+    run(f"stream tabs --arrivals {tmp_path}/arrivals --output {store.root} --files-per-batch 1")
+    run(f"read tabs --runs {store.root} --output {tmp_path}/tabs")
+    assert [tab.row_count for tab in spark.read.parquet(f"{tmp_path}/tabs").collect()] == [2]
+
+
 def test_a_stream_carries_on_where_it_stopped(spark, club, store, tmp_path):
     for name in ("first", "second"):
         write_table(tmp_path / "arrivals" / f"{name}.parquet", [purchase()], schemas.PURCHASES)

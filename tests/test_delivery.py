@@ -25,6 +25,7 @@ from tests.compare import assert_same_rows, run_sql
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ONBOARDING = replace(CONFIG, onboard_guests=True)
 POLICY = DeliveryPolicy(requests_per_second=1_000, lanes=2, items_per_request=2)
 
 
@@ -70,7 +71,7 @@ def outbox(spark, tmp_path_factory) -> RunStore:
         contacts=[contact(*member) for member in enumerate(members)],
     )
     club, store = Club(spark, str(folder)), RunStore(spark, str(folder / "runs"))
-    bill(store, "first", club.billing_inputs(club.drinks), replace(CONFIG, onboard_guests=True))
+    bill(store, "first", club.billing_inputs(club.drinks), ONBOARDING)
     return store
 
 
@@ -116,6 +117,18 @@ def test_a_stopped_delivery_resumes_with_the_unfinished_wave(spark, outbox, stor
     assert sorted(resumed) == ["2024-1/2", "2024-3", "2024-4"]
 
 
+def test_a_later_run_is_delivered_with_the_id_of_its_earlier_guest(spark, store, service, tmp_path):
+    outbox = RunStore(spark, str(tmp_path / "outbox"))
+    for product in ("Bier", "Tee"):
+        tables = {"purchases": [purchase(product=product)], "roster": [person()]}
+        club = Club(spark, write_club(tmp_path / product, **tables))
+        bill(outbox, product, club.billing_inputs(club.drinks), ONBOARDING)
+        deliver_outbox(outbox, store, service, POLICY)
+    guest, *invoices = service.requests()
+    assert [request["key"] for request in invoices] == ["2024-1", "2024-2"]
+    assert {request["parent_id"] for request in invoices} == {f"id of {guest['key']}"}
+
+
 def test_all_lanes_together_keep_to_the_rate_limit(outbox, store, service):
     deliver_outbox(outbox, store, service, replace(POLICY, requests_per_second=4))
     times = sorted(request["at"] for request in service.requests())

@@ -73,6 +73,7 @@ def test_held_payers_are_linked_to_their_own_contact_and_not_to_a_relative(spark
         "Sven Umgedreht": "Umgedreht Sven",
         "Dora Gelehrt": "Prof. Dr. Dora Gelehrt",
         "Ingo Kurzform": "I. Kurzform",
+        "Ella Doppel": "Ella Name-Doppel",
     }
     roster = [person(name, email=f"{key}@example.org", **home) for key, name in enumerate(known_as)]
     contacts = [
@@ -80,7 +81,7 @@ def test_held_payers_are_linked_to_their_own_contact_and_not_to_a_relative(spark
         | dict(zip(schemas.PAYER, name.rsplit(" ", 1), strict=True))
         for key, name in enumerate(known_as.values())
     ]
-    contacts.append(contact(9, "Bruno Vertipper", **home))
+    contacts.append(contact(9, "Torsten Vertipper", **home))
     payers = [(*name.split(), "unmatched", 1) for name in [*known_as, "Niemand Bekanntes"]]
 
     club = Club(spark, medium_tables)
@@ -98,6 +99,7 @@ def test_held_payers_are_linked_to_their_own_contact_and_not_to_a_relative(spark
             ("Sven", 1, 1, True),
             ("Dora", 1, 2, True),
             ("Ingo", 1, 3, True),
+            ("Ella", 1, 4, True),
             ("Niemand", None, None, False),
         ],
     )

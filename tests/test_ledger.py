@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.audits.ledger import blanked_placeholders
 from tallyhouse.operators.charges import DRINKS
-from tallyhouse.operators.ledger import compact, open_rows
+from tallyhouse.operators.ledger import compact, distinct_keys, join_on_key, open_rows, row_key
 from tallyhouse.plans.ledger import LEDGER, append_ledger, compact_ledger, import_ledger
 from tallyhouse.queries.common import Club
 from tallyhouse.schemas import PAID, InputError
@@ -60,6 +60,18 @@ def test_chosen_keys_ignore_later_corrections(spark):
     assert_same_rows(still_open, [purchase(at="03.11.2024 18:00")])
 
 
+def test_a_few_rows_pick_their_keys_out_of_a_large_ledger(spark, capsys):
+    billed, new = purchase(note="7"), purchase(note="x")
+    rows = purchases(spark, billed, new, new)
+    key = row_key(*rows.columns)
+    ledger = distinct_keys(purchases(spark, *(purchase(note=f"{n}.0") for n in range(500))), key)
+    still_open = join_on_key(rows, ledger, key, "left_anti", large_bytes=0)
+
+    assert_same_rows(still_open, [new, new])
+    still_open.explain()
+    assert "LeftSemi, BuildRight" in capsys.readouterr().out
+
+
 def test_a_word_that_the_ledger_lost_is_noticed(spark):
     lost, new = purchase(note="NA"), purchase(product="Tee", note="NA")
     found = blanked_placeholders(purchases(spark, lost, new), purchases(spark, purchase()))

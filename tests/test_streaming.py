@@ -8,12 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse import RunStore, schemas
-from tallyhouse.operators.charges import DRINKS
 from tallyhouse.queries import streams
 from tallyhouse.queries.catalog import sql_for
 from tallyhouse.queries.common import Club
 from tallyhouse.streaming.batches import catch_up
-from tallyhouse.streaming.ledger_check import LedgerCheck
 from tallyhouse.streaming.sources import replay_table, watch_folder
 from tallyhouse.streaming.tabs import TABS, track_bar_tabs
 from tallyhouse.streaming.totals import BALANCES, QUARANTINE, track_open_balances
@@ -136,13 +134,6 @@ def test_only_an_earlier_refund_clears_the_day_of_the_credit_limit(spark, store,
     assert_same_rows(store.read(QUARANTINE).select("price_text", "reason"), [("frei", "bad_price")])
 
 
-def test_a_small_batch_is_checked_against_a_large_ledger_by_broadcast(spark, small_tables):
-    club = Club(spark, small_tables)
-    batch = frame(spark, brute_force.rows_of(small_tables, "purchases")[::50], schemas.PURCHASES)
-    check = LedgerCheck(DRINKS, club.purchase_ledger, batch.columns, broadcast_keys=100)
-    assert_same_rows(check.open_rows(batch), DRINKS.open_rows(batch, club.purchase_ledger))
-
-
 def test_a_replay_delivers_every_row_in_several_batches(spark, small_tables, tmp_path):
     club, batches = Club(spark, small_tables), []
     stream = replay_table(spark, "court_bookings", club.location("court_bookings"))
