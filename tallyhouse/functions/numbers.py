@@ -19,7 +19,9 @@ def parse_price(text: Column) -> Column:
 
 def parse_quantity(text: Column) -> Column:
     """A plain number as an integer, truncated toward zero."""
-    return F.when(text.rlike(_PLAIN_NUMBER), F.substring_index(text, ".", 1).try_cast("int"))
+    # The cast alone settles a single character, which spares most rows the pattern.
+    may_be_number = (F.octet_length(text) == 1) | text.rlike(_PLAIN_NUMBER)
+    return F.when(may_be_number, F.substring_index(text, ".", 1).try_cast("int"))
 
 
 def comparable_text(value: Column) -> Column:

@@ -20,6 +20,11 @@ def _iso_day(day_month_year: Column) -> Column:
     return F.concat(year, F.lit("-"), month, F.lit("-"), day)
 
 
+def _iso_padded_day(text: Column) -> Column:
+    day, month, year = F.substring(text, 1, 2), F.substring(text, 4, 2), F.substring(text, 7, 4)
+    return F.concat(year, F.lit("-"), month, F.lit("-"), day)
+
+
 def parse_day(text: Column) -> Column:
     """``day.month.year`` as a date; null if that day can't exist."""
     return F.when(text.rlike(_DAY), _iso_day(text).try_cast("date"))
@@ -32,7 +37,10 @@ def parse_purchase_time(text: Column) -> Column:
     time zone, which moves the times that fall into a daylight-saving gap.
     """
     day, time = F.substring_index(text, " ", 1), F.substring_index(text, " ", -1)
-    iso = F.concat(_iso_day(day), F.lit(" "), time)
+    # Nearly all times are fully padded, and cutting those by position is much cheaper.
+    is_padded = F.octet_length(text) == len("dd.MM.yyyy HH:mm")
+    by_position = F.concat(_iso_padded_day(text), F.substring(text, 11, 6))
+    iso = F.when(is_padded, by_position).otherwise(F.concat(_iso_day(day), F.lit(" "), time))
     return F.when(text.rlike(_PURCHASE_TIME), iso.try_cast("timestamp_ntz"))
 
 
@@ -57,7 +65,7 @@ def at_minute(day: Column, minutes: Column) -> Column:
 def first_printed_day(text: Column) -> Column:
     """The first ``dd.MM.yyyy`` in ``text`` as a date; null if there is none or it is no day."""
     printed = F.regexp_extract(text, _PRINTED_DAY, 0)
-    return F.when(~printed.endswith("0000"), _iso_day(printed).try_cast("date"))
+    return F.when(~printed.endswith("0000"), _iso_padded_day(printed).try_cast("date"))
 
 
 def print_day(day: Column | str) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.algorithms.skew import lookup, repeat_rows
+from tallyhouse.algorithms.skew import repeat_rows
 from tallyhouse.functions.numbers import money
 from tallyhouse.schemas import PAYER
 
@@ -23,10 +23,13 @@ def number_charges(charges: DataFrame, day: str, order: Sequence[str]) -> DataFr
     first, each day's different lines are ordered on their own, and only one total per day is
     accumulated along the payer.
     """
-    lines = charges.groupBy(*PAYER, day, *order, "price").agg(
-        F.count("*").alias("copies"), F.sum("price").alias("amount")
-    )
-    days = lines.groupBy(*PAYER, day).agg(
+    payer_day = [*PAYER, day]
+    # The join below implies these filters. Stated here, both of its sides share one shuffle.
+    for key in payer_day:
+        charges = charges.where(F.isnotnull(key))
+    lines = charges.groupBy(*payer_day, *order, "price").agg(F.count("*").alias("copies"))
+    lines = lines.withColumn("amount", F.col("price") * F.col("copies"))
+    days = lines.groupBy(*payer_day).agg(
         F.sum("copies").alias("copies"), F.sum("amount").alias("amount")
     )
     along_payer = Window.partitionBy(*PAYER).orderBy(day)
@@ -36,8 +39,8 @@ def number_charges(charges: DataFrame, day: str, order: Sequence[str]) -> DataFr
         _sum_before("copies", along_payer).alias("lines_before"),
         _sum_before("amount", along_payer).alias("amount_before"),
     )
-    along_day = Window.partitionBy(*PAYER, day).orderBy(*order, "price")
-    placed = lookup(lines, carried, [*PAYER, day]).withColumns(
+    along_day = Window.partitionBy(*payer_day).orderBy(*order, "price")
+    placed = lines.join(carried, payer_day, "left").withColumns(
         {
             "lines_before": F.col("lines_before") + _sum_before("copies", along_day),
             "amount_before": money(F.col("amount_before") + _sum_before("amount", along_day)),

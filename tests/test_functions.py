@@ -29,7 +29,7 @@ CASES = {
         "-0.5": 0,
         "+" + "0" * 50 + "7": 7,
         "-2147483648.9": -(2**31),
-        **dict.fromkeys(["2147483648", "1,5", "x", ".5", "\t2", "٣", None]),
+        **dict.fromkeys(["2147483648", "1,5", "x", ".5", "\t2", "٣", " ", "+", "-", ".", None]),
     },
     numbers.comparable_text: {
         "2.0": "2",
