@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.algorithms.skew import lookup
-from tallyhouse.runtime.scratch import checkpoint
+from tallyhouse.runtime.scratch import materialize
 
 _ARROW_BATCHES_AT_ONCE = 200
 
@@ -59,7 +59,11 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 
 def _settle(edges: DataFrame) -> DataFrame:
-    """Drop loops and repeats, shortcut the chains within each partition, and cut the lineage."""
+    """Drop loops and repeats, shortcut the chains within each partition, and cut the lineage.
+
+    A checkpoint would hand on Spark's size estimate, which every join squares. After a dozen
+    passes, computing that number takes longer than the job; a table starts from its true size.
+    """
 
     def shortcut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         while portion := list(islice(batches, _ARROW_BATCHES_AT_ONCE)):
@@ -74,4 +78,4 @@ def _settle(edges: DataFrame) -> DataFrame:
             yield pd.DataFrame({"node": ids[is_child], "parent": ids[root][is_child]})
 
     distinct = edges.select("node", "parent").where(F.col("node") != F.col("parent")).distinct()
-    return checkpoint(distinct.mapInPandas(shortcut, "node bigint, parent bigint"))
+    return materialize(distinct.mapInPandas(shortcut, "node bigint, parent bigint"))

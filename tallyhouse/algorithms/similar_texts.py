@@ -8,12 +8,16 @@ A crowded bucket is not paired up. It is split by the prefix filter of Chaudhuri
 Primitive Operator for Similarity Joins" (2006), which loses no qualifying pair.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.algorithms.frames import computed_once
 from tallyhouse.algorithms.skew import fan_out, lookup, spread
-from tallyhouse.runtime.scratch import checkpoint
+from tallyhouse.runtime.scratch import checkpoint, materialize
 
 _GRAM = 3
 _BANDS = 16
@@ -64,20 +68,28 @@ def _grams(text: Column) -> Column:
 
 
 def _buckets(texts: DataFrame) -> DataFrame:
-    """Each ``text_id`` with the ``bucket`` of each of its bands."""
-    minima = [f"min(xxhash64(gram, {seed}))" for seed in range(_BANDS * _HASHES_PER_BAND)]
-    bands = [F.expr(f"xxhash64({', '.join(minima[band::_BANDS])})") for band in range(_BANDS)]
-    return (
-        texts.select("text_id", F.explode("grams").alias("gram"))
-        .groupBy("text_id")
-        .agg(F.array(*bands).alias("buckets"))
-        .select("text_id", F.explode("buckets").alias("bucket"))
-    )
+    """Each ``text_id`` with the ``bucket`` of each of its bands.
+
+    Multiplying by an odd number permutes the 64-bit grams. As Spark aggregates, that many minima
+    would need a shuffle and take many times as long.
+    """
+    factors = np.random.default_rng(0).integers(2**64, size=(_BANDS, _HASHES_PER_BAND), dtype="u8")
+
+    def hash_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = batch["grams"].flatten().to_numpy().view("u8")
+            offsets = batch["grams"].offsets.to_numpy()
+            starts = offsets[:-1] - offsets[0]
+            for band in factors | 1:
+                bucket = sum(np.minimum.reduceat(grams * factor, starts) for factor in band)
+                yield pa.record_batch({"text_id": batch["text_id"], "bucket": bucket.view("i8")})
+
+    return texts.select("text_id", "grams").mapInArrow(hash_bands, "text_id bigint, bucket bigint")
 
 
 def _candidates(texts: DataFrame, threshold: float, crowded_bucket: int) -> DataFrame:
     """The distinct pairs ``text_id_a < text_id_b`` that are worth comparing."""
-    buckets = checkpoint(_buckets(texts))
+    buckets = materialize(_buckets(texts))
     sizes = buckets.groupBy("bucket").count().where(F.col("count") > 1)
     shared = checkpoint(lookup(buckets, sizes, ["bucket"], "inner"))
 

@@ -78,9 +78,10 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows that are small but will cause much work over all shuffle partitions.
 
-    The explicit count stops adaptive execution from packing them together again by size.
+    The explicit count stops adaptive execution from packing them together again by size, and the
+    hash stops Spark from skipping the step if the rows were last shuffled by the same ``keys``.
     """
-    return rows.repartition(_shuffle_partitions(rows), *keys)
+    return rows.repartition(_shuffle_partitions(rows), F.xxhash64(*keys))
 
 
 def repeat_rows(
@@ -125,15 +126,16 @@ def fan_out(
     if frequent.isEmpty():
         return left.join(right, keys, how).drop(*_SIDES)
 
+    tile, partitions = [*keys, *_SIDES, "_is_tiled"], _shuffle_partitions(left)
+
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_parts, other_parts = (F.coalesce(f"{side}_parts", F.lit(1)) for side in (own, other))
         placed = lookup(rows, frequent, keys).withColumns(
             {own: F.pmod(own, own_parts), "_is_tiled": F.isnotnull(f"{own}_parts")}
         )
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), other_parts - 1)))
-        return spread(copied.drop("_left_parts", "_right_parts"), *tile)
+        return copied.drop("_left_parts", "_right_parts").repartition(partitions, *tile)
 
-    tile = [*keys, *_SIDES, "_is_tiled"]
     partners = tiled(right, "_right", "_left").withColumn("_is_matched", F.lit(True))
     joined = tiled(left, "_left", "_right").join(partners, tile, how)
     # A tiled key always has partners, even if chance left one of its parts empty.

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tallyhouse.algorithms.components import connected_components
+from tallyhouse.algorithms.frames import estimated_bytes
 from tallyhouse.queries.catalog import sql_for
 from tallyhouse.queries.people import duplicate_contact_clusters
 from tallyhouse.queries.reports import household_balances
@@ -27,6 +28,12 @@ def test_a_long_chain_a_hub_and_loners(spark, configure, one_partition):
     assert_same_rows(found, brute_force.components(links).items())
 
 
+def test_size_estimates_do_not_grow_with_the_passes(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    chain = spark.range(200).selectExpr("xxhash64(id) AS node", "array(id, id + 1) AS links")
+    assert estimated_bytes(connected_components(chain, "node", "links", "root")) < 2**40
+
+
 def people(data_dir: str) -> list[dict]:
     """The contacts other than companies, with their details as they are compared."""
     rows = brute_force.rows_of(data_dir, "contacts")
