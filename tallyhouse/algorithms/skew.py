@@ -12,7 +12,7 @@ _HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 # Beyond these, a key has at most a thousandth of the rows and is left to adaptive execution.
 _MOST_HOT_KEYS = 1_000
-# With this many bytes a row, only tables that are a single task's work anyway go unsampled.
+# A table below 100,000 times this size, 4 MB, is a single task's work anyway and isn't sampled.
 _BYTES_PER_ROW = 40
 
 _COPIES_PER_CHUNK = 10_000

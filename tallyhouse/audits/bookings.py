@@ -8,7 +8,7 @@ from tallyhouse.algorithms.skew import hot_keys, lookup
 from tallyhouse.functions.times import MINUTES_PER_DAY, at_minute, minute_of_day
 from tallyhouse.operators.bookings import valid_bookings
 from tallyhouse.operators.filters import filter_sold
-from tallyhouse.runtime.scratch import checkpoint
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import PAYER
 
 
@@ -20,7 +20,7 @@ def overlapping_bookings(bookings: DataFrame) -> DataFrame:
     """
     start, end = minute_of_day(F.col("start_time")), minute_of_day(F.col("end_time"))
     sold = valid_bookings(filter_sold(bookings).dropna(subset="court"))
-    slots = checkpoint(
+    slots = materialize(
         sold.where(F.col("start_time") != F.col("end_time")).select(
             "court",
             *PAYER,

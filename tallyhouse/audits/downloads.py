@@ -7,7 +7,7 @@ from tallyhouse.algorithms.ordering import rank_rows
 from tallyhouse.algorithms.skew import lookup
 from tallyhouse.operators.filters import is_paid
 from tallyhouse.operators.ledger import ROW_KEY, text_key
-from tallyhouse.runtime.scratch import checkpoint
+from tallyhouse.runtime.scratch import checkpoint, materialize
 from tallyhouse.schemas import PURCHASE_IDENTITY
 from tallyhouse.sources import downloads
 
@@ -43,7 +43,7 @@ def _successions(files: DataFrame) -> DataFrame:
 
 def diff_successive_exports(records: DataFrame) -> DataFrame:
     """How many purchases each download added, dropped, kept and newly shows as paid."""
-    held = checkpoint(
+    held = materialize(
         records.groupBy("file_id", "site", "exported_at", text_key(*PURCHASE_IDENTITY)).agg(
             (F.count_if(is_paid()) > 0).alias("paid")
         )

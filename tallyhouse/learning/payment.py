@@ -52,7 +52,8 @@ def fit_payment_model(history: DataFrame) -> PaymentModel:
             F.count("*").alias("bought"), F.count_if("unpaid").alias("left_unpaid")
         )
     )
-    hours = {hour: counts for hour, *counts in cells.groupBy("hour").agg(*_counts()).collect()}
+    by_hour = cells.groupBy("hour").agg(*_counts()).collect()
+    hours = {row.hour: (row.bought, row.left_unpaid) for row in by_hour}
     counts = [hours.get(hour, (0, 0)) for hour in range(24)]
     overall = (sum(unpaid for _, unpaid in counts) + 1) / (sum(bought for bought, _ in counts) + 2)
     hourly_shares = tuple(

@@ -51,8 +51,8 @@ def join_on_key(
     """Join stored ``rows`` by their ``key`` to a table with one row per ``ROW_KEY``.
 
     Both sides grow without bound, and a ledger compresses far better than its keys do. So the hint
-    keeps Spark from broadcasting on the strength of a file size. But where a week's rows meet
-    years of ledger, their counted keys pick out what matters and the rest is never shuffled.
+    keeps Spark from broadcasting on the strength of a file size. The exception is a few new rows
+    against years of ledger: once counted, their keys are broadcast to filter it before the shuffle.
     """
     size = estimated_bytes(keyed)
     is_lopsided = size > large_bytes and size > 10 * estimated_bytes(rows)
@@ -105,7 +105,7 @@ def mark_billed(export: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def rows_of_billed_payers(rows: DataFrame, billed: DataFrame) -> DataFrame:
-    """The ``rows`` of the payers that ``billed`` lists, once each."""
+    """The ``rows`` whose payer is in ``billed``."""
     return lookup(rows, billed.select(*PAYER), PAYER, "left_semi", salted=hot_keys(rows, *PAYER))
 
 

@@ -25,7 +25,7 @@ from tallyhouse.storage.runs import Attempt, RunStore
 
 @dataclass(frozen=True)
 class InputLocations:
-    """Where the inputs of a run lie. It bills each export that is given, on one invoice a payer."""
+    """Where the inputs of a run lie. If both exports are given, a payer gets one joint invoice."""
 
     roster: str
     contacts: str
@@ -128,8 +128,9 @@ def record_rejects(
 
     def fill(attempt: Attempt) -> None:
         rows = export.kind.due(_open_rows(store, export, config), config)
-        rows = materialize(rows.select(*PAYER, *export.kind.reject_details, "price", "reason"))
+        rows = keep(rows.select(*PAYER, *export.kind.reject_details, "price", "reason"))
         routed = route_payers(payer_amounts(valid_rows(rows)), directory)
         attempt.append({REJECTS: export.kind.rejects(rows, routed)})
 
-    return store.run_once(run_id, fill)[REJECTS]
+    with short_lived_tables(store.spark) as keep:
+        return store.run_once(run_id, fill)[REJECTS]

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.operators.charges import DRINKS
 from tallyhouse.operators.ledger import compact
+from tallyhouse.runtime.scratch import short_lived_tables
+from tallyhouse.runtime.session import side_by_side
 from tallyhouse.schemas import PURCHASE_COLUMNS, PURCHASE_HEADERS, require_columns
 from tallyhouse.sources.csv_files import read_export, write_export
 from tallyhouse.storage.runs import Attempt, RunStore
@@ -26,10 +28,15 @@ def append_ledger(
     """
 
     def fill(attempt: Attempt) -> None:
-        charges = DRINKS.charges(purchases, store.read(LEDGER))
-        attempt.append({LEDGER: DRINKS.ledger_rows(charges, directory)})
-
-    return store.run_once(run_id, fill)[LEDGER]
+        charges, routes = side_by_side(
+            store.spark,
+            lambda: keep(DRINKS.charges(purchases, store.read(LEDGER))),
+            lambda: keep(directory),
+        )
+        attempt.append({LEDGER: DRINKS.ledger_rows(charges, routes)})
+
+    with short_lived_tables(store.spark) as keep:
+        return store.run_once(run_id, fill)[LEDGER]
 
 
 def compact_ledger(store: RunStore, run_id: str, imported: DataFrame | None = None) -> DataFrame:

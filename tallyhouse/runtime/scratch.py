@@ -38,7 +38,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and cut their lineage. The cheaper choice for narrow rows."""
+    """Compute ``rows`` now and cut their lineage. The quicker choice for a modest result."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

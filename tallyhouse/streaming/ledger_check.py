@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.operators.charges import ChargeKind
 from tallyhouse.operators.filters import filter_unpaid
 from tallyhouse.operators.ledger import cancelling_rows, distinct_keys, join_on_key, row_key
-from tallyhouse.runtime.scratch import checkpoint
+from tallyhouse.runtime.scratch import materialize
 
 
 class LedgerCheck:
@@ -16,7 +16,7 @@ class LedgerCheck:
     def __init__(self, kind: ChargeKind, ledger: DataFrame, keys: Sequence[str]):
         self._kind = kind
         self._key = row_key(*keys)
-        self._billed = checkpoint(distinct_keys(cancelling_rows(ledger, keys), self._key))
+        self._billed = materialize(distinct_keys(cancelling_rows(ledger, keys), self._key))
 
     def open_rows(self, batch: DataFrame) -> DataFrame:
         """The unpaid rows of ``batch`` that the ledger doesn't hold, parsed."""
