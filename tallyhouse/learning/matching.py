@@ -35,6 +35,8 @@ FEATURES = (
 
 # The likeness of a name that contains the other, as with a title, an initial or a double name.
 _CONTAINED = 0.85
+# A clerk is taken to be right about 97 times in a hundred.
+_VERDICT_LOG_ODDS = 3.5
 _WORD = "[^ -]+"
 
 
@@ -45,11 +47,23 @@ class Matcher:
     intercept: float
     weights: tuple[float, ...]
 
-    def score(self, evidence: DataFrame) -> DataFrame:
-        """Each pair of :func:`pair_evidence` with the ``score``, its chance of being one person."""
+    def score(self, evidence: DataFrame, reviews: DataFrame) -> DataFrame:
+        """Each pair of :func:`pair_evidence` with the ``score``, its chance of being one person.
+
+        If ``reviews`` hold a verdict on the very pair, it shifts the odds that the model gives.
+        """
         terms = (weight * F.col(name) for name, weight in zip(FEATURES, self.weights, strict=True))
-        chance = 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
-        return evidence.select(*PAIR, F.round(chance, 8).alias("score"))
+        by_clerk = F.coalesce("verdict", F.lit(0)) * _VERDICT_LOG_ODDS
+        chance = 1 / (1 + F.exp(-sum(terms, by_clerk + self.intercept)))
+        judged = evidence.join(_verdicts(reviews), list(PAIR), "left")
+        return judged.select(*PAIR, F.round(chance, 8).alias("score"))
+
+
+def _verdicts(reviews: DataFrame) -> DataFrame:
+    """Each pair's majority ``verdict``, 1 or -1, so that repeated reviews count only once."""
+    votes = F.sum(F.when(F.col("same_person"), 1).when(~F.col("same_person"), -1))
+    verdicts = reviews.groupBy(*PAIR).agg(F.signum(votes).alias("verdict"))
+    return verdicts.where(F.col("verdict") != 0)
 
 
 def _likeness(one: Column, other: Column) -> Column:
@@ -109,8 +123,8 @@ def train_matcher(reviews: DataFrame, evidence: DataFrame) -> Matcher:
     Two prior examples, that full agreement is a match and that none is not, give the fit an answer
     even if there are no verdicts or all of them are the same.
     """
-    verdicts = lookup(reviews.dropna(subset="same_person"), evidence, PAIR).select(
-        F.col("same_person").cast("double").alias("label"), F.array(*FEATURES).alias("features")
+    verdicts = lookup(_verdicts(reviews), evidence, PAIR).select(
+        (F.col("verdict") > 0).cast("double").alias("label"), F.array(*FEATURES).alias("features")
     )
     agreement = F.col("id").cast("double")
     priors = reviews.sparkSession.range(2, numPartitions=1).select(
@@ -128,7 +142,8 @@ def score_later_reviews(
     """The reviews from ``since`` on, scored by a matcher that has seen only earlier verdicts."""
     is_earlier = F.col("reviewed_at").cast("date") < F.lit(since)
     evidence = checkpoint(pair_evidence(reviews, roster, contacts))
-    scores = train_matcher(reviews.where(is_earlier), evidence).score(evidence)
+    earlier = reviews.where(is_earlier)
+    scores = train_matcher(earlier, evidence).score(evidence, earlier)
     return lookup(reviews.where(~is_earlier), scores, PAIR).select(
         "review_id", "contact_id", "same_person", "score"
     )
@@ -197,7 +212,7 @@ def link_held_payers(
     best_first = Window.partitionBy(*PAYER).orderBy(F.desc("score"), "contact_id")
     # Spark applies a limit on row_number before the shuffle too, so a common name stays small.
     best = (
-        matcher.score(pair_evidence(stack(candidates), roster, contacts))
+        matcher.score(pair_evidence(stack(candidates), roster, contacts), reviews)
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= proposals)
     )

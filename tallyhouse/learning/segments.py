@@ -1,15 +1,21 @@
 """Sorting payers into segments by the time of day at which they buy."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.runtime.scratch import checkpoint
+from tallyhouse.runtime.session import side_by_side
 from tallyhouse.schemas import PAYER
 
 TIMES_OF_DAY = ("morning", "afternoon", "evening", "night")
 
+# K-means can settle on poor centres, so the best of several starts is kept.
+_STARTS = 3
+
 
 def time_of_day() -> Column:
     """Which of ``TIMES_OF_DAY`` the ``purchase_time`` falls into."""
@@ -41,9 +47,14 @@ def _centres(payers: DataFrame, segments: int, seed: int) -> list[list[float]]:
     first_few = [row.shares for row in patterns.take(segments + 1)]
     if len(first_few) <= segments:
         return first_few
-    kmeans = KMeans(k=segments, weightCol="count", seed=seed, maxIter=50, tol=1e-3)
-    model = kmeans.fit(patterns.withColumn("features", array_to_vector("shares")))
-    return [centre.tolist() for centre in model.clusterCenters()]
+    points = patterns.withColumn("features", array_to_vector("shares"))
+    starts = [
+        KMeans(k=segments, weightCol="count", seed=seed + start, maxIter=50, tol=1e-3)
+        for start in range(_STARTS)
+    ]
+    models = side_by_side(payers.sparkSession, *(partial(start.fit, points) for start in starts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
 def _mean_time_of_day(centre: list[float]) -> float:

@@ -66,6 +66,23 @@ def test_the_matcher_scores_even_without_earlier_verdicts(spark):
     assert 1 > known.score > unknown.score > 0
 
 
+def test_a_verdict_on_the_very_pair_counts_but_only_once(spark):
+    def scores(repeats):
+        earlier = [(0, datetime(2024, 1, 1), "Anna", "Adler", 1, False)] * repeats
+        later = [(key, datetime(2024, 8, 1), "Anna", "Adler", key, None) for key in (1, 2)]
+        scored = matching.score_later_reviews(
+            frame(spark, earlier + later, schemas.MATCH_REVIEWS),
+            frame(spark, [person()], schemas.ROSTER),
+            frame(spark, [contact(1), contact(2)], schemas.CONTACTS),
+            date(2024, 7, 1),
+        )
+        return dict(scored.select("contact_id", "score").collect())
+
+    once = scores(1)
+    assert once[1] < once[2]
+    assert scores(1_000) == once
+
+
 def test_held_payers_are_linked_to_their_own_contact_and_not_to_a_relative(spark, medium_tables):
     home = {"street": "Testweg 1", "postcode": "99999"}
     known_as = {
