@@ -23,7 +23,7 @@ _ROWS_PER_FILE = 1_000_000
 
 
 def read_export(spark: SparkSession, location: str, headers: dict[str, str]) -> DataFrame:
-    """Read a CSV file, or a folder of files with one header, keeping every value as text.
+    """Read a CSV file, or a folder of files with the same header and line ends, all as text.
 
     Columns are found by ``headers`` in whatever order they come, and further ones keep their own
     names. Empty fields are null. A ragged record fails the read, because a guess could bill the

@@ -32,7 +32,11 @@ def bill_continuously(
 
     A stream delivers each purchase once, so a row is checked against the given ledger only, and
     an equal purchase in a later batch is billed too. Numbers follow on from batch to batch.
+
+    Rejected rows don't come again either. A batch run on the same ``store`` picks them up.
     """
+    if config.bill_through:
+        raise ValueError("a stream can't have a cutoff: the rows after it would never be billed")
     (export,) = inputs.exports
     year = config.invoice_date.year
     check, directory, last_issued = side_by_side(
@@ -48,7 +52,7 @@ def bill_continuously(
             invoices = store.tables_of(earlier_runs[-1])[INVOICES]
             last_issued = max(last_issued, last_invoice_sequence(invoices, year))
         with short_lived_tables(store.spark) as keep:
-            due = {export.kind: keep(export.kind.due(check.open_rows(batch), config))}
+            due = {export.kind: keep(check.open_rows(batch))}
             run = draft_run(store, due, directory, inputs.roster, last_issued, config, keep)
             attempt.append(run)
             attempt.flush()

@@ -2,6 +2,7 @@
 
 import os
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -10,8 +11,9 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse import RunStore, schemas
 from tallyhouse.queries import streams
 from tallyhouse.queries.catalog import sql_for
-from tallyhouse.queries.common import Club
+from tallyhouse.queries.common import CONFIG, Club
 from tallyhouse.streaming.batches import catch_up
+from tallyhouse.streaming.billing import bill_continuously
 from tallyhouse.streaming.sources import replay_table, watch_folder
 from tallyhouse.streaming.tabs import TABS, track_bar_tabs
 from tallyhouse.streaming.totals import BALANCES, QUARANTINE, track_open_balances
@@ -85,6 +87,13 @@ def test_continuous_billing_bills_everything_once_without_gaps(spark, small_tabl
     assert everyones == list(range(first, first + len(everyones)))
 
 
+def test_continuous_billing_refuses_a_cutoff(spark, small_tables, store):
+    club = Club(spark, small_tables)
+    config = replace(CONFIG, bill_through=CONFIG.invoice_date)
+    with pytest.raises(ValueError, match="cutoff"):
+        bill_continuously(club.billing_inputs(club.drinks), store, config)
+
+
 @pytest.fixture
 def arrive(spark, tmp_path):
     """Put purchases into a watched folder, and get the stream of that folder."""
