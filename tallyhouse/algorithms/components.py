@@ -27,11 +27,19 @@ def connected_components(rows: DataFrame, node: str, links: str, name: str) -> D
     """
     holders = rows.select(F.col(node).alias("node"), F.explode(links).alias("link")).dropna()
     hubs = holders.groupBy("link").agg(F.min("node").alias("parent"))
-    edges = _settle(lookup(holders, hubs, ["link"], "inner"))
+    labels = component_roots(lookup(holders, hubs, ["link"], "inner")).toDF(node, name)
+    return rows.drop(links).join(labels, node, "left").withColumn(name, F.coalesce(name, node))
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Each ``node`` of ``edges`` with the lowest node that it is connected to as its ``parent``.
+
+    The edges join ``node`` and ``parent`` in either direction. The lowest nodes get no row.
+    """
+    edges = _settle(edges)
     while not _is_star_forest(edges):
         edges = _settle(_small_star(_large_star(edges)))
-    labels = edges.toDF(node, name)
-    return rows.drop(links).join(labels, node, "left").withColumn(name, F.coalesce(name, node))
+    return edges
 
 
 def _lowest_parents(edges: DataFrame, key: str) -> DataFrame:

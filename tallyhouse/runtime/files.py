@@ -36,6 +36,11 @@ def read_text(spark: SparkSession, location: str) -> str | None:
 
 
 def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Publish ``text`` in UTF-8, as :func:`publish_bytes` does."""
+    publish_bytes(spark, location, text.encode())
+
+
+def publish_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Make a small file appear whole, by writing a draft and renaming it.
 
     Raises:
@@ -45,7 +50,7 @@ def publish_text(spark: SparkSession, location: str, text: str) -> None:
     draft = path.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(path) or not file_system.rename(draft, path):

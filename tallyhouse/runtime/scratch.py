@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.runtime.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Computes rows once and returns them from storage.
 Keep = Callable[[DataFrame], DataFrame]
@@ -19,14 +20,15 @@ Keep = Callable[[DataFrame], DataFrame]
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
-    Only a session on a single machine may leave it unset; that one gets a temporary folder.
+    Only a session within a single process may leave it unset. That one gets a temporary folder,
+    which goes when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tallyhouse-")
+        folder = TemporaryFolder(spark, f"file://{tempfile.gettempdir()}", "tallyhouse").location
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -59,6 +61,20 @@ def short_lived_tables(spark: SparkSession) -> Iterator[Keep]:
         yield partial(_write_table, folder.location)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the ``with`` block, Spark frees a query's shuffle files as soon as the query ends.
+
+    Otherwise they take up the executors' disks until the next garbage collection.
+    """
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+
+
 def _write_table(folder: str, rows: DataFrame) -> DataFrame:
     location = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(location)
