@@ -160,8 +160,8 @@ def _build_tries(
         spread = np.arange(len(model.spread_backoffs))
         successors = np.zeros_like(spread)
         for shard, own in grouped(batches, "destination"):
-            *words, counts = _merge(own, model.order, shard_tokens)
-            trie = Trie.build(words, counts, discount)
+            grams = _merge(own, model.order, shard_tokens)
+            trie = Trie.build(grams, model.frequent.counts[spread], discount)
             trie.save(model.shard_uri(shard))
             successors += trie.successor_counts(spread)
         yield spread[successors > 0], successors[successors > 0]

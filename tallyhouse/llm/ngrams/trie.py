@@ -55,8 +55,12 @@ class Trie:
         self._arrays = arrays
 
     @classmethod
-    def build(cls, words: Sequence[np.ndarray], counts: np.ndarray, discount: float) -> "Trie":
-        """The trie of the n-grams that :func:`count_grams` gives, and of their prefixes."""
+    def build(cls, grams: Sequence[np.ndarray], spread: np.ndarray, discount: float) -> "Trie":
+        """The trie of the ``grams`` that :func:`count_grams` gives, and of their prefixes.
+
+        ``spread`` has the whole count of each first word that other shards have too, by code.
+        """
+        *words, counts = grams
         rare = np.unique(np.concatenate([column[column >= FIRST_RARE_CODE] for column in words]))
         last = max(column.max(initial=0, where=column < FIRST_RARE_CODE) for column in words)
         trie = cls({"rare_words": rare, "last_frequent": np.array([last])})
@@ -70,6 +74,8 @@ class Trie:
             rows, totals = rows[is_word], np.add.reduceat(counts, rows)[is_word]
             ids = trie._ids(column[rows])
             if level == 0:
+                is_spread = column[rows] < len(spread)
+                totals[is_spread] = spread[ids[is_spread]]
                 trie._put("counts", np.append(0, np.cumsum(totals)))
             else:
                 pointers = np.append(np.searchsorted(rows, context_rows), len(rows))
