@@ -44,8 +44,9 @@ class PieceCoder:
     def decode(self, ids: Column) -> Column:
         """The normalised text that ``ids`` spell: the cascade read backwards.
 
-        Null gives empty text, and so do control ids. An id that is null or outside the vocabulary
-        reads as the unknown piece, and a byte that is no part of a character as U+FFFD.
+        Null gives empty text. Control ids are skipped, even between the bytes of one character. An
+        id that is null or outside the vocabulary reads as the unknown piece, and a byte that is no
+        part of a character as U+FFFD.
         """
         return map_values(ids.cast("array<int>"), partial(_decode, self.content), "string")
 

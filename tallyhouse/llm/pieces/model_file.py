@@ -59,7 +59,8 @@ class PieceModel:
         """
         fields = list(_fields(content))
         trainer, normaliser = (
-            dict(_fields(dict(fields).get(number, b""))) for number in (_TRAINER, _NORMALISER)
+            dict(_fields(b"".join(part for number, part in fields if number == wanted)))
+            for wanted in (_TRAINER, _NORMALISER)
         )
         pieces = [_piece(dict(_fields(value))) for number, value in fields if number == _PIECES]
         kinds = {piece.kind for piece in pieces}

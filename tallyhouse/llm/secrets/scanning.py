@@ -88,7 +88,8 @@ _BASE64 = _Encoding(
     _from_base64,
 )
 _HEX = _Encoding(
-    r"30[: ]?(?:81[: ]?|82[: ]?[0-9a-fA-F]{2}[: ]?)?[0-9a-fA-F]{2}[: ]?(?:02[: ]?01|30)",
+    r"(?:30[: ]?(?:81[: ]?|82[: ]?[0-9a-fA-F]{2}[: ]?)?[0-9a-fA-F]{2}[: ]?(?:02[: ]?01|30)"
+    r"|6[fF][: ]?70[: ]?65[: ]?6[eE][: ]?73[: ]?73)",
     r"[0-9a-fA-F]{2}",
     _HEX_GAP,
     8,

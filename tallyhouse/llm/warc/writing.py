@@ -25,7 +25,9 @@ from tallyhouse.runtime.scratch import Keep, short_lived_tables
 
 _ARCHIVE_NAME = "data.warc.gz"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _HOST_AND_REST = re.compile(r"(?:[^/]*://)?([^/?#]*)([^#]*)")
 # A package's index is sorted in memory.
 _RECORDS_PER_PACKAGE = 100_000
