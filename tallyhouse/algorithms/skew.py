@@ -43,7 +43,7 @@ def lookup(
         joined = lookup(rows, table.withColumn("_found", F.lit(True)), keys, "left", salted)
         return computed_once(joined, "_found").where("_found").drop("_found")
     if salted:
-        salts = _shuffle_partitions(rows)
+        salts = shuffle_partitions(rows)
         typed_keys = (F.col(key).cast(rows.schema[key].dataType) for key in keys)
         is_hot = F.xxhash64(*typed_keys).isin(*salted)
         own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
@@ -71,7 +71,8 @@ def hot_keys(rows: DataFrame, *keys: Column | str, min_rows: int = _HOT_KEY_ROWS
     return [row.hash for row in frequent.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session of ``rows`` shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -81,7 +82,7 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     The explicit count stops adaptive execution from packing them together again by size, and the
     hash stops Spark from skipping the step if the rows were last shuffled by the same ``keys``.
     """
-    return rows.repartition(_shuffle_partitions(rows), F.xxhash64(*keys))
+    return rows.repartition(shuffle_partitions(rows), F.xxhash64(*keys))
 
 
 def repeat_rows(
@@ -126,7 +127,7 @@ def fan_out(
     if frequent.isEmpty():
         return left.join(right, keys, how).drop(*_SIDES)
 
-    tile, partitions = [*keys, *_SIDES, "_is_tiled"], _shuffle_partitions(left)
+    tile, partitions = [*keys, *_SIDES, "_is_tiled"], shuffle_partitions(left)
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_parts, other_parts = (F.coalesce(f"{side}_parts", F.lit(1)) for side in (own, other))
