@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 
-from tallyhouse.llm.batches import list_array, map_values, run_starts
+from tallyhouse.llm.batches import list_array, map_values
 from tallyhouse.llm.pieces.model_file import SPACE, Kind, Piece, PieceModel, byte_of
 from tallyhouse.llm.pieces.transducer import PieceTransducer
 
@@ -83,8 +83,8 @@ def _decode(content: bytes, lists: pa.ListArray) -> pa.Array:
     ids = lists.flatten().fill_null(unknown).to_numpy()
     ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
     lengths = lists.value_lengths().fill_null(0).to_numpy()
-    spoken = np.flatnonzero(~is_silent[ids])
-    ids[spoken[run_starts(np.repeat(np.arange(len(lists)), lengths)[spoken])]] += len(is_silent)
+    spoken = np.append(0, np.cumsum(~is_silent[ids], dtype=np.int32))
+    ids[spoken[:-1] == np.repeat(spoken[np.cumsum(lengths) - lengths], lengths)] += len(is_silent)
     texts = pc.binary_join(list_array(spellings.take(ids), lengths), b"")
     try:
         return texts.cast(pa.string())
