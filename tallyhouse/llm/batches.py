@@ -1,5 +1,7 @@
 """Running Python on the executors over Arrow batches, a bounded portion at a time."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 
@@ -17,6 +19,8 @@ from tallyhouse.runtime.workers import ship_library
 Batches = Iterable[pa.RecordBatch]
 
 _PORTION_BYTES = 2_000_000
+# The C allocator's parameters M_TRIM_THRESHOLD and M_MMAP_THRESHOLD, in bytes.
+_ALLOCATOR_SETTINGS = {-1: 128 << 20, -3: 32 << 20}
 
 
 def text_or_empty(name: str) -> Column:
@@ -32,6 +36,7 @@ def map_batches(
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        _reuse_freed_memory()
         for columns in work(batches):
             if len(columns) and len(columns[0]):
                 yield pa.record_batch(list(map(_as_array, columns, fields.types)), schema=fields)
@@ -45,12 +50,23 @@ def map_values(column: Column, work: Callable[[pa.Array], Sequence], result_type
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def run(values: pa.Array) -> pa.Array:
+        _reuse_freed_memory()
         results = [_as_array(work(values[part]), arrow_type) for part in portions(values)]
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
     return F.arrow_udf(run, result_type)(column)
 
 
+def _reuse_freed_memory() -> None:
+    """Let a worker keep the memory of its temporary arrays for the next ones.
+
+    By default each goes back to the system, and faulting it in again takes a third of the time.
+    """
+    if sys.platform == "linux" and (configure := getattr(ctypes.CDLL(None), "mallopt", None)):
+        for parameter, value in _ALLOCATOR_SETTINGS.items():
+            configure(parameter, value)
+
+
 def _as_array(values: Sequence, arrow_type: pa.DataType) -> pa.Array:
     return values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
 

@@ -1,7 +1,8 @@
 """Integer records packed into one Spark row per destination.
 
 As a row of its own, an n-gram would be several times the size of the text that it came from. In a
-block, each column is a run of variable-length integers, compressed if it is long enough to gain.
+block, each column is a run of variable-length integers, or of bytes if that is its type. It is
+compressed if it is long enough to gain.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,7 +17,8 @@ from tallyhouse.llm.batches import Batches, list_array, run_starts, runs
 # The columns of a table of blocks: where a block goes, how many records it has, and their values.
 BLOCK = "destination bigint, size bigint, columns array<binary>"
 
-_PLAIN, _COMPRESSED = b"\0", b"\1"
+# The flags in the first byte of a packed column.
+_COMPRESSED, _BYTES = 1, 2
 _SHORTEST_TO_COMPRESS = 256
 
 
@@ -26,10 +28,12 @@ def pack(destinations: np.ndarray, columns: Sequence[np.ndarray]) -> list:
     compress = zstandard.ZstdCompressor(level=1).compress
     packed = np.empty((len(starts), len(columns)), object)
     for number, column in enumerate(columns):
-        data, offsets = _write_varints(column)
-        for block, (start, end) in enumerate(pairwise([*offsets[starts].tolist(), len(data)])):
+        kind = _BYTES if column.dtype == np.uint8 else 0
+        plain, compressed = bytes([kind]), bytes([kind | _COMPRESSED])
+        data, offsets = (column.tobytes(), starts) if kind else _write_varints(column, starts)
+        for block, (start, end) in enumerate(pairwise([*offsets.tolist(), len(data)])):
             part, is_short = data[start:end], end - start < _SHORTEST_TO_COMPRESS
-            packed[block, number] = _PLAIN + part if is_short else _COMPRESSED + compress(part)
+            packed[block, number] = plain + part if is_short else compressed + compress(part)
     values = list_array(pa.array(packed.ravel(), pa.binary()), [len(columns)] * len(starts))
     return [destinations[starts], np.diff(starts, append=len(destinations)), values]
 
@@ -38,10 +42,13 @@ def unpack(blocks: pa.RecordBatch) -> list[np.ndarray]:
     """The columns of all records in ``blocks``."""
     decompress = zstandard.ZstdDecompressor().decompress
     packed = blocks["columns"].flatten().to_numpy(zero_copy_only=False).reshape(len(blocks), -1)
-    return [
-        _read_varints(b"".join(p[1:] if p[:1] == _PLAIN else decompress(p[1:]) for p in column))
-        for column in packed.T
-    ]
+
+    def read(parts: np.ndarray) -> np.ndarray:
+        content = b"".join(decompress(p[1:]) if p[0] & _COMPRESSED else p[1:] for p in parts)
+        data = np.frombuffer(content, np.uint8)
+        return data if parts[0][0] & _BYTES else _read_varints(data)
+
+    return list(map(read, packed.T))
 
 
 def gather(blocks: Batches, records: int) -> Iterator[pa.RecordBatch]:
@@ -59,8 +66,8 @@ def gather(blocks: Batches, records: int) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(waiting)
 
 
-def _write_varints(values: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """Seven bits to a byte, the top bit saying that more follow; and where each value starts."""
+def _write_varints(values: np.ndarray, starts: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """Seven bits to a byte, the top bit saying that more follow; and the offsets of ``starts``."""
     values = values.view(f"u{values.itemsize}")
     lengths = np.ones(len(values), np.uint8)
     for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
@@ -72,11 +79,10 @@ def _write_varints(values: np.ndarray) -> tuple[bytes, np.ndarray]:
         data[at] = values.astype(np.uint8) | is_longer * np.uint8(128)
         longer = np.flatnonzero(is_longer)
         values, at = values[longer] >> 7, at[longer] + 1
-    return data.tobytes(), offsets
+    return data.tobytes(), offsets[starts]
 
 
-def _read_varints(content: bytes) -> np.ndarray:
-    data = np.frombuffer(content, np.uint8)
+def _read_varints(data: np.ndarray) -> np.ndarray:
     ends = np.flatnonzero(data < 128)
     values = data[ends].astype(np.int64)
     longer = np.flatnonzero(data[ends - 1] > 127)

@@ -9,6 +9,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.algorithms.skew import shuffle_partitions
 from tallyhouse.llm.batches import Batches, grouped, map_batches, portions, text_or_empty
 from tallyhouse.llm.ngrams.blocks import BLOCK, gather, pack, unpack
 from tallyhouse.llm.ngrams.model import CHUNK_BYTES, NgramModel
@@ -22,6 +23,7 @@ _SPREAD_SHARE = 1 / 64
 # A shard with this many times its share of partial counts has them merged by several tasks first.
 _CROWDED_FACTOR = 4
 _MOST_CROWDED_SHARDS = 1_000
+_WORD_GROUPS_PER_PARTITION = 2
 
 
 def train_ngram_model(
@@ -58,7 +60,8 @@ def train_ngram_model(
     texts = docs.select(text_or_empty(text).alias("text"))
 
     with short_lived_shuffles(spark), short_lived_tables(spark) as keep:
-        tokens, distinct, frequent = _summarise(keep(_word_counts(texts)), ranked_words)
+        counts = keep(_word_counts(texts, shard_tokens))
+        tokens, distinct, frequent = _summarise(counts, ranked_words)
         is_spread = frequent.counts[BOUNDARY + 1 :] > shard_tokens * _SPREAD_SHARE
         backoffs = np.ones(BOUNDARY + 1 + is_spread.sum())
         shards = max(1, math.ceil(tokens / shard_tokens))
@@ -83,12 +86,24 @@ def _chunks(batches: Batches) -> Iterator[Tokens]:
             yield tokenize(batch["text"][part])
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    def count(batches: Batches) -> Iterator[tuple]:
-        return ((chunk.words, np.bincount(chunk.indices)) for chunk in _chunks(batches))
+def _by_destination(blocks: DataFrame) -> DataFrame:
+    return blocks.repartition("destination").sortWithinPartitions("destination")
 
-    partial = map_batches(texts, count, "word bigint, uses bigint")
-    return partial.groupBy("word").agg(F.sum("uses").alias("uses"))
+
+def _word_counts(texts: DataFrame, at_once: int) -> DataFrame:
+    groups = _WORD_GROUPS_PER_PARTITION * shuffle_partitions(texts)
+
+    def count(batches: Batches) -> Iterator[list]:
+        for chunk in _chunks(batches):
+            order = np.argsort(chunk.words % groups)
+            words, uses = chunk.words[order], np.bincount(chunk.indices)[order]
+            yield pack(words % groups, [words, uses])
+
+    def add_up(batches: Batches) -> Iterator[list]:
+        return (_merge(own, 1, at_once) for _, own in grouped(batches, "destination"))
+
+    blocks = _by_destination(map_batches(texts, count, BLOCK))
+    return map_batches(blocks, add_up, "word bigint, uses bigint")
 
 
 def _summarise(counts: DataFrame, ranked_words: int) -> tuple[int, int, FrequentWords]:
@@ -167,6 +182,6 @@ def _build_tries(
         yield spread[successors > 0], successors[successors > 0]
 
     every_shard = blocks.sparkSession.range(shared.value.shards).toDF("destination")
-    dealt = blocks.unionByName(every_shard, allowMissingColumns=True).repartition("destination")
-    built = map_batches(dealt.sortWithinPartitions("destination"), build, "word bigint, n bigint")
+    dealt = _by_destination(blocks.unionByName(every_shard, allowMissingColumns=True))
+    built = map_batches(dealt, build, "word bigint, n bigint")
     return built.groupBy("word").agg(F.sum("n").alias("successors"))
