@@ -20,7 +20,7 @@ from tallyhouse.llm.batches import list_array, map_values, text_or_empty
 from tallyhouse.llm.toxicity.kernel import CLEAN, WordSvm
 from tallyhouse.llm.toxicity.model import ToxicityModel, logistic, text_evidence
 from tallyhouse.llm.toxicity.words import split_words
-from tallyhouse.runtime.scratch import short_lived_tables
+from tallyhouse.runtime.scratch import Keep, short_lived_tables
 
 _LONGEST_TRAINING_WORD = 40
 _STEM_LENGTHS = range(3, 9)
@@ -61,7 +61,7 @@ def train_toxicity_model(
 
     with short_lived_tables(labelled.sparkSession) as keep:
         bags = keep(_bags(spread(sampled.distinct(), "text")))
-        toxic = _collect(_witnesses(bags).orderBy(F.desc("texts"), "word"), words_per_class)
+        toxic = _collect(_witnesses(bags, keep).orderBy(F.desc("texts"), "word"), words_per_class)
         clean_uses = bags.where(F.col("toxic") == 0).select(F.explode("words").alias("word"))
         clean = keep(spread(clean_uses.distinct(), "word"))
         svm = _fit_words(toxic, clean, words_per_class, landmarks, cost)
@@ -109,12 +109,13 @@ def _stems(word: Column) -> Column:
     return F.array(whole, *(F.left(whole, F.lit(length)) for length in _STEM_LENGTHS))
 
 
-def _witnesses(bags: DataFrame) -> DataFrame:
+def _witnesses(bags: DataFrame, keep: Keep) -> DataFrame:
     """The words that explain the toxic labels, with the number of ``texts`` that each explains.
 
     A stem's evidence is the log-likelihood ratio of its share of toxic texts against that of all
-    texts. A text's witnesses are its word with the best evidence, and all whose evidence is too
-    strong to have come about by chance among so many stems.
+    texts. A text's witnesses are all words whose evidence is too strong to have come about by
+    chance among so many, or else its best one if that has half as much. A word that is itself
+    common in clean texts is never a witness, whatever it begins with.
     """
     base = bags.agg((F.count_if(F.col("toxic") == 1) + 0.5) / (F.count("*") + 1)).first()[0]
     stems = F.explode(F.array_distinct(F.flatten(F.transform("words", _stems)))).alias("stem")
@@ -126,12 +127,14 @@ def _witnesses(bags: DataFrame) -> DataFrame:
 
     share = F.col("share")
     evidence = F.col("texts") * (divergence(share, base) + divergence(1 - share, 1 - base))
-    is_telling = (F.col("texts") > 1) & (share >= base + _LEAST_PURITY * (1 - base))
-    telling = counts.where(is_telling).select("stem", evidence.alias("evidence"))
+    pure = keep(counts.where(share >= base + _LEAST_PURITY * (1 - base)))
 
     uses = bags.where(F.col("toxic") == 1).select("bag", F.explode("words").alias("word"))
     beyond_chance = math.log(max(uses.count(), 1))
-    stemmed = uses.withColumn("stem", F.explode(_stems(F.col("word"))))
+    telling = pure.where(evidence >= beyond_chance / 2).select("stem", evidence.alias("evidence"))
+    own_stems = _stems(F.col("word"))
+    eligible = lookup(uses.withColumn("stem", own_stems[0]), pure, ["stem"], "left_semi")
+    stemmed = eligible.withColumn("stem", F.explode(own_stems))
     rated = lookup(stemmed, telling, ["stem"], "inner").groupBy("bag")
     suspects = rated.agg(
         F.collect_set(F.struct("evidence", "word")).alias("suspects"),
