@@ -1,8 +1,11 @@
 """Forecasting each drink's daily units.
 
 One product's sales on one day are mostly noise, while season and weekday move all of them
-together. So a Poisson regression learns the daily total from trend, season and weekday, and each
-product gets its share of that total.
+together. So a regularised Poisson regression learns the daily total from trend, season and weekday,
+and each product gets its share of that total.
+
+The same model is fitted to all earlier days, however many there are. Old days and implausible ones
+count for less through smooth weights, and what is implausible depends on each product's own sales.
 """
 
 import math
@@ -10,23 +13,23 @@ from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.runtime.scratch import checkpoint
 
 _YEAR = 365.25
-_HISTORY_DAYS = 3 * 365
 _HARMONICS = 2
-# Trend and season can't be told apart within a year. Until then, the last four weeks are used.
-_DAYS_FOR_SEASONS = 400
-_RECENT_DAYS = 28
-# So that typing errors and repeated rows can't steer the fit, a purchase counts as at most 30 units
-# in training, and a product's day as at most twice the 99th percentile of such days.
-_PLAUSIBLE_UNITS = 30
-_BUSY_DAY_QUANTILE = 0.99
-# History starts after this share of the products' days, which skips mistyped old dates.
-_STRAY_SHARE = 0.005
+# A day's weight in the fit falls by a factor of e over this time.
+_MEMORY_YEARS = 1.5
+# A pause of this length halves the weight of its days. Far longer ones aren't a lack of demand, but
+# the time between a mistyped old date and the first real sale.
+_PAUSE_DAYS = 30
+# The pull toward a flat forecast, as strong as this many days of evidence.
+_PRIOR_DAYS = 2.0
+# A day with this many times a product's usual units is as likely a typing error as not.
+_DOUBTFUL_FACTOR = 20
+_NEIGHBOURING_SALES = 7
 
 
 def forecast_demand(
@@ -36,16 +39,11 @@ def forecast_demand(
 
     Only those of the valid, typed ``purchases`` that precede the period are learned from.
     """
-    plausible = F.least(F.greatest("quantity", F.lit(-_PLAUSIBLE_UNITS)), F.lit(_PLAUSIBLE_UNITS))
-    sales = checkpoint(
-        purchases.groupBy("product", F.col("purchase_date").alias("sale_date")).agg(
-            F.sum("quantity").alias("actual_units"),
-            F.greatest(F.sum(plausible), F.lit(0)).alias("units"),
-        )
-    )
-    history, span = _history(sales, first_day)
+    days = purchases.groupBy("product", F.col("purchase_date").alias("sale_date"))
+    sales = checkpoint(days.agg(F.sum("quantity").alias("actual_units")))
+    history = checkpoint(_weigh_outliers(sales.where(F.col("sale_date") < first_day)))
     period = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
-    forecast = _fit_daily_total(history, span, first_day) * F.coalesce("share", F.lit(0.0))
+    forecast = _fit_daily_total(history, first_day) * F.coalesce("share", F.lit(0.0))
     return (
         products.select("product")
         .distinct()
@@ -57,50 +55,70 @@ def forecast_demand(
     )
 
 
-def _history(sales: DataFrame, first_day: date) -> tuple[DataFrame, int]:
-    """The products' days to learn from, and how many days they go back."""
-    days_ago = F.datediff(F.lit(first_day), "sale_date")
-    past = sales.where(days_ago.between(1, _HISTORY_DAYS))
-    span, busy_day = past.agg(
-        F.percentile(days_ago, 1 - _STRAY_SHARE),
-        F.percentile("units", _BUSY_DAY_QUANTILE),
-    ).first()
-    units = F.least("units", F.lit(2 * (busy_day or 0)))
-    return past.withColumn("units", units), int(span or 1)
+def _fading(excess: Column) -> Column:
+    """A weight that is almost 1 while ``excess`` is small, a half at 1, and then falls quickly."""
+    return 1 / (1 + excess**4)
+
+
+def _weigh_outliers(sales: DataFrame) -> DataFrame:
+    """Add ``units``: a day's own as far as they are credible, and else those of the days around it.
+
+    A barcode typed as a quantity thus counts as an ordinary day, while a best-seller or a lasting
+    rise counts in full. The calendar bounds a product's window.
+    """
+    size = F.abs("actual_units")
+    in_time = Window.partitionBy("product").orderBy("sale_date")
+    around = in_time.rowsBetween(-_NEIGHBOURING_SALES, _NEIGHBOURING_SALES)
+    rated = sales.withColumn("usual", F.percentile_approx(size, 0.5).over(around))
+    credible = _fading(size / (_DOUBTFUL_FACTOR * (F.col("usual") + 1)))
+    units = credible * F.col("actual_units") + (1 - credible) * F.col("usual")
+    return rated.select("product", "sale_date", units.alias("units"))
 
 
 def _product_shares(history: DataFrame, around: date) -> DataFrame:
     """Each product's share of all units, weighted toward recent days and this time of year."""
     years_ago = F.datediff(F.lit(around), "sale_date") / _YEAR
     weight = F.exp(F.cos(2 * math.pi * years_ago) - years_ago)
-    weighted = history.groupBy("product").agg(F.sum(weight * F.col("units")).alias("units"))
+    net = F.greatest(F.sum(weight * F.col("units")), F.lit(0.0))
+    weighted = history.groupBy("product").agg(net.alias("units"))
     total = weighted.agg(F.sum("units")).first()[0] or 1.0
     return weighted.select("product", (F.col("units") / total).alias("share"))
 
 
-def _fit_daily_total(history: DataFrame, span: int, first_day: date) -> Column:
-    """An expression of ``sale_date`` for the expected units of all products together."""
-    days_ago = F.datediff(F.lit(first_day), "sale_date")
-    features = [(F.weekday("sale_date") == weekday).cast("double") for weekday in range(1, 7)]
-    if span >= _DAYS_FOR_SEASONS:
-        angles = [2 * math.pi * k * days_ago / _YEAR for k in range(1, _HARMONICS + 1)]
-        features += [days_ago / _YEAR, *map(F.sin, angles), *map(F.cos, angles)]
-    else:
-        span = min(span, _RECENT_DAYS)
-
-    calendar = history.sparkSession.range(1, span + 1, numPartitions=1).select(
-        F.date_sub(F.lit(first_day), F.col("id").cast("int")).alias("sale_date"),
-        F.lit(0).alias("units"),
+def _calendar(history: DataFrame, first_day: date) -> DataFrame:
+    """Every day from the first sale on, with the ``units`` of all products and a ``weight``."""
+    totals = history.groupBy(F.col("sale_date").alias("sold_on")).agg(F.sum("units").alias("units"))
+    # The window sees one row per day.
+    following = F.coalesce(F.lead("sold_on").over(Window.orderBy("sold_on")), F.lit(first_day))
+    paused = totals.withColumn("pause", F.datediff(following, "sold_on"))
+    days = paused.withColumn("later", F.explode(F.sequence(F.lit(0), F.col("pause") - 1)))
+    day = F.date_add("sold_on", F.col("later"))
+    recency = F.exp(-F.datediff(F.lit(first_day), day) / (_MEMORY_YEARS * _YEAR))
+    return days.select(
+        day.alias("sale_date"),
+        F.greatest(F.when(F.col("later") == 0, F.col("units")), F.lit(0.0)).alias("units"),
+        (recency * _fading(F.col("pause") / _PAUSE_DAYS)).alias("weight"),
     )
-    days = checkpoint(
-        calendar.union(history.select("sale_date", "units").where(days_ago <= span))
-        .groupBy("sale_date")
-        .agg(F.sum("units").cast("double").alias("label"))
-        .withColumn("features", array_to_vector(F.array(*features)))
+
+
+def _fit_daily_total(history: DataFrame, first_day: date) -> Column:
+    """An expression of ``sale_date`` for the expected units of all products together."""
+    years_ago = F.datediff(F.lit(first_day), "sale_date") / _YEAR
+    angles = [2 * math.pi * k * years_ago for k in range(1, _HARMONICS + 1)]
+    weekdays = [(F.weekday("sale_date") == weekday).cast("double") for weekday in range(7)]
+    trend = F.tanh(years_ago / _MEMORY_YEARS)
+    features = [trend, *map(F.sin, angles), *map(F.cos, angles), *weekdays]
+
+    calendar = _calendar(history, first_day)
+    days = checkpoint(calendar.withColumn("features", array_to_vector(F.array(*features))))
+    units, weight = days.agg(F.sum(F.col("weight") * F.col("units")), F.sum("weight")).first()
+    if not units:
+        return F.lit(0.0)
+    # In units of the mean, the prior has the same strength for a club of any size.
+    mean = units / weight
+    regression = GeneralizedLinearRegression(
+        family="poisson", weightCol="weight", regParam=_PRIOR_DAYS / weight, tol=1e-4
     )
-    mean, busy_days = days.agg(F.avg("label"), F.count_if(F.col("label") > 0)).first()
-    if busy_days < 2 * len(features):
-        return F.lit(mean)
-    model = GeneralizedLinearRegression(family="poisson", regParam=1e-4, tol=1e-4).fit(days)
-    terms = (float(weight) * x for weight, x in zip(model.coefficients, features, strict=True))
-    return F.exp(sum(terms, F.lit(model.intercept)))
+    model = regression.fit(days.withColumn("label", F.col("units") / mean))
+    terms = (float(factor) * x for factor, x in zip(model.coefficients, features, strict=True))
+    return mean * F.exp(sum(terms, F.lit(model.intercept)))

@@ -35,6 +35,11 @@ def medium_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(spark, tmp_path_factory) -> str:
     return write_club(tmp_path_factory.mktemp("awkward"), **AwkwardClub(seed=1).tables())

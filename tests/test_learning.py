@@ -155,46 +155,65 @@ def test_later_payments_do_not_reach_the_prediction(spark):
     assert chances["Late"] > chances["New"] > chances["Prompt"]
 
 
-def test_the_forecast_beats_the_mean_of_the_year(spark, medium_tables):
-    found = learning.forecast_product_demand(spark, medium_tables).toPandas()
-    rows = exact_purchases(medium_tables)
+def test_the_forecast_beats_the_mean_of_the_year(spark, large_tables):
+    found = learning.forecast_product_demand(spark, large_tables).toPandas()
+    rows = exact_purchases(large_tables)
+    assert rows.purchase_date.between(*NOVEMBER).sum() >= 5_000
     units = rows.groupby(["product", "purchase_date"]).quantity.sum()
     cells = pd.MultiIndex.from_frame(found[["product", "sale_date"]])
-    listed = {row["product"] for row in brute_force.rows_of(medium_tables, "price_list")}
+    listed = {row["product"] for row in brute_force.rows_of(large_tables, "price_list")}
     assert cells.is_unique and len(cells) == 30 * len(listed)
     assert list(found.actual_units) == list(units.reindex(cells, fill_value=0))
 
     this_year = rows[rows.purchase_date.between(date(2024, 1, 1), date(2024, 10, 31))]
     baseline = found["product"].map(this_year.groupby("product").quantity.sum() / 305)
     error = (found.forecast - found.actual_units).abs().sum()
-    assert error < 0.85 * (baseline - found.actual_units).abs().sum()
+    assert error < 0.8 * (baseline - found.actual_units).abs().sum()
     assert found.forecast.sum() == pytest.approx(found.actual_units.sum(), rel=0.25)
 
-    club = Club(spark, medium_tables)
+    club = Club(spark, large_tables)
     past = valid_purchases(club.purchases).where(F.col("purchase_date") < NOVEMBER[0])
     blind = demand.forecast_demand(past, club.price_list, *NOVEMBER).drop("actual_units")
     assert_same_rows(blind, found.drop(columns="actual_units").itertuples(index=False))
 
 
-@pytest.mark.parametrize("days", [0, 3, 60, 500])
-def test_steady_sales_are_forecast_as_they_were(spark, days):
-    sales = [("Bier", NOVEMBER[0] - timedelta(ago), 4) for ago in range(1, days + 1)]
+def daily_sales(product, units, days):
+    return [(product, NOVEMBER[0] - timedelta(ago), units) for ago in range(1, days + 1)]
+
+
+def forecasts(spark, sales, *products):
     found = demand.forecast_demand(
         frame(spark, sales, "product string, purchase_date date, quantity int"),
-        frame(spark, [("Bier",), ("Tee",)], "product string"),
+        frame(spark, zip(products), "product string"),
         *NOVEMBER,
-    )
-    for row in found.collect():
-        assert row.forecast == pytest.approx(4 if days and row.product == "Bier" else 0, abs=0.01)
+    ).toPandas()
+    return [list(found[found["product"] == p].sort_values("sale_date").forecast) for p in products]
+
+
+@pytest.mark.parametrize("days", [0, 1, 3, 60, 500])
+def test_steady_sales_are_forecast_as_they_were(spark, days):
+    beer, tea = forecasts(spark, daily_sales("Bier", 100, days), "Bier", "Tee")
+    assert (beer, tea) == (pytest.approx([100 if days else 0] * 30, abs=0.01), [0] * 30)
+
+
+def test_a_best_sellers_repeated_purchases_all_count(spark):
+    slow = [sale for number in range(150) for sale in daily_sales(str(number), 1, 60)]
+    beer, other = forecasts(spark, daily_sales("Bier", 1, 60) * 500 + slow, "Bier", "7")
+    assert beer + other == pytest.approx([500] * 30 + [1] * 30, rel=0.01)
+
+
+def test_two_more_days_of_history_hardly_move_the_forecast(spark):
+    sales = [(*sale[:2], 60 - 8 * abs(sale[1].month - 7)) for sale in daily_sales("Bier", 0, 401)]
+    (shorter,), (longer,) = (forecasts(spark, sales[:days], "Bier") for days in (399, 401))
+    assert shorter == pytest.approx(longer, rel=0.01)
+    assert np.mean(longer) == pytest.approx(28, rel=0.1)
 
 
-def test_a_row_entered_over_and_over_is_not_taken_for_a_rush(spark):
-    days = [NOVEMBER[0] - timedelta(ago) for ago in range(1, 500)]
-    sales = [(product, day, 4) for day in days for product in ("Bier", "Tee")]
-    schema = "product string, purchase_date date, quantity int"
-    rows = frame(spark, sales + sales[30:31] * 5_000, schema)
-    for row in demand.forecast_demand(rows, rows, *NOVEMBER).collect():
-        assert row.forecast == pytest.approx(4, rel=0.05)
+def test_a_barcode_and_a_mistyped_year_do_not_steer_the_forecast(spark):
+    errors = [("Bier", date(2024, 10, 20), 40_123_456), ("Bier", date(2021, 1, 1), 1)]
+    errors.append(("Tee", date(1900, 1, 1), 1))
+    (beer,) = forecasts(spark, daily_sales("Bier", 4, 499) + errors, "Bier")
+    assert beer == pytest.approx([4] * 30, rel=0.01)
 
 
 def test_segments_are_tight_and_each_payer_is_in_the_nearest(spark, medium_tables):
