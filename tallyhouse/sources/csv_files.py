@@ -2,8 +2,10 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import exact_column, or_null
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schemas import mandatory_headers, require_columns
 
 ENCODING = "ISO-8859-1"
@@ -16,24 +18,27 @@ _DIALECT = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
 }
-_RAGGED = "_ragged_record"
+_RAGGED, _PLACE, _QUOTED = "_ragged_record", "_place", "_quoted_value"
 
 # Quoted line breaks make a file unsplittable, so each one is kept small enough for one task.
 _ROWS_PER_FILE = 1_000_000
 
 
 def read_export(spark: SparkSession, location: str, headers: dict[str, str]) -> DataFrame:
-    """Read a CSV file, or a folder of files with the same header and line ends, all as text.
+    """Read a CSV file, or a folder of files with the same header, all as text.
 
     Columns are found by ``headers`` in whatever order they come, and further ones keep their own
-    names. Empty fields are null. A ragged record fails the read, because a guess could bill the
-    wrong amount; :mod:`tallyhouse.sources.downloads` takes files that can't be trusted.
+    names. Empty fields are null, and each record may end in LF or CRLF. A ragged record fails the
+    read, because a guess could bill the wrong amount; :mod:`tallyhouse.sources.downloads` takes
+    files that can't be trusted.
 
     Raises:
         InputError: if a required header is missing.
     """
-    rows = _read_records(spark, location)
-    require_columns(rows.columns, mandatory_headers(headers), location)
+    reader = spark.read.options(**_DIALECT, multiLine=True, ignoreTrailingWhiteSpace=True)
+    header = reader.csv(location).schema
+    require_columns(header.names, mandatory_headers(headers), location)
+    rows = _read_records(spark, location, header)
     known = [header for header in headers if header in rows.columns]
     further = [header for header in rows.columns if header not in headers]
     return rows.select(
@@ -41,27 +46,30 @@ def read_export(spark: SparkSession, location: str, headers: dict[str, str]) ->
     )
 
 
-def _read_records(spark: SparkSession, location: str) -> DataFrame:
-    """The records under their header names, with every value as it stands in the file.
+def _read_records(spark: SparkSession, location: str, header: StructType) -> DataFrame:
+    """The records under their ``header`` names, with every value as it stands in the file.
 
     If Spark knows that lines end in CRLF, it also rewrites the line breaks inside quoted values.
-    So it is always told that they end in LF, and the CR of such a file is taken off here.
+    So it is always told that they end in LF, and a CR before that is taken off the last value. A
+    first reading, which trims unquoted values, finds the few whose CR is their own, in quotes.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
-    first_line = spark.read.text(location, lineSep="\n").first()
-    if first_line is None or not first_line.value.endswith("\r"):
-        return reader.csv(location, mode="FAILFAST")
-
-    header = reader.csv(location).schema
-    *leading, last = names = header.fieldNames()
-    records = reader.csv(location, header.add(_RAGGED, "string"), columnNameOfCorruptRecord=_RAGGED)
-    is_empty_line = F.concat_ws(";", *map(exact_column, names)) == "\r"
+    *leading, last = columns = [exact_column(name) for name in header.names]
+    is_empty_line = F.concat_ws(";", *columns).isin("", "\r")
     failure = F.raise_error(F.concat(F.lit(f"Malformed record in {location}: "), _RAGGED))
     is_record = F.when(F.isnull(_RAGGED), True).when(is_empty_line, False).otherwise(failure)
-    return records.where(is_record).select(
-        *map(exact_column, leading),
-        or_null(F.regexp_replace(exact_column(last), r"\r\z", "")).alias(last.removesuffix("\r")),
-    )
+
+    def read(**options: bool) -> DataFrame:
+        reader = spark.read.options(**_DIALECT, **options, multiLine=True)
+        schema = StructType([*header]).add(_RAGGED, "string")
+        records = reader.csv(location, schema, columnNameOfCorruptRecord=_RAGGED).where(is_record)
+        return records.withColumn(_PLACE, F.monotonically_increasing_id())
+
+    trimmed = read(ignoreTrailingWhiteSpace=True, enforceSchema=False)
+    quoted = materialize(trimmed.where(last.endswith("\r")).select(_PLACE, last.alias(_QUOTED)))
+    records, value = read(), F.regexp_replace(last, r"\r\z", "")
+    if not quoted.isEmpty():
+        records, value = records.join(quoted, _PLACE, "left"), F.coalesce(_QUOTED, value)
+    return records.select(*leading, or_null(value).alias(header.names[-1]))
 
 
 def _fits_encoding(rows: DataFrame) -> Column:

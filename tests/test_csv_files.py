@@ -73,6 +73,15 @@ def test_line_ends_and_empty_lines_leave_no_trace(spark, tmp_path, last_header):
     assert rows.count() == len(rows.select("product").collect()) == len(notes)
 
 
+def test_each_record_may_have_its_own_line_end(spark, tmp_path):
+    notes = {"": None, "a": "a", '"b\r\nc"': "b\r\nc", '"d\r"': "d\r", '"e\n"': "e\n"}
+    lines = [";" * 7 + note + end for note in notes for end in ("", "\r")]
+    write_file(tmp_path, CSV_HEADER, "\r", *lines, name="one.csv", line_end="\n")
+    write_file(tmp_path, CSV_HEADER + "\r", "", *lines, name="other.csv", line_end="\n")
+    rows = read_export(spark, str(tmp_path), PURCHASE_HEADERS)
+    assert_same_rows(rows.select("note"), [(note,) for note in notes.values()] * 4)
+
+
 def test_bookings_get_their_date(spark, tmp_path):
     rest = '18:00 Uhr;19:00 Uhr;"Anna Adler; Gast";60 Min;8,00;Nicht gezahlt;Platz 1'
     header = "Datum;Von;Bis;Spieler;Dauer;Preis;Gezahlt;Platz"
