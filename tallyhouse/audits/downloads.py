@@ -14,17 +14,13 @@ from tallyhouse.sources import downloads
 
 def audit_export_files(files: DataFrame) -> DataFrame:
     """Each file's ``status``, its whole and ragged records, and the file that it repeats."""
-    ragged = F.size("ragged").cast("bigint")
-    status = F.coalesce("problem", F.when(ragged > 0, downloads.RAGGED).otherwise("ok"))
+    by_file = downloads.parse_downloads(files).groupBy("file_id", "site", "hash")
     described = checkpoint(
-        downloads.inspect_files(files).select(
-            "file_id",
-            "site",
-            status.alias("status"),
-            "missing_columns",
-            (F.size("records") - ragged).alias("good_records"),
-            ragged.alias("ragged_records"),
-            F.sha2("file_bytes", 256).alias("hash"),
+        by_file.agg(
+            F.coalesce(F.max("problem"), F.lit("ok")).alias("status"),
+            F.max("missing_columns").alias("missing_columns"),
+            F.count_if("is_whole").alias("good_records"),
+            F.count("record").alias("ragged_records"),
         )
     )
     originals = described.groupBy("site", "hash").agg(F.min("file_id").alias("repeat_of"))

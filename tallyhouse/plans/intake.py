@@ -1,5 +1,7 @@
 """Taking in downloaded export files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from tallyhouse.operators.exports import (
     newest_records,
     single_purchases,
 )
-from tallyhouse.runtime.scratch import checkpoint
+from tallyhouse.runtime.scratch import Keep, checkpoint, short_lived_tables
+from tallyhouse.runtime.session import side_by_side
 from tallyhouse.sources import downloads
 from tallyhouse.storage.keyed import KeyedTable
 from tallyhouse.storage.runs import Attempt, RunStore
@@ -26,19 +29,21 @@ MERGED_PURCHASES = KeyedTable(
 )
 
 
-def _readable_records(attempt: Attempt, files: DataFrame) -> DataFrame:
+def _readable_records(attempt: Attempt, files: DataFrame, keep: Keep) -> DataFrame:
     """The purchase rows in ``files``. Whatever can't be read goes to the attempt's quarantine."""
-    attempt.append({QUARANTINE: downloads.quarantine(files)})
-    return downloads.purchase_records(files)
+    parsed = keep(downloads.parse_downloads(files))
+    attempt.append({QUARANTINE: downloads.quarantine(parsed)})
+    return downloads.purchase_records(parsed)
 
 
 def import_downloads(store: RunStore, run_id: str, files: DataFrame) -> dict[str, DataFrame]:
     """Store every record of ``files`` as it is, in ``records``, and the rest in ``quarantine``."""
 
     def fill(attempt: Attempt) -> None:
-        attempt.append({RECORDS: _readable_records(attempt, files)})
+        attempt.append({RECORDS: _readable_records(attempt, files, keep)})
 
-    return store.run_once(run_id, fill)
+    with short_lived_tables(store.spark) as keep:
+        return store.run_once(run_id, fill)
 
 
 def stage_merge(attempt: Attempt, files: DataFrame) -> DataFrame:
@@ -49,7 +54,9 @@ def stage_merge(attempt: Attempt, files: DataFrame) -> DataFrame:
     Returns:
         The rows that enter the table, with ``sign`` 1, and those that leave it, with -1.
     """
-    arrived = checkpoint(newest_records(_readable_records(attempt, files)))
+    with short_lived_tables(attempt.store.spark) as keep:
+        newest = partial(checkpoint, newest_records(_readable_records(attempt, files, keep)))
+        arrived, _ = side_by_side(attempt.store.spark, newest, attempt.flush)
     changes = arrived.withColumn("sign", F.lit(1))
     if MERGED_PURCHASES.exists(attempt.store):
         stored = MERGED_PURCHASES.read(attempt.store, only=arrived.select(*PURCHASE_KEY))

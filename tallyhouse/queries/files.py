@@ -37,8 +37,8 @@ def merge_overlapping_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diff_successive_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each download with the previous one of its site."""
-    records = downloads.purchase_records(Club(spark, data_dir).export_files)
-    return download_audits.diff_successive_exports(records)
+    parsed = downloads.parse_downloads(Club(spark, data_dir).export_files)
+    return download_audits.diff_successive_exports(downloads.purchase_records(parsed))
 
 
 def read_contact_feed(spark: SparkSession, data_dir: str) -> DataFrame:

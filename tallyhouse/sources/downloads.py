@@ -51,64 +51,71 @@ def _split_fields(record: Column) -> Column:
     )
 
 
-def inspect_files(files: DataFrame) -> DataFrame:
-    """Add each file's ``header``, its ``records`` as text and, among them, the ``ragged`` ones.
+def _blocks(files: DataFrame, block_size: int) -> DataFrame:
+    """Each file's ``header``, with its records as text in a ``block`` at each place ``at``.
 
-    A file that is empty or has ``missing_columns`` has that as its ``problem``, and no records.
+    A file that is empty or has ``missing_columns`` has that as its ``problem``. It has one empty
+    block, and is the only sort that keeps its bytes.
     """
     text = F.decode("file_bytes", ENCODING)
     cut = files.withColumn("lines", F.regexp_extract_all(text, F.lit(_RECORD), 0))
-    cut = computed_once(cut.withColumn("header", _split_fields(F.get("lines", 0))), "header")
+    of_file = {"header": _split_fields(F.get("lines", 0)), "hash": F.sha2("file_bytes", 256)}
+    cut = computed_once(cut.withColumns(of_file), *of_file)
 
     missing = F.array_except(F.lit(mandatory_headers(PURCHASE_HEADERS)), "header")
     problem = F.when(F.isnull("header"), EMPTY).when(F.size(missing) > 0, MISSING_COLUMNS)
-    records = F.slice("lines", 2, F.when(problem.isNull(), F.size("lines")).otherwise(0))
-    ragged = F.filter(records, lambda record: F.size(_split_fields(record)) != F.size("header"))
-    return cut.withColumns(
-        {
-            "problem": problem,
-            "missing_columns": or_null(F.array_join(missing, ", ")),
-            "records": records,
-            "ragged": ragged,
-        }
-    ).drop("lines")
+    starts = F.sequence(F.lit(2), F.size("lines") + 1, F.lit(block_size))
+    blocks = F.transform(starts, lambda start: F.slice("lines", start, block_size))
+    described = cut.select(
+        *_FILE,
+        *of_file,
+        problem.alias("problem"),
+        or_null(F.array_join(missing, ", ")).alias("missing_columns"),
+        F.when(problem.isNotNull(), F.col("file_bytes")).alias("file_bytes"),
+        F.when(problem.isNull(), blocks).alias("blocks"),
+    )
+    return described.select("*", F.posexplode_outer("blocks").alias("at", "block")).drop("blocks")
 
 
-def purchase_records(files: DataFrame, block_size: int = _RECORDS_PER_BLOCK) -> DataFrame:
-    """The whole records of all readable ``files`` as purchase rows, bound by header name.
+def parse_downloads(files: DataFrame, block_size: int = _RECORDS_PER_BLOCK) -> DataFrame:
+    """A row for every record of ``files``, and at least one for every file.
 
-    Values stay untrimmed text, and empty fields are null. Columns that the library doesn't know
-    are kept in the map ``other_columns``.
+    A record that ``is_whole`` has its values in the purchase columns, bound by header name. They
+    stay untrimmed text, and empty fields are null. Columns that the library doesn't know are kept
+    in the map ``other_columns``. What can't be read has a ``problem`` instead.
 
     The task that holds a file only finds its line ends. The records are then dealt out in blocks,
     so the site with the largest files doesn't hold up the rest.
     """
-    starts = F.sequence(F.lit(1), F.size("records") + 1, F.lit(block_size))
-    blocks = F.transform(starts, lambda start: F.slice("records", start, block_size))
-    cut = inspect_files(files).select(*_FILE, "header", F.posexplode(blocks).alias("at", "block"))
-    records = spread(cut, "file_id", "at").withColumn("record", F.explode("block"))
+    dealt = spread(_blocks(files, block_size), "file_id", "at")
+    records = dealt.withColumn("record", F.explode_outer("block"))
     split = computed_once(records.withColumn("fields", _split_fields(F.col("record"))), "fields")
+    is_whole = F.array_size("fields") == F.array_size("header")
 
     def value_under(header: Column) -> Column:
         position = F.array_position("header", header).cast("int")
-        return or_null(F.get("fields", position - 1))
+        return F.when(is_whole, or_null(F.get("fields", position - 1)))
 
     others = F.array_except("header", F.lit(list(PURCHASE_HEADERS)))
-    return split.where(F.size("fields") == F.size("header")).select(
+    return split.select(
         *_FILE,
         *(value_under(F.lit(header)).alias(name) for header, name in PURCHASE_HEADERS.items()),
         F.map_from_arrays(others, F.transform(others, value_under)).alias("other_columns"),
+        F.coalesce(is_whole, F.lit(False)).alias("is_whole"),
+        F.coalesce("problem", F.when(~is_whole, RAGGED)).alias("problem"),
+        "missing_columns",
+        "file_bytes",
+        F.when(~is_whole, F.col("record")).alias("record"),
+        "hash",
     )
 
 
-def quarantine(files: DataFrame) -> DataFrame:
+def purchase_records(parsed: DataFrame) -> DataFrame:
+    """The whole records among the ``parsed`` downloads, as purchase rows."""
+    return parsed.where("is_whole").select(*_FILE, *PURCHASE_HEADERS.values(), "other_columns")
+
+
+def quarantine(parsed: DataFrame) -> DataFrame:
     """What can't be read: each unreadable file with its bytes, and each ragged record as text."""
-    is_unreadable = F.isnotnull("problem")
-    return (
-        inspect_files(files)
-        .withColumn("file_bytes", F.when(is_unreadable, F.col("file_bytes")))
-        .withColumn("record", F.explode_outer("ragged"))
-        .where(is_unreadable | F.isnotnull("record"))
-        .fillna({"problem": RAGGED})
-        .select(*_FILE, "problem", "missing_columns", "file_bytes", "record")
-    )
+    unreadable = parsed.dropna(subset="problem")
+    return unreadable.select(*_FILE, "problem", "missing_columns", "file_bytes", "record")

@@ -11,7 +11,7 @@ from tallyhouse.audits.ledger import changed_after_billing, masked_repeat_purcha
 from tallyhouse.audits.prices import price_list_deviations
 from tallyhouse.operators.purchases import valid_purchases
 from tallyhouse.queries import audits, reports
-from tallyhouse.sources.downloads import purchase_records
+from tallyhouse.sources.downloads import parse_downloads, purchase_records
 from tests.builders import booking, contact, download, frame, invoice, person, purchase, write_club
 from tests.compare import assert_same_rows
 
@@ -99,7 +99,8 @@ def test_a_download_is_compared_with_the_last_one_that_had_records(spark):
         download(2, day=2),
         download(1, line("Bier", schemas.PAID), line("Saft"), line("Spezi"), line("Spezi"), day=3),
     ]
-    found = diff_successive_exports(purchase_records(frame(spark, files, schemas.EXPORT_FILES)))
+    parsed = parse_downloads(frame(spark, files, schemas.EXPORT_FILES))
+    found = diff_successive_exports(purchase_records(parsed))
     assert_same_rows(found, [(1, "Nord", 3, 1, 1, 2, 1)])
 
 

@@ -5,10 +5,11 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.plans.intake import QUARANTINE, RECORDS, import_downloads, merge_downloads
-from tallyhouse.sources.downloads import purchase_records
+from tallyhouse.sources.downloads import parse_downloads, purchase_records
 from tests.builders import CSV_HEADER, download, frame
 from tests.compare import assert_same_rows
 
@@ -34,7 +35,7 @@ def test_records_come_back_as_the_csv_module_wrote_them(spark, line_end):
     writer.writerows([list(schemas.PURCHASE_HEADERS), *rows])
     file = (*download(1)[:-1], text.getvalue().removesuffix(line_end).encode("latin-1"))
 
-    records = purchase_records(files(spark, file), block_size=7)
+    records = purchase_records(parse_downloads(files(spark, file), block_size=7))
     expected = [[value or None for value in row] for row in rows]
     assert_same_rows(records.select(*schemas.PURCHASE_COLUMNS), expected)
 
@@ -63,6 +64,22 @@ def test_an_import_keeps_unknown_columns_and_quarantines_the_unreadable(spark, s
     )
 
 
+def test_one_large_file_is_read_once_and_split_by_many_tasks(spark, store):
+    large = files(spark, download(1, *[line("Bier"), "too;short"] * 10_000))
+    tasks = parse_downloads(large).select("is_whole", F.spark_partition_id()).distinct()
+    assert [count > 4 for _, count in tasks.groupBy("is_whole").count().collect()] == [True] * 2
+
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    run = import_downloads(store, "import", large.mapInArrow(counted, schemas.EXPORT_FILES))
+    assert (reads.value, run[RECORDS].count(), run[QUARANTINE].count()) == (1, 10_000, 10_000)
+
+
 OLD = download(9, line("Bier"), line("Bier"), line("Bier"), line("Tee"), day=1)
 NEW = download(2, line("Bier"), line("Bier", schemas.PAID), line("Spezi"), line("Spezi"), day=8)
 OTHER_SITE = download(3, line("Bier"), site="Süd")
