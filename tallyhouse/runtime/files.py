@@ -23,6 +23,12 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last part of the path of everything that matches the glob ``pattern``."""
+    file_system, path = _resolve(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(path) or ()]
+
+
 def read_text(spark: SparkSession, location: str) -> str | None:
     """The content of a small UTF-8 file, or ``None`` if there is no such file."""
     file_system, path = _resolve(spark, location)

@@ -1,15 +1,17 @@
 """Tables of a run store that change by key, so that a run writes only what it changed."""
 
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.algorithms.frames import empty
 from tallyhouse.algorithms.skew import lookup
 from tallyhouse.runtime.scratch import checkpoint
-from tallyhouse.storage.runs import Attempt, RunStore
+from tallyhouse.storage.runs import BUCKET, Attempt, RunStore
 
 DELETED = "_deleted"
 _VERSION = "_version"
@@ -19,14 +21,17 @@ _VERSION = "_version"
 class KeyedTable:
     """A table in which the rows that a run writes for a key replace all earlier rows of that key.
 
-    Readers pick the newest rows of each key. Once the table is spread over ``max_segments`` runs,
-    the next one writes it out in one piece, which keeps reading cheap however long a stream runs.
+    Readers pick the newest rows of each key. The first key column cuts the table into ``buckets``,
+    whose number must stay the same for the life of a store. A batch opens only the buckets that it
+    touches. One that is spread over ``max_segments`` runs is written out in one piece when it is
+    next touched, which keeps reading cheap however long a stream runs.
     """
 
     name: str
     schema: str
     keys: tuple[str, ...]
     max_segments: int = 16
+    buckets: int = 16
 
     def exists(self, store: RunStore) -> bool:
         """Whether any run has written to the table."""
@@ -41,7 +46,8 @@ class KeyedTable:
         a key, it must hold for the newer ones. All this applies before the table is shuffled, so
         it is cheap for a small batch.
         """
-        versions = self._versions(store)
+        is_narrowed = only is not None and self.keys[0] in only.columns and self.exists(store)
+        versions = self._versions(store, self._touched(only) if is_narrowed else None)
         if only is not None:
             keys = [key for key in self.keys if key in only.columns]
             matches = lookup(versions, only.distinct(), keys, "inner")
@@ -52,15 +58,24 @@ class KeyedTable:
 
     def upsert(self, attempt: Attempt, rows: DataFrame) -> None:
         """Let ``rows`` replace their keys. A row whose ``DELETED`` is true removes its key."""
-        stored = self._versions(attempt.store)
+        store = attempt.store
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         stamped = rows.withColumns({DELETED: deleted, _VERSION: F.lit(attempt.number)})
-        changes = stamped.select(*stored.columns)
-        if len(attempt.store.segments(self.name)) < self.max_segments:
-            attempt.append({self.name: changes})
-        else:
-            merged = self._newest(stored.unionByName(changes))
-            attempt.replace(self.name, merged.where(~F.col(DELETED)))
+        changes = stamped.select(*self._nothing(store).columns)
+
+        segments = Counter(part.bucket for part in store.parts(self.name))
+        full = {bucket for bucket, count in segments.items() if count >= self.max_segments}
+        if None in segments:
+            # A table that was stored in one piece is cut into buckets now.
+            attempt.replace(self.name, changes)
+            full = set(range(self.buckets))
+        elif full:
+            changes = checkpoint(changes)
+            full &= self._touched(changes)
+        if full:
+            merged = self._newest(self._versions(store, full).unionByName(changes))
+            changes = merged.where(~(F.col(DELETED) & self._bucket().isin(full)))
+        attempt.append_buckets(self.name, changes.withColumn(BUCKET, self._bucket()), full)
 
     def merge(
         self, attempt: Attempt, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -72,9 +87,18 @@ class KeyedTable:
             rows = combine(rows.unionByName(stored))
         self.upsert(attempt, rows)
 
-    def _versions(self, store: RunStore) -> DataFrame:
-        nothing = empty(store.spark, f"{self.schema}, {DELETED} boolean, {_VERSION} int")
-        return store.read(self.name, base=nothing)
+    def _bucket(self) -> Column:
+        first_key = StructType.fromDDL(self.schema)[self.keys[0]]
+        return F.pmod(F.hash(F.col(first_key.name).cast(first_key.dataType)), self.buckets)
+
+    def _touched(self, rows: DataFrame) -> set[int]:
+        return {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
+
+    def _nothing(self, store: RunStore) -> DataFrame:
+        return empty(store.spark, f"{self.schema}, {DELETED} boolean, {_VERSION} int")
+
+    def _versions(self, store: RunStore, buckets: set[int] | None) -> DataFrame:
+        return store.read(self.name, base=self._nothing(store), buckets=buckets)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))

@@ -4,6 +4,7 @@
 
     <root>/attempts/<random id>/<table>/   the tables that one attempt at a run wrote
     <root>/commits/<number>.json           names the run and the attempt that completed it
+    <root>/volumes/<number>.json           a hundred commits in a row, to open a long history faster
 
 Readers follow the commit files only, so whatever a stopped attempt left behind is invisible.
 Commits are numbered without gaps. Two writers that started from the same history claim the same
@@ -14,17 +15,26 @@ overwritten or removed.
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.algorithms.frames import stack
-from tallyhouse.runtime.files import publish_text, read_text
+from tallyhouse.algorithms.frames import empty, stack
+from tallyhouse.runtime.files import matching_names, publish_text, read_text
 from tallyhouse.runtime.session import side_by_side
 
+# The column that names the attempt which wrote a row, and the one that cuts a table into buckets.
+ORIGIN = "written_by"
+BUCKET = "bucket"
+
+_COMMITS_PER_VOLUME = 100
+
 
 class ConcurrentRunError(RuntimeError):
     """Another run committed while this one was working; this one has to start over."""
@@ -32,12 +42,33 @@ class ConcurrentRunError(RuntimeError):
 
 @dataclass(frozen=True)
 class Commit:
-    """A completed run: where its tables lie, their schemas, and which replace earlier rows."""
+    """A completed run: where its tables lie, their schemas, and which replace earlier rows.
+
+    For a table that is cut into ``buckets``, it also says which it wrote and which it replaces.
+    """
 
     run_id: str
     attempt: str
     schemas: dict[str, dict]
     replaces: list[str]
+    buckets: dict[str, list[int]] = field(default_factory=dict)
+    replaced_buckets: dict[str, list[int]] = field(default_factory=dict)
+
+    def schema(self, table: str) -> StructType:
+        """The columns that this run wrote ``table`` with."""
+        return StructType.fromJson(self.schemas[table])
+
+    def parts(self, table: str) -> list["Part"]:
+        """What this run wrote of ``table``."""
+        buckets = self.buckets.get(table, [None]) if table in self.schemas else []
+        return [Part(self, bucket) for bucket in buckets]
+
+
+class Part(NamedTuple):
+    """One folder of a table: all that a run wrote, or one ``bucket`` of that."""
+
+    commit: Commit
+    bucket: int | None
 
 
 class RunStore:
@@ -47,8 +78,8 @@ class RunStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.commits: list[Commit] = []
-        while text := read_text(spark, self._commit_file(len(self.commits) + 1)):
-            self.commits.append(Commit(**json.loads(text)))
+        while following := self._following_commits():
+            self.commits += [Commit(**commit) for commit in following]
 
     def run_once(self, run_id: str, fill: Callable[["Attempt"], object]) -> dict[str, DataFrame]:
         """Commit what ``fill`` adds to a new attempt, unless ``run_id`` is already committed.
@@ -64,7 +95,7 @@ class RunStore:
 
     def tables_of(self, commit: Commit) -> dict[str, DataFrame]:
         """The rows that one run wrote, by table name."""
-        return {table: self._scan(table, [commit]) for table in commit.schemas}
+        return {table: self.read_runs(table, [commit]) for table in commit.schemas}
 
     def commit(self, attempt: "Attempt") -> Commit:
         """Finish the attempt's writes and make all of them visible in one step."""
@@ -74,6 +105,10 @@ class RunStore:
         except FileExistsError as error:
             raise ConcurrentRunError(f"run {commit.run_id} was overtaken in {self.root}") from error
         self.commits.append(commit)
+        if len(self.commits) % _COMMITS_PER_VOLUME == 0:
+            volume = json.dumps([asdict(each) for each in self.commits[-_COMMITS_PER_VOLUME:]])
+            with suppress(FileExistsError):
+                publish_text(self.spark, self._volume_file(len(self.commits)), volume)
         return commit
 
     def segments(self, table: str, skip: int = 0) -> list[Commit]:
@@ -86,28 +121,84 @@ class RunStore:
                 holders.append(commit)
         return holders
 
-    def read(self, table: str, base: DataFrame | None = None, skip: int = 0) -> DataFrame:
-        """The committed rows of ``table``, after those of ``base``, aligned by column name."""
-        segments = self.segments(table, skip)
-        if not segments and base is None:
+    def parts(self, table: str, skip: int = 0) -> list[Part]:
+        """The folders of the :meth:`segments` whose buckets haven't been replaced since."""
+        by_bucket = defaultdict(list)
+        for commit in self.segments(table, skip):
+            for bucket in commit.replaced_buckets.get(table, ()):
+                by_bucket[bucket].clear()
+            for part in commit.parts(table):
+                by_bucket[part.bucket].append(part)
+        return [part for parts in by_bucket.values() for part in parts]
+
+    def read(
+        self,
+        table: str,
+        base: DataFrame | None = None,
+        skip: int = 0,
+        buckets: Collection[int] | None = None,
+        with_origin: bool = False,
+    ) -> DataFrame:
+        """The committed rows of ``table``, after those of ``base``, aligned by column name.
+
+        Given ``buckets``, the folders of all others are left unopened. ``with_origin`` adds the
+        column :data:`ORIGIN`.
+        """
+        if not self.segments(table, skip) and base is None:
             raise KeyError(f"no committed run in {self.root} has a table {table}")
-        parts = [] if base is None else [base]
-        return stack(parts + [self._scan(table, segments)] if segments else parts)
+        parts = self.parts(table, skip)
+        if buckets is not None:
+            parts = [part for part in parts if part.bucket is None or part.bucket in buckets]
+        scans = self._scans(table, parts, with_origin)
+        return stack([base, *scans] if base is not None else scans or [self._nothing(table)])
+
+    def read_runs(self, table: str, commits: Sequence[Commit]) -> DataFrame:
+        """The rows of ``table`` that these runs wrote, even if they have been replaced since."""
+        parts = [part for commit in commits for part in commit.parts(table)]
+        return stack(self._scans(table, parts, with_origin=False) or [self._nothing(table)])
+
+    def superseded_folders(self) -> list[str]:
+        """The folders whose rows later runs have replaced. No current table is read from them."""
+        folders = set()
+        for table in {table for commit in self.commits for table in commit.schemas}:
+            written = (part for commit in self.commits for part in commit.parts(table))
+            folders |= {self._folder(table, part) for part in written}
+            folders -= {self._folder(table, part) for part in self.parts(table)}
+        return sorted(folders)
 
     def location(self, attempt: str, table: str) -> str:
         """The folder of one table of one attempt."""
         return f"{self.root}/attempts/{attempt}/{table}"
 
+    def _folder(self, table: str, part: Part) -> str:
+        whole = self.location(part.commit.attempt, table)
+        return whole if part.bucket is None else f"{whole}/{BUCKET}={part.bucket}"
+
     def _commit_file(self, number: int) -> str:
         return f"{self.root}/commits/{number:010d}.json"
 
-    def _scan(self, table: str, commits: Sequence[Commit]) -> DataFrame:
+    def _volume_file(self, last_number: int) -> str:
+        return f"{self.root}/volumes/{last_number:010d}.json"
+
+    def _following_commits(self) -> list[dict]:
+        known = len(self.commits)
+        if known % _COMMITS_PER_VOLUME == 0:
+            if volume := read_text(self.spark, self._volume_file(known + _COMMITS_PER_VOLUME)):
+                return json.loads(volume)
+        single = read_text(self.spark, self._commit_file(known + 1))
+        return [json.loads(single)] if single else []
+
+    def _nothing(self, table: str) -> DataFrame:
+        return empty(self.spark, self.segments(table)[-1].schema(table).toDDL())
+
+    def _scans(self, table: str, parts: Sequence[Part], with_origin: bool) -> list[DataFrame]:
         """One scan per schema that the table has had, however many runs wrote to it."""
-        locations = defaultdict(list)
-        for commit in commits:
-            schema = StructType.fromJson(commit.schemas[table])
-            locations[schema].append(self.location(commit.attempt, table))
-        return stack(self.spark.read.schema(key).parquet(*at) for key, at in locations.items())
+        folders = defaultdict(list)
+        for part in parts:
+            folders[part.commit.schema(table)].append(self._folder(table, part))
+        scans = [self.spark.read.schema(key).parquet(*at) for key, at in folders.items()]
+        origin = F.regexp_extract("_metadata.file_path", r".*/attempts/(\w+)/", 1)
+        return [scan.withColumn(ORIGIN, origin) if with_origin else scan for scan in scans]
 
 
 class Attempt:
@@ -128,17 +219,25 @@ class Attempt:
         self._unwritten[table] = rows
         self._commit.replaces.append(table)
 
+    def append_buckets(self, table: str, rows: DataFrame, replacing: Collection[int] = ()) -> None:
+        """Add ``rows`` in a folder for each :data:`BUCKET`. They are all of those ``replacing``."""
+        self._unwritten[table] = rows
+        self._commit.replaced_buckets[table] = sorted(replacing)
+
     def flush(self) -> Commit:
         """Write the tables added so far, side by side, and describe all that is written."""
-        writes = [
-            partial(rows.write.parquet, self._location(table))
-            for table, rows in self._unwritten.items()
-        ]
+        writes = [partial(self._write, table, rows) for table, rows in self._unwritten.items()]
         side_by_side(self.store.spark, *writes)
-        for table, rows in self._unwritten.items():
-            self._commit.schemas[table] = rows.schema.jsonValue()
         self._unwritten.clear()
         return self._commit
 
-    def _location(self, table: str) -> str:
-        return self.store.location(self._commit.attempt, table)
+    def _write(self, table: str, rows: DataFrame) -> None:
+        location = self.store.location(self._commit.attempt, table)
+        if table in self._commit.replaced_buckets:
+            rows.hint("rebalance", BUCKET).write.parquet(location, partitionBy=BUCKET)
+            folders = matching_names(self.store.spark, f"{location}/{BUCKET}=*")
+            self._commit.buckets[table] = sorted(int(name.partition("=")[2]) for name in folders)
+            rows = rows.drop(BUCKET)
+        else:
+            rows.write.parquet(location)
+        self._commit.schemas[table] = rows.schema.jsonValue()

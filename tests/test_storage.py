@@ -1,3 +1,4 @@
+from collections import Counter
 from functools import partial
 from types import SimpleNamespace
 
@@ -13,6 +14,7 @@ from tallyhouse.runtime.scratch import (
     shared_folder,
     short_lived_tables,
 )
+from tallyhouse.storage import runs
 from tallyhouse.storage.keyed import DELETED, KeyedTable
 from tallyhouse.storage.runs import Attempt
 from tests.builders import frame
@@ -63,10 +65,45 @@ def test_a_keyed_table_shows_the_newest_rows_of_each_key_across_compactions(spar
         rows = frame(spark, changes, f"{table.schema}, {DELETED} boolean")
         store.run_once(str(number), partial(table.upsert, rows=rows))
         assert_same_rows(table.read(store), expected)
-        assert len(store.segments("rows")) <= 2
+        assert max(Counter(part.bucket for part in store.parts("rows")).values()) <= 2
     assert_same_rows(table.read(store, only=frame(spark, [(None,)], "key string")), [(None, 6)])
 
 
+def test_a_batch_of_one_key_reads_and_rewrites_only_its_bucket(spark, store):
+    table = KeyedTable("rows", "key bigint, value bigint", ("key",), max_segments=2)
+    everything = spark.range(500).select(F.col("id").alias("key"), F.lit(1).alias("value"))
+    one = everything.where("key = 7")
+
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("value").alias("value"))
+
+    for number, rows in enumerate([everything, one, one, one]):
+        store.run_once(str(number), partial(table.merge, rows=rows, combine=add_up))
+    ((bucket,),) = {tuple(commit.buckets["rows"]) for commit in store.commits[1:]}
+    opened = table.read(store, only=one.select("key")).inputFiles()
+    assert opened and all(f"/bucket={bucket}/" in file for file in opened)
+    assert [folder.rpartition("=")[2] for folder in store.superseded_folders()] == [str(bucket)] * 2
+    current = table.read(RunStore(spark, store.root))
+    assert_same_rows(current, [(key, 4 if key == 7 else 1) for key in range(500)])
+
+
+def test_a_keyed_table_that_was_stored_in_one_piece_is_carried_over(spark, store):
+    table = KeyedTable("rows", "key string", ("key",))
+    versions = f"key string, {DELETED} boolean, _version int"
+    append(store, "old", rows=frame(spark, [("a", False, 1), ("b", False, 1)], versions))
+    store.run_once("new", partial(table.upsert, rows=frame(spark, [("a", True, 0)], versions)))
+    assert_same_rows(table.read(store), [("b",)])
+
+
+def test_a_long_history_is_opened_by_the_volume(spark, store, monkeypatch):
+    for number in range(203):
+        store.commit(Attempt(store, str(number)))
+    opened, read_text = [], runs.read_text
+    monkeypatch.setattr(runs, "read_text", lambda *file: opened.append(file) or read_text(*file))
+    assert RunStore(spark, store.root).commits == store.commits
+    assert len(opened) < 10
+
+
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     (location,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in location
