@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +11,8 @@ from tallyhouse.runtime.scratch import checkpoint
 
 _HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
+_LEAST_SAMPLED_ROWS = 10
+_SAMPLED_FILES = 64
 # Beyond these, a key has at most a thousandth of the rows and is left to adaptive execution.
 _MOST_HOT_KEYS = 1_000
 # A table below 100,000 times this size, 4 MB, is a single task's work anyway and isn't sampled.
@@ -60,17 +63,48 @@ def hot_keys(rows: DataFrame, *keys: Column | str, min_rows: int = _HOT_KEY_ROWS
     """The hashes of the most frequent ``keys`` that seem to have ``min_rows`` rows or more.
 
     Adaptive execution goes by compressed bytes, and a group of copies compresses to almost
-    nothing. Wherever whole rows may repeat, this sample finds what it would overlook. It costs one
-    more pass over ``rows``, so they should come straight from storage.
+    nothing. Wherever whole rows may repeat, this sample finds what it would overlook. ``rows``
+    should come straight from storage: then it reads a bounded number of their files.
     """
-    if estimated_bytes(rows) < min_rows * _BYTES_PER_ROW:
+    if is_small(rows, min_rows):
         return []
+    part, share = _some_files(rows)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-    counts = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
-    frequent = counts.where(F.col("count") >= fraction * min_rows)
+    counts = part.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
+    return _most_frequent(counts, max(share * fraction * min_rows, _LEAST_SAMPLED_ROWS))
+
+
+def counted_hot_keys(totals: DataFrame, count: str, *keys: str) -> list[int]:
+    """:func:`hot_keys` without a sample, from ``totals`` that already ``count`` each key's rows."""
+    counts = totals.select(F.xxhash64(*keys), count).toDF("hash", "count")
+    return _most_frequent(counts, _HOT_KEY_ROWS)
+
+
+def is_small(rows: DataFrame, min_rows: int = _HOT_KEY_ROWS) -> bool:
+    """Whether the stored ``rows`` are too few to be worth splitting."""
+    return estimated_bytes(rows) < min_rows * _BYTES_PER_ROW
+
+
+def _most_frequent(counts: DataFrame, least: float) -> list[int]:
+    frequent = counts.where(F.col("count") >= least)
     return [row.hash for row in frequent.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
 
 
+def _some_files(rows: DataFrame) -> tuple[DataFrame, float]:
+    """The ``rows`` in an even choice of their files, and the share of all files that these are.
+
+    Spark applies the filter when it lists the files. Rows of several scans can't be narrowed so.
+    """
+    one_in = len(rows.inputFiles()) // _SAMPLED_FILES
+    if one_in < 2:
+        return rows, 1.0
+    try:
+        name = rows.metadataColumn("_metadata")["file_name"]
+    except AnalysisException:
+        return rows, 1.0
+    return rows.where(F.pmod(F.hash(name), one_in) == 0), 1 / one_in
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session of ``rows`` shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.algorithms.skew import lookup
+from tallyhouse.algorithms.skew import counted_hot_keys, lookup
 from tallyhouse.config import DEFAULT_ACCOUNTS, Accounts
 from tallyhouse.functions.numbers import money, money_sum
 from tallyhouse.functions.text import exact_column
@@ -193,8 +193,9 @@ def masked_repeat_purchases(purchases: DataFrame, ledger: DataFrame) -> DataFram
     hidden = F.col("export_copies") - F.col("ledger_copies")
     # Only keys are counted. Stored, the few that matter can be broadcast to fetch their values.
     masked = materialize(counts.where((F.col("ledger_copies") > 0) & (hidden > 0)))
+    large = counted_hot_keys(masked, "export_copies", ROW_KEY)
     groups = (
-        valid_purchases(lookup(unpaid, masked, [ROW_KEY], "inner"))
+        valid_purchases(lookup(unpaid, masked, [ROW_KEY], "inner", salted=large))
         .groupBy(*masked.columns, "purchase_time", "price")
         .agg(*(F.min(name).alias(name) for name in (*PAYER, "product")))
     )

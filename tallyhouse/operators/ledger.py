@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.algorithms.frames import estimated_bytes
-from tallyhouse.algorithms.skew import hot_keys, lookup
+from tallyhouse.algorithms.skew import counted_hot_keys, hot_keys, is_small, lookup
 from tallyhouse.functions.numbers import comparable_text
 from tallyhouse.functions.text import exact_column, fingerprint
 from tallyhouse.operators.filters import filter_unpaid
@@ -56,7 +56,7 @@ def join_on_key(
     """
     size = estimated_bytes(keyed)
     is_lopsided = size > large_bytes and size > 10 * estimated_bytes(rows)
-    if is_lopsided and rows.count() <= _MOST_BROADCAST_KEYS:
+    if is_lopsided and rows.select().offset(_MOST_BROADCAST_KEYS).isEmpty():
         keyed = keyed.join(F.broadcast(rows.select(key)), ROW_KEY, "left_semi")
     identified = rows.select("*", key).hint("merge")
     return lookup(identified, keyed, [ROW_KEY], how, salted=hot_keys(rows, key)).drop(ROW_KEY)
@@ -105,8 +105,10 @@ def mark_billed(export: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def rows_of_billed_payers(rows: DataFrame, billed: DataFrame) -> DataFrame:
-    """The ``rows`` whose payer is in ``billed``."""
-    return lookup(rows, billed.select(*PAYER), PAYER, "left_semi", salted=hot_keys(rows, *PAYER))
+    """The ``rows`` whose payer is in ``billed``. Its ``row_count``, if any, saves a sample."""
+    is_counted = "row_count" in billed.columns and not is_small(rows)
+    hot = counted_hot_keys(billed, "row_count", *PAYER) if is_counted else hot_keys(rows, *PAYER)
+    return lookup(rows, billed.select(*PAYER), PAYER, "left_semi", salted=hot)
 
 
 def compact(ledger: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.algorithms import skew
 from tallyhouse.algorithms.ordering import rank_rows
 from tallyhouse.algorithms.skew import fan_out, hot_keys, lookup, repeat_rows
 from tallyhouse.operators.line_numbers import number_charges
-from tests.builders import frame
+from tests.builders import frame, write_table
 from tests.compare import assert_same_rows
 
 
@@ -51,6 +52,26 @@ def test_a_salted_key_is_joined_by_many_tasks(spark):
     assert largest_task_share(lookup(rows, totals, ["key"], "inner", hot)) < 0.25
 
 
+def test_the_search_for_hot_keys_reads_a_bounded_number_of_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "_SAMPLED_FILES", 10)
+    for number in range(40):
+        keys = [(0 if at % 2 else number * 1_000 + at,) for at in range(1_000)]
+        write_table(tmp_path / f"{number}.parquet", keys, "key bigint")
+    rows = spark.read.parquet(str(tmp_path)).where("key >= 0")
+    unread = spark.range(40).where(F.pmod(F.hash(F.concat("id", F.lit(".parquet"))), 4) > 0)
+    for (number,) in unread.collect():
+        # Spoiled on purpose, so that opening the file would fail.
+        (tmp_path / f"{number}.parquet").write_bytes(bytes(20_000))
+    assert unread.count() > 20 and len(hot_keys(rows, "key", min_rows=1_000)) == 1
+
+
+def test_counted_keys_are_salted_without_a_sample(spark):
+    rows = half_hot(spark, 220_000)
+    totals = rows.groupBy("key").count()
+    hot = skew.counted_hot_keys(totals, "count", "key")
+    assert largest_task_share(lookup(rows, totals, ["key"], "inner", hot)) < 0.25
+
+
 def test_adaptive_execution_splits_a_hot_key_that_is_looked_up_in_an_aggregate(spark, configure):
     configure(
         {
