@@ -16,18 +16,23 @@ from tallyhouse.functions.numbers import money_sum
 from tallyhouse.operators.charges import DRINKS, Export
 from tallyhouse.plans import delivery, intake, ledger
 from tallyhouse.plans.billing import InputLocations, run_billing
+from tallyhouse.plans.confirmed import release_confirmed
+from tallyhouse.plans.credits import issue_credit_notes
 from tallyhouse.plans.drafting import INVOICES, REJECTS
+from tallyhouse.plans.linking import link_guests
+from tallyhouse.plans.outbox import VOIDED, billed_rows, current_invoices
+from tallyhouse.plans.reissue import reissue_invoices, void_invoices
 from tallyhouse.queries.catalog import all_queries
 from tallyhouse.queries.common import Club
 from tallyhouse.runtime.files import full_uri
 from tallyhouse.runtime.session import build_session
 from tallyhouse.sources.downloads import read_download_folder
-from tallyhouse.sources.gateways import DropFolder, HttpService
+from tallyhouse.sources.gateways import KINDS, DropFolder, HttpService
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.runs import ConcurrentRunError, RunStore
 from tallyhouse.streaming import totals
 from tallyhouse.streaming.batches import catch_up
-from tallyhouse.streaming.billing import bill_continuously
+from tallyhouse.streaming.billing import bill_continuously, retry_held
 from tallyhouse.streaming.contacts import CONTACTS, track_contacts
 from tallyhouse.streaming.intake import SITE_TOTALS, track_downloads
 from tallyhouse.streaming.sources import watch_folder
@@ -42,6 +47,15 @@ _STREAMED_TABLES = {
     "contacts": "contact_feed",
     "downloads": "export_files",
 }
+# Each job that follows on from billing, and whether it needs the receipts of a delivery.
+_FOLLOW_UPS = {
+    "reissue": ("void refused invoices and bill their charges under fresh numbers", True),
+    "void": ("void refused invoices and leave their charges to the next run", True),
+    "link-guests": ("carry new guests' ids to their invoices and to the contacts", True),
+    "release": ("bill held-back payers to the contacts that a clerk confirmed", False),
+    "retry-held": ("bill what continuous billing held back", False),
+    "credit": ("credit what was invoiced twice or withdrawn", False),
+}
 _KEYED_TABLES = (
     totals.BALANCES,
     totals.DAILY_AMOUNTS,
@@ -51,8 +65,12 @@ _KEYED_TABLES = (
     CONTACTS,
     SITE_TOTALS,
     intake.MERGED_PURCHASES,
-    delivery.RECEIPTS,
 )
+# The tables whose current rows aren't simply all that were written.
+_READERS = {table.name: table.read for table in _KEYED_TABLES} | {
+    INVOICES: current_invoices,
+    delivery.RECEIPTS: delivery.current_receipts,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -79,8 +97,10 @@ def _parser() -> argparse.ArgumentParser:
         ("intake", _intake, _intake_options),
         ("export-ledger", _export_ledger, _export_ledger_options),
         ("deliver", _deliver, _deliver_options),
+        ("follow-up", _follow_up, _follow_up_options),
         ("stream", _stream, _stream_options),
         ("read", _read, _read_options),
+        ("superseded", _superseded, _superseded_options),
         ("query", _query, _query_options),
     ):
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -167,21 +187,21 @@ def _export_ledger_options(parser: argparse.ArgumentParser) -> None:
 def _export_ledger(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write everything billed so far as the booking system's CSV."""
     imported = read_table(spark, ledger.LEDGER, options.purchase_ledger)
-    billed = _committed_runs(spark, options.runs).read(ledger.LEDGER, base=imported)
+    billed = billed_rows(_committed_runs(spark, options.runs), DRINKS, (), imported)
     _, set_aside = ledger.export_ledger(billed, options.output)
     print(f"{set_aside.count()} rows were set aside because Latin-1 can't hold them")
 
 
 def _deliver_options(parser: argparse.ArgumentParser) -> None:
-    policy = delivery.DeliveryPolicy
+    rate = delivery.DeliveryPolicy.requests_per_second
     parser.add_argument("--runs", required=True, help="the output folder of the billing runs")
     parser.add_argument("--journal", required=True, help="the folder that keeps the receipts")
     target = parser.add_mutually_exclusive_group(required=True)
     target.add_argument("--drop-folder", help="a shared folder that the service imports from")
     target.add_argument("--service", nargs=2, metavar=("URL", "TOKEN_FILE"))
-    parser.add_argument("--requests-per-second", type=float, default=policy.requests_per_second)
-    parser.add_argument("--lanes", type=int, default=policy.lanes)
-    parser.add_argument("--wave-size", type=int, default=policy.wave_size)
+    parser.add_argument("--requests-per-second", type=float, default=rate)
+    parser.add_argument("--lanes", type=int, help="tasks that send; follows the rate by default")
+    parser.add_argument("--wave-size", type=int, help="documents per commit; follows the rate too")
     parser.add_argument("--retry-refused", action="store_true")
 
 
@@ -189,7 +209,7 @@ def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
     """Hand committed contacts and invoices to the accounting service."""
     if options.service:
         url, token_file = options.service
-        urls = {kind: f"{url.rstrip('/')}/{kind}" for kind in delivery.KINDS}
+        urls = {kind: f"{url.rstrip('/')}/{kind}" for kind in KINDS}
         gateway = HttpService(urls, Path(token_file).read_text().strip())
     else:
         gateway = DropFolder(full_uri(spark, options.drop_folder))
@@ -204,6 +224,49 @@ def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(documents.groupBy("kind", "status").count())
 
 
+def _follow_up_options(parser: argparse.ArgumentParser) -> None:
+    jobs = parser.add_subparsers(dest="job", required=True)
+    for name, (purpose, needs_receipts) in _FOLLOW_UPS.items():
+        job = jobs.add_parser(name, help=purpose)
+        job.add_argument("--data", default=".", help="the folder of the input tables")
+        job.add_argument("--runs", required=True, help="the output folder of the billing runs")
+        job.add_argument("--run-id", required=True, help="repeating it changes nothing")
+        if needs_receipts:
+            job.add_argument("--journal", required=True, help="the folder that keeps the receipts")
+        _config_options(job)
+
+
+def _follow_up(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Reissue, void, link, release, retry or credit, as a further run in the billing folder."""
+    store = _committed_runs(spark, options.runs)
+    run = _commit_follow_up(Club(spark, options.data), store, options)
+    sizes = ", ".join(f"{rows.count()} {table}" for table, rows in sorted(run.items()))
+    print(f"Run {options.run_id} is committed with {sizes}.")
+
+
+def _commit_follow_up(
+    club: Club, store: RunStore, options: argparse.Namespace
+) -> dict[str, DataFrame]:
+    run_id, config = options.run_id, _config(options)
+    journal = _committed_runs(club.spark, options.journal) if "journal" in options else None
+    match options.job:
+        case "reissue":
+            refused = delivery.refused_invoices(journal)
+            return reissue_invoices(store, run_id, refused, club.billing_inputs(), config)
+        case "void":
+            return {VOIDED: void_invoices(store, run_id, delivery.refused_invoices(journal))}
+        case "link-guests":
+            receipts = delivery.current_receipts(journal)
+            return link_guests(store, run_id, receipts, club.contacts, config.contact_link_prefix)
+        case "release":
+            inputs = club.billing_inputs(club.drinks)
+            return release_confirmed(store, run_id, inputs, club.match_reviews, config)
+        case "retry-held":
+            return retry_held(store, run_id, club.billing_inputs(), config)
+        case _:
+            return issue_credit_notes(store, run_id, club.billing_inputs(club.drinks), config)
+
+
 def _stream_options(parser: argparse.ArgumentParser) -> None:
     jobs = parser.add_subparsers(dest="job", required=True)
     for name in _STREAMED_TABLES:
@@ -261,8 +324,18 @@ def _read(spark: SparkSession, options: argparse.Namespace) -> None:
     if not store.segments(options.table):
         known = sorted({table for commit in store.commits for table in commit.schemas})
         raise schemas.InputError(f"{options.runs} has only these tables: {', '.join(known)}")
-    keyed = next((table for table in _KEYED_TABLES if table.name == options.table), None)
-    _show(keyed.read(store) if keyed else store.read(options.table), options.output)
+    reader = _READERS.get(options.table)
+    _show(reader(store) if reader else store.read(options.table), options.output)
+
+
+def _superseded_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--runs", required=True, help="the output folder of any job")
+
+
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders that no current table needs, so that you can remove them."""
+    for folder in _committed_runs(spark, options.runs).superseded_folders():
+        print(folder)
 
 
 def _query_options(parser: argparse.ArgumentParser) -> None:

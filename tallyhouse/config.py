@@ -40,6 +40,9 @@ class Wording:
     price_list_note: str = "Preise siehe Preisliste"
     fee_title: str = "Gastspielerposten am {label}, Dauer: {duration}"
     fee_note: str = "Informationen Gästenutzung"
+    double_billed_title: str = "Doppelt berechnet: {title}"
+    withdrawn_title: str = "Nicht mehr offen: {product} am {day}"
+    credit_note: str = "Gutschrift zu einer früheren Rechnung"
 
 
 DEFAULT_ACCOUNTS = Accounts()

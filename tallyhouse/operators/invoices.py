@@ -1,5 +1,6 @@
 """Numbering new invoices, and reading the ones issued so far."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,14 +44,16 @@ def yearly_sequences(invoices: DataFrame) -> DataFrame:
     )
 
 
-def number_invoices(billable: DataFrame, year: int, last_sequence: int) -> DataFrame:
-    """Give each payer the next free ``invoice_number`` of ``year``, in order of name."""
-    ranked = rank_rows(billable, PAYER, "_rank")
+def number_invoices(
+    billable: DataFrame, year: int, last_sequence: int, order: Sequence[str] = PAYER
+) -> DataFrame:
+    """Give each row the next free ``invoice_number`` of ``year``, by default in order of name."""
+    ranked = rank_rows(billable, order, "_rank")
     number = print_number(F.lit(year), F.col("_rank") + last_sequence)
     return ranked.withColumn("invoice_number", number).drop("_rank")
 
 
-def invoice_headers(numbered: DataFrame, config: BillingConfig) -> DataFrame:
+def invoice_headers(numbered: DataFrame, config: BillingConfig, kind: str = REVENUE) -> DataFrame:
     """The invoice of each numbered, routed payer, without its items.
 
     A guest who is created in the same run has a ``contact_key`` in place of an id and a link.
@@ -63,7 +66,7 @@ def invoice_headers(numbered: DataFrame, config: BillingConfig) -> DataFrame:
         "contact_id",
         key.cast("string").alias("contact_key"),
         F.concat(F.lit(config.contact_link_prefix), "contact_id").alias("contact_link"),
-        F.lit(REVENUE).alias("kind"),
+        F.lit(kind).alias("kind"),
         "receiver",
         "payment_label",
         F.lit(config.accounts.main).cast("bigint").alias("account_id"),

@@ -26,7 +26,9 @@ _TAX_RATE = 0
 _TAX_NAME = " "
 
 
-def _item(title: Column, amount: Column, description: Column, account: str) -> list[Column]:
+def single_unit_item(
+    title: Column, amount: Column, description: Column, account: Column | str
+) -> list[Column]:
     """The columns of an item that charges ``amount`` as a single unit."""
     return [
         title.alias("title"),
@@ -63,7 +65,7 @@ def purchase_items(charges: DataFrame, config: BillingConfig) -> DataFrame:
         *PAYER,
         "purchase_date",
         "position",
-        *_item(title, F.col("amount"), F.col("description"), config.accounts.drinks),
+        *single_unit_item(title, F.col("amount"), F.col("description"), config.accounts.drinks),
     )
 
 
@@ -78,5 +80,5 @@ def guest_items(fees: DataFrame, config: BillingConfig) -> DataFrame:
         *PAYER,
         F.col("line_no").cast("int").alias("position"),
         "booking_date",
-        *_item(F.col("title"), F.col("price"), note, config.accounts.guests),
+        *single_unit_item(F.col("title"), F.col("price"), note, config.accounts.guests),
     )

@@ -3,7 +3,7 @@
 :mod:`tallyhouse.plans.drafting` describes the tables that a run has.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -16,12 +16,16 @@ from tallyhouse.operators.invoices import last_invoice_sequence
 from tallyhouse.operators.routing import billing_directory, route_payers
 from tallyhouse.operators.statements import payer_amounts
 from tallyhouse.plans.drafting import INVOICES, REJECTS, draft_run
+from tallyhouse.plans.outbox import billed_rows
 from tallyhouse.runtime.scratch import Keep, checkpoint, materialize, short_lived_tables
 from tallyhouse.runtime.session import side_by_side
 from tallyhouse.schemas import PAYER, InputError
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.runs import Attempt, RunStore
 
+# For each kind of charge, the way to the parsed rows that a run is to bill.
+DueRows = Mapping[ChargeKind, Callable[[], DataFrame]]
+
 
 @dataclass(frozen=True)
 class InputLocations:
@@ -96,23 +100,39 @@ def draft_next_run(
     store: RunStore, inputs: BillingInputs, config: BillingConfig, keep: Keep = materialize
 ) -> dict[str, DataFrame]:
     """The tables of a run that follows on from the inputs and from all runs in ``store``."""
+    return draft_for(store, open_charges(store, inputs, config), inputs, config, keep)
+
+
+def open_charges(store: RunStore, inputs: BillingInputs, config: BillingConfig) -> DueRows:
+    """The due rows that neither their export's ledger nor a run in ``store`` has billed."""
+    return {export.kind: partial(_due_rows, store, export, config) for export in inputs.exports}
+
+
+def draft_for(
+    store: RunStore, due: DueRows, inputs: BillingInputs, config: BillingConfig, keep: Keep
+) -> dict[str, DataFrame]:
+    """The tables of a run that bills the ``due`` rows, wherever they come from."""
+    rows, directory, last_issued = prepare_run(store, due, inputs, config, keep)
+    return draft_run(store, rows, directory, inputs.roster, last_issued, config, keep)
 
-    def due_rows(export: Export) -> tuple[ChargeKind, DataFrame]:
-        return export.kind, keep(export.kind.due(_open_rows(store, export, config), config))
 
-    directory, last_issued, *due = side_by_side(
+def prepare_run(
+    store: RunStore, due: DueRows, inputs: BillingInputs, config: BillingConfig, keep: Keep
+) -> tuple[dict[ChargeKind, DataFrame], DataFrame, int]:
+    """Work out the ``due`` rows, the billing directory and the last sequence, side by side."""
+    directory, last_issued, *rows = side_by_side(
         store.spark,
         lambda: keep(billing_directory(inputs.roster, inputs.contacts, config.groups)),
         lambda: last_sequence_in_use(store, inputs.issued_invoices, config.invoice_date.year),
-        *(partial(due_rows, export) for export in inputs.exports),
+        *(lambda find=find: keep(find()) for find in due.values()),
     )
-    return draft_run(store, dict(due), directory, inputs.roster, last_issued, config, keep)
+    return dict(zip(due, rows, strict=True)), directory, last_issued
 
 
-def _open_rows(store: RunStore, export: Export, config: BillingConfig) -> DataFrame:
-    """The parsed unpaid rows that neither the export's ledger nor a run in ``store`` holds."""
-    ledger = store.read(export.kind.ledger_table, base=export.ledger)
-    return export.kind.open_rows(export.rows, ledger, export.ledger_keys(config))
+def _due_rows(store: RunStore, export: Export, config: BillingConfig) -> DataFrame:
+    kind, keys = export.kind, export.ledger_keys(config)
+    ledger = billed_rows(store, kind, keys, export.ledger)
+    return kind.due(kind.open_rows(export.rows, ledger, keys), config)
 
 
 def last_sequence_in_use(store: RunStore, issued_invoices: DataFrame, year: int) -> int:
@@ -127,7 +147,7 @@ def record_rejects(
     """Commit only the rejects of a run, for a clerk to work through before anything is billed."""
 
     def fill(attempt: Attempt) -> None:
-        rows = export.kind.due(_open_rows(store, export, config), config)
+        rows = _due_rows(store, export, config)
         rows = keep(rows.select(*PAYER, *export.kind.reject_details, "price", "reason"))
         routed = route_payers(payer_amounts(valid_rows(rows)), directory)
         attempt.append({REJECTS: export.kind.rejects(rows, routed)})

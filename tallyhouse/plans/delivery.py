@@ -3,9 +3,11 @@
 New contacts go first, because their invoices need the id that the service gives them. An invoice
 carries its first page of items, and further pages follow it. Documents are sent in waves, and the
 receipts of each wave are committed before the next one starts. After a stop, only the unfinished
-wave is sent again, and the gateway recognises those documents by their keys.
+wave is sent again, and the gateway recognises those documents by their keys. Receipts are only
+ever appended, so a wave costs what it sends, however many came before it.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -19,19 +21,38 @@ from tallyhouse.algorithms.skew import lookup
 from tallyhouse.operators.items import ITEM_COLUMNS
 from tallyhouse.plans.drafting import INVOICES, ITEMS
 from tallyhouse.plans.onboarding import GUEST_CONTACTS
-from tallyhouse.runtime.scratch import materialize
-from tallyhouse.sources.gateways import DELIVERED, Document, Gateway, Lane, Receipt
-from tallyhouse.storage.keyed import KeyedTable
+from tallyhouse.plans.outbox import voided_numbers
+from tallyhouse.runtime.scratch import Keep, short_lived_tables
+from tallyhouse.schemas import PAYER
+from tallyhouse.sources.gateways import (
+    CONTACT,
+    DELIVERED,
+    INVOICE,
+    ITEM_PAGE,
+    KINDS,
+    PENDING,
+    REFUSED,
+    Document,
+    Gateway,
+    Lane,
+    Receipt,
+)
+from tallyhouse.sources.replies import RecordedReplies
 from tallyhouse.storage.runs import Attempt, RunStore
 
-CONTACT, INVOICE, ITEM_PAGE = KINDS = ("contact", "invoice", "item_page")
 WAITING = "waiting"
 
-RECEIPTS = KeyedTable(
-    "receipts", ", ".join(f"{name} string" for name in Receipt._fields), keys=("kind", "key")
-)
+RECEIPTS = "receipts"
+_RECEIPT = ", ".join(f"{name} string" for name in Receipt._fields)
+_VERSION = "_version"
 _OFFERED = "offered_runs"
-_DOCUMENTS = "kind string, key string, parent_key string, body string"
+_DOCUMENTS = """
+    kind string, key string, parent_key string, first_name string, last_name string, body string
+"""
+
+# How long a request is expected to take, and how much sending a stop may cause to be repeated.
+_REQUEST_SECONDS = 0.25
+_WAVE_SECONDS = 900
 
 
 @dataclass(frozen=True)
@@ -40,48 +61,75 @@ class DeliveryPolicy:
 
     Attributes:
         requests_per_second: The service's rate limit, over all lanes together.
-        lanes: How many tasks send at the same time.
-        wave_size: How many documents are sent between two commits of receipts.
+        lanes: How many tasks send at the same time. By default, enough to use the rate limit.
+        wave_size: How many documents are sent between two commits of receipts. By default, as many
+            as the rate limit allows in a quarter of an hour.
         items_per_request: The most invoice items in one request.
         max_tries: How often a throttled request is made before the delivery gives up.
         retry_refused: Whether documents that were refused earlier are offered again.
     """
 
     requests_per_second: float = 0.1
-    lanes: int = 1
-    wave_size: int = 100
+    lanes: int | None = None
+    wave_size: int | None = None
     items_per_request: int = 1_000
     max_tries: int = 5
     retry_refused: bool = False
 
 
 def deliver_outbox(
-    outbox: RunStore, journal: RunStore, gateway: Gateway, policy: DeliveryPolicy
+    outbox: RunStore, journal: RunStore, service: Gateway | RecordedReplies, policy: DeliveryPolicy
 ) -> DataFrame:
-    """Send what the runs in ``outbox`` have committed and ``journal`` has no receipt for.
+    """Send what the runs in ``outbox`` have committed and ``journal`` doesn't show as settled.
 
     Returns:
-        Every document with its ``status``: delivered, refused, or waiting for a refused one.
+        The :func:`current_receipts`.
     """
-    offered = 0 if policy.retry_refused else _runs_offered(journal)
-    documents = materialize(outbox_documents(outbox, offered, policy.items_per_request))
-    present = {row.kind for row in documents.select("kind").distinct().take(len(KINDS))}
-    for parent_kind, kind in pairwise((None, *KINDS)):
-        if kind in present:
-            ready = _ready(documents, RECEIPTS.read(journal), kind, parent_kind, policy)
-            _send_in_waves(ready, journal, gateway, policy)
 
     def close(attempt: Attempt) -> None:
-        unsent = documents.join(RECEIPTS.read(journal), ["kind", "key"], "left_anti")
-        nothing = F.lit(None).cast("string")
-        receipt = {"status": F.lit(WAITING), "remote_id": nothing, "reason": nothing}
-        RECEIPTS.upsert(attempt, unsent.withColumns(receipt))
-        runs = F.lit(len(outbox.commits)).alias("runs")
-        attempt.replace(_OFFERED, journal.spark.range(1, numPartitions=1).select(runs))
+        unsent = documents.join(_all_receipts(journal), ["kind", "key"], "left_anti")
+        _record(attempt, unsent.select("kind", "key", F.lit(WAITING).alias("status")))
+        if current_receipts(journal).where(F.col("status") == PENDING).isEmpty():
+            runs = F.lit(len(outbox.commits)).alias("runs")
+            attempt.replace(_OFFERED, journal.spark.range(1, numPartitions=1).select(runs))
+
+    with short_lived_tables(outbox.spark) as keep:
+        offered = 0 if policy.retry_refused else _runs_offered(journal)
+        documents = keep(outbox_documents(outbox, offered, policy.items_per_request))
+        present = {row.kind for row in documents.select("kind").distinct().take(len(KINDS))}
+        for parent_kind, kind in pairwise((None, *KINDS)):
+            if kind in present:
+                ready = _ready(documents, _all_receipts(journal), kind, parent_kind, policy)
+                _send_in_waves(ready, journal, service, policy, keep)
+        if present:
+            journal.run_once(f"close-{len(journal.commits) + 1}", close)
+    return current_receipts(journal)
+
+
+def current_receipts(journal: RunStore) -> DataFrame:
+    """Every document with its latest ``status``.
+
+    That is delivered, refused, pending an answer, or waiting for a document that it needs.
+    """
+    latest = F.max_by(F.struct("status", "remote_id", "reason"), _VERSION).alias("latest")
+    by_document = _all_receipts(journal).groupBy("kind", "key")
+    return by_document.agg(latest).select("kind", "key", "latest.*")
+
+
+def refused_invoices(journal: RunStore) -> DataFrame:
+    """The ``invoice_number`` of each invoice that stands refused, and the service's ``reason``."""
+    is_refused = (F.col("kind") == INVOICE) & (F.col("status") == REFUSED)
+    refused = current_receipts(journal).where(is_refused)
+    return refused.select(F.col("key").alias("invoice_number"), "reason")
 
-    if present:
-        journal.run_once(f"close-{len(journal.commits) + 1}", close)
-    return RECEIPTS.read(journal)
+
+def _all_receipts(journal: RunStore) -> DataFrame:
+    nothing = empty(journal.spark, f"{_RECEIPT}, reply_id bigint, {_VERSION} int")
+    return journal.read(RECEIPTS, base=nothing)
+
+
+def _record(attempt: Attempt, receipts: DataFrame) -> None:
+    attempt.append({RECEIPTS: receipts.withColumn(_VERSION, F.lit(attempt.number))})
 
 
 def _runs_offered(journal: RunStore) -> int:
@@ -90,13 +138,21 @@ def _runs_offered(journal: RunStore) -> int:
 
 
 def outbox_documents(outbox: RunStore, skip: int, items_per_request: int) -> DataFrame:
-    """The requests for the runs after the first ``skip``, each with the key of the one it needs."""
+    """The requests for the runs after the first ``skip``, each with the key of the one it needs.
+
+    Voided invoices have none.
+    """
+
+    def standing(table: str) -> DataFrame:
+        rows = outbox.read(table, skip=skip)
+        return rows.join(voided_numbers(outbox), "invoice_number", "left_anti")
 
     def documents(rows: DataFrame, kind: str, key: Column, parent: Column) -> DataFrame:
         return rows.select(
             F.lit(kind).alias("kind"),
             key.alias("key"),
             parent.alias("parent_key"),
+            *(name for name in PAYER if name in rows.columns),
             F.to_json(F.struct(*rows.columns)).alias("body"),
         )
 
@@ -107,12 +163,12 @@ def outbox_documents(outbox: RunStore, skip: int, items_per_request: int) -> Dat
     if outbox.segments(INVOICES, skip):
         number, page = F.col("invoice_number"), F.col("page")
         pages = (
-            outbox.read(ITEMS, skip=skip)
+            standing(ITEMS)
             .groupBy(number, F.ceil(F.col("position") / items_per_request).alias("page"))
             .agg(F.sort_array(F.collect_list(F.struct("position", *ITEM_COLUMNS))).alias("items"))
         )
         first_pages = pages.where(page == 1).drop("page")
-        invoices = outbox.read(INVOICES, skip=skip).join(first_pages, "invoice_number")
+        invoices = standing(INVOICES).join(first_pages, "invoice_number")
         page_key = F.concat_ws("/", number, page)
         parts.append(documents(invoices, INVOICE, number, F.col("contact_key")))
         parts.append(documents(pages.where(page > 1), ITEM_PAGE, page_key, number))
@@ -127,23 +183,35 @@ def _ready(
     policy: DeliveryPolicy,
 ) -> DataFrame:
     """The documents of ``kind`` that are still to be sent and whose parent, if any, has arrived."""
-    delivered = receipts.where(F.col("status") == DELIVERED)
-    settled = delivered if policy.retry_refused else receipts
+    is_delivered = F.col("status") == DELIVERED
+    is_settled = is_delivered | ((F.col("status") == REFUSED) & (not policy.retry_refused))
+    settled = receipts.where(is_settled)
     unsent = documents.where(F.col("kind") == kind).join(settled, ["kind", "key"], "left_anti")
-    parents = delivered.where(F.col("kind") == parent_kind).select(
-        F.col("key").alias("parent_key"), F.col("remote_id").alias("parent_id")
-    )
-    has_parent = F.isnull("parent_key") | F.isnotnull("parent_id")
-    return lookup(unsent, parents, ["parent_key"]).where(has_parent).select(*Document._fields)
+    parents = receipts.where(is_delivered & (F.col("kind") == parent_kind))
+    parents = parents.select("key", "remote_id").toDF("parent_key", "parent_id")
+    # Most documents have no parent. In the join, they would all meet under one key.
+    children = lookup(unsent.dropna(subset="parent_key"), parents, ["parent_key"], "inner")
+    return stack([unsent.where(F.isnull("parent_key")), children]).drop("parent_key")
 
 
 def _send_in_waves(
-    ready: DataFrame, journal: RunStore, gateway: Gateway, policy: DeliveryPolicy
+    ready: DataFrame,
+    journal: RunStore,
+    service: Gateway | RecordedReplies,
+    policy: DeliveryPolicy,
+    keep: Keep,
 ) -> None:
-    queue = materialize(rank_rows(ready, ["key"], "place"))
-    lane = Lane(gateway, policy.lanes / policy.requests_per_second, policy.max_tries)
-    for sent in range(0, queue.count(), policy.wave_size):
-        wave = queue.where(F.col("place").between(sent + 1, sent + policy.wave_size)).drop("place")
-        receipts = wave.repartition(policy.lanes, "key").mapInArrow(lane.send_all, RECEIPTS.schema)
-        run_id = f"wave-{len(journal.commits) + 1}"
-        journal.run_once(run_id, partial(RECEIPTS.upsert, rows=receipts))
+    def commit(receipts: DataFrame) -> None:
+        journal.run_once(f"wave-{len(journal.commits) + 1}", partial(_record, receipts=receipts))
+
+    if isinstance(service, RecordedReplies):
+        commit(service.receipts(keep(ready.drop("body")), _all_receipts(journal)))
+        return
+    rate, cores = policy.requests_per_second, journal.spark.sparkContext.defaultParallelism
+    lanes = policy.lanes or min(math.ceil(rate * _REQUEST_SECONDS), cores)
+    wave_size = policy.wave_size or math.ceil(rate * _WAVE_SECONDS)
+    queue = keep(rank_rows(ready.select(*Document._fields), ["key"], "place"))
+    lane = Lane(service, lanes / rate, policy.max_tries)
+    for sent in range(0, queue.count(), wave_size):
+        wave = queue.where(F.col("place").between(sent + 1, sent + wave_size)).drop("place")
+        commit(wave.repartition(lanes, "key").mapInArrow(lane.send_all, _RECEIPT))

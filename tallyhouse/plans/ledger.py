@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.operators.charges import DRINKS
 from tallyhouse.operators.ledger import compact
+from tallyhouse.plans.outbox import billed_rows
 from tallyhouse.runtime.scratch import short_lived_tables
 from tallyhouse.runtime.session import side_by_side
 from tallyhouse.schemas import PURCHASE_COLUMNS, PURCHASE_HEADERS, require_columns
@@ -28,10 +29,9 @@ def append_ledger(
     """
 
     def fill(attempt: Attempt) -> None:
+        ledger = billed_rows(store, DRINKS, purchases.columns)
         charges, routes = side_by_side(
-            store.spark,
-            lambda: keep(DRINKS.charges(purchases, store.read(LEDGER))),
-            lambda: keep(directory),
+            store.spark, lambda: keep(DRINKS.charges(purchases, ledger)), lambda: keep(directory)
         )
         attempt.append({LEDGER: DRINKS.ledger_rows(charges, routes)})
 
@@ -42,13 +42,15 @@ def append_ledger(
 def compact_ledger(store: RunStore, run_id: str, imported: DataFrame | None = None) -> DataFrame:
     """Make the compact form of the stored and the ``imported`` rows the store's ledger.
 
-    It is a new table: the imported one and the files of earlier runs stay as they are.
+    It is a new table: the imported one and the files of earlier runs stay as they are. All of
+    them must have the same columns, or the compact rows would hold nulls that were never billed.
     """
 
     def fill(attempt: Attempt) -> None:
+        columns = store.read(LEDGER, base=imported).drop("copies").columns
         if imported is not None:
-            require_columns(imported.columns, PURCHASE_COLUMNS, "the imported ledger")
-        attempt.replace(LEDGER, compact(store.read(LEDGER, base=imported)))
+            require_columns(imported.columns, {*PURCHASE_COLUMNS, *columns}, "the imported ledger")
+        attempt.replace(LEDGER, compact(billed_rows(store, DRINKS, columns, imported)))
 
     return store.run_once(run_id, fill)[LEDGER]
 

@@ -11,16 +11,24 @@ from tallyhouse.config import BillingConfig
 from tallyhouse.functions.numbers import money_sum
 from tallyhouse.operators.charges import DRINKS, Export
 from tallyhouse.operators.purchases import parse_prices
+from tallyhouse.operators.routing import billing_directory, route_payers
 from tallyhouse.operators.statements import payer_amounts
-from tallyhouse.plans import billing, delivery
+from tallyhouse.plans import billing, credits, delivery
+from tallyhouse.plans.confirmed import HELD_PAYERS, release_confirmed
+from tallyhouse.plans.contacts import CONTACTS
 from tallyhouse.plans.drafting import INVOICES, ITEMS
 from tallyhouse.plans.intake import merge_downloads
+from tallyhouse.plans.linking import link_guests
+from tallyhouse.plans.outbox import current_invoices, rows_by_invoice, voided_numbers
+from tallyhouse.plans.reissue import reissue_invoices, void_invoices
 from tallyhouse.queries.common import CONFIG, Club, new_store
 from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.schemas import PAYER, PURCHASE_COLUMNS
-from tallyhouse.sources.gateways import DropFolder
-from tallyhouse.storage.runs import Attempt, RunStore
+from tallyhouse.sources.gateways import CONTACT, INVOICE
+from tallyhouse.sources.replies import RecordedReplies
+from tallyhouse.storage.runs import ORIGIN, Attempt, RunStore
 
+_CONTACT_LINKS = "https://books.example/contact-details/"
 _DRINKS = ("purchases", "purchase_ledger")
 _FEES = ("court_bookings", "booking_ledger")
 _HEADER = (
@@ -177,14 +185,92 @@ def guest_fee_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.drop("source")
 
 
-def deliver_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bill drinks with new guests, deliver the outbox to a drop folder and list the receipts."""
-    club, outbox = Club(spark, data_dir), new_store(spark)
+def _deliver(club: Club, outbox: RunStore, journal: RunStore) -> DataFrame:
+    service = RecordedReplies(club.service_replies)
+    return delivery.deliver_outbox(outbox, journal, service, delivery.DeliveryPolicy())
+
+
+def _onboard_and_deliver(club: Club, outbox: RunStore) -> DataFrame:
     config = replace(CONFIG, onboard_guests=True)
     billing.bill(outbox, "billing", club.billing_inputs(club.drinks), config)
-    lanes = spark.sparkContext.defaultParallelism
-    policy = delivery.DeliveryPolicy(
-        requests_per_second=2_000 * lanes, lanes=lanes, wave_size=20_000 * lanes
+    return _deliver(club, outbox, new_store(club.spark))
+
+
+def _receipts_of(receipts: DataFrame, kind: str, key: str) -> DataFrame:
+    return receipts.where(F.col("kind") == kind).drop("kind").withColumnRenamed("key", key)
+
+
+def deliver_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bill drinks with new guests, deliver against the service's replies and list the receipts."""
+    return _onboard_and_deliver(Club(spark, data_dir), new_store(spark))
+
+
+def link_guest_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver new guests, and show their invoices with the ids they got and their next route."""
+    club, store = Club(spark, data_dir), new_store(spark)
+    receipts = _onboard_and_deliver(club, store)
+    contacts = link_guests(store, "linking", receipts, club.contacts, _CONTACT_LINKS)[CONTACTS]
+    invoices = current_invoices(store).dropna(subset="contact_key")
+    for kind, key in ((CONTACT, "contact_key"), (INVOICE, "invoice_number")):
+        statuses = _receipts_of(receipts, kind, key).select(key, "status")
+        invoices = invoices.join(statuses.toDF(key, f"{kind}_status"), key)
+    routes = billing_directory(club.roster, contacts).select(*PAYER, "route", "eligible_contacts")
+    return route_payers(invoices, routes).select(
+        "invoice_number",
+        *PAYER,
+        "total",
+        "contact_status",
+        "invoice_status",
+        "contact_id",
+        "contact_link",
+        F.col("route").alias("next_route"),
     )
-    gateway = DropFolder(scratch_folder(spark, "accounting"))
-    return delivery.deliver_outbox(outbox, new_store(spark), gateway, policy)
+
+
+def reissue_refused_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bill and deliver, reissue what was refused, void what is refused again; list all invoices."""
+    club, store, journal = Club(spark, data_dir), new_store(spark), new_store(spark)
+    inputs = club.billing_inputs(club.drinks)
+    billing.bill(store, "billing", inputs, CONFIG)
+    _deliver(club, store, journal)
+    reissue_invoices(store, "reissue", delivery.refused_invoices(journal), inputs, CONFIG)
+    receipts = _deliver(club, store, journal)
+    void_invoices(store, "voiding", delivery.refused_invoices(journal))
+
+    number = "invoice_number"
+    issued = store.read(INVOICES, with_origin=True).select(ORIGIN, *PAYER, number)
+    standing = issued.join(voided_numbers(store), number, "left_anti")
+    ledger_rows = rows_by_invoice(store, DRINKS, standing, "inner").groupBy(number).count()
+    invoices = current_invoices(store).join(_receipts_of(receipts, INVOICE, number), number)
+    return invoices.join(ledger_rows, number, "left").select(
+        number,
+        F.nvl2("replaces", F.lit(2), F.lit(1)).alias("run"),
+        *PAYER,
+        "contact_id",
+        "total",
+        "row_count",
+        F.when(F.col("is_voided"), "voided").otherwise(F.col("status")).alias("status"),
+        F.col("remote_id").cast("bigint"),
+        "reason",
+        "replaces",
+        F.zeroifnull("count").alias("ledger_rows"),
+    )
+
+
+def release_confirmed_payers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bill each held-back payer to the one contact that a clerk has confirmed, if there is one."""
+    club, store = Club(spark, data_dir), new_store(spark)
+    inputs = club.billing_inputs(club.drinks)
+    run = release_confirmed(store, "confirmed", inputs, club.match_reviews, CONFIG)
+    details = ("contact_id", "invoice_number", "receiver", "payment_label")
+    return run[HELD_PAYERS].join(run[INVOICES].select(*PAYER, *details), list(PAYER), "left")
+
+
+def issue_credit_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit what was invoiced twice or withdrawn after billing, and list the committed notes."""
+    club, store = Club(spark, data_dir), new_store(spark)
+    run = credits.issue_credit_notes(store, "credits", club.billing_inputs(club.drinks), CONFIG)
+    sums = (money_sum("amount", where=F.col("sort") == sort).alias(sort) for sort in credits.SORTS)
+    parts = run[credits.CREDITED].groupBy("invoice_number").agg(*sums)
+    columns = ("invoice_number", "contact_id", "kind", *credits.SORTS, "total", "item_count")
+    return run[INVOICES].join(parts, "invoice_number").select(*columns)

@@ -1,16 +1,23 @@
 """The streaming jobs, each run over a replay of a stored table until it has caught up."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import money
 from tallyhouse.operators.charges import DRINKS, Export
-from tallyhouse.operators.contacts import classify_contacts
-from tallyhouse.operators.statements import PAYER_DAY, list_distinct_products
+from tallyhouse.operators.contacts import classify_contacts, upsert_contacts
+from tallyhouse.operators.purchases import parse_prices
+from tallyhouse.operators.statements import PAYER_DAY, list_distinct_products, payer_amounts
+from tallyhouse.plans.drafting import INVOICES
 from tallyhouse.queries.common import CONFIG, Club, new_store
+from tallyhouse.runtime.scratch import materialize, scratch_folder
 from tallyhouse.schemas import PAYER
+from tallyhouse.sources.contact_feed import parse_contact_feed
 from tallyhouse.streaming import billing, contacts, intake, tabs, totals
 from tallyhouse.streaming.batches import catch_up
-from tallyhouse.streaming.sources import replay_table
+from tallyhouse.streaming.sources import drop_off, replay_table, watch_folder
 
 
 def _replay(club: Club, table: str) -> DataFrame:
@@ -25,6 +32,47 @@ def stream_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.billed_payers(store)
 
 
+def retry_held_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bill continuously and retry what was held back; show each payer's billed and held charges.
+
+    The first retry comes before the last batch and has unchanged contacts. The second comes after
+    it, with the contacts that the feed has mended.
+    """
+    club, store = Club(spark, data_dir), new_store(spark)
+    arrivals = scratch_folder(spark, "arrivals")
+    is_late = F.monotonically_increasing_id() % 3 == 2
+    purchases = materialize(club.purchases.withColumn("_is_late", is_late))
+
+    def bill_arrivals(which: Column, batches: int) -> None:
+        size = drop_off(purchases.where(which).drop("_is_late"), arrivals, batches)
+        rows = watch_folder(spark, "purchases", arrivals, bytes_per_batch=size)
+        inputs = club.billing_inputs(Export(DRINKS, rows, club.purchase_ledger))
+        catch_up(billing.bill_continuously(inputs, store, CONFIG))
+
+    bill_arrivals(~F.col("_is_late"), batches=2)
+    billing.retry_held(store, "unchanged", club.billing_inputs(), CONFIG)
+    bill_arrivals(F.col("_is_late"), batches=1)
+    refreshed = upsert_contacts(club.contacts, parse_contact_feed(club.contact_feed))
+    mended = replace(club.billing_inputs(), contacts=refreshed)
+    retried = billing.retry_held(store, "mended", mended, CONFIG)[INVOICES]
+
+    billed = billing.billed_payers(store).join(
+        retried.select(*PAYER, F.lit("retried").alias("outcome")), list(PAYER), "left"
+    )
+    held = payer_amounts(parse_prices(store.read(billing.held_table(DRINKS))))
+    payers = billed.join(held.toDF(*PAYER, "held_rows", "held_amount"), list(PAYER), "full")
+    return payers.select(
+        *PAYER,
+        F.coalesce("outcome", F.nvl2("total", F.lit("streamed"), F.lit("held"))).alias("outcome"),
+        "contact_id",
+        money(F.zeroifnull("total")).alias("billed_amount"),
+        F.zeroifnull("row_count").alias("billed_rows"),
+        money(F.zeroifnull("held_amount")).alias("held_amount"),
+        F.zeroifnull("held_rows").alias("held_rows"),
+        F.coalesce("invoice_numbers", F.array()).alias("invoice_numbers"),
+    )
+
+
 def stream_export_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge downloads as they arrive, and keep each site's daily paid and unpaid totals."""
     club, store = Club(spark, data_dir), new_store(spark)

@@ -8,8 +8,9 @@ PAYER = ("first_name", "last_name")
 UNPAID = "Nicht gezahlt"
 PAID = "Gezahlt"
 
-# The kind of invoice that brings money in.
+# The kinds of invoice that bring money in and that give it back.
 REVENUE = "revenue"
+CREDIT = "credit"
 
 # The booking system's CSV headers, in export order, and the columns that they become.
 PURCHASE_HEADERS = {
@@ -95,6 +96,10 @@ MATCH_REVIEWS = """
     contact_id bigint, same_person boolean
 """
 PRICE_LIST = "product string, valid_from date, unit_price decimal(18,2)"
+SERVICE_REPLIES = """
+    reply_id bigint, kind string, first_name string, last_name string, status_code int,
+    detail string
+"""
 
 TABLES = {
     "purchases": PURCHASES,
@@ -108,6 +113,7 @@ TABLES = {
     "export_files": EXPORT_FILES,
     "match_reviews": MATCH_REVIEWS,
     "price_list": PRICE_LIST,
+    "service_replies": SERVICE_REPLIES,
 }
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.algorithms.frames import computed_once
+from tallyhouse.sources.snapshots import group_ids
 
 # The service's JSON fields. Scalars are read as text, since a postcode may come as a number.
 _CONTACT = """struct<
@@ -22,18 +23,16 @@ def parse_contact_feed(feed: DataFrame) -> DataFrame:
     A payload is usable if it is one whole JSON object that holds a first or a family name. The
     contact's columns are null otherwise.
     """
-    # from_json ignores what follows a value and may salvage part of a broken one. As the first of
-    # two list entries, a payload parses only if it is a single, complete value.
-    framed = F.concat(F.lit("["), "payload", F.lit(", null]"))
+    # from_json ignores what follows a value and may salvage part of a broken one. In a list, a
+    # payload is a single, complete value only if the next entry is a marker that it can't contain.
+    marker = F.sha2("payload", 256)
+    framed = F.concat(F.lit("["), "payload", F.lit(', {"zip": "'), marker, F.lit('"}]'))
     entries = F.from_json(framed, f"array<{_CONTACT}>", _STRICT_JSON)
     parsed = computed_once(feed.distinct().withColumn("entries", entries), "entries")
 
-    found = F.when(F.size("entries") == 2, F.get("entries", 0))
+    found = F.when(F.get("entries", 1)["zip"] == marker, F.get("entries", 0))
     usable = F.isnotnull(F.coalesce(found["firstName"], found["familyName"]))
     contact = F.when(usable, found)
-    group_ids = F.transform(
-        contact["contactDetailsGroups"], lambda link: F.substring_index(link, "/", -1)
-    )
     return parsed.select(
         *_FETCH,
         "payload",
@@ -47,7 +46,7 @@ def parse_contact_feed(feed: DataFrame) -> DataFrame:
         contact["primaryEmail"].alias("email"),
         contact["iban"].alias("iban"),
         contact["methodOfPayment"].try_cast("int").alias("payment_method"),
-        group_ids.alias("group_ids"),
+        group_ids(contact["contactDetailsGroups"]).alias("group_ids"),
     )
 
 

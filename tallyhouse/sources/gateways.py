@@ -20,11 +20,14 @@ from pyspark import cloudpickle
 # Tasks receive this module with the job, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+CONTACT, INVOICE, ITEM_PAGE = KINDS = ("contact", "invoice", "item_page")
+
 DELIVERED = "delivered"
 REFUSED = "refused"
+PENDING = "pending"
 
 # Answers that fault the document. Any other failure, such as a bad token, stops the delivery.
-_REFUSALS = (HTTPStatus.BAD_REQUEST, HTTPStatus.CONFLICT, HTTPStatus.UNPROCESSABLE_ENTITY)
+REFUSALS = (HTTPStatus.BAD_REQUEST, HTTPStatus.CONFLICT, HTTPStatus.UNPROCESSABLE_ENTITY)
 
 
 class Document(NamedTuple):
@@ -127,7 +130,7 @@ class HttpService:
                 asked = error.headers.get("Retry-After", "")
                 pause = int(asked) if asked.isdigit() else self.default_pause_seconds
                 raise Throttled(pause) from error
-            if error.code in _REFUSALS:
+            if error.code in REFUSALS:
                 raise Refused(f"{error.code}: {error.read().decode(errors='replace')}") from error
             raise
 

@@ -10,8 +10,9 @@ from tallyhouse import schemas
 from tallyhouse.functions.times import parse_day
 from tallyhouse.runtime.files import any_match
 from tallyhouse.sources.csv_files import read_export
+from tallyhouse.sources.snapshots import read_snapshot
 
-_EXPORT_HEADERS = {
+EXPORT_HEADERS = {
     "purchases": schemas.PURCHASE_HEADERS,
     "purchase_ledger": schemas.PURCHASE_HEADERS,
     "court_bookings": schemas.BOOKING_HEADERS,
@@ -32,14 +33,14 @@ def read_table(spark: SparkSession, name: str, location: str) -> DataFrame:
     """
     if not any_match(spark, location):
         raise schemas.InputError(f"{name} not found at {location}")
-    is_export = name in _EXPORT_HEADERS
+    is_export = name in EXPORT_HEADERS
     declared = StructType.fromDDL(schemas.TABLES[name])
     if is_export and _has_suffix(spark, location, ".csv"):
         days = [field.name for field in declared if field.dataType == DateType()]
-        rows = read_export(spark, location, _EXPORT_HEADERS[name])
+        rows = read_export(spark, location, EXPORT_HEADERS[name])
         return rows.withColumns({day: parse_day(F.col(day)) for day in days})
     if not is_export and _has_suffix(spark, location, ".json"):
-        return spark.read.schema(declared).json(location, mode="FAILFAST")
+        return read_snapshot(spark, name, location)
     stored = spark.read.parquet(location)
     schemas.require_columns(stored.columns, schemas.mandatory(declared.names), location)
     return stored if is_export else spark.read.schema(declared).parquet(location)
@@ -67,6 +68,7 @@ class Tables:
     export_files = _table("export_files")
     match_reviews = _table("match_reviews")
     price_list = _table("price_list")
+    service_replies = _table("service_replies")
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

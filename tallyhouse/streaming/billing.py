@@ -1,23 +1,31 @@
 """Continuous billing: every batch of arriving purchases becomes a committed billing run."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.algorithms.frames import empty
+from tallyhouse.algorithms.frames import empty, stack
+from tallyhouse.algorithms.skew import hot_keys, lookup
 from tallyhouse.config import BillingConfig
 from tallyhouse.functions.invoice_numbers import sequence_of
 from tallyhouse.functions.numbers import money_sum
+from tallyhouse.operators.charges import DRINKS, ChargeKind
+from tallyhouse.operators.filters import valid_rows
 from tallyhouse.operators.invoices import last_invoice_sequence
+from tallyhouse.operators.ledger import drop_already_billed
 from tallyhouse.operators.routing import billing_directory
-from tallyhouse.plans.billing import BillingInputs, last_sequence_in_use
+from tallyhouse.plans.billing import BillingInputs, last_sequence_in_use, prepare_run
 from tallyhouse.plans.drafting import INVOICES, draft_run
+from tallyhouse.plans.outbox import VOIDED, require_ledger_columns
 from tallyhouse.runtime.scratch import materialize, short_lived_tables
 from tallyhouse.runtime.session import side_by_side
-from tallyhouse.schemas import PAYER
+from tallyhouse.schemas import PAYER, InputError
 from tallyhouse.storage.runs import Attempt, RunStore
 from tallyhouse.streaming.batches import commit_each_batch
 from tallyhouse.streaming.ledger_check import LedgerCheck
+from tallyhouse.streaming.sources import require_known_columns, with_source_files
 
 _INVOICE_TOTALS = """
     invoice_number string, invoice_date date, first_name string, last_name string,
@@ -33,15 +41,17 @@ def bill_continuously(
     A stream delivers each purchase once, so a row is checked against the given ledger only, and
     an equal purchase in a later batch is billed too. Numbers follow on from batch to batch.
 
-    Rejected rows don't come again either. A batch run on the same ``store`` picks them up.
+    The charges of payers who can't be billed are stored with their batch, for :func:`retry_held`.
+    Whatever batch runs have billed into ``store`` counts as part of the ledger.
     """
     if config.bill_through:
         raise ValueError("a stream can't have a cutoff: the rows after it would never be billed")
     (export,) = inputs.exports
-    year = config.invoice_date.year
+    kind, keys, year = export.kind, export.ledger_keys(config), config.invoice_date.year
+    ledger = stack([export.ledger, *_billed_elsewhere(store, kind, keys)])
     check, directory, last_issued = side_by_side(
         store.spark,
-        lambda: LedgerCheck(export.kind, export.ledger, export.ledger_keys(config)),
+        lambda: LedgerCheck(kind, ledger, keys),
         lambda: materialize(billing_directory(inputs.roster, inputs.contacts, config.groups)),
         lambda: last_sequence_in_use(store, inputs.issued_invoices, year),
     )
@@ -52,12 +62,65 @@ def bill_continuously(
             invoices = store.tables_of(earlier_runs[-1])[INVOICES]
             last_issued = max(last_issued, last_invoice_sequence(invoices, year))
         with short_lived_tables(store.spark) as keep:
-            due = {export.kind: keep(check.open_rows(batch))}
+            due = {kind: keep(check.open_rows(require_known_columns(batch)))}
             run = draft_run(store, due, directory, inputs.roster, last_issued, config, keep)
-            attempt.append(run)
+            attempt.append(run | {held_table(kind): _held_back(kind, due[kind], run[INVOICES])})
             attempt.flush()
 
-    return commit_each_batch(export.rows, store, apply)
+    return commit_each_batch(with_source_files(export.rows), store, apply)
+
+
+def retry_held(
+    store: RunStore,
+    run_id: str,
+    inputs: BillingInputs,
+    config: BillingConfig,
+    kind: ChargeKind = DRINKS,
+) -> dict[str, DataFrame]:
+    """Bill the charges that the stream in ``store`` has held back, by the contacts of ``inputs``.
+
+    Only stored charges are billed, so rows that the stream hasn't read stay untouched. Those that
+    are billed leave the held ones in the same commit. Stop the stream for the time of a retry.
+    """
+    table = held_table(kind)
+    if not store.segments(table):
+        raise InputError(f"no stream has billed {kind.name} into {store.root}")
+
+    def unbilled() -> DataFrame:
+        rows = store.read(table)
+        keys = config.ledger_keys.get(kind.export_table) or rows.columns
+        for ledger in _billed_elsewhere(store, kind, keys):
+            rows = drop_already_billed(rows, ledger, keys)
+        return kind.parse(rows)
+
+    def fill(attempt: Attempt) -> None:
+        due, directory, last_issued = prepare_run(store, {kind: unbilled}, inputs, config, keep)
+        run = draft_run(store, due, directory, inputs.roster, last_issued, config, keep)
+        attempt.append(run)
+        attempt.replace(table, _held_back(kind, due[kind], run[INVOICES]))
+
+    with short_lived_tables(store.spark) as keep:
+        return store.run_once(run_id, fill)
+
+
+def held_table(kind: ChargeKind) -> str:
+    """The name of the table with the raw charges of ``kind`` that are still held back."""
+    return f"held_{kind.export_table}"
+
+
+def _held_back(kind: ChargeKind, rows: DataFrame, invoices: DataFrame) -> DataFrame:
+    charges = valid_rows(rows)
+    held = lookup(charges, invoices.select(*PAYER), PAYER, "left_anti", hot_keys(charges, *PAYER))
+    return held.drop(*kind.parsed_columns)
+
+
+def _billed_elsewhere(store: RunStore, kind: ChargeKind, keys: Sequence[str]) -> list[DataFrame]:
+    """The ledger rows of the runs that read the export on their own, if there are such runs."""
+    others = {held_table(kind), VOIDED}
+    billing = (commit for commit in store.commits if kind.ledger_table in commit.schemas)
+    runs = [run for run in billing if INVOICES in run.schemas and others.isdisjoint(run.schemas)]
+    require_ledger_columns(runs, kind, keys)
+    return [store.read_runs(kind.ledger_table, runs)] if runs else []
 
 
 def billed_payers(store: RunStore) -> DataFrame:

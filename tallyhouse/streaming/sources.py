@@ -1,34 +1,84 @@
 """Streams of Parquet files."""
 
 import math
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
+from tallyhouse.algorithms.frames import estimated_bytes
+from tallyhouse.runtime.files import any_match
 from tallyhouse.runtime.scratch import scratch_folder
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import EXPORT_HEADERS, read_table
+
+_SOURCE_FILE = "_source_file"
 
 
 def watch_folder(
-    spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    name: str,
+    folder: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
-    """The table ``name`` from the files that lie in ``folder`` or arrive there, oldest first."""
+    """The table ``name`` from the files that lie in ``folder`` or arrive there, oldest first.
+
+    It has the declared columns. An export also keeps the further ones of the files that are there
+    already, as these are part of a row's identity.
+    """
+    schema = StructType.fromDDL(schemas.TABLES[name])
+    if name in EXPORT_HEADERS and any_match(spark, f"{folder}/[^_.]*"):
+        stored = spark.read.parquet(folder, mergeSchema=True).schema
+        schemas.require_columns(stored.names, schemas.mandatory(schema.names), folder)
+        further = [field for field in stored if field.name not in schema.names]
+        schema = StructType([*schema, *further])
+    limits = {"maxFilesPerTrigger": files_per_batch, "maxBytesPerTrigger": bytes_per_batch}
+    given = {option: limit for option, limit in limits.items() if limit}
     # By default Spark would skip a file that is a week older than the newest it has seen.
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", **given).parquet(folder)
+
+
+def with_source_files(stream: DataFrame) -> DataFrame:
+    """Note the file that each row came from, if any, for :func:`require_known_columns`."""
+    try:
+        return stream.withColumn(_SOURCE_FILE, stream.metadataColumn("_metadata")["file_path"])
+    except AnalysisException:
+        return stream
+
 
+def require_known_columns(batch: DataFrame) -> DataFrame:
+    """The rows of a ``batch`` whose files have just the columns that its stream reads.
 
-def replay_table(spark: SparkSession, name: str, location: str, batches: int = 3) -> DataFrame:
-    """All rows of a stored table as a stream of about ``batches`` batches, to backfill a job.
+    Raises:
+        InputError: if a file has gained a column, which the stream would silently drop.
+    """
+    rows = batch.drop(_SOURCE_FILE)
+    if _SOURCE_FILE in batch.columns:
+        files = [unquote(uri) for (uri,) in batch.select(_SOURCE_FILE).distinct().collect()]
+        stored = batch.sparkSession.read.parquet(*files, mergeSchema=True) if files else rows
+        if unknown := sorted(set(stored.columns) - set(rows.columns)):
+            raise schemas.InputError(f"restart the stream to read {', '.join(unknown)} as well")
+    return rows
+
+
+def drop_off(rows: DataFrame, folder: str, batches: int) -> int:
+    """Add ``rows`` to ``folder`` in files for ``batches`` or more, and give a batch's bytes."""
+    rows_per_file = max(1, math.ceil(rows.count() / batches))
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return math.ceil(estimated_bytes(stored) / batches)
+
+
+def replay_table(
+    spark: SparkSession, name: str, location: str, batches: int = 3, batch_bytes: int = 64 << 30
+) -> DataFrame:
+    """All rows of a stored table as a stream, to backfill a job.
 
-    A table of many files is read where it lies. One of few is first cut into a scratch copy.
+    A scratch copy is cut into at least ``batches`` batches of at most about ``batch_bytes``,
+    however many files the table has.
     """
-    table = read_table(spark, name, location)
-    if len(table.inputFiles()) < batches**2:
-        location = f"{scratch_folder(spark, 'replay')}/rows"
-        rows_per_file = max(1, math.ceil(table.count() / batches))
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(location)
-        table = spark.read.schema(table.schema).parquet(location)
-    return watch_folder(spark, name, location, math.ceil(len(table.inputFiles()) / batches))
+    table, folder = read_table(spark, name, location), scratch_folder(spark, "replay")
+    batches = max(batches, math.ceil(estimated_bytes(table) / batch_bytes))
+    return watch_folder(spark, name, folder, bytes_per_batch=drop_off(table, folder, batches))

@@ -87,6 +87,7 @@ class AwkwardClub:
             "export_files": self._files(purchases[:40]),
             "match_reviews": [self._review(number) for number in range(30)],
             "price_list": [self._list_price() for _ in range(12)],
+            "service_replies": [self._reply(number) for number in range(90)],
         }
 
     def _pick(self, usual: list, odd: list | tuple = (None,)):
@@ -237,3 +238,12 @@ class AwkwardClub:
     def _list_price(self) -> tuple:
         price = self.random.choice([Decimal("2.50"), Decimal("1.25")])
         return self.random.choice(PRODUCTS[:3]), self.random.choice(DAYS), price
+
+    def _reply(self, number: int) -> tuple:
+        return (
+            900_000_000 + number,
+            self.random.choice(["contact", "invoice"]),
+            *self.random.choice(PEOPLE),
+            self._pick([201, 201, 409, 422, 429, 503]),
+            self._pick(["no", "", "two\nlines"]),
+        )

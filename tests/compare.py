@@ -43,8 +43,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """Check names, types and rows of ``result`` against DuckDB."""
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
+    """Check names, types and rows of ``result`` against DuckDB, and give the number of rows."""
     expected = run_sql(data_dir, sql)
     assert result.schema.simpleString() == from_arrow_schema(expected.schema, True).simpleString()
     assert_same_rows(result, expected.to_pylist())
+    return len(expected)

@@ -84,21 +84,30 @@ def test_a_stream_carries_on_where_it_stopped(spark, club, store, tmp_path):
     assert sorted(row.invoice_number for row in invoices) == ["2024-1", "2024-2"]
 
 
-def test_a_batch_run_bills_what_a_stream_held_back(spark, club, store, tmp_path):
+@pytest.mark.parametrize("first", ["retry", "batch"])
+def test_stream_retry_and_batch_run_bill_each_row_once(spark, club, store, tmp_path, first):
     arrivals = tmp_path / "arrivals"
-    write_table(arrivals / "first.parquet", [purchase(), purchase("Kim Neu")], schemas.PURCHASES)
-    run(f"""
-        stream billing --arrivals {arrivals} --data {club} --output {store.root}
-        --invoice-date 2024-07-01
-    """)
     mended = write_club(
         tmp_path / "mended",
         roster=[person(), person("Kim Neu")],
         contacts=[contact(1), contact(2, "Kim Neu")],
     )
-    run(bill_command(mended, str(arrivals), store.root))
-    invoices = RunStore(spark, store.root).read("invoices").select("invoice_number", "last_name")
-    assert sorted(invoices.collect()) == [("2024-1", "Adler"), ("2024-2", "Neu")]
+    day = "--invoice-date 2024-07-01"
+    stream = f"stream billing --arrivals {arrivals} --data {club} --output {store.root} {day}"
+    commands = {
+        "retry": f"follow-up retry-held --data {mended} --runs {store.root} --run-id again {day}",
+        "batch": bill_command(mended, str(arrivals), store.root),
+    }
+    write_table(arrivals / "first.parquet", [purchase(), purchase("Kim Neu")], schemas.PURCHASES)
+    run(stream)
+    write_table(arrivals / "second.parquet", [purchase(product="Tee")], schemas.PURCHASES)
+    for command in (commands.pop(first), stream, *commands.values()):
+        run(command)
+
+    invoices = RunStore(spark, store.root).read("invoices").collect()
+    assert sorted(row.invoice_number for row in invoices) == ["2024-1", "2024-2", "2024-3"]
+    billed = sorted((row.last_name, row.row_count) for row in invoices)
+    assert billed == [("Adler", 1), ("Adler", 1), ("Neu", 1)]
 
 
 def test_queries_are_listed_and_can_be_saved(spark, small_tables, tmp_path, capsys):

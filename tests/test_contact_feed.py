@@ -31,6 +31,8 @@ def test_only_a_whole_object_with_a_name_is_usable(spark):
         '{"firstName": "A"} and more',
         '{"firstName": "A"}, {"firstName": "B"}',
         '{"firstName": "A"}]',
+        '{"firstName": "A"},{}]',
+        '{"firstName": "A"}, null]',
         '[{"firstName": "A"}]',
         "{'firstName': 'A'}",
     )

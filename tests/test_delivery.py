@@ -16,7 +16,6 @@ from pyspark.errors import PythonException
 from tallyhouse import RunStore
 from tallyhouse.plans.billing import bill
 from tallyhouse.plans.delivery import DeliveryPolicy, deliver_outbox
-from tallyhouse.queries import billing as billing_queries
 from tallyhouse.queries.catalog import sql_for
 from tallyhouse.queries.common import CONFIG, Club
 from tallyhouse.sources.gateways import Document, DropFolder, HttpService, Refused, Throttled
@@ -166,9 +165,13 @@ def test_a_web_services_errors_are_told_apart(monkeypatch, code, error):
         service.send(Document("invoice", "2024-1", None, "{}"))
 
 
-def test_a_whole_run_reaches_the_drop_folder(spark, small_tables):
+def test_a_whole_run_reaches_the_drop_folder_in_few_commits(spark, small_tables, store, tmp_path):
     invoices = run_sql(small_tables, sql_for("onboard_and_bill")).to_pylist()
     expected = [("invoice", row["invoice_number"], "delivered") for row in invoices]
     expected += [("contact", row["contact_key"], "delivered") for row in invoices if row["is_new"]]
-    statuses = billing_queries.deliver_outbox(spark, small_tables)
+    club, outbox = Club(spark, small_tables), RunStore(spark, str(tmp_path / "outbox"))
+    bill(outbox, "first", club.billing_inputs(club.drinks), ONBOARDING)
+    policy = DeliveryPolicy(requests_per_second=500)
+    statuses = deliver_outbox(outbox, store, DropFolder(str(tmp_path / "drop")), policy)
     assert_same_rows(statuses.select("kind", "key", "status"), expected)
+    assert len(store.commits) == 3 and store.read("receipts").count() == len(expected)

@@ -30,7 +30,8 @@ def comparisons(request, spark, mixed_tables) -> Iterator[dict[str, Future]]:
     session.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
 
     def compare(name: str) -> None:
-        assert_matches_sql(QUERIES[name](session, mixed_tables), mixed_tables, sql_for(name))
+        result = QUERIES[name](session, mixed_tables)
+        assert assert_matches_sql(result, mixed_tables, sql_for(name)), "both sides are empty"
 
     tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
     names = [test.callspec.params["name"] for test in tests]

@@ -9,6 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse import RunStore, schemas
+from tallyhouse.operators.charges import DRINKS, Export
+from tallyhouse.plans.billing import bill
 from tallyhouse.queries import streams
 from tallyhouse.queries.catalog import sql_for
 from tallyhouse.queries.common import CONFIG, Club
@@ -18,7 +20,7 @@ from tallyhouse.streaming.sources import replay_table, watch_folder
 from tallyhouse.streaming.tabs import TABS, track_bar_tabs
 from tallyhouse.streaming.totals import BALANCES, QUARANTINE, track_open_balances
 from tests import brute_force
-from tests.builders import frame, purchase, write_table
+from tests.builders import contact, frame, person, purchase, write_club, write_table
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 
 
@@ -87,6 +89,45 @@ def test_continuous_billing_bills_everything_once_without_gaps(spark, small_tabl
     assert everyones == list(range(first, first + len(everyones)))
 
 
+def test_every_charge_is_billed_once_or_still_held(spark, varied_tables):
+    def by_payer(name):
+        rows = run_sql(varied_tables, sql_for(name)).to_pylist()
+        return {(row["first_name"], row["last_name"]): row for row in rows}
+
+    routes, changes, owed = map(
+        by_payer, ["route_payers", "routes_after_contact_refresh", "open_balances"]
+    )
+    expected = []
+    for payer, route in routes.items():
+        charges = (owed[payer]["amount"], owed[payer]["row_count"])
+        if route["route"] == "billable":
+            expected.append((*payer, "streamed", route["contact_id"], *charges, 0, 0))
+        elif changes.get(payer, {}).get("change") == "released":
+            expected.append((*payer, "retried", changes[payer]["new_contact_id"], *charges, 0, 0))
+        else:
+            expected.append((*payer, "held", None, 0, 0, *charges))
+    payers = streams.retry_held_purchases(spark, varied_tables).collect()
+    assert_same_rows([payer[:-1] for payer in payers], expected)
+    issued = sorted(int(number[5:]) for payer in payers for number in payer.invoice_numbers)
+    assert issued == list(range(issued[0], issued[0] + len(issued)))
+
+
+def test_further_export_columns_reach_the_ledger_or_stop_the_stream(spark, store, tmp_path):
+    club = Club(spark, write_club(tmp_path / "club", roster=[person()], contacts=[contact(1)]))
+    with_till, arrivals = f"{schemas.PURCHASES}, till int", tmp_path / "new arrivals"
+    ledger = frame(spark, [purchase(till=1)], with_till)
+    write_table(arrivals / "1.parquet", [purchase(till=1), purchase(till=2)], with_till)
+    stream = Export(DRINKS, watch_folder(spark, "purchases", str(arrivals)), ledger)
+    catch_up(bill_continuously(club.billing_inputs(stream), store, CONFIG))
+    whole = replace(stream, rows=spark.read.parquet(str(arrivals)))
+    assert bill(store, "batch", club.billing_inputs(whole), CONFIG)["invoices"].isEmpty()
+    assert_same_rows(store.read("purchase_ledger"), [purchase(till=2)])
+
+    write_table(arrivals / "2.parquet", [purchase(clerk="Kim")], f"{with_till}, clerk string")
+    with pytest.raises(StreamingQueryException, match="restart the stream to read clerk"):
+        catch_up(bill_continuously(club.billing_inputs(stream), store, CONFIG))
+
+
 def test_continuous_billing_refuses_a_cutoff(spark, small_tables, store):
     club = Club(spark, small_tables)
     config = replace(CONFIG, bill_through=CONFIG.invoice_date)

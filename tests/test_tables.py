@@ -1,15 +1,36 @@
+import json
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse import schemas
-from tallyhouse.sources.tables import read_table
+from tallyhouse import InputLocations, run_billing, schemas
+from tallyhouse.queries.catalog import sql_for
+from tallyhouse.queries.common import CONFIG
+from tallyhouse.sources.csv_files import write_export
+from tallyhouse.sources.snapshots import SERVICE_NAMES
+from tallyhouse.sources.tables import EXPORT_HEADERS, read_table
+from tests.brute_force import rows_of
 from tests.builders import contact, frame, purchase
+from tests.compare import assert_same_rows, run_sql
+
+
+def write_listing(path, rows, names):
+    records = ({names.get(name, name): value for name, value in row.items()} for row in rows)
+    path.write_text("".join(json.dumps(record, default=str) + "\n" for record in records))
+    return str(path)
+
+
+def bill_with(spark, data_dir, output, **snapshots):
+    names = ("roster", "contacts", "issued_invoices", "purchases", "purchase_ledger")
+    locations = {name: f"{data_dir}/{name}.parquet" for name in names} | snapshots
+    return run_billing(spark, InputLocations(**locations), str(output), "first", CONFIG)
 
 
 def test_a_json_snapshot_gets_the_declared_columns(spark, tmp_path):
-    (tmp_path / "page.json").write_text('{"postcode": "01067", "contact_id": 7, "other": true}\n')
+    sparse = [{"postcode": "01067", "contact_id": 7, "other": True}] * 3_000
+    write_listing(tmp_path / "page.json", [*sparse, contact(8, groups=None)], {})
     contacts = read_table(spark, "contacts", str(tmp_path))
     assert contacts.schema == StructType.fromDDL(schemas.CONTACTS)
     assert contacts.select("contact_id", "postcode", "group_ids").first() == (7, "01067", None)
@@ -17,11 +38,49 @@ def test_a_json_snapshot_gets_the_declared_columns(spark, tmp_path):
 
 def test_a_cut_off_snapshot_is_not_taken_for_a_whole_one(spark, tmp_path):
     # The second line is cut off on purpose.
-    (tmp_path / "page.json").write_text('{"invoice_number": "2024-1"}\n{"invoice_number": "20')
+    (tmp_path / "page.json").write_text('{"invNumber": "2024-1", "date": null}\n{"invNumber": "20')
     with pytest.raises(Py4JJavaError, match="Malformed"):
         read_table(spark, "issued_invoices", str(tmp_path)).collect()
 
 
+def test_an_empty_snapshot_needs_no_fields(spark, tmp_path):
+    assert read_table(spark, "contacts", write_listing(tmp_path / "page.json", [], {})).isEmpty()
+
+
+def test_a_snapshot_without_invoice_numbers_stops_the_run(spark, small_tables, tmp_path):
+    invoices = rows_of(small_tables, "issued_invoices")
+    listing = write_listing(tmp_path / "invoices.json", invoices, {"invoice_number": "nr"})
+    with pytest.raises(schemas.InputError, match="invNumber or invoice_number$"):
+        bill_with(spark, small_tables, tmp_path / "runs", issued_invoices=listing)
+    assert not (tmp_path / "runs").exists()
+
+
+def test_listings_in_the_services_own_names_give_the_same_invoices(spark, small_tables, tmp_path):
+    tables = {name: rows_of(small_tables, name) for name in SERVICE_NAMES}
+    for row in filter(lambda row: row["group_ids"], tables["contacts"]):
+        row["group_ids"] = [id_ and f"https://books.example/g/{id_}" for id_ in row["group_ids"]]
+    listings = {
+        name: write_listing(tmp_path / f"{name}.json", rows, SERVICE_NAMES[name])
+        for name, rows in tables.items()
+    }
+    invoices = bill_with(spark, small_tables, tmp_path / "runs", **listings)["invoices"]
+    expected = run_sql(small_tables, sql_for("bill_purchases"))
+    assert_same_rows(invoices.select(expected.column_names), expected.to_pylist())
+
+
+@pytest.mark.parametrize("name", ["contacts", "issued_invoices"])
+def test_a_snapshot_comes_back_from_json_unchanged(spark, awkward_tables, tmp_path, name):
+    rows = rows_of(awkward_tables, name)
+    assert_same_rows(read_table(spark, name, write_listing(tmp_path / "all.json", rows, {})), rows)
+
+
+@pytest.mark.parametrize("name", ["roster", "purchases"])
+def test_an_export_comes_back_from_csv_unchanged(spark, small_tables, tmp_path, name):
+    table = read_table(spark, name, f"{small_tables}/{name}.parquet").replace("", None)
+    beyond_latin_1 = write_export(table, f"{tmp_path}/files", EXPORT_HEADERS[name])
+    assert_same_rows(read_table(spark, name, f"{tmp_path}/files").union(beyond_latin_1), table)
+
+
 @pytest.mark.parametrize(
     ("name", "row", "is_kept"), [("purchases", purchase(), True), ("contacts", contact(1), False)]
 )
