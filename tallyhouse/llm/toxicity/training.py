@@ -57,7 +57,8 @@ def train_toxicity_model(
     sizes = dict(rows.groupBy("toxic").count().collect())
     rates = np.array([min(1.0, texts_per_class / sizes.get(toxic, 1)) for toxic in (0, 1)])
     luck = F.pmod(F.xxhash64("text"), 1 << 40) / (1 << 40)
-    sampled = rows.where(luck < F.lit(rates.tolist())[F.col("toxic")])
+    # The first test needs no label, so Spark applies it before any join that supplies them.
+    sampled = rows.where(luck < rates.max()).where(luck < F.lit(rates.tolist())[F.col("toxic")])
 
     with short_lived_tables(labelled.sparkSession) as keep:
         bags = keep(_bags(spread(sampled.distinct(), "text")))
