@@ -47,10 +47,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Redact every secret and bring ``n_chars`` up to date. All rows stay, and null stays null."""
-    redacted = redact_secrets(docs)
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
+    changes = {"text": redact_secrets(F.col("text"))}
+    if "n_chars" in docs.columns:
+        growth = F.zeroifnull(F.length(changes["text"]) - F.length("text"))
+        changes["n_chars"] = F.col("n_chars") + growth
+    return docs.withColumns(changes)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,11 +9,11 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tallyhouse.functions.text import exact_column
 from tallyhouse.llm.batches import map_values
-from tallyhouse.llm.secrets.structures import is_signed_token, private_key
+from tallyhouse.llm.secrets.structures import is_signed_token, private_key, promised_length
 
 # Secrets that are known by their look alone: an assigned value, an access key id, a hex string.
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -30,8 +30,8 @@ _HEX_GAP = rf"(?::?{_LINE_BREAK}|:)"
 _ARMOUR_BEGIN = re.compile(r"-----BEGIN [A-Z0-9 ]+-----(?:\s|\\[rn])*\Z")
 _ARMOUR_END = re.compile(r"(?:\s|\\[rn])*-----END [A-Z0-9 ]+-----")
 _LONGEST_ARMOUR = 128
-# Room for the encoding of the largest length that two bytes can declare, in the widest layout.
-_LONGEST_ENCODED_KEY = 4 << 16
+# Room for a byte in the widest layout, with its share of line breaks and indentation.
+_CHARACTERS_PER_BYTE = 6
 
 _TOKEN = r"(e[wy][A-Za-z0-9_-]{14,})\.[A-Za-z0-9_-]*\.([A-Za-z0-9_-]{43,})"
 
@@ -70,13 +70,16 @@ class _Encoding(NamedTuple):
         at = 0
         while candidate := candidates.search(text, at):
             start, at = candidate.start(), candidate.start() + 1
-            encoded = body.match(text, start, start + _LONGEST_ENCODED_KEY)[0]
-            if key := private_key(self.decode(re.sub(self.gap, "", encoded))):
+            room = promised_length(self._bytes_of(candidate)) * _CHARACTERS_PER_BYTE
+            if room and (key := private_key(self._bytes_of(body.match(text, start, start + room)))):
                 kind, length = key
                 last = math.ceil(length * 8 / self.bits_per_unit) - 1
                 at = next(islice(units.finditer(text, start), last, None)).end()
                 yield _with_armour(text, Span(kind, start, at))
 
+    def _bytes_of(self, match: re.Match) -> bytes:
+        return self.decode(re.sub(self.gap, "", match[0]))
+
 
 # A key opens with an ASN.1 sequence and a version or a second sequence, or with OpenSSH's name.
 _BASE64 = _Encoding(
@@ -154,10 +157,10 @@ def find_secrets(docs: DataFrame, *, text: str = "text", name: str = "secrets")
     return docs.withColumn(name, map_values(exact_column(text).cast("string"), _scan, spans))
 
 
-def redact_secrets(docs: DataFrame, *, text: str = "text", mask: str = "[REDACTED]") -> DataFrame:
-    """Replace what :func:`find_secrets` finds by ``mask``, once for spans that overlap.
+def redact_secrets(text: Column, mask: str = "[REDACTED]") -> Column:
+    """``text`` with ``mask`` for what :func:`find_secrets` finds, once for spans that overlap.
 
-    Texts without secrets, null ones included, and all other columns stay as they are.
+    A text without secrets stays as it is, and so does null.
     """
 
     def redact(texts: pa.Array) -> pa.Array:
@@ -166,7 +169,7 @@ def redact_secrets(docs: DataFrame, *, text: str = "text", mask: str = "[REDACTE
         has_secrets = pa.array(map(bool, found), pa.bool_())
         return pc.replace_with_mask(texts, has_secrets, pa.array(masked, texts.type))
 
-    return docs.withColumn(text, map_values(exact_column(text).cast("string"), redact, "string"))
+    return map_values(text.cast("string"), redact, "string")
 
 
 def _mask(text: str, spans: list[Span], mask: str) -> str:

@@ -10,6 +10,7 @@ import re
 # The ASN.1 tags that key encodings use, each with a letter for the shapes below.
 _TAG_LETTERS = {0x02: "i", 0x04: "o", 0x06: "d", 0x30: "s", 0x81: "1", 0xA0: "0", 0xA1: "1"}
 _SEQUENCE = 0x30
+_VERSION_HEADER = b"\x02\x01"
 _CONSTRUCTED = 0x20
 _DEEPEST_NESTING = 16
 
@@ -26,6 +27,8 @@ _PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f
 _SHORTEST_KEY = 16
 
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+# This format declares no overall length. Its largest keys, of 16,384 bits, take up about 9 kB.
+_LONGEST_OPENSSH_KEY = 1 << 15
 
 # The signature lengths in bytes that each algorithm of RFC 7518 and RFC 8037 can have.
 _SIGNATURE_LENGTHS = {
@@ -41,6 +44,20 @@ _SIGNATURE_LENGTHS = {
 }
 
 
+def promised_length(head: bytes) -> int:
+    """The most bytes that a key which starts with ``head`` can have; 0 if none starts so."""
+    if head.startswith(_OPENSSH_MAGIC):
+        return _LONGEST_OPENSSH_KEY
+    try:
+        tag, length, at = _der_header(head, 0)
+        first_tag, _, inner = _der_header(head, at)
+    except ValueError:
+        return 0
+    names_algorithm = first_tag == _SEQUENCE and head.startswith(_PASSWORD_SCHEMES, inner + 2)
+    is_plausible = tag == _SEQUENCE and (names_algorithm or head.startswith(_VERSION_HEADER, at))
+    return at + length if is_plausible else 0
+
+
 def private_key(data: bytes) -> tuple[str, int] | None:
     """The kind and the length of the private key that ``data`` starts with, if there is one."""
     try:
@@ -65,14 +82,20 @@ def _take(data: bytes, start: int, length: int) -> tuple[bytes, int]:
     return data[start : start + length], start + length
 
 
-def _der_element(data: bytes, at: int) -> tuple[int, bytes, int]:
-    """The tag, content and end of the element at ``at``."""
+def _der_header(data: bytes, at: int) -> tuple[int, int, int]:
+    """The tag of the element at ``at``, and the length and start of its content."""
     (tag, length), at = _take(data, at, 2)
     if length & 0x80:
         digits, at = _take(data, at, length & 0x7F)
         length = int.from_bytes(digits)
         if length < 0x80 or digits[0] == 0:
             raise ValueError("a length isn't in its shortest form")
+    return tag, length, at
+
+
+def _der_element(data: bytes, at: int) -> tuple[int, bytes, int]:
+    """The tag, content and end of the element at ``at``."""
+    tag, length, at = _der_header(data, at)
     return tag, *_take(data, at, length)
 
 

@@ -144,11 +144,14 @@ def test_pattern_spans_equal_plain_matching(spark):
 def test_redaction_masks_overlapping_secrets_once_and_changes_nothing_else(spark):
     leaky = f"ä token = {'ab' * 20} and {json.dumps(layouts(RSA_KEY)[2])} end"
     docs = documents(spark, [leaky, *ODD_TEXTS])
-    redacted = redact_secrets(docs)
+    redacted = docs.withColumn("text", redact_secrets(docs.text))
     texts = [row["text"] for _, row in sorted(by_id(redacted).items())]
     assert texts == ['ä [REDACTED] and "[REDACTED]" end', *ODD_TEXTS]
-    assert redacted.columns == docs.columns
-    assert redact_secrets(documents(spark, [])).collect() == []
+
+
+def test_long_blobs_full_of_candidates_and_empty_tables(spark):
+    assert confirmed(spark, ["30" * 50_000, "MII//w" * 20_000, "ey" * 50_000 + "."]) == [[]] * 3
+    assert scan(spark, []) == []
 
 
 def test_the_query_counts_and_digests_the_pattern_spans(spark, medium_tables):
