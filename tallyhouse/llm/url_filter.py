@@ -190,9 +190,9 @@ def filter_urls(
         ``key``, ``host``, ``path``, the listed ``rule`` if one fits, the ``verdict``, and the
         ``mined_rule`` with its ``confidence`` if that decided.
     """
-    numbered = split_urls(pages, key, url).withColumnRenamed("id", "page")
-    numbered = numbered.withColumn("id", F.monotonically_increasing_id())
-    urls = materialize(apply_listed_rules(numbered, listed))
+    ruled = apply_listed_rules(split_urls(pages, key, url), listed).withColumnRenamed("id", "page")
+    # Numbered as they are written, the rows have unique ids even if a task is run again.
+    urls = materialize(ruled.withColumn("id", F.monotonically_increasing_id()))
     rules = mine_rules(urls) if mined is None else mined
     judged = urls.join(apply_mined_rules(urls.where(F.isnull("rule")), rules), "id", "left")
     return judged.select(
