@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.decontamination import benchmark_overlaps, drop_contaminated
 from tallyhouse.llm.queries import (
     TOXIC_FROM,
-    encode_documents,
+    count_tokens,
     labelled_texts,
     piece_coder,
     read_corpus_table,
@@ -56,7 +56,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each ``doc_id`` its ``token_ids`` and ``n_tokens``. Null and empty texts have none."""
-    return encode_documents(docs, piece_coder(spark)).drop("text")
+    token_ids = piece_coder(spark).encode(F.col("text"))
+    return count_tokens(docs.select("doc_id", token_ids.alias("token_ids")))
 
 
 STAGES = [

@@ -35,11 +35,7 @@ class PieceCoder:
 
     def encode(self, text: Column) -> Column:
         """The ids of the whole ``text``, without begin or end marks. Null and empty give none."""
-
-        def encode(texts: pa.Array) -> pa.ListArray:
-            return _transducer(self.content).encode(texts.fill_null("").to_pylist())
-
-        return map_values(text.cast("string"), encode, "array<int>")
+        return map_values(text.cast("string"), partial(_encode, self.content), "array<int>")
 
     def decode(self, ids: Column) -> Column:
         """The normalised text that ``ids`` spell: the cascade read backwards.
@@ -50,12 +46,30 @@ class PieceCoder:
         """
         return map_values(ids.cast("array<int>"), partial(_decode, self.content), "string")
 
+    def encode_checked(self, text: Column) -> Column:
+        """The ``token_ids`` of ``text``, and whether decoding them is a ``round_trip``.
+
+        Selecting both :meth:`encode` and :meth:`decode` of it would make Spark encode twice.
+        """
+
+        def encode(texts: pa.Array) -> pa.StructArray:
+            ids = _encode(self.content, texts)
+            is_restored = pc.equal(_decode(self.content, ids), texts.fill_null(""))
+            return pa.StructArray.from_arrays([ids, is_restored], ["token_ids", "round_trip"])
+
+        checked = "struct<token_ids: array<int>, round_trip: boolean>"
+        return map_values(text.cast("string"), encode, checked)
+
 
 @lru_cache(maxsize=1)
 def _transducer(content: bytes) -> PieceTransducer:
     return PieceTransducer(PieceModel.parse(content))
 
 
+def _encode(content: bytes, texts: pa.Array) -> pa.ListArray:
+    return _transducer(content).encode(texts.fill_null("").to_pylist())
+
+
 @lru_cache(maxsize=1)
 def _spellings(content: bytes) -> tuple[pa.Array, np.ndarray]:
     """What each id writes within a text and then, as a second half, at the start of one.

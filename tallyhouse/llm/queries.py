@@ -168,18 +168,16 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % 100 == 0))
 
 
-def encode_documents(docs: DataFrame, coder: PieceCoder) -> DataFrame:
-    """Each row's ``doc_id`` and ``text``, with its ``token_ids`` and their number."""
-    encoded = docs.select("doc_id", "text", coder.encode(F.col("text")).alias("token_ids"))
+def count_tokens(encoded: DataFrame) -> DataFrame:
+    """Add ``n_tokens``, the number of each row's ``token_ids``."""
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, and say whether decoding its ids gives the text back."""
-    coder = piece_coder(spark)
-    encoded = encode_documents(read_corpus_table(spark, data_dir, "documents"), coder)
-    is_restored = coder.decode(F.col("token_ids")) == text_or_empty("text")
-    return encoded.withColumn("round_trip", is_restored).drop("text")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    encoded = docs.select("doc_id", piece_coder(spark).encode_checked(docs.text).alias("encoded"))
+    return count_tokens(encoded.select("doc_id", "encoded.*"))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
