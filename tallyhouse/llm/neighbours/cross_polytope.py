@@ -24,6 +24,13 @@ def hadamard(vectors: np.ndarray) -> np.ndarray:
     return vectors / math.sqrt(width)
 
 
+def _best(scores: np.ndarray, count: int) -> np.ndarray:
+    """The positions of each row's ``count`` highest ``scores``, the first among equals first."""
+    if count == 1:
+        return scores.argmax(axis=1, keepdims=True)
+    return np.argsort(-scores, kind="stable")[:, :count]
+
+
 @dataclass(frozen=True)
 class CrossPolytopes:
     """The hash functions of all ``tables``. Bucket numbers are unique across the tables.
@@ -60,14 +67,18 @@ class CrossPolytopes:
         return np.stack([self._probe(units, table, count) for table in range(self.tables)], axis=1)
 
     def _probe(self, units: np.ndarray, table: int, count: int) -> np.ndarray:
-        """The best sums of one vertex per polytope extend only the best sums so far."""
+        """The best sums of one vertex per polytope extend only the best sums so far.
+
+        The i-th best sum and the j-th best vertex can be among them only if i * j <= ``count``.
+        """
         closeness, buckets = np.zeros((len(units), 1)), np.full((len(units), 1), table)
-        for vertices in self._vertex_products(units, table):
-            sums = (closeness[:, :, None] + vertices[:, None, :]).reshape(len(units), -1)
-            best = sums.argmax(axis=1)[:, None] if count == 1 else np.argsort(-sums, kind="stable")
-            earlier, vertex = np.divmod(best[:, :count], vertices.shape[1])
-            closeness = np.take_along_axis(sums, best[:, :count], axis=1)
-            buckets = np.take_along_axis(buckets, earlier, axis=1) * vertices.shape[1] + vertex
+        for products in self._vertex_products(units, table):
+            vertices = _best(products, count)
+            reach = np.minimum(count // np.arange(1, vertices.shape[1] + 1), buckets.shape[1])
+            earlier, vertex = np.concatenate(list(map(np.arange, reach))), vertices.repeat(reach, 1)
+            sums = closeness[:, earlier] + np.take_along_axis(products, vertex, axis=1)
+            extended, best = buckets[:, earlier] * products.shape[1] + vertex, _best(sums, count)
+            closeness, buckets = (np.take_along_axis(each, best, 1) for each in (sums, extended))
         return buckets
 
     def _vertex_products(self, units: np.ndarray, table: int) -> Iterator[np.ndarray]:

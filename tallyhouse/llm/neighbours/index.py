@@ -108,22 +108,19 @@ class VectorIndex:
         truth = top_matches(map_batches(self.entries.select("id", "vector"), scan, MATCHES), k)
         homes = self.entries.join(F.broadcast(truth), "id").groupBy("query_id")
         homes = dict(homes.agg(F.collect_list("buckets")).collect())
-        needed = [
-            probes
-            for id_, vector in zip(asked["id"].to_pylist(), as_matrix(asked["vector"]))
-            if id_ in homes
-            for probes in self._probes_needed(vector, np.array(homes[id_]))
-        ]
-        return int(np.quantile(needed or [1], recall, method="higher"))
-
-    def _probes_needed(self, query: np.ndarray, homes: np.ndarray) -> np.ndarray:
-        """For each row of ``homes``, the first probe of ``query`` to visit one of its buckets."""
-        count = _WIDENING
-        while True:
-            visits = (self.hashes.probes(query[None], count) == homes[:, :, None]).any(axis=1)
-            if visits.any(axis=1).all():
-                return visits.argmax(axis=1) + 1
-            count *= _WIDENING
+        vectors = dict(zip(asked["id"].to_pylist(), as_matrix(asked["vector"])))
+        tried, enough = 1, np.inf
+        while enough > tried:
+            tried *= _WIDENING
+            needed = [self._first_visits(vectors[id_], own, tried) for id_, own in homes.items()]
+            enough = np.quantile(np.concatenate(needed or [[1]]), recall, method="higher")
+        return int(enough)
+
+    def _first_visits(self, query: np.ndarray, homes: list[list[int]], probes: int) -> np.ndarray:
+        """For each list of buckets in ``homes``, the first probe to visit one, or one too many."""
+        probed = self.hashes.probes(query[None], probes)
+        visits = (probed == np.array(homes)[:, :, None]).any(axis=1)
+        return np.where(visits.any(axis=1), visits.argmax(axis=1), probes) + 1
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
