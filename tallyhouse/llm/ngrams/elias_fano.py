@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+_BITS_AT_ONCE = 56
 # For each byte, the positions of its set bits in ascending order.
 _SET_BITS = np.argsort(
     1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little"),
@@ -48,8 +49,8 @@ class EliasFano(NamedTuple):
     def find(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The position of each of ``values`` within its own range of positions, or -1."""
         highs, lows = values >> self._width, values & ((1 << self._width) - 1)
-        starts = np.maximum(starts, self._count_below(highs))
-        ends = np.minimum(ends, self._count_below(highs + 1))
+        first, beyond = self._with_high_part(highs)
+        starts, ends = np.maximum(starts, first), np.minimum(ends, beyond)
         found = np.full(len(values), -1)
         searching = np.flatnonzero(starts < ends)
         starts, ends, lows = starts[searching], ends[searching], lows[searching]
@@ -68,9 +69,16 @@ class EliasFano(NamedTuple):
         return int(self.low_width[0])
 
     def _low(self, positions: np.ndarray) -> np.ndarray:
-        from_each_byte = np.ndarray(len(self.lows) - 7, "<i8", self.lows, strides=(1,))
-        bits = positions * self._width
-        return from_each_byte[bits >> 3] >> (bits & 7) & ((1 << self._width) - 1)
+        return _bits_from(self.lows, positions * self._width) & ((1 << self._width) - 1)
+
+    def _with_high_part(self, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The range of positions for each of ``highs``. A short one is read off its run of ones."""
+        first = self._count_below(highs)
+        run = _bits_from(self.highs, np.minimum(first + highs, 64 * (len(self.highs) - 1)))
+        beyond = first + np.bitwise_count((run & ~(run + 1)).view(np.uint64))
+        long = np.flatnonzero(beyond - first >= _BITS_AT_ONCE)
+        beyond[long] = self._count_below(highs[long] + 1)
+        return first, beyond
 
     def _count_below(self, highs: np.ndarray) -> np.ndarray:
         """How many values have a high part below each of ``highs``."""
@@ -81,6 +89,12 @@ class EliasFano(NamedTuple):
         return np.where(highs > 0, bit - zero, 0)
 
 
+def _bits_from(packed: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Integers whose lowest ``_BITS_AT_ONCE`` bits are those of ``packed`` from ``starts`` on."""
+    from_each_byte = np.ndarray(packed.nbytes - 7, "<i8", packed, strides=(1,))
+    return from_each_byte[starts >> 3] >> (starts & 7)
+
+
 def _select(words: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """The position of the set bit number ``ranks``, counted from 0, in each of ``words``."""
     ranks = ranks.astype(np.uint8)

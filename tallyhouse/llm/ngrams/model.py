@@ -1,19 +1,17 @@
-"""The part of a model that every task holds, and the way from an n-gram to its shard."""
+"""The description of a model, which every task gets, and the way from an n-gram to its shard."""
 
-import io
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import SparkSession
 
 from tallyhouse.llm.ngrams.vocabulary import FrequentWords
-from tallyhouse.llm.shared_files import map_file, new_file
+from tallyhouse.llm.shared_files import map_arrays, save_arrays
 from tallyhouse.runtime.files import full_uri
 
 # How much text a task turns into n-grams at a time.
 CHUNK_BYTES = 4_000_000
 
-_SUMMARY = "summary.npz"
 _NUMBERS = ("order", "shards", "tokens", "distinct_tokens")
 # 2 ** 64 divided by the golden ratio, for multiplicative hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -21,7 +19,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A trained model. The n-grams are in ``folder``; this summary has a bounded size.
+    """A trained model. Its words and n-grams stay in ``folder``, and tasks map what they need.
 
     Attributes:
         tokens: The number of training tokens, the ends of texts included.
@@ -34,7 +32,6 @@ class NgramModel:
     shards: int
     tokens: int
     distinct_tokens: int
-    frequent: FrequentWords
     spread_backoffs: np.ndarray
 
     def unigram_probability(self, counts: np.ndarray) -> np.ndarray:
@@ -54,18 +51,22 @@ class NgramModel:
         """Where the trie of ``shard`` lies."""
         return f"{self.folder}/shards/{shard}.trie"
 
+    def frequent_words(self) -> FrequentWords:
+        """The words with short codes. A task should ask for them once."""
+        return FrequentWords(**map_arrays(f"{self.folder}/frequent_words"))
+
+    def save_frequent_words(self, words: FrequentWords) -> None:
+        """Write what :meth:`frequent_words` is to give."""
+        save_arrays(f"{self.folder}/frequent_words", words._asdict())
+
     def save(self) -> None:
-        """Write the summary, which marks the model in the folder as complete."""
-        numbers = {name: getattr(self, name) for name in _NUMBERS}
-        content = io.BytesIO()
-        np.savez(content, spread=self.spread_backoffs, **numbers, **self.frequent._asdict())
-        with new_file(f"{self.folder}/{_SUMMARY}") as file:
-            file.write(content.getvalue())
+        """Write this description, which marks the model in the folder as complete."""
+        numbers = np.array([getattr(self, name) for name in _NUMBERS])
+        save_arrays(f"{self.folder}/model", {"numbers": numbers, "spread": self.spread_backoffs})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NgramModel":
         """The model that was trained into ``folder``."""
         folder = full_uri(spark, folder)
-        stored = np.load(io.BytesIO(map_file(f"{folder}/{_SUMMARY}")))
-        frequent = FrequentWords(*(stored[name] for name in FrequentWords._fields))
-        return cls(folder, *(int(stored[name]) for name in _NUMBERS), frequent, stored["spread"])
+        stored = map_arrays(f"{folder}/model")
+        return cls(folder, *stored["numbers"].tolist(), stored["spread"])

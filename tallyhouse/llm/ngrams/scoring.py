@@ -9,7 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.text import exact_column
@@ -24,7 +24,7 @@ from tallyhouse.llm.batches import (
 from tallyhouse.llm.ngrams.blocks import BLOCK, gather, pack, unpack
 from tallyhouse.llm.ngrams.model import CHUNK_BYTES, NgramModel
 from tallyhouse.llm.ngrams.trie import IMPOSSIBLE, PROBABILITIES, Trie, quantise
-from tallyhouse.llm.ngrams.vocabulary import FIRST_RARE_CODE, tokenize
+from tallyhouse.llm.ngrams.vocabulary import FIRST_RARE_CODE, FrequentWords, tokenize
 
 # A question's source is its chunk, and an answer's is its shard. A negative shard marks the block
 # that lists a chunk's texts, which is handed on unread.
@@ -45,47 +45,46 @@ def score_texts(
         ``key``; ``n_tokens``; ``n_known``, the tokens seen in training; ``base_score``, the log10
         probability under the model's unigram level alone; and ``score``, that under all levels.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     texts = docs.select(exact_column(key).cast("bigint"), text_or_empty(text)).toDF("id", "text")
     # In a fixed order, a task that is run again cuts the same chunks as the one that was lost.
     texts = texts.sortWithinPartitions("id", "text")
-    questions = map_batches(texts, partial(_ask, shared), _MESSAGE)
+    questions = map_batches(texts, partial(_ask, model), _MESSAGE)
     # Any task can open any shard, so Spark is free to split one that is asked too often.
     questions = questions.hint("rebalance", "destination").sortWithinPartitions("destination")
-    answers = map_batches(questions, partial(_answer, shared), _MESSAGE)
+    answers = map_batches(questions, partial(_answer, model), _MESSAGE)
     answers = answers.repartition("destination").sortWithinPartitions("destination", "source")
-    return map_batches(answers, partial(_total, shared), _SCORES).withColumnRenamed("id", key)
+    return map_batches(answers, partial(_total, model), _SCORES).withColumnRenamed("id", key)
 
 
-def _ask(shared: Broadcast, batches: Batches) -> Iterator[list]:
-    model = shared.value
+def _ask(model: NgramModel, batches: Batches) -> Iterator[list]:
+    frequent = model.frequent_words()
     chunks = (batch[part] for batch in batches for part in portions(batch["text"], CHUNK_BYTES))
     for number, chunk in enumerate(chunks, TaskContext.get().partitionId() << 32):
         tokens = tokenize(chunk["text"])
-        grams = model.frequent.grams(tokens, model.order)
+        grams = frequent.grams(tokens, model.order)
         order, shards = model.route(grams)
         gaps = np.diff(order, prepend=0)
         gaps[run_starts(shards)] = order[run_starts(shards)]
         questions = pack(shards, [gaps, *(column[order] for column in grams)])
         yield [*questions, [number] * len(questions[0])]
-        listing = _list_texts(model, chunk["id"], tokens.lengths, grams[0])
+        listing = _list_texts(model, frequent, chunk["id"], tokens.lengths, grams[0])
         yield [*pack(np.full(len(chunk), -1 - number), listing), [number]]
 
 
 def _list_texts(
-    model: NgramModel, ids: pa.Array, lengths: np.ndarray, codes: np.ndarray
+    model: NgramModel, words: FrequentWords, ids: pa.Array, lengths: np.ndarray, codes: np.ndarray
 ) -> list[np.ndarray]:
     """Each text's key and length, and the unigram figures of its frequent words."""
     is_frequent = codes < FIRST_RARE_CODE
-    counts = model.frequent.counts[codes * is_frequent]
+    counts = words.counts[codes * is_frequent]
     base = _per_text(np.log10(model.unigram_probability(counts)) * is_frequent, lengths)
     lacks_id = ids.is_null().to_numpy(zero_copy_only=False)
     known = _per_text(np.sign(counts), lengths)
     return [ids.fill_null(0).to_numpy(), lacks_id, lengths, known, base.view(np.int64)]
 
 
-def _answer(shared: Broadcast, batches: Batches) -> Iterator[list]:
-    model = shared.value
+def _answer(model: NgramModel, batches: Batches) -> Iterator[list]:
+    frequent = model.frequent_words()
     for shard, blocks in grouped(batches, "destination"):
         if shard < 0:
             for listing in blocks:
@@ -95,11 +94,13 @@ def _answer(shared: Broadcast, batches: Batches) -> Iterator[list]:
         for questions in gather(blocks, _QUESTIONS_AT_ONCE):
             gaps, *grams = unpack(questions)
             chunks = np.repeat(questions["source"].to_numpy(), questions["size"].to_numpy())
-            answers = pack(chunks, [gaps, *_look_up(model, trie, grams)])
+            answers = pack(chunks, [gaps, *_look_up(model, frequent, trie, grams)])
             yield [*answers, [shard] * len(answers[0])]
 
 
-def _look_up(model: NgramModel, trie: Trie, grams: list[np.ndarray]) -> list[np.ndarray]:
+def _look_up(
+    model: NgramModel, words: FrequentWords, trie: Trie, grams: list[np.ndarray]
+) -> list[np.ndarray]:
     """The trie's answers, with all that the frequent words settle already worked in.
 
     Only a rare first word has its count sent back, plus one. A frequent second word gets its
@@ -110,14 +111,13 @@ def _look_up(model: NgramModel, trie: Trie, grams: list[np.ndarray]) -> list[np.
     spread = np.flatnonzero(first < len(model.spread_backoffs))
     backoff[spread] = model.spread_backoffs[first[spread]]
     is_frequent = second < FIRST_RARE_CODE
-    unigram = model.unigram_probability(model.frequent.counts[second * is_frequent])
+    unigram = model.unigram_probability(words.counts[second * is_frequent])
     whole = quantise(PROBABILITIES[own] + PROBABILITIES[backoff] * unigram)
     backoff, own = np.where(is_frequent, IMPOSSIBLE, backoff), np.where(is_frequent, whole, own)
     return [(counts + 1) * (first >= FIRST_RARE_CODE), backoff, own, *longer]
 
 
-def _total(shared: Broadcast, batches: Batches) -> Iterator[tuple]:
-    model = shared.value
+def _total(model: NgramModel, batches: Batches) -> Iterator[tuple]:
     for _, blocks in grouped(batches, "destination"):
         blocks = pa.concat_batches(list(blocks))
         ids, lacks_id, lengths, known, base = unpack(blocks[:1])

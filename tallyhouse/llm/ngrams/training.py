@@ -5,7 +5,6 @@ from collections.abc import Iterator
 from dataclasses import replace
 
 import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,8 +45,8 @@ def train_ngram_model(
         order: The length of the longest n-grams, from 2.
         discount: What each n-gram gives up of its count for words unseen after its context.
         shard_tokens: Training tokens per trie. It bounds a task's memory and changes no score.
-        ranked_words: The most words that get a short code. It bounds what is broadcast, at 20
-            bytes a word.
+        ranked_words: The most words that get a short code. It bounds the one table that is
+            collected and that every task maps, at 20 bytes a word.
 
     Raises:
         FileExistsError: if ``folder`` holds anything.
@@ -65,13 +64,11 @@ def train_ngram_model(
         is_spread = frequent.counts[BOUNDARY + 1 :] > shard_tokens * _SPREAD_SHARE
         backoffs = np.ones(BOUNDARY + 1 + is_spread.sum())
         shards = max(1, math.ceil(tokens / shard_tokens))
-        model = NgramModel(
-            full_uri(spark, folder), order, shards, tokens, distinct, frequent, quantise(backoffs)
-        )
-        shared = spark.sparkContext.broadcast(model)
-        blocks = _relieve_crowded(keep(_partial_counts(texts, shared)), order, shard_tokens)
-        successors = _build_tries(blocks, shared, discount, shard_tokens).toArrow()
-        shared.unpersist()
+        uri = full_uri(spark, folder)
+        model = NgramModel(uri, order, shards, tokens, distinct, quantise(backoffs))
+        model.save_frequent_words(frequent)
+        blocks = _relieve_crowded(keep(_partial_counts(texts, model)), order, shard_tokens)
+        successors = _build_tries(blocks, model, discount, shard_tokens).toArrow()
 
     words = successors["word"].to_numpy()
     backoffs[words] = discount * successors["successors"].to_numpy() / frequent.counts[words]
@@ -121,13 +118,13 @@ def _summarise(counts: DataFrame, ranked_words: int) -> tuple[int, int, Frequent
     return int(uses @ sizes), int(sizes.sum()), frequent
 
 
-def _partial_counts(texts: DataFrame, shared: Broadcast) -> DataFrame:
+def _partial_counts(texts: DataFrame, model: NgramModel) -> DataFrame:
     """Each chunk's distinct n-grams with their counts, in a block for each shard."""
 
     def count(batches: Batches) -> Iterator[list]:
-        model = shared.value
+        frequent = model.frequent_words()
         for chunk in _chunks(batches):
-            grams = model.frequent.grams(chunk, model.order)
+            grams = frequent.grams(chunk, model.order)
             counted = count_grams(grams, np.ones(len(chunk.indices), np.int64))
             order, shards = model.route(counted)
             yield pack(shards, [column[order] for column in counted])
@@ -163,7 +160,7 @@ def _relieve_crowded(blocks: DataFrame, order: int, shard_tokens: int) -> DataFr
 
 
 def _build_tries(
-    blocks: DataFrame, shared: Broadcast, discount: float, shard_tokens: int
+    blocks: DataFrame, model: NgramModel, discount: float, shard_tokens: int
 ) -> DataFrame:
     """Write every shard's trie, and count the different successors of each spread word.
 
@@ -171,17 +168,15 @@ def _build_tries(
     """
 
     def build(batches: Batches) -> Iterator[tuple]:
-        model = shared.value
         spread = np.arange(len(model.spread_backoffs))
-        successors = np.zeros_like(spread)
+        counts, successors = model.frequent_words().counts[spread], np.zeros_like(spread)
         for shard, own in grouped(batches, "destination"):
-            grams = _merge(own, model.order, shard_tokens)
-            trie = Trie.build(grams, model.frequent.counts[spread], discount)
+            trie = Trie.build(_merge(own, model.order, shard_tokens), counts, discount)
             trie.save(model.shard_uri(shard))
             successors += trie.successor_counts(spread)
         yield spread[successors > 0], successors[successors > 0]
 
-    every_shard = blocks.sparkSession.range(shared.value.shards).toDF("destination")
+    every_shard = blocks.sparkSession.range(model.shards).toDF("destination")
     dealt = _by_destination(blocks.unionByName(every_shard, allowMissingColumns=True))
     built = map_batches(dealt, build, "word bigint, n bigint")
     return built.groupBy("word").agg(F.sum("n").alias("successors"))

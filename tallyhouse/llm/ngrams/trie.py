@@ -10,12 +10,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 
-from tallyhouse.llm.batches import list_array, run_starts
+from tallyhouse.llm.batches import run_starts
 from tallyhouse.llm.ngrams.elias_fano import EliasFano
 from tallyhouse.llm.ngrams.vocabulary import FIRST_RARE_CODE, NO_WORD, position_in
-from tallyhouse.llm.shared_files import map_file, new_file
+from tallyhouse.llm.shared_files import map_arrays, save_arrays
 
 # A probability p is stored as the byte nearest to 64 * sqrt(-log10(p)), so the steps are finest
 # where the mass is. The last byte stands for zero.
@@ -34,16 +33,24 @@ def count_grams(words: Sequence[np.ndarray], counts: np.ndarray) -> list[np.ndar
     """The distinct n-grams in the columns ``words``, sorted, followed by their summed counts."""
     keys = np.zeros(len(counts), np.int64)
     for column in words:
-        ranks, distinct = pd.factorize(column, sort=True)
-        if (int(keys.max(initial=0)) + 1) * len(distinct) >= 1 << 63:
-            keys = pd.factorize(keys, sort=True)[0]
-        keys = keys * len(distinct) + ranks
+        is_rare = column >= FIRST_RARE_CODE
+        digits = column * ~is_rare
+        digits[is_rare] = digits.max(initial=0) + 1 + _ranks(column[is_rare])
+        base = int(digits.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * base >= 1 << 63:
+            keys = _ranks(keys)
+        keys *= base
+        keys += digits
     order = np.argsort(keys)
     starts = run_starts(keys[order])
     firsts = order[starts]
     return [*(column[firsts] for column in words), np.add.reduceat(counts[order], starts)]
 
 
+def _ranks(values: np.ndarray) -> np.ndarray:
+    return np.unique(values, return_inverse=True)[1]
+
+
 class Trie:
     """N-grams with their probabilities under absolute discounting.
 
@@ -91,16 +98,13 @@ class Trie:
         return trie
 
     def save(self, uri: str) -> None:
-        """Write the levels as one uncompressed Arrow row, which can be mapped without a copy."""
-        row = pa.record_batch({name: list_array(a, [len(a)]) for name, a in self._arrays.items()})
-        with new_file(uri) as file, pa.ipc.new_file(file, row.schema) as writer:
-            writer.write(row)
+        """Write all levels into one file."""
+        save_arrays(uri, self._arrays)
 
     @classmethod
     def open(cls, uri: str) -> "Trie":
         """The saved trie at ``uri``. Its levels stay compressed, in the mapped file."""
-        row = pa.ipc.open_file(map_file(uri)).get_batch(0)
-        return cls({name: row[name].values.to_numpy() for name in row.schema.names})
+        return cls(map_arrays(uri))
 
     def successor_counts(self, codes: np.ndarray) -> np.ndarray:
         """How many different words follow each of the words ``codes`` in this shard."""
@@ -126,7 +130,7 @@ class Trie:
         for level in range(1, len(words)):
             backoff, own = np.full(size, CERTAIN, np.uint8), np.full(size, IMPOSSIBLE, np.uint8)
             backoff[rows] = self._arrays[f"backoff{level}"][nodes][place]
-            steps, place = np.unique(place << 32 | self._ids(words[level][rows]), False, True)
+            rows, place, steps = _in_order(rows, place << 32 | self._ids(words[level][rows]))
             children = self._successors(level, nodes, steps >> 32, steps & 0xFFFFFFFF)
             rows, place, nodes = _found(rows, place, children)
             own[rows] = self._arrays[f"own{level}"][nodes][place]
@@ -165,6 +169,14 @@ class Trie:
         return EliasFano(*(self._arrays[f"{name}.{part}"] for part in EliasFano._fields))
 
 
+def _in_order(rows: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``rows`` sorted by their ``steps``, the place of each among the distinct steps, and those."""
+    order = np.argsort(steps)
+    steps = steps[order]
+    is_new = np.diff(steps, prepend=-1) > 0
+    return rows[order], np.cumsum(is_new) - 1, steps[is_new]
+
+
 def _found(rows: np.ndarray, place: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
     """Drop the ``nodes`` that are -1, and the ``rows`` whose ``place`` is among them."""
     exists = nodes >= 0

@@ -2,9 +2,10 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 
@@ -20,12 +21,21 @@ def open_ranges(uri: str) -> pa.NativeFile:
     return file_system.open_input_file(path)
 
 
-def map_file(uri: str) -> pa.Buffer:
-    """The content of a file: memory-mapped if its storage is mounted, and fetched otherwise."""
+def save_arrays(uri: str, arrays: Mapping[str, np.ndarray]) -> None:
+    """Write flat ``arrays`` as one uncompressed Arrow row, which can be mapped without a copy."""
+    lists = {name: pa.ListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()}
+    row = pa.record_batch(lists)
+    with new_file(uri) as file, pa.ipc.new_file(file, row.schema) as writer:
+        writer.write(row)
+
+
+def map_arrays(uri: str) -> dict[str, np.ndarray]:
+    """The saved arrays: memory-mapped if their storage is mounted, and fetched otherwise."""
     file_system, path = _resolve(uri)
     is_mounted = isinstance(file_system, LocalFileSystem)
     with pa.memory_map(path) if is_mounted else file_system.open_input_file(path) as file:
-        return file.read_buffer()
+        row = pa.ipc.open_file(file.read_buffer()).get_batch(0)
+    return {name: row[name].values.to_numpy() for name in row.schema.names}
 
 
 @contextmanager
