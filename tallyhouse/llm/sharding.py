@@ -7,7 +7,7 @@ may go. Documents without links come last, and fill every shard up to the same l
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -75,7 +75,8 @@ def balanced_shards(
         loads = _loads(placed, shards)
         enough = tolerance * edges.count() / 2
         for sweep in range(max_sweeps):
-            moves = keep(_independent(keep(_wishes(placed, edges, loads, sweep)), edges))
+            has_room = [load < even + margin / 2 for load in loads]
+            moves = keep(_independent(keep(_wishes(placed, edges, has_room, sweep)), edges))
             quotas, loads, gain = _settle_quotas(moves, loads, even - margin, even + margin)
             if gain:
                 placed = keep(_move(placed, moves, quotas, shards))
@@ -102,7 +103,7 @@ def _nodes(sizes: DataFrame, edges: DataFrame) -> DataFrame:
     return summed.dropna().join(linked, "id", "left").fillna({"is_linked": False})
 
 
-def _constants(values: Sequence[float], kind: str) -> Column:
+def _constants(values: Iterable[float], kind: str) -> Column:
     """An array that is folded into one literal, without a call to the JVM for each value."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
 
@@ -146,32 +147,28 @@ def _room_up_to_level(loads: Sequence[int], amount: int) -> list[float]:
     return [max(level - load, 0.0) for load in loads]
 
 
-def _wishes(placed: DataFrame, edges: DataFrame, loads: Sequence[int], sweep: int) -> DataFrame:
+def _wishes(placed: DataFrame, edges: DataFrame, has_room: Sequence[bool], sweep: int) -> DataFrame:
     """The nodes that have more neighbours in a ``target`` shard than in their own, by ``gain``.
 
-    Each belongs to a ``lot`` of its pair of shards. Lots with low numbers gain the most.
+    Each belongs to a ``lot`` of its pair of shards. Lots with low numbers gain the most. Shards
+    with room are preferred, and otherwise chance decides, so that no single shard draws a crowd.
     """
     around = lookup(edges, placed.select("id", "shard").toDF("neighbour", "target"), ["neighbour"])
-    emptiness = -_constants(loads, "bigint")[F.col("target")]
-    option = F.struct("count", emptiness.alias("emptiness"), "target")
+    room = _constants(has_room, "boolean")[F.col("target")]
+    luck = F.xxhash64("id", "target", F.lit(sweep))
+    option = F.struct("count", F.struct(room, luck.alias("luck"), "id").alias("priority"), "target")
     counted = around.dropna().groupBy("id", "target").count()
     options = counted.groupBy("id").agg(F.collect_list(option).alias("options"))
 
     best = F.array_max("options")
     at_home = F.get(F.filter("options", lambda each: each["target"] == F.col("shard")), 0)
     gain = best["count"] - F.coalesce(at_home["count"], F.lit(0))
-    luck = F.xxhash64("id", F.lit(sweep))
+    draw = F.pmod(best["priority"]["luck"], _LOTS_PER_GAIN)
     level = F.greatest(_GAIN_LEVELS - 1 - F.floor(F.log2(gain)), F.lit(0))
-    coarseness = -(-_GAIN_LEVELS * _LOTS_PER_GAIN * len(loads) ** 2 // _MOST_LOTS)
-    lot = F.floor((level * _LOTS_PER_GAIN + F.pmod(luck, _LOTS_PER_GAIN)) / coarseness)
-    wishes = placed.join(options, "id").withColumns(
-        {
-            "target": best["target"],
-            "gain": gain,
-            "lot": lot,
-            "priority": F.struct(best["emptiness"].alias("emptiness"), luck.alias("luck"), "id"),
-        }
-    )
+    coarseness = -(-_GAIN_LEVELS * _LOTS_PER_GAIN * len(has_room) ** 2 // _MOST_LOTS)
+    lot = F.floor((level * _LOTS_PER_GAIN + draw) / coarseness)
+    wish = {"target": best["target"], "priority": best["priority"], "gain": gain, "lot": lot}
+    wishes = placed.join(options, "id").withColumns(wish)
     return wishes.where(F.col("gain") > 0).drop("options")
 
 
