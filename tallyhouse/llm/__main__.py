@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from tallyhouse.llm import queries
 from tallyhouse.runtime.session import build_session
 
-_QUERIES = (
+QUERIES = (
     queries.language_model_scores,
     queries.secret_spans,
     queries.simhash_components,
@@ -24,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the query that ``arguments``, or else the process's arguments, name."""
     parser = argparse.ArgumentParser(prog="python -m tallyhouse.llm", description=__doc__)
     commands = parser.add_subparsers(metavar="QUERY", required=True)
-    for query in _QUERIES:
+    for query in QUERIES:
         command = commands.add_parser(query.__name__, help=query.__doc__)
         command.add_argument("--data", required=True, help="a folder of <table>.parquet")
         command.add_argument("--output", required=True, help="a new Parquet table")

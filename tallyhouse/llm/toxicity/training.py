@@ -22,7 +22,6 @@ from tallyhouse.llm.toxicity.model import ToxicityModel, logistic, text_evidence
 from tallyhouse.llm.toxicity.words import split_words
 from tallyhouse.runtime.scratch import Keep, short_lived_tables
 
-_LONGEST_TRAINING_WORD = 40
 _STEM_LENGTHS = range(3, 9)
 # How much of the way from the share of toxic texts up to certainty a witness must take.
 _LEAST_PURITY = 0.6
@@ -86,16 +85,13 @@ def _bags(sample: DataFrame) -> DataFrame:
     def shingle(word: Column, at: Column) -> Column:
         return F.xxhash64(word, F.get("words", at + 1), F.get("words", at + 2))
 
-    def is_fit(word: Column) -> Column:
-        return F.length(word).between(1, _LONGEST_TRAINING_WORD)
-
     worded = sample.withColumn("words", map_values(F.col("text"), split, "array<string>"))
     bags = worded.withColumns(
         {
             "bag": F.xxhash64("text"),
             "lowest": F.array_min(F.transform("words", shingle)),
             "highest": F.array_max(F.transform("words", shingle)),
-            "words": F.filter(F.array_distinct("words"), is_fit),
+            "words": F.array_remove(F.array_distinct("words"), ""),
         }
     )
     for signature in ("lowest", "highest"):

@@ -9,12 +9,15 @@ import pyarrow.compute as pc
 _MAY_BE_SPACED = r" \pL \pL \pL"
 _SPACED_OUT = re.compile(r"\b[^\W\d_](?: [^\W\d_]){3,}\b")
 _PADDING = r"[^\pL\pN\pM]+"
+_LONGEST_WORD = 40
+_LONG_STRETCH = rf"[^\x20\x09-\x0D]{{{_LONGEST_WORD}}}"
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
     """The words that occur in ``texts``, and each text as a list of positions among them.
 
-    Punctuation within a word is dropped, and spaced-out letters are joined. Null has no words.
+    Punctuation within a word is dropped, and spaced-out letters are joined. A long stretch without
+    spaces is cut into several words, all of which count. Null has no words.
     """
     texts = texts.fill_null("")
     is_spaced = pc.match_substring_regex(texts, _MAY_BE_SPACED)
@@ -24,6 +27,8 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
     ]
     texts = pc.replace_with_mask(texts, is_spaced, pa.array(joined, texts.type))
     split = pc.ascii_split_whitespace(texts)
+    if pc.any(pc.greater(pc.binary_length(split.values), _LONGEST_WORD)).as_py():
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, _LONG_STRETCH, r"\0 "))
     encoded = split.values.dictionary_encode()
     words = pc.utf8_lower(encoded.dictionary)
     is_padded = pc.invert(pc.utf8_is_alnum(words))

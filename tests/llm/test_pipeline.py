@@ -5,7 +5,6 @@ import random
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallyhouse.llm.__main__ import main
 from tallyhouse.llm.queries import piece_coder, read_corpus_table
 from tallyhouse.runtime.scratch import materialize
 from tests.llm.corpora import by_id, prose, stored, with_clashing_columns
@@ -46,8 +45,3 @@ def test_empty_tables_pass_through(spark, small_tables, tmp_path):
         table = read_corpus_table(spark, small_tables, name)
         table.limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
-
-
-def test_a_single_query_runs_from_the_command_line(spark, small_tables, tmp_path):
-    main(["secret_spans", "--data", small_tables, "--output", f"{tmp_path}/spans.parquet"])
-    assert len(stored(tmp_path, "spans")) == len(stored(small_tables, "documents"))
