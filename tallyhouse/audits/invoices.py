@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.algorithms.frames import computed_once, stack
-from tallyhouse.algorithms.skew import lookup
+from tallyhouse.algorithms.skew import hot_keys, lookup
 from tallyhouse.config import DEFAULT_ACCOUNTS, Accounts
 from tallyhouse.functions.invoice_numbers import is_well_formed, sequence_of, series_of
 from tallyhouse.functions.numbers import money
@@ -60,7 +60,7 @@ def invoice_number_faults(invoices: DataFrame) -> DataFrame:
         .when(series_of(number) != F.year("invoice_date"), "wrong_year")
     )
     return (
-        lookup(invoices, repeated, ["invoice_number"])
+        lookup(invoices, repeated, ["invoice_number"], salted=hot_keys(invoices, number))
         .select("invoice_id", number, "invoice_date", fault.alias("fault"), uses.alias("uses"))
         .dropna(subset="fault")
     )

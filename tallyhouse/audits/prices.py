@@ -1,33 +1,29 @@
 """Purchases that weren't charged at the list price, to which invoices refer the payer."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.algorithms.skew import hot_keys, lookup
 from tallyhouse.functions.numbers import money
 from tallyhouse.schemas import PAYER
 
 
-def _price_periods(price_list: DataFrame) -> DataFrame:
-    """Each product's prices as periods that don't overlap. On one day, the highest entry wins."""
-    entries = price_list.groupBy(F.col("product").alias("listed"), "valid_from").agg(
-        F.max("unit_price").alias("list_price")
-    )
-    next_entry = F.lead("valid_from").over(Window.partitionBy("listed").orderBy("valid_from"))
-    return entries.withColumn("valid_before", next_entry)
+def _price_histories(price_list: DataFrame) -> DataFrame:
+    """Each product's ``prices``, at most one a day. On one day, the highest entry wins."""
+    entries = price_list.groupBy("product", "valid_from").agg(F.max("unit_price").alias("listed"))
+    prices = F.collect_list(F.struct("valid_from", "listed"))
+    return entries.groupBy("product").agg(prices.alias("prices"))
 
 
 def price_list_deviations(purchases: DataFrame, price_list: DataFrame) -> DataFrame:
     """The valid ``purchases`` that are unlisted, or above or below the price of their day.
 
-    The as-of lookup is a join to periods, so the purchases of a product are never sorted.
+    Each purchase picks from its product's prices, so purchases are never sorted, and those of a
+    popular product can be salted.
     """
-    day = F.col("purchase_date")
-    # Null-safe, as in lookup(), so that a popular product is split if the list can't be broadcast.
-    applies = (
-        F.col("product").eqNullSafe(F.col("listed"))
-        & (day >= F.col("valid_from"))
-        & (F.isnull("valid_before") | (day < F.col("valid_before")))
-    )
+    popular = hot_keys(purchases, "product")
+    known = lookup(purchases, _price_histories(price_list), ["product"], salted=popular)
+    in_force = F.filter("prices", lambda price: price["valid_from"] <= F.col("purchase_date"))
     difference = money(F.col("price") - F.col("quantity") * F.col("list_price"))
     finding = (
         F.when(F.isnull("list_price"), "unlisted")
@@ -35,7 +31,7 @@ def price_list_deviations(purchases: DataFrame, price_list: DataFrame) -> DataFr
         .otherwise("below")
     )
     return (
-        purchases.join(_price_periods(price_list), applies, "left")
+        known.withColumn("list_price", F.array_max(in_force)["listed"])
         .withColumn("difference", difference)
         .where(~F.col("difference").eqNullSafe(0))
         .select(

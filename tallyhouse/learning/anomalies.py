@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.algorithms.frames import computed_once
-from tallyhouse.algorithms.skew import hot_keys, lookup
+from tallyhouse.algorithms.skew import counted_hot_keys, hot_keys, lookup
 from tallyhouse.learning.segments import TIMES_OF_DAY, time_of_day
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.session import side_by_side
@@ -43,15 +43,18 @@ def flag_unusual_purchases(purchases: DataFrame, tally_day: date) -> DataFrame:
     """
     features = _features(materialize(purchases.select(*_SHOWN, "is_open")), tally_day)
     usual_price = F.percentile_approx("unit_price", 0.5, 1_000).alias("usual_price")
+    sales = F.count("*").alias("sales")
     records, products = side_by_side(
         purchases.sparkSession,
         lambda: materialize(_payer_records(features)),
-        lambda: materialize(features.groupBy("product").agg(usual_price)),
+        lambda: materialize(features.groupBy("product").agg(usual_price, sales)),
     )
     still_open = features.where("is_open")
     compared = lookup(still_open, records, _RECORD, salted=hot_keys(still_open, *_RECORD))
     checks = _checks()
-    judged = computed_once(lookup(compared, products, ["product"]).withColumns(checks), *checks)
+    popular = counted_hot_keys(products, "sales", "product")
+    priced = lookup(compared, products, ["product"], salted=popular)
+    judged = computed_once(priced.withColumns(checks), *checks)
 
     worst = F.greatest(*checks)
     reasons = F.concat_ws(", ", *(F.when(F.col(name) >= 1, name) for name in checks))

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.algorithms.skew import lookup
+from tallyhouse.algorithms.skew import counted_hot_keys, lookup
 from tallyhouse.operators.filters import filter_sold, is_unpaid
 from tallyhouse.operators.purchases import valid_purchases
 from tallyhouse.runtime.scratch import checkpoint, materialize
@@ -34,7 +34,9 @@ class PaymentModel:
     def predict(self, purchases: DataFrame) -> DataFrame:
         """Add to each typed purchase the ``probability`` that it stays unpaid."""
         prior = F.lit(list(self.hourly_shares))[F.hour("purchase_time")]
-        known = lookup(purchases, self.records, PAYER).fillna(0, ["bought", "left_unpaid"])
+        shared_tabs = counted_hot_keys(self.records, "bought", *PAYER)
+        known = lookup(purchases, self.records, PAYER, salted=shared_tabs)
+        known = known.fillna(0, ["bought", "left_unpaid"])
         share = (F.col("left_unpaid") + self.prior_weight * prior) / (
             F.col("bought") + self.prior_weight
         )

@@ -50,6 +50,27 @@ def test_the_matcher_ranks_later_verdicts_without_seeing_them(spark, medium_tabl
     )
 
 
+def test_the_matcher_holds_up_when_a_third_of_each_table_repeats_one_row(spark, medium_tables):
+    def swollen(rows, copied):
+        copies = F.explode(F.sequence(F.lit(1), F.lit(rows.count() // 2))).alias("copy")
+        return rows.withColumn("copy", F.lit(0)).union(copied.limit(1).select("*", copies))
+
+    def renumbered(rows, key):
+        return rows.withColumn(key, F.col(key) + F.col("copy") * 10**10).drop("copy")
+
+    club, july = Club(spark, medium_tables), date(2024, 7, 1)
+    earlier = club.match_reviews.where(F.col("reviewed_at") < july).dropna()
+    wrong = earlier.withColumn("same_person", ~F.col("same_person"))
+    scored = matching.score_later_reviews(
+        renumbered(swollen(club.match_reviews, wrong), "review_id"),
+        swollen(club.roster, club.roster).drop("copy"),
+        renumbered(swollen(club.contacts, club.contacts), "contact_id"),
+        july,
+    )
+    decided = scored.toPandas().dropna()
+    assert area_under_curve(decided.same_person, decided.score) >= 0.9
+
+
 def test_the_matcher_scores_even_without_earlier_verdicts(spark):
     august = datetime(2024, 8, 1)
     reviews = [(1, august, "Anna", "Adler", 1, None), (2, august, None, None, 99, True)]
