@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import exact_column, or_null
-from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.scratch import checkpoint
 from tallyhouse.schemas import mandatory_headers, require_columns
 
 ENCODING = "ISO-8859-1"
@@ -65,7 +65,7 @@ def _read_records(spark: SparkSession, location: str, header: StructType) -> Dat
         return records.withColumn(_PLACE, F.monotonically_increasing_id())
 
     trimmed = read(ignoreTrailingWhiteSpace=True, enforceSchema=False)
-    quoted = materialize(trimmed.where(last.endswith("\r")).select(_PLACE, last.alias(_QUOTED)))
+    quoted = checkpoint(trimmed.where(last.endswith("\r")).select(_PLACE, last.alias(_QUOTED)))
     records, value = read(), F.regexp_replace(last, r"\r\z", "")
     if not quoted.isEmpty():
         records, value = records.join(quoted, _PLACE, "left"), F.coalesce(_QUOTED, value)
