@@ -20,7 +20,7 @@ Batches = Iterable[pa.RecordBatch]
 
 _PORTION_BYTES = 2_000_000
 # The C allocator's parameters M_TRIM_THRESHOLD and M_MMAP_THRESHOLD, in bytes.
-_ALLOCATOR_SETTINGS = {-1: 128 << 20, -3: 32 << 20}
+_ALLOCATOR_SETTINGS = {-1: 64 << 20, -3: 32 << 20}
 
 
 def text_or_empty(name: str) -> Column:
@@ -36,7 +36,7 @@ def map_batches(
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        _reuse_freed_memory()
+        _tidy_memory()
         for columns in work(batches):
             if len(columns) and len(columns[0]):
                 yield pa.record_batch(list(map(_as_array, columns, fields.types)), schema=fields)
@@ -50,18 +50,19 @@ def map_values(column: Column, work: Callable[[pa.Array], Sequence], result_type
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def run(values: pa.Array) -> pa.Array:
-        _reuse_freed_memory()
+        _tidy_memory()
         results = [_as_array(work(values[part]), arrow_type) for part in portions(values)]
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
     return F.arrow_udf(run, result_type)(column)
 
 
-def _reuse_freed_memory() -> None:
-    """Let a worker keep the memory of its temporary arrays for the next ones.
+def _tidy_memory() -> None:
+    """Give back the memory of earlier batches, but keep that of temporary arrays for reuse.
 
-    By default each goes back to the system, and faulting it in again takes a third of the time.
+    By default each array goes back to the system, and faulting it in takes a third of the time.
     """
+    pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (configure := getattr(ctypes.CDLL(None), "mallopt", None)):
         for parameter, value in _ALLOCATOR_SETTINGS.items():
             configure(parameter, value)

@@ -24,6 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallyhouse.llm.batches import portions
+from tallyhouse.llm.pieces.arc_table import ArcTable
 from tallyhouse.llm.pieces.model_file import SPACE, Kind, PieceModel, byte_of
 from tallyhouse.llm.pieces.normaliser import Normaliser
 
@@ -40,7 +41,7 @@ _SYMBOL_BITS = 24
 _SYMBOL = (1 << _SYMBOL_BITS) - 1
 
 
-class _Segmenter(dict):
+class _Segmenter:
     """Lexicon and grammar as one deterministic machine, whose arcs are made when first asked for.
 
     An arc's label is the piece that the best path to its character ends with: the piece's id, or
@@ -58,6 +59,7 @@ class _Segmenter(dict):
         self._lengths = np.array([*(len(piece.text) for piece in model.pieces), 1])
         # If no piece reaches across the start of a word, all paths meet there.
         self.restarts_at_words = not any(" " in text.lstrip(" ") for text in self._ids)
+        self._arcs = ArcTable(self._expand)
         self._forget()
 
     def _forget(self) -> None:
@@ -65,11 +67,11 @@ class _Segmenter(dict):
         # its weight.
         self._states = [("", "", 0.0)]
         self._numbers = {self._states[0]: 0}
-        self.clear()
+        self._arcs.clear()
 
     def shortest_paths(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The labels along the best path of all ``words``, and where each word's labels begin."""
-        if len(self) > _MOST_ARCS:
+        if len(self._arcs) > _MOST_ARCS:
             self._forget()
         symbols = np.frombuffer("".join(words.to_numpy(False)).encode("utf-32-le"), "<u4")
         bounds = np.append(0, np.cumsum(pc.utf8_length(words).to_numpy()))
@@ -85,7 +87,7 @@ class _Segmenter(dict):
         """At each character, the piece of the best path that ends there, or -1."""
         arc, best = 0, []
         for symbol in symbols:
-            arc = self[arc & ~_SYMBOL | symbol]
+            arc = self._arcs.get(arc & ~_SYMBOL | symbol)
             best.append(arc & _SYMBOL)
         labels, at = [-1] * len(best), len(best) - 1
         lengths = self._lengths.take(best, mode="clip").tolist()
@@ -96,12 +98,11 @@ class _Segmenter(dict):
     def _walk_in_step(
         self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray
     ) -> np.ndarray:
-        """:meth:`_walk` for many words at once, looking each different arc of a step up once."""
+        """:meth:`_walk` for many words at once, one character of each at a time."""
         best, labels = np.empty(len(symbols), np.int64), np.full(len(symbols), -1)
         at, limits, arcs = starts, ends, np.zeros_like(starts)
         while len(at):
-            which, keys = pd.factorize(arcs & ~_SYMBOL | symbols[at])
-            arcs = np.fromiter(map(self.__getitem__, keys.tolist()), np.int64, len(keys))[which]
+            arcs = self._arcs.get_all(arcs & ~_SYMBOL | symbols[at])
             best[at] = arcs & _SYMBOL
             rest = np.flatnonzero(at + 1 < limits)
             at, limits, arcs = at[rest] + 1, limits[rest], arcs[rest]
@@ -112,7 +113,7 @@ class _Segmenter(dict):
             at, limits = at[at >= limits], limits[at >= limits]
         return labels
 
-    def __missing__(self, key: int) -> int:
+    def _expand(self, key: int) -> int:
         """Advance every open path, and open a new one after the cheapest that ends a piece."""
         state, character = self._states[key >> _SYMBOL_BITS], chr(key & _SYMBOL)
         paths, best, piece = [], math.inf, None
@@ -131,8 +132,7 @@ class _Segmenter(dict):
         if number == len(self._states):
             self._states.append(following)
         label = self._ids.get(piece, self._first_fallback + ord(character))
-        self[key] = number << _SYMBOL_BITS | label
-        return self[key]
+        return number << _SYMBOL_BITS | label
 
     def _weight(self, previous: str, piece: str) -> float:
         if self._merges_pairs:
