@@ -18,6 +18,8 @@ from tallyhouse.algorithms.skew import lookup
 from tallyhouse.runtime.scratch import materialize
 
 _ARROW_BATCHES_AT_ONCE = 200
+# The more edges a task sees together, the longer the chains that it can shortcut in one pass.
+_EDGES_PER_TASK = 250_000
 
 
 def connected_components(rows: DataFrame, node: str, links: str, name: str) -> DataFrame:
@@ -36,9 +38,11 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     The edges join ``node`` and ``parent`` in either direction. The lowest nodes get no row.
     """
-    edges = _settle(edges)
+    edges = materialize(edges.select("node", "parent").where(F.col("node") != F.col("parent")))
+    tasks = edges.count() // _EDGES_PER_TASK + 1
+    edges = _settle(edges, tasks)
     while not _is_star_forest(edges):
-        edges = _settle(_small_star(_large_star(edges)))
+        edges = _settle(_small_star(_large_star(edges)), tasks)
     return edges
 
 
@@ -66,7 +70,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return uses.where((F.col("first_end") == 0) & (F.col("edges") > 1)).isEmpty()
 
 
-def _settle(edges: DataFrame) -> DataFrame:
+def _settle(edges: DataFrame, tasks: int) -> DataFrame:
     """Drop loops and repeats, shortcut the chains within each partition, and cut the lineage.
 
     A checkpoint would hand on Spark's size estimate, which every join squares. After a dozen
@@ -86,4 +90,4 @@ def _settle(edges: DataFrame) -> DataFrame:
             yield pd.DataFrame({"node": ids[is_child], "parent": ids[root][is_child]})
 
     distinct = edges.select("node", "parent").where(F.col("node") != F.col("parent")).distinct()
-    return materialize(distinct.mapInPandas(shortcut, "node bigint, parent bigint"))
+    return materialize(distinct.coalesce(tasks).mapInPandas(shortcut, "node bigint, parent bigint"))

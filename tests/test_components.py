@@ -13,6 +13,11 @@ from tests.builders import frame
 from tests.compare import assert_same_rows, run_sql
 
 
+@pytest.fixture(autouse=True)
+def many_tasks(monkeypatch):
+    monkeypatch.setattr("tallyhouse.algorithms.components._EDGES_PER_TASK", 20)
+
+
 @pytest.mark.parametrize("one_partition", ["true", "false"])
 def test_a_long_chain_a_hub_and_loners(spark, configure, one_partition):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": one_partition})
