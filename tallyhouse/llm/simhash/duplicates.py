@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.algorithms.components import component_roots
-from tallyhouse.algorithms.skew import hot_keys, lookup, spread
+from tallyhouse.algorithms.skew import hot_keys, lookup
 from tallyhouse.functions.text import exact_column
 from tallyhouse.llm.batches import text_or_empty
 from tallyhouse.llm.simhash.fingerprints import simhash
@@ -35,7 +35,7 @@ def near_duplicate_groups(
     prints = materialize(identified.toDF("id", "fingerprint"))
     classes = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
     with short_lived_shuffles(docs.sparkSession):
-        links = link_fingerprints(spread(classes, "fingerprint"), max_distance)
+        links = link_fingerprints(classes, max_distance)
         roots = component_roots(links.toDF("node", "parent")).toDF("fingerprint", "root")
 
     rooted = classes.join(roots, "fingerprint", "left")

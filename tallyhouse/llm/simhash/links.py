@@ -30,7 +30,7 @@ def link_fingerprints(
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the keys guarantee distances from 0 to {MAX_DISTANCE}")
-    buckets = _keyed(fingerprints)
+    buckets = _keyed(spread(fingerprints, "fingerprint"))
     crowded = materialize(_crowded_keys(fingerprints, tile_side))
     if not crowded.isEmpty():
         buckets = _tiled(buckets, crowded)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.algorithms.skew import lookup, spread
+from tallyhouse.algorithms.skew import lookup
 from tallyhouse.functions.text import exact_column
 from tallyhouse.llm.batches import list_array, map_values, text_or_empty
 from tallyhouse.llm.toxicity.kernel import CLEAN, WordSvm
@@ -22,6 +22,7 @@ from tallyhouse.llm.toxicity.model import ToxicityModel, logistic, text_evidence
 from tallyhouse.llm.toxicity.words import split_words
 from tallyhouse.runtime.scratch import Keep, short_lived_tables
 
+_TEXTS_PER_TASK = 500
 _STEM_LENGTHS = range(3, 9)
 # How much of the way from the share of toxic texts up to certainty a witness must take.
 _LEAST_PURITY = 0.6
@@ -59,11 +60,14 @@ def train_toxicity_model(
     # The first test needs no label, so Spark applies it before any join that supplies them.
     sampled = rows.where(luck < rates.max()).where(luck < F.lit(rates.tolist())[F.col("toxic")])
 
+    # The sample is bounded, so its work doesn't get the many tasks that the corpus would.
+    tasks = math.ceil(2 * texts_per_class / _TEXTS_PER_TASK)
     with short_lived_tables(labelled.sparkSession) as keep:
-        bags = keep(_bags(spread(sampled.distinct(), "text")))
-        toxic = _collect(_witnesses(bags, keep).orderBy(F.desc("texts"), "word"), words_per_class)
+        bags = keep(_bags(sampled, tasks))
+        witnesses = _witnesses(bags, tasks, keep).orderBy(F.desc("texts"), "word")
+        toxic = _collect(witnesses, words_per_class)
         clean_uses = bags.where(F.col("toxic") == 0).select(F.explode("words").alias("word"))
-        clean = keep(spread(clean_uses.distinct(), "word"))
+        clean = keep(clean_uses.distinct().coalesce(tasks))
         svm = _fit_words(toxic, clean, words_per_class, landmarks, cost)
         return ToxicityModel(svm, _calibrate(svm, bags, rates))
 
@@ -72,7 +76,7 @@ def _collect(words: DataFrame, most: int) -> list[str]:
     return [row.word for row in words.select("word").take(most)]
 
 
-def _bags(sample: DataFrame) -> DataFrame:
+def _bags(sample: DataFrame, tasks: int) -> DataFrame:
     """Add each text's different ``words``, and keep one text of those that share a MinHash.
 
     Otherwise the near copies of one toxic text would make every word in it look toxic.
@@ -85,7 +89,8 @@ def _bags(sample: DataFrame) -> DataFrame:
     def shingle(word: Column, at: Column) -> Column:
         return F.xxhash64(word, F.get("words", at + 1), F.get("words", at + 2))
 
-    worded = sample.withColumn("words", map_values(F.col("text"), split, "array<string>"))
+    distinct = sample.distinct().coalesce(tasks)
+    worded = distinct.withColumn("words", map_values(F.col("text"), split, "array<string>"))
     bags = worded.withColumns(
         {
             "bag": F.xxhash64("text"),
@@ -96,8 +101,9 @@ def _bags(sample: DataFrame) -> DataFrame:
     )
     for signature in ("lowest", "highest"):
         place = F.row_number().over(Window.partitionBy("toxic", signature).orderBy("bag"))
-        bags = bags.withColumn("place", place).where(F.col("place") == 1).drop("place", signature)
-    return spread(bags, "bag")
+        firsts = bags.withColumn("place", place).where(F.col("place") == 1)
+        bags = firsts.drop("place", signature).coalesce(tasks)
+    return bags
 
 
 def _stems(word: Column) -> Column:
@@ -106,7 +112,7 @@ def _stems(word: Column) -> Column:
     return F.array(whole, *(F.left(whole, F.lit(length)) for length in _STEM_LENGTHS))
 
 
-def _witnesses(bags: DataFrame, keep: Keep) -> DataFrame:
+def _witnesses(bags: DataFrame, tasks: int, keep: Keep) -> DataFrame:
     """The words that explain the toxic labels, with the number of ``texts`` that each explains.
 
     A stem's evidence is the log-likelihood ratio of its share of toxic texts against that of all
@@ -124,7 +130,7 @@ def _witnesses(bags: DataFrame, keep: Keep) -> DataFrame:
 
     share = F.col("share")
     evidence = F.col("texts") * (divergence(share, base) + divergence(1 - share, 1 - base))
-    pure = keep(counts.where(share >= base + _LEAST_PURITY * (1 - base)))
+    pure = keep(counts.where(share >= base + _LEAST_PURITY * (1 - base)).coalesce(tasks))
 
     uses = bags.where(F.col("toxic") == 1).select("bag", F.explode("words").alias("word"))
     beyond_chance = math.log(max(uses.count(), 1))
@@ -138,8 +144,8 @@ def _witnesses(bags: DataFrame, keep: Keep) -> DataFrame:
         F.least(F.max("evidence"), F.lit(beyond_chance)).alias("bar"),
     )
     chosen = F.filter("suspects", lambda suspect: suspect["evidence"] >= F.col("bar"))["word"]
-    witnesses = suspects.select(F.explode(F.array_distinct(chosen)).alias("word"))
-    return witnesses.groupBy("word").agg(F.count("*").alias("texts"))
+    witnesses = suspects.coalesce(tasks).select(F.explode(F.array_distinct(chosen)).alias("word"))
+    return witnesses.groupBy("word").agg(F.count("*").alias("texts")).coalesce(tasks)
 
 
 def _fit_words(
