@@ -78,7 +78,7 @@ def mine_rules(
     min_support: float = 0.002,
     min_urls: int = 5,
     min_confidence: float = 0.9,
-    tokens_per_url: int = 10,
+    tokens_per_url: int = 12,
 ) -> DataFrame:
     """Rules from ``tokens`` to a ``verdict``, with their ``confidence`` and ``support``.
 

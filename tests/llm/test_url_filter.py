@@ -88,7 +88,8 @@ def test_only_the_combination_of_two_tokens_blocks_an_unlisted_site(spark):
 def test_a_very_common_url_with_many_tokens_does_not_explode(spark):
     url = "http://bad/" + "/".join(f"t{at}" for at in range(80))
     labelled = split_urls(pages(spark, [url] * 300), "page_id", "url")
-    assert 0 < mine_rules(labelled.withColumn("verdict", F.lit(BLOCK))).count() <= 10
+    rules = mine_rules(labelled.withColumn("verdict", F.lit(BLOCK)))
+    assert [len(rule.tokens) for rule in rules.collect()] == [1] * 12
 
 
 @pytest.mark.parametrize("is_empty", [False, True])
