@@ -15,7 +15,7 @@ from tallyhouse.algorithms.skew import counted_hot_keys, hot_keys, is_small, loo
 from tallyhouse.functions.numbers import comparable_text
 from tallyhouse.functions.text import exact_column, fingerprint
 from tallyhouse.operators.filters import filter_unpaid
-from tallyhouse.schemas import PAYER, UNPAID, require_columns
+from tallyhouse.schemas import PAYER, require_columns
 
 ROW_KEY = "_row_key"
 
@@ -99,9 +99,7 @@ def mark_billed(export: DataFrame, ledger: DataFrame) -> DataFrame:
     require_columns(ledger.columns, export.columns, "the ledger")
     key = row_key(*export.columns)
     billed = distinct_keys(filter_unpaid(ledger), key).withColumn("in_ledger", F.lit(True))
-    unpaid = join_on_key(filter_unpaid(export), billed, key, "left")
-    others = export.where(~F.col("paid_status").eqNullSafe(UNPAID))
-    return unpaid.unionByName(others, allowMissingColumns=True).fillna({"in_ledger": False})
+    return join_on_key(export, billed, key, "left").fillna({"in_ledger": False})
 
 
 def rows_of_billed_payers(rows: DataFrame, billed: DataFrame) -> DataFrame:

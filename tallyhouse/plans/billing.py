@@ -17,7 +17,7 @@ from tallyhouse.operators.routing import billing_directory, route_payers
 from tallyhouse.operators.statements import payer_amounts
 from tallyhouse.plans.drafting import INVOICES, REJECTS, draft_run
 from tallyhouse.plans.outbox import billed_rows
-from tallyhouse.runtime.scratch import Keep, checkpoint, materialize, short_lived_tables
+from tallyhouse.runtime.scratch import Keep, materialize, short_lived_tables
 from tallyhouse.runtime.session import side_by_side
 from tallyhouse.schemas import PAYER, InputError
 from tallyhouse.sources.tables import read_table
@@ -61,13 +61,13 @@ def run_billing(
     """Bill whatever is unpaid and not yet billed, and return the run's tables by name.
 
     The tables are committed to ``output_dir`` together, and repeating a committed ``run_id``
-    only returns them again. A dry run shows what the next run would commit; it writes no table and
-    leaves ``output_dir`` untouched.
+    only returns them again. A dry run shows what the next run would commit; it writes only scratch
+    tables and leaves ``output_dir`` untouched.
     """
     inputs = load_inputs(spark, locations)
     store = RunStore(spark, output_dir)
     if dry_run:
-        return draft_next_run(store, inputs, config, keep=checkpoint)
+        return draft_next_run(store, inputs, config)
     return bill(store, run_id, inputs, config)
 
 

@@ -3,8 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.algorithms.skew import is_small
+from tallyhouse.operators.charges import DRINKS, Export
+from tallyhouse.plans.billing import bill
 from tallyhouse.queries.catalog import all_queries
+from tallyhouse.queries.common import CONFIG, Club
 
 QUERIES = all_queries()
 
@@ -34,6 +39,7 @@ def final_plan(spark, small_tables, configure, capsys):
         "guest_fee_items",
         "purchase_items",
         "ledger_number_drift",
+        "reconcile_purchases",
         "price_list_deviations",
         "invoice_number_gaps",
         "revenue_rollup",
@@ -54,3 +60,23 @@ def test_the_unpaid_filter_reaches_both_scans(final_plan):
 def test_only_the_needed_columns_are_read(final_plan):
     schema = "ReadSchema: struct<invoice_number:string,invoice_date:date>"
     assert schema in final_plan("last_invoice_sequence")
+
+
+def test_all_jobs_of_a_run_read_a_large_export_little_more_than_once(
+    spark, small_tables, store, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("tallyhouse.algorithms.skew._SAMPLED_FILES", 4)
+    club, reads = Club(spark, small_tables), spark.sparkContext.accumulator(0)
+    long_notes = club.purchases.withColumn("note", F.concat(*(F.uuid() for _ in range(40))))
+    long_notes.repartition(40).write.parquet(f"{tmp_path}/export")
+    stored = spark.read.parquet(f"{tmp_path}/export")
+
+    @F.udf("boolean")
+    def is_counted(_):
+        reads.add(1)
+        return True
+
+    export = Export(DRINKS, stored.where(is_counted("product")), club.purchase_ledger)
+    assert not is_small(stored)
+    assert not bill(store, "first", club.billing_inputs(export), CONFIG)["invoices"].isEmpty()
+    assert 1 <= reads.value / stored.where("paid_status = 'Nicht gezahlt'").count() < 1.5
