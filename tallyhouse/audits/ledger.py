@@ -13,6 +13,7 @@ from tallyhouse.operators.filters import filter_unpaid, is_paid, is_unpaid
 from tallyhouse.operators.invoices import revenue_items
 from tallyhouse.operators.ledger import (
     ROW_KEY,
+    cancelling_rows,
     compact,
     distinct_keys,
     join_on_key,
@@ -20,7 +21,6 @@ from tallyhouse.operators.ledger import (
     open_rows,
     row_key,
     rows_in,
-    rows_not_in,
     text_key,
 )
 from tallyhouse.operators.purchases import (
@@ -161,15 +161,15 @@ def changed_after_billing(purchases: DataFrame, ledger: DataFrame) -> DataFrame:
     One was ``edited`` if open purchases of the same payer, time and product have taken its place,
     which would be billed again; otherwise it was ``deleted`` and needs a credit.
     """
-    gone = rows_not_in(filter_unpaid(ledger), purchases, row_key(*_all_but_status(purchases)))
-    sale = row_key(*_SAME_SALE)
+    differences = materialize(_open_and_gone(purchases, ledger))
     successors = (
-        parse_prices(open_rows(purchases, ledger))
-        .groupBy(sale)
-        .agg(F.count("*").alias("successors"), F.max("price").alias("new_price"))
+        differences.where(F.isnull("gone"))
+        .groupBy("sale")
+        .agg(F.sum("unpaid").alias("successors"), F.max("new_price").alias("new_price"))
     )
-    billed = parse_prices(compact(gone)).select("*", sale)
-    return lookup(billed, successors, [ROW_KEY]).select(
+    gone = differences.where(F.isnotnull("gone"))
+    billed = gone.select("sale", *(f"gone.{name}" for name in (*_SAME_SALE, "note", "price_text")))
+    return lookup(parse_prices(billed), successors, ["sale"]).select(
         *_SAME_SALE,
         "note",
         F.when(F.isnull("successors"), "deleted").otherwise("edited").alias("change"),
@@ -179,6 +179,25 @@ def changed_after_billing(purchases: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def _open_and_gone(purchases: DataFrame, ledger: DataFrame) -> DataFrame:
+    """By ``sale``: each ledger row that is ``gone``, and each open purchase's ``unpaid`` copies.
+
+    Each table is read once, and its copies are combined before they are shuffled.
+    """
+    compared = _all_but_status(purchases)
+    keys = row_key(*compared), row_key(*_SAME_SALE).alias("sale")
+    exported = parse_prices(purchases.select(*keys, "paid_status", "price_text"))
+    exported = exported.groupBy(ROW_KEY, "sale").agg(
+        F.count_if(is_unpaid()).alias("unpaid"),
+        F.max(F.when(is_unpaid(), F.col("price"))).alias("new_price"),
+    )
+    smallest = F.min(F.struct(*map(exact_column, compared)))
+    billed = cancelling_rows(ledger, purchases.columns).groupBy(*keys).agg(smallest.alias("gone"))
+    is_open = F.isnull("gone") & (F.col("unpaid") > 0)
+    both = exported.join(billed, [ROW_KEY, "sale"], "full")
+    return both.where(is_open | F.isnull("unpaid")).drop(ROW_KEY)
+
+
 def masked_repeat_purchases(purchases: DataFrame, ledger: DataFrame) -> DataFrame:
     """Groups of equal unpaid purchases that outnumber the ledger rows which cancel them all."""
     key = row_key(*purchases.columns)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.algorithms.skew import is_small
+from tallyhouse.audits.ledger import changed_after_billing
 from tallyhouse.operators.charges import DRINKS, Export
 from tallyhouse.plans.billing import bill
 from tallyhouse.queries.catalog import all_queries
@@ -14,6 +15,18 @@ from tallyhouse.queries.common import CONFIG, Club
 QUERIES = all_queries()
 
 
+def counting_reads(rows):
+    """``rows``, and a counter of how many of them all later jobs read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def is_counted(_):
+        reads.add(1)
+        return True
+
+    return rows.where(is_counted("product")), reads
+
+
 @pytest.fixture
 def final_plan(spark, small_tables, configure, capsys):
     """The plan with which a query ran, when no table is small enough to broadcast."""
@@ -66,17 +79,21 @@ def test_all_jobs_of_a_run_read_a_large_export_little_more_than_once(
     spark, small_tables, store, tmp_path, monkeypatch
 ):
     monkeypatch.setattr("tallyhouse.algorithms.skew._SAMPLED_FILES", 4)
-    club, reads = Club(spark, small_tables), spark.sparkContext.accumulator(0)
+    club = Club(spark, small_tables)
     long_notes = club.purchases.withColumn("note", F.concat(*(F.uuid() for _ in range(40))))
     long_notes.repartition(40).write.parquet(f"{tmp_path}/export")
     stored = spark.read.parquet(f"{tmp_path}/export")
-
-    @F.udf("boolean")
-    def is_counted(_):
-        reads.add(1)
-        return True
-
-    export = Export(DRINKS, stored.where(is_counted("product")), club.purchase_ledger)
+    counted, reads = counting_reads(stored)
+    export = Export(DRINKS, counted, club.purchase_ledger)
     assert not is_small(stored)
     assert not bill(store, "first", club.billing_inputs(export), CONFIG)["invoices"].isEmpty()
     assert 1 <= reads.value / stored.where("paid_status = 'Nicht gezahlt'").count() < 1.5
+
+
+def test_changes_after_billing_are_found_in_one_pass_over_each_table(spark, small_tables):
+    club = Club(spark, small_tables)
+    export, export_reads = counting_reads(club.purchases)
+    ledger, ledger_reads = counting_reads(club.purchase_ledger)
+    assert changed_after_billing(export, ledger).collect()
+    assert export_reads.value == club.purchases.count()
+    assert 0 < ledger_reads.value <= club.purchase_ledger.count()
