@@ -2,22 +2,28 @@
 
 import re
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tallyhouse.llm.batches import list_array
+
 # Four or more single letters in a row, as in "i d i o t": a quick test, and the exact stretch.
 _MAY_BE_SPACED = r" \pL \pL \pL"
 _SPACED_OUT = re.compile(r"\b[^\W\d_](?: [^\W\d_]){3,}\b")
 _PADDING = r"[^\pL\pN\pM]+"
 _LONGEST_WORD = 40
-_LONG_STRETCH = rf"[^\x20\x09-\x0D]{{{_LONGEST_WORD}}}"
+# A cut waits for the end of a run of alphabetic letters, if that is near.
+_LONG_STRETCH = rf"[^\x20\x09-\x0D]{{{_LONGEST_WORD}}}" + r"[A-Za-z\x{C0}-\x{1FFF}]{0,20}"
+_SHORTEST_PART = 4
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
     """The words that occur in ``texts``, and each text as a list of positions among them.
 
-    Punctuation within a word is dropped, and spaced-out letters are joined. A long stretch without
-    spaces is cut into several words, all of which count. Null has no words.
+    Punctuation may pad one word or join several, so "block-head" is read without it and also as
+    its longer parts. Spaced-out letters are joined. A long stretch without spaces is cut into
+    several words, all of which count. Null has no words.
     """
     texts = texts.fill_null("")
     is_spaced = pc.match_substring_regex(texts, _MAY_BE_SPACED)
@@ -32,6 +38,26 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
     encoded = split.values.dictionary_encode()
     words = pc.utf8_lower(encoded.dictionary)
     is_padded = pc.invert(pc.utf8_is_alnum(words))
-    bare = pc.replace_substring_regex(words.filter(is_padded), _PADDING, "")
+    parted = pc.replace_substring_regex(words.filter(is_padded), _PADDING, " ")
+    words = pc.replace_with_mask(words, is_padded, pc.replace_substring(parted, " ", ""))
+    parts = pc.split_pattern(parted, " ")
+    wholes = pc.indices_nonzero(is_padded).cast(pa.int64()).take(parts.value_parent_indices())
     uses = type(split).from_arrays(split.offsets, encoded.indices)
-    return pc.replace_with_mask(words, is_padded, bare), uses
+    return _with_parts(words, uses, parts.flatten(), wholes)
+
+
+def _with_parts(
+    words: pa.Array, uses: pa.ListArray, parts: pa.Array, wholes: pa.Array
+) -> tuple[pa.Array, pa.ListArray]:
+    """Add the longer ``parts`` as words, used wherever the words at ``wholes`` are."""
+    is_long = pc.greater_equal(pc.utf8_length(parts), _SHORTEST_PART)
+    is_word = pc.and_(is_long, pc.not_equal(parts, words.take(wholes)))
+    parts, wholes = parts.filter(is_word), wholes.filter(is_word).to_numpy()
+    counts = np.bincount(wholes, minlength=len(words))
+    used, offsets = uses.values.to_numpy(), uses.offsets.to_numpy()
+    joined = np.flatnonzero((counts > 0)[used])
+    added = list_array(len(words) + np.arange(len(parts)), counts).take(used[joined])
+    places = joined[added.value_parent_indices().to_numpy()]
+    lengths = np.diff(offsets + np.searchsorted(places, offsets))
+    all_uses = list_array(np.insert(used, places, added.flatten().to_numpy()), lengths)
+    return pa.concat_arrays([words, parts]), all_uses

@@ -20,6 +20,7 @@ from tallyhouse.llm.toxicity.kernel import (
     WordSvm,
     kernel_matrix,
 )
+from tallyhouse.llm.toxicity.words import split_words
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, stored, with_clashing_columns
 
 INSULTS = ("nitwit", "dunderhead", "blockhead", "buffoon")
@@ -82,6 +83,22 @@ def test_gapped_and_padded_insults_are_caught(spark, model):
     assert scores(spark, model, texts).min() >= TOXIC_FROM
 
 
+def test_punctuation_pads_one_word_or_joins_several():
+    given = ["Block-head!", None, "a n.i.t, you,oafs block-head", "ok."]
+    words, uses = split_words(pa.array(given))
+    texts = [[word for word in words.take(own.values).to_pylist() if word] for own in uses]
+    both_ways = ["block", "head", "blockhead"]
+    assert texts == [both_ways, [], ["a", "nit", "oafs", "youoafs", *both_ways], ["ok"]]
+
+
+def test_insults_are_caught_where_other_signs_stand_for_spaces(spark, model):
+    chance = random.Random(19)
+    signs = "-_,/\N{NO-BREAK SPACE}\N{ZERO WIDTH SPACE}"
+    toxic = [sentence(chance, word).replace(" ", sign) for sign in signs for word in INSULTS * 5]
+    clean = [sentence(chance).replace(" ", sign) for sign in signs * 20]
+    assert scores(spark, model, clean).max() < TOXIC_FROM <= scores(spark, model, toxic).min()
+
+
 def test_clean_and_odd_texts_score_low(spark, model):
     chance = random.Random(11)
     found = scores(spark, model, [*ODD_TEXTS, *(sentence(chance) for _ in range(300))])
