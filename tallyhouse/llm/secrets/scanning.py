@@ -4,7 +4,7 @@ import base64
 import math
 import re
 from collections.abc import Callable, Iterator
-from itertools import islice
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,6 +30,10 @@ _HEX_GAP = rf"(?::?{_LINE_BREAK}|:)"
 _ARMOUR_BEGIN = re.compile(r"-----BEGIN [A-Z0-9 ]+-----(?:\s|\\[rn])*\Z")
 _ARMOUR_END = re.compile(r"(?:\s|\\[rn])*-----END [A-Z0-9 ]+-----")
 _LONGEST_ARMOUR = 128
+# "-----BEGIN" in base64. Cluster configurations hold whole key files encoded once more.
+_ENCODED_ARMOUR = "LS0tLS1CRUdJTi"
+_BYTES_PER_GROUP = 3
+_LINE_ENDS = re.compile(r"(?:\r?\n)*")
 # Room for a byte in the widest layout, with its share of line breaks and indentation.
 _CHARACTERS_PER_BYTE = 6
 
@@ -65,18 +69,25 @@ class _Encoding(NamedTuple):
     def keys_in(self, text: str) -> Iterator[Span]:
         """Decode from each candidate on. A key's own lengths tell where it ends."""
         candidates = re.compile(self.candidate)
-        body = re.compile(rf"(?:{self.gap}?(?:{self.unit})++)++")
-        units = re.compile(rf"{self.gap}?{self.unit}=*")
         at = 0
         while candidate := candidates.search(text, at):
             start, at = candidate.start(), candidate.start() + 1
             room = promised_length(self._bytes_of(candidate)) * _CHARACTERS_PER_BYTE
-            if room and (key := private_key(self._bytes_of(body.match(text, start, start + room)))):
+            if room and (key := private_key(self.read(text, start, start + room))):
                 kind, length = key
-                last = math.ceil(length * 8 / self.bits_per_unit) - 1
-                at = next(islice(units.finditer(text, start), last, None)).end()
+                at = self.end_of(text, start, length)
                 yield _with_armour(text, Span(kind, start, at))
 
+    def read(self, text: str, start: int, limit: int) -> bytes:
+        """The bytes that are written from ``start`` on, up to ``limit`` or to a foreign sign."""
+        body = re.compile(rf"(?:{self.gap}?(?:{self.unit})++)++")
+        return self._bytes_of(body.match(text, start, limit))
+
+    def end_of(self, text: str, start: int, length: int) -> int:
+        """Where the ``length`` bytes that are written from ``start`` on end, with any padding."""
+        units = re.compile(rf"{self.gap}?{self.unit}=*").finditer(text, start)
+        return next(islice(units, math.ceil(length * 8 / self.bits_per_unit) - 1, None)).end()
+
     def _bytes_of(self, match: re.Match) -> bytes:
         return self.decode(re.sub(self.gap, "", match[0]))
 
@@ -106,6 +117,18 @@ def _with_armour(text: str, span: Span) -> Span:
     return Span(span.kind, begin.start() if begin else span.start, end.end() if end else span.end)
 
 
+def _encoded_key_files(text: str) -> Iterator[Span]:
+    """In each armoured file in base64, the digits from its first private key to its last."""
+    starts = [match.start() for match in re.finditer(_ENCODED_ARMOUR, text)]
+    for start, limit in pairwise([*starts, len(text)]):
+        content = _BASE64.read(text, start, limit).decode("latin-1")
+        if keys := list(_BASE64.keys_in(content)):
+            before = keys[0].start - keys[0].start % _BYTES_PER_GROUP
+            first = _BASE64.end_of(text, start, before) if before else start
+            length = _LINE_ENDS.match(content, keys[-1].end).end()
+            yield Span(keys[0].kind, first, _BASE64.end_of(text, start, length))
+
+
 def _assignments(text: str) -> Iterator[Span]:
     for match in re.finditer(_ASSIGNMENT, text, re.ASCII):
         if len(match[1]) >= _SHORTEST_ASSIGNED:
@@ -129,6 +152,7 @@ _FINDERS = (
     (_HEX_STRING, _matches("hex", _HEX_STRING)),
     (_BASE64.candidate, _BASE64.keys_in),
     (_HEX.candidate, _HEX.keys_in),
+    (_ENCODED_ARMOUR, _encoded_key_files),
     (_TOKEN, _signed_tokens),
 )
 
@@ -146,9 +170,9 @@ def find_secrets(docs: DataFrame, *, text: str = "text", name: str = "secrets")
     """Add the column ``name``: the ``kind``, ``start`` and ``end`` of every secret in a text.
 
     The :data:`PATTERN_KINDS` are leftmost matches that don't overlap within their kind. Private
-    keys in base64 or hex, and signed tokens, are reported only once they have been decoded and
-    parsed. Spans count code points, exclude their end, and are ordered by start and then by kind,
-    pattern kinds first. Spans of different kinds may overlap.
+    keys in base64 or hex, key files in a second layer of base64, and signed tokens are reported
+    only once they have been decoded and parsed. Spans count code points, exclude their end, and are
+    ordered by start and then by kind, pattern kinds first. Spans of different kinds may overlap.
 
     Null and empty texts have an empty list. Every row stays, repeated or not, with all its
     columns; one that is already called ``name`` is replaced.

@@ -105,6 +105,25 @@ def test_keys_are_found_whole_in_every_layout(spark):
     assert found == [[(kind, 6, 6 + len(layout))] for kind, layout in cases]
 
 
+def test_key_files_are_found_under_a_second_layer_of_base64(spark):
+    def encoded(*blobs):
+        return base64.b64encode("".join(f"{layouts(b)[2]}\n" for b in blobs).encode()).decode()
+
+    cases = [(kind, encoded(key)) for kind, key in KEYS]
+    cases.append(("rsa_key", textwrap.fill(encoded(RSA_KEY), 76)))
+    found = confirmed(spark, [f"data: {value} or {value} and more" for _, value in cases])
+    starts = [(kind, (6, 10 + len(value)), len(value)) for kind, value in cases]
+    assert found == [[(kind, at, at + size) for at in both] for kind, both, size in starts]
+    assert not any(confirmed(spark, [*map(encoded, LOOK_ALIKES), encoded(RSA_KEY)[:14] * 9_000]))
+
+
+def test_an_encoded_key_is_found_at_any_alignment_after_a_certificate(spark):
+    leads = [layouts(LOOK_ALIKES[1])[2] + "\n" * lines for lines in (1, 2, 3)]
+    texts = [base64.b64encode((lead + layouts(RSA_KEY)[2]).encode()).decode() for lead in leads]
+    expected = [[("rsa_key", len(lead) // 3 * 4, len(text))] for lead, text in zip(leads, texts)]
+    assert confirmed(spark, texts) == expected
+
+
 def test_keys_of_every_length_are_candidates(spark):
     heads = ([der(2, b"\1")], [algorithm("2a864886f70d01050d")])
     keys = [der(0x30, *head, der(4, noise(size))) for head in heads for size in range(32, 300)]
