@@ -82,7 +82,7 @@ def _spellings(content: bytes) -> tuple[pa.Array, np.ndarray]:
     def spell(piece: Piece, prefix: str) -> bytes:
         if piece.kind == Kind.BYTE:
             return bytes([byte_of(piece)])
-        if piece.kind == Kind.NORMAL:
+        if piece.kind in (Kind.NORMAL, Kind.USER_DEFINED):
             return piece.text.removeprefix(prefix).replace(SPACE, " ").encode()
         return model.unknown_text.encode() if piece.kind == Kind.UNKNOWN else b""
 

@@ -1,7 +1,8 @@
 """The parts of a SentencePiece ``.model`` file that encoding and decoding need."""
 
+import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from enum import IntEnum
 from typing import NamedTuple
@@ -67,8 +68,8 @@ class PieceModel:
         algorithm = trainer.get(_ALGORITHM, _UNIGRAM)
         if algorithm not in (_UNIGRAM, _BPE) or Kind.UNKNOWN not in kinds:
             raise ValueError("this isn't a unigram or byte-pair SentencePiece model")
-        if kinds & {Kind.USER_DEFINED, Kind.UNUSED}:
-            raise ValueError("user-defined and unused pieces aren't supported")
+        if Kind.UNUSED in kinds:
+            raise ValueError("unused pieces aren't supported")
         if trainer.get(_SPACE_AS_SUFFIX) or not normaliser.get(_ESCAPE_SPACES, True):
             raise ValueError("spaces must be escaped, and must lead their pieces")
         return cls(
@@ -81,6 +82,17 @@ class PieceModel:
             trims_spaces=bool(normaliser.get(_TRIM_SPACES, True)),
         )
 
+    def ids_of(self, kind: Kind) -> dict[str, int]:
+        """The id of each piece of that ``kind`` that a normalised text can hold, by its text."""
+        usable = ((id_, p) for id_, p in enumerate(self.pieces) if p.kind == kind)
+        return {p.text.replace(SPACE, " "): id_ for id_, p in usable if " " not in p.text}
+
+
+def longest_of(texts: Iterable[str]) -> re.Pattern[bytes] | None:
+    """A pattern over UTF-8 for the longest of ``texts`` that fits, or ``None`` without any."""
+    options = sorted((text.encode() for text in texts), key=len, reverse=True)
+    return re.compile(b"|".join(map(re.escape, options))) if options else None
+
 
 def byte_of(piece: Piece) -> int:
     """The byte that a piece such as ``<0x0A>`` stands for."""

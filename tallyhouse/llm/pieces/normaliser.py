@@ -3,7 +3,7 @@
 import re
 from array import array
 
-from tallyhouse.llm.pieces.model_file import SPACE, PieceModel
+from tallyhouse.llm.pieces.model_file import SPACE, Kind, PieceModel, longest_of
 
 _SPACES = re.compile(" {2,}")
 
@@ -12,13 +12,15 @@ class Normaliser:
     """Rewrites characters by the model's rules, tidies spaces, and reads the space sign as one.
 
     The model holds its rules as a double-array automaton over UTF-8 bytes, whose final states
-    point to their replacements. At each character, the longest rule that fits applies.
+    point to their replacements. At each character, the longest rule that fits applies. No rule
+    applies to a user-defined piece.
     """
 
     def __init__(self, model: PieceModel):
         size = int.from_bytes(model.rules[:4], "little")
         self._units = array("I", model.rules[4 : 4 + size])
         self._replacements = model.rules[4 + size :]
+        self._verbatim = longest_of(p.text for p in model.pieces if p.kind == Kind.USER_DEFINED)
         self._prefix = " " if model.adds_prefix else ""
         self._trims_spaces = model.trims_spaces
 
@@ -42,6 +44,8 @@ class Normaliser:
         return b"".join([*parts, text[copied:]])
 
     def _longest_rule(self, text: bytes, start: int) -> tuple[int, bytes]:
+        if self._verbatim and (piece := self._verbatim.match(text, start)):
+            return piece.end(), piece[0]
         units, found = self._units, (0, b"")
         state = _offset(units[0])
         for at in range(start, len(text)):

@@ -10,6 +10,9 @@ After the normaliser come three machines, with weights in the tropical semiring:
   (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023).
 * The speller writes a piece's id, or a fallback character's bytes.
 
+A user-defined piece, such as a chat marker, is a nearly free arc in a unigram model. In a byte-pair
+model it never merges: every path takes its leftmost longest matches, and restarts after each.
+
 The cascade is composed with the input lazily, and determinised as it goes (Mohri, 1997): a state
 is the set of open paths with their weights above the best. States and arcs are remembered, so once
 they are warm a character costs one lookup.
@@ -17,6 +20,7 @@ they are warm a character costs one lookup.
 
 import math
 import operator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -25,11 +29,12 @@ import pyarrow.compute as pc
 
 from tallyhouse.llm.batches import portions
 from tallyhouse.llm.pieces.arc_table import ArcTable
-from tallyhouse.llm.pieces.model_file import SPACE, Kind, PieceModel, byte_of
+from tallyhouse.llm.pieces.model_file import SPACE, Kind, PieceModel, byte_of, longest_of
 from tallyhouse.llm.pieces.normaliser import Normaliser
 
 # What a fallback character costs in a unigram model, on top of the dearest piece.
 _FALLBACK_PENALTY = 10.0
+_USER_PIECE_COST = 0.1
 # Bounds the memory of what is remembered. It changes no result.
 _MOST_ARCS = 1_000_000
 _WORD_BYTES_AT_ONCE = 500_000
@@ -50,10 +55,13 @@ class _Segmenter:
 
     def __init__(self, model: PieceModel):
         self._merges_pairs, self._first_fallback = model.merges_pairs, len(model.pieces)
-        usable = ((id_, p) for id_, p in enumerate(model.pieces) if p.kind == Kind.NORMAL)
-        self._ids = {p.text.replace(SPACE, " "): id_ for id_, p in usable if " " not in p.text}
+        self._ids, user_ids = model.ids_of(Kind.NORMAL), model.ids_of(Kind.USER_DEFINED)
         self._costs = {text: -model.pieces[id_].score for text, id_ in self._ids.items()}
         self._fallback_cost = max(self._costs.values(), default=0.0) + _FALLBACK_PENALTY
+        self.unmerged = user_ids if model.merges_pairs else {}
+        if not model.merges_pairs:
+            self._ids |= user_ids
+            self._costs |= dict.fromkeys(user_ids, _USER_PIECE_COST)
         prefixes = {text[:end] for text in self._ids for end in range(1, len(text))}
         self._lexicon = {text: (text, text in prefixes) for text in prefixes | set(self._ids)}
         self._lengths = np.array([*(len(piece.text) for piece in model.pieces), 1])
@@ -80,6 +88,11 @@ class _Segmenter:
         labels = self._walk_in_step(symbols, starts[~is_long], ends[~is_long])
         for start, end in zip(starts[is_long], ends[is_long]):
             labels[start:end] = self._walk(symbols[start:end].tolist())
+        if self.unmerged:
+            is_unmerged = pc.is_in(words, pa.array(list(self.unmerged)))
+            for at in pc.indices_nonzero(is_unmerged).to_pylist():
+                labels[starts[at] : ends[at]] = -1
+                labels[ends[at] - 1] = self.unmerged[words[at].as_py()]
         on_path = np.flatnonzero(labels >= 0)
         return labels[on_path], np.searchsorted(on_path, bounds)
 
@@ -156,6 +169,7 @@ class PieceTransducer:
     def __init__(self, model: PieceModel):
         self._model = model
         self._normalise, self._segmenter = Normaliser(model), _Segmenter(model)
+        self._unmerged = longest_of(self._segmenter.unmerged)
         kinds = [piece.kind for piece in model.pieces]
         self._unknown_id = kinds.index(Kind.UNKNOWN)
         self._byte_ids = {byte_of(p): i for i, p in enumerate(model.pieces) if p.kind == Kind.BYTE}
@@ -177,6 +191,10 @@ class PieceTransducer:
         if self._segmenter.restarts_at_words:
             is_space = np.frombuffer(content, np.uint8) == ord(" ")
             is_cut[1:-1] = is_space[1:] > is_space[:-1]
+        for first, limit in pairwise(bounds.tolist()) if self._unmerged else ():
+            for piece in self._unmerged.finditer(content, first, limit):
+                is_cut[piece.start() : piece.end()] = False
+                is_cut[piece.start()] = is_cut[piece.end()] = True
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         words = pa.StringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, content)))

@@ -17,6 +17,9 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, stored
 
 PUBLISHED = Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL).read_bytes()
 FRAGMENTS = [*"abc   \n\t▁é字😀\0ﬁＡ ​", "é", "the", "ing", "<s>", "====", "123"]
+# Made-up user-defined pieces: one begins another, and one holds what normalisation would rewrite.
+MARKERS = ["<turn>", "<turn>>", "▁[é]", "<Ｂ>", "\n\t"]
+FRAGMENTS += [*MARKERS, "[é]", "<turn", ">"]
 
 
 def field(number, content):
@@ -41,9 +44,11 @@ def unigram_model():
     return special + pieces + rules + tidies_spaces
 
 
-@pytest.fixture(scope="module", params=["byte_pairs", "unigram"])
+@pytest.fixture(scope="module", params=["pairs", "unigram", "pairs+markers", "unigram+markers"])
 def content(request):
-    return PUBLISHED if request.param == "byte_pairs" else unigram_model()
+    algorithm, _, has_markers = request.param.partition("+")
+    markers = [piece(text, kind=Kind.USER_DEFINED) for text in MARKERS if has_markers]
+    return (PUBLISHED if algorithm == "pairs" else unigram_model()) + b"".join(markers)
 
 
 @pytest.fixture(scope="module")
@@ -91,7 +96,7 @@ def test_odd_texts_come_back_and_odd_ids_are_unknown(spark):
     assert documents(spark, []).select(coder.encode(F.col("text"))).collect() == []
 
 
-@pytest.mark.parametrize("extra", [b"{}", piece("<x>", kind=Kind.USER_DEFINED)])
+@pytest.mark.parametrize("extra", [b"{}", piece("<x>", kind=Kind.UNUSED)])
 def test_models_that_would_be_misread_are_refused(extra):
     with pytest.raises(ValueError):
         PieceModel.parse(PUBLISHED + extra)
