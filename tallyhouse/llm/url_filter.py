@@ -10,11 +10,11 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.algorithms.frames import computed_once, empty
-from tallyhouse.algorithms.skew import lookup
+from tallyhouse.algorithms.frames import computed_once, empty, stack
+from tallyhouse.algorithms.skew import fan_out, lookup
 from tallyhouse.functions.text import ascii_lower, exact_column
 from tallyhouse.llm.batches import text_or_empty
-from tallyhouse.runtime.scratch import materialize, short_lived_tables
+from tallyhouse.runtime.scratch import Keep, materialize, short_lived_tables
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -89,6 +89,7 @@ def mine_rules(
     Args:
         tokens_per_url: A labelled URL enters the mining with this many of its frequent tokens, the
             ones that tell its verdict best. A common URL with n tokens has 2 ** n frequent sets.
+            Its further tokens propose no rules, but count toward all confidence and support.
     """
     with short_lived_tables(labelled.sparkSession) as keep:
         rows = labelled.select("tokens", "verdict").dropna()
@@ -103,7 +104,10 @@ def mine_rules(
         if baskets.isEmpty():
             return empty(labelled.sparkSession, _MINED_RULES)
         growth = FPGrowth(minSupport=(least - 0.5) / baskets.count())
-        rules = keep(_confident(growth.fit(baskets).freqItemsets, least, min_confidence))
+        proposed = _proposed(growth.fit(baskets).freqItemsets, least)
+        counted = _with_further_tokens(proposed, baskets, frequent, keep)
+        rated = counted.withColumn("confidence", F.col("hits") / F.col("fitting"))
+        rules = keep(rated.where(F.col("confidence") >= min_confidence))
         keyed = _keyed_by_rarest(_without_redundant(rules), frequent)
         support = (F.col("hits") / total).alias("support")
         return materialize(keyed.select("tokens", "verdict", "confidence", support, "key"))
@@ -119,15 +123,23 @@ def _frequent_tokens(uses: DataFrame, least: float) -> DataFrame:
 
 
 def _baskets(uses: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
+    """Each URL's ``items`` for the mining, with its label last, and its ``further`` tokens."""
     agreement = F.col("by_verdict")[F.col("verdict")] / F.col("urls")
     ranked = F.sort_array(F.collect_set(F.struct(agreement, "urls", "token")), asc=False)
-    items = F.array_append(F.slice(ranked["token"], 1, size), F.concat(F.lit(_LABEL), "verdict"))
     known = lookup(uses, frequent, ["token"], "inner")
-    return known.groupBy("row", "verdict").agg(items.alias("items")).select("items")
+    urls = known.groupBy("row", "verdict").agg(ranked["token"].alias("tokens"))
+    return urls.select(
+        F.array_append(F.slice("tokens", 1, size), _label_item()).alias("items"),
+        F.slice("tokens", size + 1, F.size("tokens")).alias("further"),
+    )
+
 
+def _label_item() -> Column:
+    return F.concat(F.lit(_LABEL), "verdict")
 
-def _confident(itemsets: DataFrame, least: float, min_confidence: float) -> DataFrame:
-    """Each frequent set of tokens with its commonest verdict, if that is common enough."""
+
+def _proposed(itemsets: DataFrame, least: float) -> DataFrame:
+    """Each frequent set of tokens, its ``fitting`` baskets and its commonest verdict's ``hits``."""
     labels = F.filter("items", lambda item: item.startswith(_LABEL))
     split = itemsets.select(
         F.array_sort(F.array_except("items", labels)).alias("tokens"),
@@ -135,11 +147,28 @@ def _confident(itemsets: DataFrame, least: float, min_confidence: float) -> Data
         F.col("freq").alias("hits"),
     )
     best = F.max(F.when(F.isnotnull("verdict"), F.struct("hits", "verdict")))
-    rules = split.groupBy("tokens").agg(best.alias("best"), F.max("hits").alias("urls"))
-    confidence = (F.col("best.hits") / F.col("urls")).alias("confidence")
-    return rules.select("tokens", "best.*", confidence).where(
-        (F.size("tokens") > 0) & (F.col("hits") >= least) & (F.col("confidence") >= min_confidence)
-    )
+    rules = split.groupBy("tokens").agg(best.alias("best"), F.max("hits").alias("fitting"))
+    rules = rules.select("tokens", "best.*", "fitting")
+    return rules.where((F.size("tokens") > 0) & (F.col("hits") >= least))
+
+
+def _with_further_tokens(
+    rules: DataFrame, baskets: DataFrame, frequent: DataFrame, keep: Keep
+) -> DataFrame:
+    """Add to the counts of ``rules`` the URLs that fit them only with their ``further`` tokens."""
+    long_urls = baskets.where(F.size("further") > 0)
+    if long_urls.isEmpty():
+        return rules
+    index = keep(_keyed_by_rarest(rules, frequent))
+    distinct = long_urls.groupBy("items", "further").agg(F.count("*").alias("copies"))
+    probes = distinct.withColumn("key", F.explode(F.concat("items", "further")))
+    lacking = F.array_except("tokens", "items")
+    was_missed = (F.size(lacking) > 0) & (F.size(F.array_except(lacking, "further")) == 0)
+    hits = F.when(F.array_contains("items", _label_item()), F.col("copies"))
+    missed = fan_out(probes, index, ["key"]).where(was_missed)
+    added = missed.withColumns({"hits": hits, "fitting": F.col("copies")})
+    sums = (F.sum(name).alias(name) for name in ("hits", "fitting"))
+    return stack([index, added]).groupBy("tokens", "verdict").agg(*sums)
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:

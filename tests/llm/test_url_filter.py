@@ -101,3 +101,16 @@ def test_listed_rules_match_their_sql(spark, small_tables, tmp_path, is_empty):
     listed = judged.withColumn("verdict", F.when(F.isnotnull("rule"), F.col("verdict")))
     listed = listed.drop("mined_rule", "confidence")
     assert_matches_sql(listed, str(tmp_path), sql_for("listed_url_rules"))
+
+
+def test_tokens_beyond_a_basket_still_count_toward_confidence_and_support(spark):
+    rows = [(["shop"], "block")] * 20 + [(["news", "daily", "shop"], "allow")] * 10
+    rows += [(["a", "b", "spam"], "block")] * 30 + [(["a", "b"], "block")] * 20
+    rows += [(["spam"], "block")] * 10 + [(["news", "daily", "spam"], "allow")] * 2
+    labelled = spark.createDataFrame(rows, "tokens array<string>, verdict string")
+    rules = mine_rules(labelled, tokens_per_url=2).collect()
+    assert sorted(rule.tokens for rule in rules) == [["a"], ["b"], ["daily"], ["news"], ["spam"]]
+    for rule in rules:
+        verdicts = [verdict for tokens, verdict in rows if set(rule.tokens) <= set(tokens)]
+        hits = verdicts.count(rule.verdict)
+        assert (rule.confidence, rule.support) == (hits / len(verdicts), hits / len(rows))
