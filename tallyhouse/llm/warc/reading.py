@@ -81,6 +81,8 @@ def locate_records(packages: DataFrame) -> DataFrame:
 def read_records(locations: DataFrame, split_bytes: int = 4 << 20) -> DataFrame:
     """Fetch the records at ``locations``, dealt out in stretches of about ``split_bytes``.
 
+    Neighbouring records are fetched together, as each read is a round trip to the storage.
+
     Returns:
         ``package``, ``record_id``, ``record_type``, ``url``, ``captured_at``, ``declared_digest``,
         ``refers_to``, ``page_id`` and the ``payload`` after any HTTP header. A field that a record
@@ -91,7 +93,7 @@ def read_records(locations: DataFrame, split_bytes: int = 4 << 20) -> DataFrame:
         ranges = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for package, own in groupby(ranges, itemgetter(0)):
             with _opened(package) as file:
-                for _, member, offset, length in own:
+                for member, offset, length in _merged(row[1:] for row in own):
                     for record in parse_records(_stream(member, _chunks(file, offset, length))):
                         yield package, *map(record.fields.get, _FIELDS.values()), record.payload
 
@@ -103,6 +105,17 @@ def read_records(locations: DataFrame, split_bytes: int = 4 << 20) -> DataFrame:
     return records.withColumns({name: F.col(name).try_cast(kind) for name, kind in types.items()})
 
 
+def _merged(ranges: Iterator[tuple]) -> Iterator[tuple]:
+    """One or more sorted ``(member, offset, length)``, with those that touch made into one."""
+    member, start, size = next(ranges)
+    for following, offset, length in ranges:
+        if (following, offset) != (member, start + size):
+            yield member, start, size
+            member, start, size = following, offset, 0
+        size += length
+    yield member, start, size
+
+
 @contextmanager
 def _opened(package: str) -> Iterator[pa.NativeFile]:
     try:

@@ -14,6 +14,7 @@ from pyspark.errors import PythonException
 
 from tallyhouse.llm.queries import archived_pages, sql_for
 from tallyhouse.llm.warc import find_packages, locate_records, read_records, write_packages
+from tallyhouse.llm.warc.reading import _merged
 from tallyhouse.llm.warc.records import format_record, parse_records
 from tallyhouse.llm.warc.zip_directory import DamagedArchive, data_offset, read_directory
 from tests.compare import assert_matches_sql
@@ -137,3 +138,8 @@ def test_the_query_matches_its_sql(spark, tmp_path, rows):
     spark.createDataFrame(rows, PAGE_SCHEMA).write.parquet(f"{tmp_path}/pages.parquet")
     result = archived_pages(spark, str(tmp_path))
     assert_matches_sql(result, str(tmp_path), sql_for("archived_pages"))
+
+
+def test_ranges_that_touch_within_a_member_are_one_read():
+    ranges = [("a", 0, 5), ("a", 5, 2), ("a", 9, 1), ("a", 9, 1), ("b", 10, 3), ("b", 13, 1)]
+    assert list(_merged(iter(ranges))) == [("a", 0, 7), ("a", 9, 1), ("a", 9, 1), ("b", 10, 4)]
