@@ -1,17 +1,18 @@
 """Allowing and blocking URLs by a written list, and by association rules mined from labels.
 
 Rules are mined and ranked as in Liu, Hsu and Ma, "Integrating Classification and Association Rule
-Mining" (1998), with Spark's FP-growth. Everything here is DataFrame code.
+Mining" (1998), with Spark's FP-growth, or level by level where URLs are too long for that.
+Everything here is DataFrame code.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.algorithms.frames import computed_once, empty, stack
-from tallyhouse.algorithms.skew import fan_out, lookup
+from tallyhouse.algorithms.skew import lookup, spread
 from tallyhouse.functions.text import ascii_lower, exact_column
 from tallyhouse.llm.batches import text_or_empty
 from tallyhouse.runtime.scratch import Keep, materialize, short_lived_tables
@@ -87,12 +88,12 @@ def mine_rules(
     ``key`` in the inverted index. Without labels there are no rules.
 
     Args:
-        tokens_per_url: A labelled URL enters the mining with this many of its frequent tokens, the
-            ones that tell its verdict best. A common URL with n tokens has 2 ** n frequent sets.
-            Its further tokens propose no rules, but count toward all confidence and support.
+        tokens_per_url: The longest basket that FP-growth is given, since it lists all 2 ** n sets
+            of a common basket with n tokens. If there is a longer one, the sets are grown level by
+            level instead. The rules are the same either way.
     """
     with short_lived_tables(labelled.sparkSession) as keep:
-        rows = labelled.select("tokens", "verdict").dropna()
+        rows = labelled.select(F.array_distinct("tokens").alias("tokens"), "verdict").dropna()
         rows = keep(rows.withColumn("row", F.monotonically_increasing_id()))
         total = rows.count()
         least = max(min_support * total, min_urls, 1)
@@ -100,38 +101,61 @@ def mine_rules(
             return empty(labelled.sparkSession, _MINED_RULES)
         uses = rows.select("row", "verdict", F.explode("tokens").alias("token"))
         frequent = keep(_frequent_tokens(uses, least))
-        baskets = keep(_baskets(uses, frequent, tokens_per_url))
-        if baskets.isEmpty():
-            return empty(labelled.sparkSession, _MINED_RULES)
-        growth = FPGrowth(minSupport=(least - 0.5) / baskets.count())
-        proposed = _proposed(growth.fit(baskets).freqItemsets, least)
-        counted = _with_further_tokens(proposed, baskets, frequent, keep)
-        rated = counted.withColumn("confidence", F.col("hits") / F.col("fitting"))
+        merged = keep(_merge_twins(frequent))
+        baskets = keep(_baskets(uses, merged))
+        count, longest = baskets.agg(F.count("*"), F.max(F.size("items"))).first()
+        singles = merged.withColumn("tokens", F.array("token"))
+        sets = [_commonest_verdicts(singles)]
+        if count >= least and longest > tokens_per_url:
+            sets += map(_commonest_verdicts, _levels(baskets, singles, least, keep))
+        elif count >= least:
+            items = baskets.select(F.array_append("items", _label_item()).alias("items"))
+            itemsets = FPGrowth(minSupport=(least - 0.5) / count).fit(items).freqItemsets
+            sets.append(_proposed(itemsets, least))
+        rated = stack(sets).withColumn("confidence", F.col("hits") / F.col("fitting"))
         rules = keep(rated.where(F.col("confidence") >= min_confidence))
-        keyed = _keyed_by_rarest(_without_redundant(rules), frequent)
+        keyed = _keyed_by_rarest(_for_all_twins(_without_redundant(rules), merged, keep), frequent)
         support = (F.col("hits") / total).alias("support")
         return materialize(keyed.select("tokens", "verdict", "confidence", support, "key"))
 
 
+def _tallies() -> tuple[Column, Column]:
+    """Aggregates of the ``hits`` of each ``verdict``: their sum, and all of them in order."""
+    tallies = F.sort_array(F.collect_list(F.struct("hits", "verdict")))
+    return F.sum("hits").alias("fitting"), tallies.alias("tallies")
+
+
+def _commonest_verdicts(sets: DataFrame) -> DataFrame:
+    best = sets.withColumn("best", F.array_max("tallies"))
+    return best.select("tokens", "best.*", "fitting").distinct()
+
+
 def _frequent_tokens(uses: DataFrame, least: float) -> DataFrame:
-    by_verdict = uses.groupBy("token", "verdict").count()
-    counts = by_verdict.groupBy("token").agg(
-        F.sum("count").alias("urls"),
-        F.map_from_entries(F.collect_list(F.struct("verdict", "count"))).alias("by_verdict"),
-    )
-    return counts.where(F.col("urls") >= least)
-
-
-def _baskets(uses: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
-    """Each URL's ``items`` for the mining, with its label last, and its ``further`` tokens."""
-    agreement = F.col("by_verdict")[F.col("verdict")] / F.col("urls")
-    ranked = F.sort_array(F.collect_set(F.struct(agreement, "urls", "token")), asc=False)
-    known = lookup(uses, frequent, ["token"], "inner")
-    urls = known.groupBy("row", "verdict").agg(ranked["token"].alias("tokens"))
-    return urls.select(
-        F.array_append(F.slice("tokens", 1, size), _label_item()).alias("items"),
-        F.slice("tokens", size + 1, F.size("tokens")).alias("further"),
+    """The tokens with ``least`` URLs of one verdict, each with a 128-bit ``digest`` of its URLs."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "row")) for seed in (0, 1))
+    by_verdict = uses.groupBy("token", "verdict").agg(
+        F.count("*").alias("hits"), F.array(*halves).alias("digest")
     )
+    digest = F.sort_array(F.collect_list("digest")).alias("digest")
+    counts = by_verdict.groupBy("token").agg(*_tallies(), digest)
+    return counts.where(F.array_max("tallies")["hits"] >= least)
+
+
+def _merge_twins(frequent: DataFrame) -> DataFrame:
+    """One ``token`` for each group of ``twins``, the tokens that occur in just the same URLs."""
+    groups = frequent.groupBy("digest", "fitting", "tallies")
+    return groups.agg(F.min("token").alias("token"), F.collect_list("token").alias("twins"))
+
+
+def _baskets(uses: DataFrame, merged: DataFrame) -> DataFrame:
+    """Each URL's ``verdict`` and the ``items`` that can be combined, if it has two or more.
+
+    A token with only one verdict is a certain rule, so every combination with it would be pruned.
+    """
+    uncertain = merged.where(F.size("tallies") > 1).select("token")
+    known = lookup(uses, uncertain, ["token"], "left_semi")
+    urls = known.groupBy("row", "verdict").agg(F.sort_array(F.collect_list("token")).alias("items"))
+    return urls.where(F.size("items") > 1).drop("row")
 
 
 def _label_item() -> Column:
@@ -139,7 +163,7 @@ def _label_item() -> Column:
 
 
 def _proposed(itemsets: DataFrame, least: float) -> DataFrame:
-    """Each frequent set of tokens, its ``fitting`` baskets and its commonest verdict's ``hits``."""
+    """Each frequent combination, its ``fitting`` baskets and its commonest verdict's ``hits``."""
     labels = F.filter("items", lambda item: item.startswith(_LABEL))
     split = itemsets.select(
         F.array_sort(F.array_except("items", labels)).alias("tokens"),
@@ -149,38 +173,95 @@ def _proposed(itemsets: DataFrame, least: float) -> DataFrame:
     best = F.max(F.when(F.isnotnull("verdict"), F.struct("hits", "verdict")))
     rules = split.groupBy("tokens").agg(best.alias("best"), F.max("hits").alias("fitting"))
     rules = rules.select("tokens", "best.*", "fitting")
-    return rules.where((F.size("tokens") > 0) & (F.col("hits") >= least))
+    return rules.where((F.size("tokens") > 1) & (F.col("hits") >= least))
 
 
-def _with_further_tokens(
-    rules: DataFrame, baskets: DataFrame, frequent: DataFrame, keep: Keep
-) -> DataFrame:
-    """Add to the counts of ``rules`` the URLs that fit them only with their ``further`` tokens."""
-    long_urls = baskets.where(F.size("further") > 0)
-    if long_urls.isEmpty():
-        return rules
-    index = keep(_keyed_by_rarest(rules, frequent))
-    distinct = long_urls.groupBy("items", "further").agg(F.count("*").alias("copies"))
-    probes = distinct.withColumn("key", F.explode(F.concat("items", "further")))
-    lacking = F.array_except("tokens", "items")
-    was_missed = (F.size(lacking) > 0) & (F.size(F.array_except(lacking, "further")) == 0)
-    hits = F.when(F.array_contains("items", _label_item()), F.col("copies"))
-    missed = fan_out(probes, index, ["key"]).where(was_missed)
-    added = missed.withColumns({"hits": hits, "fitting": F.col("copies")})
-    sums = (F.sum(name).alias(name) for name in ("hits", "fitting"))
-    return stack([index, added]).groupBy("tokens", "verdict").agg(*sums)
+def _levels(
+    baskets: DataFrame, singles: DataFrame, least: float, keep: Keep
+) -> Iterator[DataFrame]:
+    """The tallied sets of two tokens, then of three and so on, that may be or become a rule.
+
+    Each token of an unpruned rule shuts out a URL of another verdict that the other tokens let in.
+    The same then holds in all its subsets, so only such sets are grown, until none is left.
+    """
+    has_misses = F.col("misses") > 0
+    level = _by_frequent_verdict(singles, least)
+    stems = baskets.groupBy("verdict", "items").agg(F.count("*").alias("copies"))
+    stems = stems.withColumn("prefix", F.array().cast("array<string>"))
+    while not level.where(has_misses).isEmpty():
+        branches = keep(_branches(stems).withColumn("branch", F.monotonically_increasing_id()))
+        uses = spread(branches, "branch").withColumn("token", F.explode("items")).drop("items")
+        uses = uses.withColumn("tokens", F.array_append("prefix", F.col("token")))
+        hits = uses.groupBy("tokens", "verdict").agg(F.sum("copies").alias("hits"))
+        grown = _by_frequent_verdict(hits.groupBy("tokens").agg(*_tallies()), least)
+        level = keep(_missing_less(grown, level))
+        yield level
+        growing = level.where(has_misses).select("tokens").distinct()
+        alive = lookup(uses, growing, ["tokens"], "left_semi")
+        items = F.sort_array(F.collect_list("token")).alias("items")
+        stems = alive.groupBy("branch", "prefix", "verdict", "copies").agg(items)
+
+
+def _branches(stems: DataFrame) -> DataFrame:
+    """Move each of the ``items`` in turn to the ``prefix``, and leave those that follow it."""
+    placed = stems.select("*", F.posexplode("items").alias("at", "token"))
+    moved = placed.withColumns(
+        {
+            "prefix": F.array_append("prefix", F.col("token")),
+            "items": F.filter("items", lambda _, at: at > F.col("at")),
+        }
+    )
+    equal = moved.where(F.size("items") > 0).groupBy("prefix", "items", "verdict")
+    return equal.agg(F.sum("copies").alias("copies"))
+
+
+def _by_frequent_verdict(sets: DataFrame, least: float) -> DataFrame:
+    """A row for each ``verdict`` that a set has often enough. Its other URLs are ``misses``."""
+    aims = sets.select("tokens", "fitting", "tallies", F.inline("tallies"))
+    return aims.where(F.col("hits") >= least).withColumn("misses", F.col("fitting") - F.col("hits"))
+
+
+def _missing_less(grown: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The ``grown`` sets whose subsets are all among the ``shorter`` ones, with more misses."""
+    general = shorter.select("tokens", "verdict", "misses").toDF("subset", "verdict", "before")
+    compared = lookup(grown.withColumn("subset", _each_subset()), general, ["subset", "verdict"])
+    gains = compared.where(F.col("misses") < F.col("before")).groupBy(*grown.columns).count()
+    return gains.where(F.col("count") == F.size("tokens")).drop("count")
+
+
+def _each_subset() -> Column:
+    return F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:
-    subsets = F.transform("tokens", lambda token: F.array_remove("tokens", token))
     general = rules.select("tokens", "confidence").toDF("subset", "general_confidence")
-    compared = lookup(rules.withColumn("subset", F.explode(subsets)), general, ["subset"])
+    compared = lookup(rules.withColumn("subset", _each_subset()), general, ["subset"])
     redundant = compared.where(F.col("general_confidence") >= F.col("confidence"))
     return rules.join(redundant.select("tokens"), "tokens", "left_anti")
 
 
+def _for_all_twins(rules: DataFrame, merged: DataFrame, keep: Keep) -> DataFrame:
+    """Spell each rule with every choice of twins, since a new URL may have only one of them."""
+    uses = lookup(
+        rules.withColumn("token", F.explode("tokens")), merged.select("token", "twins"), ["token"]
+    )
+    choices = keep(uses.groupBy(*rules.columns).agg(F.collect_list("twins").alias("choices")))
+    several = F.filter("choices", lambda twins: F.size(twins) > 1)
+    alone = F.flatten(F.filter("choices", lambda twins: F.size(twins) == 1))
+    spelled = choices.withColumns({"tokens": alone, "choices": several})
+    for _ in range(spelled.agg(F.max(F.size("choices"))).first()[0] or 0):
+        rest = F.filter("choices", lambda _, at: at > 0)
+        next_up = spread(spelled, "tokens", "choices").withColumns(
+            {"twins": F.get("choices", 0), "choices": rest}
+        )
+        chosen = next_up.withColumn("twin", F.explode_outer("twins"))
+        spelled = chosen.withColumn("tokens", F.array_compact(F.concat("tokens", F.array("twin"))))
+    return spelled.withColumn("tokens", F.array_sort("tokens")).select(*rules.columns)
+
+
 def _keyed_by_rarest(rules: DataFrame, frequent: DataFrame) -> DataFrame:
-    uses = lookup(rules.withColumn("token", F.explode("tokens")), frequent, ["token"])
+    counts = frequent.select("token", F.col("fitting").alias("urls"))
+    uses = lookup(rules.withColumn("token", F.explode("tokens")), counts, ["token"])
     return uses.groupBy(*rules.columns).agg(F.min(F.struct("urls", "token"))["token"].alias("key"))
 
 

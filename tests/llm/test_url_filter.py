@@ -49,7 +49,7 @@ def baskets():
     return [(at, own, BLOCK if bad else ALLOW) for at, (own, bad) in enumerate(zip(sets, is_bad))]
 
 
-def test_rules_and_their_matches_equal_brute_force(spark, baskets):
+def assert_equal_to_brute_force(spark, baskets, **options):
     verdicts = defaultdict(Counter)
     for _, own, verdict in baskets:
         for subset in (s for size in range(len(own)) for s in combinations(own, size + 1)):
@@ -67,14 +67,42 @@ def test_rules_and_their_matches_equal_brute_force(spark, baskets):
     }
 
     urls = spark.createDataFrame(baskets, "id bigint, tokens array<string>, verdict string")
-    rules = mine_rules(urls, min_urls=9)
+    rules = mine_rules(urls, min_urls=9, **options)
     mined = {tuple(r.tokens): (r.confidence, r.support, r.verdict) for r in rules.collect()}
     assert mined == pruned
+    assert rules.count() == len(pruned)
     fitting = {at: [r for s, r in confident.items() if {*s} <= {*own}] for at, own, _ in baskets}
     matched = {row.id: row.mined[:3] for row in apply_mined_rules(urls, rules).collect()}
     assert matched == {at: max(own) for at, own in fitting.items() if own}
 
 
+def test_rules_and_their_matches_equal_brute_force(spark, baskets):
+    assert_equal_to_brute_force(spark, baskets)
+
+
+def test_growing_sets_level_by_level_gives_the_same_rules(spark, baskets):
+    assert_equal_to_brute_force(spark, baskets, tokens_per_url=2)
+
+
+def test_rules_of_long_urls_equal_brute_force(spark):
+    chance = random.Random(23)
+    twins = {"a": "axy", "b": "bz"}
+    drawn = [chance.sample("abcdefghijklmno", size) for size in [13] * 10 + [4] * 300]
+    sets = [sorted("".join(twins.get(token, token) for token in own)) for own in drawn]
+    is_bad = [{*"ab"} <= {*own} or {*"cde"} <= {*own} for own in sets]
+    rows = [(at, own, BLOCK if bad else ALLOW) for at, (own, bad) in enumerate(zip(sets, is_bad))]
+    assert_equal_to_brute_force(spark, rows)
+
+
+def test_a_combination_within_a_long_template_blocks_an_unlisted_site(spark):
+    template = "/".join(f"t{at}" for at in range(40))
+    known = [f"http://bad/{template}/free/chips", "http://good/free", "http://good/chips"] * 20
+    listed = listed_rules(spark, [("bad", "", BLOCK), ("good", "", ALLOW)])
+    unlisted = ["http://new/chips-for-free", "http://new/t0", "http://new/free"]
+    rows = sorted(filter_urls(pages(spark, unlisted + known), listed).collect())
+    assert [row.verdict for row in rows[:3]] == [BLOCK, BLOCK, ALLOW]
+
+
 def test_only_the_combination_of_two_tokens_blocks_an_unlisted_site(spark):
     paths = {"free/chips": "bad", "free/books": "good", "fish/chips": "good"}
     known = [f"http://s{at}.{site}/{path}/{at}" for path, site in paths.items() for at in range(20)]
@@ -89,7 +117,7 @@ def test_a_very_common_url_with_many_tokens_does_not_explode(spark):
     url = "http://bad/" + "/".join(f"t{at}" for at in range(80))
     labelled = split_urls(pages(spark, [url] * 300), "page_id", "url")
     rules = mine_rules(labelled.withColumn("verdict", F.lit(BLOCK)))
-    assert [len(rule.tokens) for rule in rules.collect()] == [1] * 12
+    assert [len(rule.tokens) for rule in rules.collect()] == [1] * 81
 
 
 @pytest.mark.parametrize("is_empty", [False, True])
