@@ -22,6 +22,8 @@ CLEAN = -1.0
 
 _START, _END = "\x02", "\x03"
 _FEATURE_BITS = 24
+# How far a subsequence's last byte can be from its first.
+_WIDEST = MOST_SKIPPED + 2
 _BYTES_AT_ONCE = 50_000
 _NEWTON_STEPS, _CONVERGED = 50, 1e-4
 _STEP_SIZES = np.linspace(0, 1.5, 31)[:, None]
@@ -94,6 +96,43 @@ def _separating_plane(signed: np.ndarray, cost: float) -> np.ndarray:
     return plane
 
 
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts`` consecutive numbers from each of ``starts``."""
+    return np.arange(counts.sum()) + np.repeat(starts + counts - np.cumsum(counts), counts)
+
+
+def _least_norms(longest: int) -> np.ndarray:
+    """The norm of a word without repeats, for each number of bytes up to ``longest``."""
+    marked, lasts = np.arange(longest + 1)[:, None] + 2, np.arange(2, _WIDEST + 1)
+    return np.sqrt(np.maximum(marked - lasts, 0) @ ((lasts - 1) * DECAY ** (2 * (lasts - 2))))
+
+
+def _edge_sums(
+    data: np.ndarray, bounds: np.ndarray, table: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """What starting, and what ending, at each of ``bounds`` adds to a word's weighted sum.
+
+    The two make up the whole sum, unless the word is so short that a subsequence spans it.
+    """
+    size, padded = len(data), np.pad(data, _WIDEST).astype(np.int32)
+    ahead = [padded[_WIDEST + step :][:size] for step in range(_WIDEST + 1)]
+    around = {step: padded[bounds + _WIDEST + step] for step in range(-_WIDEST, _WIDEST)}
+
+    def weight(first: np.ndarray | int, middle: np.ndarray, last: np.ndarray | int) -> np.ndarray:
+        return weights.take(table.take(first << 16 | middle << 8 | last))
+
+    opening = closing = 0.0
+    for last in range(2, _WIDEST + 1):
+        middles, decay = range(1, last), DECAY ** (last - 2)
+        inner = sum(weight(ahead[0], ahead[at], ahead[last]) for at in middles)
+        starts = sum(weight(ord(_START), around[at - 1], around[last - 1]) for at in middles)
+        ends = sum(weight(around[-last], around[-at], ord(_END)) for at in middles)
+        before = np.append(0, np.cumsum(inner))
+        opening = opening + decay * (starts - before[bounds])
+        closing = closing + decay * (ends + before[np.maximum(bounds - last, 0)])
+    return opening, closing
+
+
 @dataclass(frozen=True)
 class WordSvm:
     """A weighted sum of kernels with landmark words, plus a ``bias``.
@@ -127,9 +166,46 @@ class WordSvm:
 
     def margins(self, words: pa.Array) -> np.ndarray:
         """The decision value of each word: 1 or more if it is toxic, and at least :data:`CLEAN`."""
+        return self._rate(words, *self._lookup())
+
+    def toxic_runs(
+        self, fragments: pa.Array, reach: np.ndarray
+    ) -> Iterator[tuple[float, int, int, str]]:
+        """Each ``(margin, first, end, word)`` where ``fragments[first:end]`` join to a toxic word.
+
+        A word is toxic if its margin is positive. A run ends at ``reach[first]`` at the latest.
+        Running sums bound every run's margin from above, so that few have to be spelled out.
+        """
+        table, weights = self._lookup()
+        for part in portions(fragments, _BYTES_AT_ONCE):
+            near = pa.concat_arrays([fragments[part.start : max(part.stop, reach[part].max())]])
+            bounds = np.append(0, np.cumsum(pc.binary_length(near).to_numpy()))
+            data = np.frombuffer(near.buffers()[2], np.uint8, bounds[-1])
+            own = np.arange(part.stop - part.start)
+            counts = reach[part] - part.start - own
+            firsts, ends = np.repeat(own, counts), _ranges(own + 1, counts)
+
+            opening, closing = _edge_sums(data, bounds, table, weights)
+            sizes, sums = bounds[ends] - bounds[firsts], opening[firsts] + closing[ends]
+            needed = -self.bias * _least_norms(sizes.max(initial=0))
+            unsettled = (sizes < _WIDEST) | (np.maximum(sums, 0) >= needed[sizes])
+            firsts, ends, sizes = firsts[unsettled], ends[unsettled], sizes[unsettled]
+
+            offsets = pa.py_buffer(np.append(0, np.cumsum(sizes)).astype(np.int32))
+            letters = pa.py_buffer(data[_ranges(bounds[firsts], sizes)])
+            words = pa.StringArray.from_buffers(len(sizes), offsets, letters)
+            encoded = words.dictionary_encode()
+            margins = self._rate(encoded.dictionary, table, weights)[encoded.indices.to_numpy()]
+            toxic = np.flatnonzero(margins > 0)
+            found = (margins[toxic], part.start + firsts[toxic], part.start + ends[toxic])
+            yield from zip(*(column.tolist() for column in found), words.take(toxic).to_pylist())
+
+    def _lookup(self) -> tuple[np.ndarray, np.ndarray]:
         table = np.zeros(1 << _FEATURE_BITS, np.uint16 if len(self.features) < 65_535 else np.int32)
         table[self.features] = np.arange(1, len(self.features) + 1)
-        weights = np.append(0.0, self.weights)
+        return table, np.append(0.0, self.weights)
+
+    def _rate(self, words: pa.Array, table: np.ndarray, weights: np.ndarray) -> np.ndarray:
         margins = np.empty(len(words))
         for part in portions(words, _BYTES_AT_ONCE):
             margins[part] = self._margins(words[part], table, weights)

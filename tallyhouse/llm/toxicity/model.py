@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from tallyhouse.llm.batches import map_values
+from tallyhouse.llm.toxicity.gaps import rejoined_insults
 from tallyhouse.llm.toxicity.kernel import CLEAN, WordSvm
 from tallyhouse.llm.toxicity.words import split_words
 
@@ -17,17 +18,27 @@ _HIGHEST_MARGIN = 1.0
 
 
 def text_evidence(svm: WordSvm, texts: pa.Array) -> np.ndarray:
-    """For each text: by how much its three strongest words exceed a clean one, and a constant."""
+    """For each text: by how much its three strongest words exceed a clean one, and a constant.
+
+    A text is read as it is written and with its gaps closed. The stronger reading fills each place.
+    """
     words, uses = split_words(texts)
-    excess = (np.minimum(svm.margins(words), _HIGHEST_MARGIN) - CLEAN)[uses.values.to_numpy()]
-    owners, excess = uses.value_parent_indices().to_numpy()[excess > 0], excess[excess > 0]
+    margins = svm.margins(words)[uses.values.to_numpy()]
+    written = _strongest(uses.value_parent_indices().to_numpy(), margins, len(texts))
+    insults = rejoined_insults(svm, texts)
+    rejoined = _strongest(insults.owners, insults.margins, len(texts))
+    return np.column_stack([np.maximum(written, rejoined), np.ones(len(texts))])
+
+
+def _strongest(owners: np.ndarray, margins: np.ndarray, texts: int) -> np.ndarray:
+    excess = np.minimum(margins, _HIGHEST_MARGIN) - CLEAN
+    owners, excess = owners[excess > 0], excess[excess > 0]
     excess = excess[np.lexsort((-excess, owners))]
     places = np.arange(len(owners)) - np.searchsorted(owners, owners)
     counts = places < _STRONGEST_WORDS
-    evidence = np.zeros((len(texts), _STRONGEST_WORDS + 1))
-    evidence[owners[counts], places[counts]] = excess[counts]
-    evidence[:, -1] = 1
-    return evidence
+    strongest = np.zeros((texts, _STRONGEST_WORDS))
+    strongest[owners[counts], places[counts]] = excess[counts]
+    return strongest
 
 
 def logistic(values: np.ndarray) -> np.ndarray:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.algorithms.skew import lookup
 from tallyhouse.functions.text import exact_column
 from tallyhouse.llm.batches import list_array, map_values, text_or_empty
+from tallyhouse.llm.toxicity.gaps import rejoined_insults
 from tallyhouse.llm.toxicity.kernel import CLEAN, WordSvm
 from tallyhouse.llm.toxicity.model import ToxicityModel, logistic, text_evidence
 from tallyhouse.llm.toxicity.words import split_words
@@ -66,9 +67,10 @@ def train_toxicity_model(
         bags = keep(_bags(sampled, tasks))
         witnesses = _witnesses(bags, tasks, keep).orderBy(F.desc("texts"), "word")
         toxic = _collect(witnesses, words_per_class)
-        clean_uses = bags.where(F.col("toxic") == 0).select(F.explode("words").alias("word"))
+        clean_texts = bags.where(F.col("toxic") == 0)
+        clean_uses = clean_texts.select(F.explode("words").alias("word"))
         clean = keep(clean_uses.distinct().coalesce(tasks))
-        svm = _fit_words(toxic, clean, words_per_class, landmarks, cost)
+        svm = _fit_words(toxic, clean, clean_texts, words_per_class, landmarks, cost)
         return ToxicityModel(svm, _calibrate(svm, bags, rates))
 
 
@@ -149,9 +151,12 @@ def _witnesses(bags: DataFrame, tasks: int, keep: Keep) -> DataFrame:
 
 
 def _fit_words(
-    toxic: list[str], clean: DataFrame, most: int, landmarks: int, cost: float
+    toxic: list[str], clean: DataFrame, texts: DataFrame, most: int, landmarks: int, cost: float
 ) -> WordSvm:
-    """Fit against random clean words, and again with those that came out as the most toxic."""
+    """Fit against random clean words, and again with those that came out as the most toxic.
+
+    Among these are the neighbours in the clean ``texts`` that only look toxic when they are joined.
+    """
     if not toxic:
         return WordSvm(np.empty(0, int), np.empty(0), CLEAN)
     positives = toxic + _disguises(toxic, most - len(toxic))
@@ -165,11 +170,21 @@ def _fit_words(
     easy, hard = _collect(clean.orderBy(F.xxhash64("word")), most), []
     for _ in range(_HARD_WORD_PASSES):
         svm = fit(hard + easy)
-        rated = clean.withColumn("margin", map_values(F.col("word"), svm.margins, "double"))
+        words = clean.union(_false_alarms(svm, texts))
+        rated = words.withColumn("margin", map_values(F.col("word"), svm.margins, "double"))
         hard += _collect(rated.orderBy(F.desc("margin"), "word"), most // _HARD_WORD_PASSES)
     return fit(hard + easy)
 
 
+def _false_alarms(svm: WordSvm, clean_texts: DataFrame) -> DataFrame:
+    def rejoin(texts: pa.Array) -> pa.ListArray:
+        insults = rejoined_insults(svm, texts)
+        return list_array(insults.words, np.bincount(insults.owners, minlength=len(texts)))
+
+    found = clean_texts.select(map_values(F.col("text"), rejoin, "array<string>").alias("words"))
+    return found.select(F.explode_outer("words").alias("word")).dropna().distinct()
+
+
 def _disguises(words: list[str], most: int) -> list[str]:
     """Copies of ``words`` with a letter inserted or doubled, so that the margin covers them."""
     chance = random.Random(0)

@@ -12,10 +12,10 @@ from tallyhouse.llm.batches import list_array
 _MAY_BE_SPACED = r" \pL \pL \pL"
 _SPACED_OUT = re.compile(r"\b[^\W\d_](?: [^\W\d_]){3,}\b")
 _PADDING = r"[^\pL\pN\pM]+"
-_LONGEST_WORD = 40
+LONGEST_WORD = 40
 # A cut waits for the end of a run of alphabetic letters, if that is near.
-_LONG_STRETCH = rf"[^\x20\x09-\x0D]{{{_LONGEST_WORD}}}" + r"[A-Za-z\x{C0}-\x{1FFF}]{0,20}"
-_SHORTEST_PART = 4
+_LONG_STRETCH = rf"[^\x20\x09-\x0D]{{{LONGEST_WORD}}}" + r"[A-Za-z\x{C0}-\x{1FFF}]{0,20}"
+SHORTEST_PART = 4
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
@@ -33,7 +33,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
     ]
     texts = pc.replace_with_mask(texts, is_spaced, pa.array(joined, texts.type))
     split = pc.ascii_split_whitespace(texts)
-    if pc.any(pc.greater(pc.binary_length(split.values), _LONGEST_WORD)).as_py():
+    if pc.any(pc.greater(pc.binary_length(split.values), LONGEST_WORD)).as_py():
         split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, _LONG_STRETCH, r"\0 "))
     encoded = split.values.dictionary_encode()
     words = pc.utf8_lower(encoded.dictionary)
@@ -46,11 +46,22 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
     return _with_parts(words, uses, parts.flatten(), wholes)
 
 
+def split_fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Every stretch of letters and digits in ``texts``, in order, and the text that it is from."""
+    split = pc.ascii_split_whitespace(texts.fill_null(""))
+    encoded = split.values.dictionary_encode()
+    parts = pc.split_pattern_regex(pc.utf8_lower(encoded.dictionary), _PADDING)
+    parts = parts.take(encoded.indices)
+    owners = split.value_parent_indices().take(parts.value_parent_indices())
+    has_text = pc.not_equal(parts.values, "")
+    return parts.values.filter(has_text), owners.filter(has_text).to_numpy()
+
+
 def _with_parts(
     words: pa.Array, uses: pa.ListArray, parts: pa.Array, wholes: pa.Array
 ) -> tuple[pa.Array, pa.ListArray]:
     """Add the longer ``parts`` as words, used wherever the words at ``wholes`` are."""
-    is_long = pc.greater_equal(pc.utf8_length(parts), _SHORTEST_PART)
+    is_long = pc.greater_equal(pc.utf8_length(parts), SHORTEST_PART)
     is_word = pc.and_(is_long, pc.not_equal(parts, words.take(wholes)))
     parts, wholes = parts.filter(is_word), wholes.filter(is_word).to_numpy()
     counts = np.bincount(wholes, minlength=len(words))

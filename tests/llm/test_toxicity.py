@@ -20,6 +20,7 @@ from tallyhouse.llm.toxicity.kernel import (
     WordSvm,
     kernel_matrix,
 )
+from tallyhouse.llm.toxicity.model import text_evidence
 from tallyhouse.llm.toxicity.words import split_words
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, stored, with_clashing_columns
 
@@ -74,10 +75,30 @@ def test_the_quick_margins_equal_the_exact_ones():
     assert np.sign(exact).tolist() == signs.tolist()
 
 
+def test_toxic_runs_equal_brute_force(monkeypatch):
+    monkeypatch.setattr("tallyhouse.llm.toxicity.kernel._BYTES_AT_ONCE", 100)
+    svm = WordSvm.fit(WORDS, np.array([1, 1, -1, -1, -1, 1, -1, -1]), WORDS, cost=100.0)
+    parts = random.Random(3).choices(["nit", "wit", "n", "i", "t", "ö", "l", "banana"], k=400)
+    reach = np.minimum(np.arange(len(parts)) + 7, len(parts))
+    spans = [(first, end + 1) for first, stop in enumerate(reach) for end in range(first, stop)]
+    margins = svm.margins(pa.array(["".join(parts[first:end]) for first, end in spans]))
+    expected = {span: margin for span, margin in zip(spans, margins) if margin > 0}
+    found = {run[1:3]: run[0] for run in svm.toxic_runs(pa.array(parts), reach)}
+    assert expected and found == pytest.approx(expected)
+
+
+def test_a_gapped_insult_counts_once_and_only_within_one_text(model):
+    evidence = text_evidence(model.svm, pa.array(["nitwit", "ni tw it", "ni", "tw", "it"]))
+    assert evidence[1, 0] == pytest.approx(evidence[0, 0])
+    assert (evidence[:, :-1] + CLEAN > 0).sum(axis=1).tolist() == [1, 1, 0, 0, 0]
+
+
 def test_gapped_and_padded_insults_are_caught(spark, model):
     chance = random.Random(10)
     padded = ["N.I.T.W.I.T", "b u f f o o n", "block-head!"]
     gapped = ["dunderxhead", "nittwit", "bufffooon"]
+    gapped += ["nit wit", "bu ff oon", "dun der\thead", "nit twit", "you,nit wit"]
+    gapped += ["n  i  t  w  i  t", "\r\n".join("dunderhead"), " ".join("youareanitwitindeed")]
     texts = [sentence(chance, insult) for insult in (*INSULTS, *padded, *gapped)]
     texts.append(" ".join(sentence(chance) for _ in range(5_000)) + " nitwit")
     assert scores(spark, model, texts).min() >= TOXIC_FROM
