@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from http import HTTPStatus
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.algorithms.skew import lookup
@@ -26,8 +26,8 @@ class RecordedReplies:
     def receipts(self, documents: DataFrame, earlier: DataFrame) -> DataFrame:
         """A receipt for each of ``documents``, from the replies that no ``earlier`` receipt used.
 
-        Of several documents of one kind and person, the first is answered and the others stay
-        pending. Further pages of an accepted invoice need no reply.
+        Several documents of one kind and person take the replies in turn, in order of their keys.
+        Further pages of an accepted invoice need no reply.
         """
         is_accepted = F.col("status_code") == int(HTTPStatus.CREATED)
         settling = self.replies.where(is_accepted | F.col("status_code").isin(*map(int, REFUSALS)))
@@ -38,10 +38,15 @@ class RecordedReplies:
             F.when(is_accepted, F.col("reply_id").cast("string")).alias("remote_id"),
             F.when(~is_accepted, F.col("detail")).alias("reason"),
         )
-        first_key = F.min_by("key", F.struct(F.length("key"), "key")).alias("key")
-        firsts = documents.groupBy(*_ADDRESS).agg(first_key)
-        answered = lookup(firsts, unused.groupBy(*_ADDRESS).agg(F.min(reply).alias("r")), _ADDRESS)
+        requests = documents.where(F.col("kind") != ITEM_PAGE)
+        requests = requests.select(*_ADDRESS, "key", _turn(F.length("key"), "key"))
+        answers = unused.select(*_ADDRESS, reply.alias("r"), _turn("reply_id"))
+        answered = lookup(requests, answers, [*_ADDRESS, "turn"])
 
         unanswered = F.when(F.col("kind") == ITEM_PAGE, DELIVERED).otherwise(PENDING)
         receipts = documents.join(answered, ["kind", "key"], "left").select("kind", "key", "r.*")
         return receipts.withColumn("status", F.coalesce("status", unanswered))
+
+
+def _turn(*order: Column | str) -> Column:
+    return F.row_number().over(Window.partitionBy(*_ADDRESS).orderBy(*order)).alias("turn")

@@ -108,6 +108,28 @@ def test_a_pending_guest_is_offered_again_and_then_linked(spark, club_with, stor
     assert_same_rows(links, [(2, "people/2")])
 
 
+def test_all_invoices_of_a_payer_take_the_unused_replies_in_turn(spark):
+    # The replies and the names are made up for the test.
+    codes = enumerate([201, 429, 201, 422, None, 201], 1)
+    replies = [(at, "invoice", "Kim", "Neu", code, f"reply {at}") for at, code in codes]
+    replies.append((7, "invoice", "Ana", "Adler", 201, None))
+    unsent = [("invoice", f"2024-{number}", "Kim", "Neu") for number in (11, 9, 10, 12)]
+    unsent += [("invoice", "2024-13", "Ana", "Adler"), ("item_page", "2024-8/2", None, None)]
+    columns = "kind string, key string, first_name string, last_name string"
+    earlier = spark.createDataFrame([(1,)], "reply_id bigint")
+    service = RecordedReplies(frame(spark, replies, SERVICE_REPLIES))
+    receipts = service.receipts(spark.createDataFrame(unsent, columns), earlier)
+    expected = [
+        ("2024-9", "delivered", "3", None),
+        ("2024-10", "refused", None, "reply 4"),
+        ("2024-11", "delivered", "6", None),
+        ("2024-12", "pending", None, None),
+        ("2024-13", "delivered", "7", None),
+        ("2024-8/2", "delivered", None, None),
+    ]
+    assert_same_rows(receipts.select("key", "status", "remote_id", "reason"), expected)
+
+
 def test_only_the_confirmed_payer_is_billed_and_only_once(club_with, store):
     verdicts = [("Ana", 1, False), ("Ana", 1, True), ("Ana", 1, None)]
     verdicts += [("A.", 1, True), ("A.", 2, True)]
