@@ -36,6 +36,8 @@ def similar_pairs(
     rows = checkpoint(rows.select("id", "text").where(F.length("text") >= _GRAM))
     texts = rows.groupBy("text").agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
     texts = checkpoint(spread(texts, "text_id").withColumn("grams", _grams(F.col("text"))))
+    # Spark sizes a checkpoint by the compressed files behind it, and would broadcast all grams.
+    texts = texts.hint("merge")
 
     pairs = _candidates(texts, threshold, crowded_bucket)
     for side in "ab":

@@ -146,6 +146,8 @@ def fan_out(
     The result of such a key is far larger than its input, which adaptive execution can't see. So
     each side of a frequent key is salted into parts of about ``tile_size`` rows, and every pair of
     parts is joined under a key of its own. Other keys are neither salted nor copied.
+
+    Neither side is ever broadcast, as Spark doesn't know the true size of their checkpoints.
     """
     keys = list(keys)
     # Equal rows need different salts. The checkpoints keep a row's salt the same in every retry.
@@ -159,7 +161,7 @@ def fan_out(
     )
     frequent = parts.where(F.col("_left_parts") * F.col("_right_parts") > 1)
     if frequent.isEmpty():
-        return left.join(right, keys, how).drop(*_SIDES)
+        return left.join(right.hint("merge"), keys, how).drop(*_SIDES)
 
     tile, partitions = [*keys, *_SIDES, "_is_tiled"], shuffle_partitions(left)
 
@@ -172,7 +174,7 @@ def fan_out(
         return copied.drop("_left_parts", "_right_parts").repartition(partitions, *tile)
 
     partners = tiled(right, "_right", "_left").withColumn("_is_matched", F.lit(True))
-    joined = tiled(left, "_left", "_right").join(partners, tile, how)
+    joined = tiled(left, "_left", "_right").join(partners.hint("merge"), tile, how)
     # A tiled key always has partners, even if chance left one of its parts empty.
     return joined.where(F.col("_is_matched") | ~F.col("_is_tiled")).drop(
         *_SIDES, "_is_tiled", "_is_matched"

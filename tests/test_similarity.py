@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 
@@ -7,7 +8,7 @@ from tallyhouse.algorithms.similar_texts import similar_pairs
 from tallyhouse.queries.catalog import sql_for
 from tallyhouse.queries.people import approx_similar_contacts, suggest_contact_matches
 from tests import brute_force
-from tests.builders import frame
+from tests.builders import frame, write_table
 from tests.compare import assert_same_rows, bag, run_sql
 
 FOLDING = str.maketrans({"ä": "ae", "ö": "oe", "ü": "ue", "ß": "ss", " ": None, "-": None})
@@ -81,6 +82,22 @@ def test_similar_pairs_are_true_and_nearly_complete(spark, crowded_bucket):
     assert_nearly_all(found, brute_force.similar_pairs(texts))
 
 
+def test_no_table_of_all_texts_passes_through_a_broadcast(spark, tmp_path, monkeypatch, capsys):
+    # Made-up addresses, each of them twice.
+    texts = {number: f"anna adler lindenweg {number // 2}" for number in range(40)}
+    stored = write_table(tmp_path / "texts.parquet", texts.items(), "id bigint, text string")
+    rows = spark.read.parquet(stored)
+    checkpoint = type(rows).checkpoint
+    monkeypatch.setattr(type(rows), "checkpoint", lambda step: step.explain() or checkpoint(step))
+
+    found = similar_pairs(rows, crowded_bucket=1)
+    found.explain()
+    assert_nearly_all(found, brute_force.similar_pairs(texts))
+    assert set(re.findall(r"(\w+Join) \[(?:coalesce\()?text", capsys.readouterr().out)) == {
+        "SortMergeJoin"
+    }
+
+
 def test_approx_similar_contacts(spark, varied_tables):
     texts = {}
     for row in brute_force.rows_of(varied_tables, "contacts"):
