@@ -61,13 +61,27 @@ def pack(*texts: Column) -> Column:
     return F.concat(*parts)
 
 
+def unpack(packed: Column, index: int) -> Column:
+    """The text that :func:`pack` was given at ``index``, if all of its texts were valid UTF-8."""
+    boundary, null = F.lit(_BOUNDARY).cast("string"), F.lit(_NULL).cast("string")
+    text = packed.cast("string")
+    for count in (index + 1, -1):
+        text = F.call_function("substring_index", text, boundary, F.lit(count))
+    return F.nullif(text, null)
+
+
+def digest(packed: Column) -> Column:
+    """The :func:`fingerprint` of texts that are already ``packed``."""
+    return F.unhex(F.md5(packed))
+
+
 def fingerprint(*texts: Column) -> Column:
     """A 128-bit digest of ``texts``, which stands in for a whole row in joins and groupings.
 
     It keeps shuffles at 16 bytes a row however long the notes are. Among a trillion different
     rows, the chance that any two share a digest is about one in 10^15.
     """
-    return F.unhex(F.md5(pack(*texts)))
+    return digest(pack(*texts))
 
 
 def shared_value(label: str, *parts: Column) -> Column:

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.algorithms.frames import estimated_bytes
+from tallyhouse.algorithms.packing import PACKED, pack_rows, unpack_rows
 from tallyhouse.algorithms.skew import counted_hot_keys, hot_keys, is_small, lookup
 from tallyhouse.functions.numbers import comparable_text
-from tallyhouse.functions.text import exact_column, fingerprint
+from tallyhouse.functions.text import digest, exact_column, fingerprint, pack
 from tallyhouse.operators.filters import filter_unpaid
 from tallyhouse.schemas import PAYER, require_columns
 
@@ -27,7 +28,12 @@ _MOST_BROADCAST_KEYS = 1_000_000
 @cache
 def row_key(*columns: str) -> Column:
     """The identity of a row in ``columns``, with plain numbers compared by value."""
-    return fingerprint(*(comparable_text(exact_column(name)) for name in columns)).alias(ROW_KEY)
+    return digest(_comparable_row(*columns)).alias(ROW_KEY)
+
+
+@cache
+def _comparable_row(*columns: str) -> Column:
+    return pack(*(comparable_text(exact_column(name)) for name in columns))
 
 
 def text_key(*columns: str) -> Column:
@@ -54,12 +60,37 @@ def join_on_key(
     keeps Spark from broadcasting on the strength of a file size. The exception is a few new rows
     against years of ledger: once counted, their keys are broadcast to filter it before the shuffle.
     """
+    keyed = _narrowed(keyed, rows, key, large_bytes)
+    identified = rows.select("*", key).hint("merge")
+    return lookup(identified, keyed, [ROW_KEY], how, salted=hot_keys(rows, key)).drop(ROW_KEY)
+
+
+def _narrowed(keyed: DataFrame, rows: DataFrame, key: Column, large_bytes: int) -> DataFrame:
     size = estimated_bytes(keyed)
     is_lopsided = size > large_bytes and size > 10 * estimated_bytes(rows)
     if is_lopsided and rows.select().offset(_MOST_BROADCAST_KEYS).isEmpty():
-        keyed = keyed.join(F.broadcast(rows.select(key)), ROW_KEY, "left_semi")
-    identified = rows.select("*", key).hint("merge")
-    return lookup(identified, keyed, [ROW_KEY], how, salted=hot_keys(rows, key)).drop(ROW_KEY)
+        return keyed.join(F.broadcast(rows.select(key)), ROW_KEY, "left_semi")
+    return keyed
+
+
+def drop_known_rows(rows: DataFrame, known: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The stored ``rows`` whose :func:`row_key` in ``columns`` isn't among the ``known`` keys.
+
+    This is the anti join of :func:`join_on_key` with a far smaller shuffle. Rows travel packed and
+    without their key, which doesn't compress and is worked out again where they arrive. Unless a
+    key is hot, the shuffle that made the ``known`` keys distinct also serves the join.
+    """
+    key, key_of_packed = row_key(*columns), digest(F.col(PACKED))
+    known = _narrowed(known, rows, key, _LARGE_BYTES)
+    packed = pack_rows(rows, columns, _comparable_row(*columns)).hint("merge")
+    if hot := hot_keys(rows, key):
+        identified = packed.withColumn(ROW_KEY, key_of_packed)
+        unknown = lookup(identified, known, [ROW_KEY], "left_anti", hot).drop(ROW_KEY)
+    else:
+        # Spark would move a plain anti join ahead of the packing.
+        marked = packed.join(known, key_of_packed == F.col(ROW_KEY), "left")
+        unknown = marked.where(F.isnull(ROW_KEY)).drop(ROW_KEY)
+    return unpack_rows(unknown, columns, rows.schema)
 
 
 def rows_in(rows: DataFrame, others: DataFrame, key: Column) -> DataFrame:
@@ -79,7 +110,7 @@ def drop_already_billed(
     keys = keys or rows.columns
     require_columns(rows.columns, keys, "the export")
     require_columns(ledger.columns, keys, "the ledger")
-    return rows_not_in(rows, ledger, row_key(*keys))
+    return drop_known_rows(rows, distinct_keys(ledger, row_key(*keys)), keys)
 
 
 def cancelling_rows(ledger: DataFrame, keys: Sequence[str]) -> DataFrame:

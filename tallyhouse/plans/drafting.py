@@ -60,11 +60,10 @@ def draft_run(
 
     numbered = number_invoices(routed.where(is_billable()), config.invoice_date.year, last_issued)
     run[INVOICES] = invoice_headers(numbered, config)
-    run[ITEMS] = _items(due, numbered, config)
+    billed = {kind: keep(kind.ledger_rows(valid_rows(rows), routed)) for kind, rows in due.items()}
+    run[ITEMS] = _items(billed, numbered, config)
     run[REJECTS] = stack(_rejects(kind, rows, routed) for kind, rows in due.items())
-    for kind, rows in due.items():
-        run[kind.ledger_table] = kind.ledger_rows(valid_rows(rows), routed)
-    return run
+    return run | {kind.ledger_table: rows for kind, rows in billed.items()}
 
 
 def _share(kind: ChargeKind, measure: str) -> str:
@@ -92,14 +91,17 @@ def _payer_totals(due: Mapping[ChargeKind, DataFrame]) -> DataFrame:
 
 
 def _items(
-    due: Mapping[ChargeKind, DataFrame], numbered: DataFrame, config: BillingConfig
+    billed: Mapping[ChargeKind, DataFrame], numbered: DataFrame, config: BillingConfig
 ) -> DataFrame:
-    """The items of all invoices. On each, one kind of charge follows after the other."""
+    """The items of all invoices. On each, one kind of charge follows after the other.
+
+    The raw ``billed`` rows were last shuffled by payer, so most days are totalled where they lie.
+    """
     parts = []
     items_before: Column = F.lit(0)
-    for kind, rows in due.items():
+    for kind, rows in billed.items():
         invoices = numbered.select(*PAYER, "invoice_number", items_before.alias("items_before"))
-        items = lookup(kind.items(valid_rows(rows), config), invoices, PAYER, "inner")
+        items = lookup(kind.items(kind.parse(rows), config), invoices, PAYER, "inner")
         parts.append(
             items.select(
                 "invoice_number",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.operators.charges import ChargeKind
 from tallyhouse.operators.filters import filter_unpaid
-from tallyhouse.operators.ledger import cancelling_rows, distinct_keys, join_on_key, row_key
+from tallyhouse.operators.ledger import cancelling_rows, distinct_keys, drop_known_rows, row_key
 from tallyhouse.runtime.scratch import materialize
 
 
@@ -15,10 +15,10 @@ class LedgerCheck:
 
     def __init__(self, kind: ChargeKind, ledger: DataFrame, keys: Sequence[str]):
         self._kind = kind
-        self._key = row_key(*keys)
-        self._billed = materialize(distinct_keys(cancelling_rows(ledger, keys), self._key))
+        self._keys = keys
+        self._billed = materialize(distinct_keys(cancelling_rows(ledger, keys), row_key(*keys)))
 
     def open_rows(self, batch: DataFrame) -> DataFrame:
         """The unpaid rows of ``batch`` that the ledger doesn't hold, parsed."""
-        still_open = join_on_key(filter_unpaid(batch), self._billed, self._key, "left_anti")
+        still_open = drop_known_rows(filter_unpaid(batch), self._billed, self._keys)
         return self._kind.parse(still_open)

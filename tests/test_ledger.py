@@ -1,7 +1,11 @@
+import re
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
+from tallyhouse.algorithms.skew import hot_keys
 from tallyhouse.audits.ledger import blanked_placeholders
 from tallyhouse.operators.charges import DRINKS
 from tallyhouse.operators.ledger import compact, distinct_keys, join_on_key, open_rows, row_key
@@ -72,6 +76,30 @@ def test_a_few_rows_pick_their_keys_out_of_a_large_ledger(spark, capsys):
     assert "LeftSemi, BuildRight" in capsys.readouterr().out
 
 
+def test_the_check_shuffles_each_side_once_and_the_export_without_its_keys(spark, capsys):
+    still_open = open_rows(purchases(spark, purchase()), purchases(spark, purchase(note="x")))
+    still_open.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    columns = sorted(re.findall(r"(\w+)#", row) for row in shuffled)
+    assert columns == [["_packed", "_verbatim"], ["_row_key"]]
+
+
+@pytest.mark.parametrize("is_hot", [False, True], ids=["plain", "salted"])
+def test_open_rows_come_back_byte_for_byte(spark, monkeypatch, is_hot):
+    if is_hot:
+        monkeypatch.setattr("tallyhouse.operators.ledger.hot_keys", partial(hot_keys, min_rows=1))
+    # Made-up notes, some of them corrupted on purpose so that they aren't valid UTF-8.
+    notes = [None, b"", b" ", b"+02.0", "ÿþ🎾".encode(), b"\0", b"a\xffb", b"\xfe", b"\xc3"]
+    extras = frame(spark, [(note, 7) for note in [*notes, b"billed"] * 10], "note binary, till int")
+    export = purchases(spark, purchase(first_name=""), purchase(first_name=None, quantity="2.0"))
+    export = export.drop("note").crossJoin(extras).withColumn("note", F.col("note").cast("string"))
+    is_billed = F.col("note").eqNullSafe("billed")
+
+    found, expected = open_rows(export, export.where(is_billed)), export.where(~is_billed)
+    assert found.dtypes == export.dtypes
+    assert_same_rows(*(rows.withColumn("note", F.hex("note")) for rows in (found, expected)))
+
+
 def test_a_word_that_the_ledger_lost_is_noticed(spark):
     lost, new = purchase(note="NA"), purchase(product="Tee", note="NA")
     found = blanked_placeholders(purchases(spark, lost, new), purchases(spark, purchase()))

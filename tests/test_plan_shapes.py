@@ -1,6 +1,7 @@
 """Properties of the physical plans that small tables would never reveal by their timing."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,6 +91,18 @@ def test_all_jobs_of_a_run_read_a_large_export_little_more_than_once(
     assert 1 <= reads.value / stored.where("paid_status = 'Nicht gezahlt'").count() < 1.5
 
 
+def test_items_are_made_only_of_the_charges_that_are_billed(spark, small_tables, store):
+    club, itemised = Club(spark, small_tables), []
+
+    def counted_items(charges, config):
+        itemised.append(charges.count())
+        return DRINKS.items(charges, config)
+
+    export = replace(club.drinks, kind=replace(DRINKS, items=counted_items))
+    run = bill(store, "first", club.billing_inputs(export), CONFIG)
+    assert 0 < sum(itemised) == run["purchase_ledger"].count() < club.drink_charges.count()
+
+
 def test_changes_after_billing_are_found_in_one_pass_over_each_table(spark, small_tables):
     club = Club(spark, small_tables)
     export, export_reads = counting_reads(club.purchases)
