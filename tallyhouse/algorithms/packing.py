@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tallyhouse.algorithms.frames import computed_once
-from tallyhouse.functions.text import exact_column, pack, unpack
+from tallyhouse.functions.text import exact_column, pack, unpack_first
 
 PACKED = "_packed"
 _VERBATIM = "_verbatim"
@@ -35,13 +35,17 @@ def pack_rows(rows: DataFrame, names: Sequence[str], respelled: Column | None =
 
 def unpack_rows(packed: DataFrame, names: Sequence[str], schema: StructType) -> DataFrame:
     """Undo :func:`pack_rows` for rows that had ``schema``. Columns added since then come last."""
+    added = [name for name in packed.columns if name not in (*schema.names, PACKED, _VERBATIM)]
+    parts = [f"_part_{index}" for index in range(len(names))]
+    first, others = unpack_first(F.col(PACKED))
+    for part in parts:
+        packed = packed.withColumns({part: first, PACKED: others})
     verbatim = F.col(_VERBATIM)
     texts = {
-        name: F.nvl2(verbatim, verbatim[place], unpack(F.col(PACKED), names.index(name)))
+        name: F.nvl2(verbatim, verbatim[place], parts[names.index(name)])
         for place, name in enumerate(_texts(schema, names))
     }
-    added = [name for name in packed.columns if name not in (*schema.names, PACKED, _VERBATIM)]
-    unpacked = computed_once(packed, PACKED).withColumns(texts)
+    unpacked = computed_once(packed, *parts).withColumns(texts)
     return unpacked.select(*map(exact_column, [*schema.names, *added]))
 
 

@@ -61,13 +61,11 @@ def pack(*texts: Column) -> Column:
     return F.concat(*parts)
 
 
-def unpack(packed: Column, index: int) -> Column:
-    """The text that :func:`pack` was given at ``index``, if all of its texts were valid UTF-8."""
+def unpack_first(packed: Column) -> tuple[Column, Column]:
+    """The first text of a :func:`pack` of valid UTF-8, and the pack of the others."""
     boundary, null = F.lit(_BOUNDARY).cast("string"), F.lit(_NULL).cast("string")
-    text = packed.cast("string")
-    for count in (index + 1, -1):
-        text = F.call_function("substring_index", text, boundary, F.lit(count))
-    return F.nullif(text, null)
+    first = F.call_function("substring_index", packed.cast("string"), boundary, F.lit(1))
+    return F.nullif(first, null), F.substr(packed, F.octet_length(first) + len(_BOUNDARY) + 1)
 
 
 def digest(packed: Column) -> Column:

@@ -1,5 +1,6 @@
 """The streaming jobs, each run over a replay of a stored table until it has caught up."""
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,8 @@ from tallyhouse.operators.purchases import parse_prices
 from tallyhouse.operators.statements import PAYER_DAY, list_distinct_products, payer_amounts
 from tallyhouse.plans.drafting import INVOICES
 from tallyhouse.queries.common import CONFIG, Club, new_store
-from tallyhouse.runtime.scratch import materialize, scratch_folder
+from tallyhouse.runtime.files import matching_names
+from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.schemas import PAYER
 from tallyhouse.sources.contact_feed import parse_contact_feed
 from tallyhouse.streaming import billing, contacts, intake, tabs, totals
@@ -40,18 +42,20 @@ def retry_held_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     club, store = Club(spark, data_dir), new_store(spark)
     arrivals = scratch_folder(spark, "arrivals")
-    is_late = F.monotonically_increasing_id() % 3 == 2
-    purchases = materialize(club.purchases.withColumn("_is_late", is_late))
+    # A row's place in its file is the same in every scan, so the two shares never overlap.
+    is_late = club.purchases.metadataColumn("_metadata")["row_index"] % 3 == 2
 
     def bill_arrivals(which: Column, batches: int) -> None:
-        size = drop_off(purchases.where(which).drop("_is_late"), arrivals, batches)
-        rows = watch_folder(spark, "purchases", arrivals, bytes_per_batch=size)
+        drop_off(club.purchases.where(which), arrivals, batches)
+        # A limit in bytes would leave a remainder, and every batch reads all of the ledger's keys.
+        files = len(matching_names(spark, f"{arrivals}/*.parquet"))
+        rows = watch_folder(spark, "purchases", arrivals, math.ceil(files / batches))
         inputs = club.billing_inputs(Export(DRINKS, rows, club.purchase_ledger))
         catch_up(billing.bill_continuously(inputs, store, CONFIG))
 
-    bill_arrivals(~F.col("_is_late"), batches=2)
+    bill_arrivals(~is_late, batches=2)
     billing.retry_held(store, "unchanged", club.billing_inputs(), CONFIG)
-    bill_arrivals(F.col("_is_late"), batches=1)
+    bill_arrivals(is_late, batches=1)
     refreshed = upsert_contacts(club.contacts, parse_contact_feed(club.contact_feed))
     mended = replace(club.billing_inputs(), contacts=refreshed)
     retried = billing.retry_held(store, "mended", mended, CONFIG)[INVOICES]

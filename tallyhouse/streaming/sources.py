@@ -14,6 +14,7 @@ from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.sources.tables import EXPORT_HEADERS, read_table
 
 _SOURCE_FILE = "_source_file"
+_ROWS_WORTH_A_TASK = 100_000
 
 
 def watch_folder(
@@ -64,8 +65,13 @@ def require_known_columns(batch: DataFrame) -> DataFrame:
 
 
 def drop_off(rows: DataFrame, folder: str, batches: int) -> int:
-    """Add ``rows`` to ``folder`` in files for ``batches`` or more, and give a batch's bytes."""
-    rows_per_file = max(1, math.ceil(rows.count() / batches))
+    """Add ``rows`` to ``folder`` in files for ``batches`` or more, and give a batch's bytes.
+
+    A large batch gets a file for every core, as one task has to read all of a row group.
+    """
+    rows_per_batch = max(1, math.ceil(rows.count() / batches))
+    rows_per_core = math.ceil(rows_per_batch / rows.sparkSession.sparkContext.defaultParallelism)
+    rows_per_file = min(rows_per_batch, max(rows_per_core, _ROWS_WORTH_A_TASK))
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     return math.ceil(estimated_bytes(stored) / batches)

@@ -112,6 +112,25 @@ def test_every_charge_is_billed_once_or_still_held(spark, varied_tables):
     assert issued == list(range(issued[0], issued[0] + len(issued)))
 
 
+def test_arrivals_are_written_once_for_all_cores_and_leave_no_remainder_batch(
+    spark, store, tmp_path, monkeypatch
+):
+    rows = [purchase(note=str(number)) for number in range(600)]
+    tables = write_club(tmp_path / "club", purchases=rows, roster=[person()], contacts=[contact(1)])
+    arrivals = tmp_path / "arrivals"
+    monkeypatch.setattr("tallyhouse.streaming.sources._ROWS_WORTH_A_TASK", 1, raising=False)
+    monkeypatch.setattr(streams, "new_store", lambda _: store)
+    monkeypatch.setattr(streams, "scratch_folder", lambda *_: str(arrivals))
+
+    (payer,) = streams.retry_held_purchases(spark, tables).collect()
+    assert payer.billed_rows == len(rows)
+    assert_same_rows(spark.read.parquet(str(arrivals)), rows)
+    cores = min(spark.sparkContext.defaultParallelism, 8)
+    assert len(list(arrivals.glob("*.parquet"))) >= 3 * cores
+    runs = [commit.run_id for commit in store.commits]
+    assert runs == ["batch-0", "batch-1", "unchanged", "batch-2", "mended"]
+
+
 def test_further_export_columns_reach_the_ledger_or_stop_the_stream(spark, store, tmp_path):
     club = Club(spark, write_club(tmp_path / "club", roster=[person()], contacts=[contact(1)]))
     with_till, arrivals = f"{schemas.PURCHASES}, till int", tmp_path / "new arrivals"
