@@ -101,7 +101,12 @@ def _items(
     items_before: Column = F.lit(0)
     for kind, rows in billed.items():
         invoices = numbered.select(*PAYER, "invoice_number", items_before.alias("items_before"))
-        items = lookup(kind.items(kind.parse(rows), config), invoices, PAYER, "inner")
+        items = kind.items(kind.parse(rows), config)
+        if kind.items_per == kind.day:
+            # The calendar bounds a payer's items, so the shuffle that numbered them serves again.
+            items = items.join(invoices, list(PAYER), "left")
+        else:
+            items = lookup(items, invoices, PAYER)
         parts.append(
             items.select(
                 "invoice_number",

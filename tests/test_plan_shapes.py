@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.algorithms.skew import is_small
 from tallyhouse.audits.ledger import changed_after_billing
 from tallyhouse.operators.charges import DRINKS, Export
-from tallyhouse.plans.billing import bill
+from tallyhouse.plans.billing import bill, draft_next_run
 from tallyhouse.queries.catalog import all_queries
 from tallyhouse.queries.common import CONFIG, Club
 
@@ -103,6 +103,16 @@ def test_items_are_made_only_of_the_charges_that_are_billed(spark, small_tables,
     assert 0 < sum(itemised) == run["purchase_ledger"].count() < club.drink_charges.count()
 
 
+def test_numbered_items_find_their_invoice_without_another_shuffle(
+    spark, small_tables, store, configure, capsys
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    club = Club(spark, small_tables)
+    draft_next_run(store, club.billing_inputs(club.drinks), CONFIG)["items"].explain("formatted")
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out))
+    assert "purchase_date#" in shuffled and "title#" not in shuffled
+
+
 def test_changes_after_billing_are_found_in_one_pass_over_each_table(spark, small_tables):
     club = Club(spark, small_tables)
     export, export_reads = counting_reads(club.purchases)
