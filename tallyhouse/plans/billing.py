bill_successive_runs: work through the unchanged inputs once

Symptom: Each of the three runs checked the whole export against the imported ledger and matched roster and contacts again, although only the committed rows change between runs.
Evidence: On 4 million purchases the export was scanned 6 times, and imported ledger, roster and contacts 3 times each. The three ledger checks made 420 of the 773 MB shuffled.
Fix: Runs can share scratch tables of the open rows and the billing directory. Each run applies its cutoff to those rows first, then checks them against what earlier runs committed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2428 -> 1647 s, shuffle 6.68 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 4.36 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 10459 -> 8085 s, shuffle 48.57 -> 35.23 GB, spill 0.00 -> 0.00 GB, read 21.08 -> 22.09 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 2581 -> 2297 s, shuffle 7.25 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 6.33 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -13,10 +13,11 @@ from tallyhouse.config import BillingConfig
 from tallyhouse.operators.charges import DRINKS, FEES, ChargeKind, Export
 from tallyhouse.operators.filters import valid_rows
 from tallyhouse.operators.invoices import last_invoice_sequence
-from tallyhouse.operators.routing import billing_directory, route_payers
+from tallyhouse.operators.routing import route_payers
 from tallyhouse.operators.statements import payer_amounts
 from tallyhouse.plans.drafting import INVOICES, REJECTS, draft_run
 from tallyhouse.plans.outbox import billed_rows
+from tallyhouse.plans.shared import SharedWork
 from tallyhouse.runtime.scratch import Keep, materialize, short_lived_tables
 from tallyhouse.runtime.session import side_by_side
 from tallyhouse.schemas import PAYER, InputError
@@ -87,58 +88,104 @@ def load_inputs(spark: SparkSession, locations: InputLocations) -> BillingInputs
 
 
 def bill(
-    store: RunStore, run_id: str, inputs: BillingInputs, config: BillingConfig
+    store: RunStore,
+    run_id: str,
+    inputs: BillingInputs,
+    config: BillingConfig,
+    shared: SharedWork | None = None,
 ) -> dict[str, DataFrame]:
-    """Commit the next run under ``run_id``, unless that has been done, and return its tables."""
+    """Commit the next run under ``run_id``, unless that has been done, and return its tables.
+
+    Runs that are given the same ``shared`` work through their common inputs only once.
+    """
+
+    def fill(attempt: Attempt) -> None:
+        attempt.append(draft_next_run(store, inputs, config, keep, shared))
+
     with short_lived_tables(store.spark) as keep:
-        return store.run_once(
-            run_id, lambda attempt: attempt.append(draft_next_run(store, inputs, config, keep))
-        )
+        return store.run_once(run_id, fill)
 
 
 def draft_next_run(
-    store: RunStore, inputs: BillingInputs, config: BillingConfig, keep: Keep = materialize
+    store: RunStore,
+    inputs: BillingInputs,
+    config: BillingConfig,
+    keep: Keep = materialize,
+    shared: SharedWork | None = None,
 ) -> dict[str, DataFrame]:
     """The tables of a run that follows on from the inputs and from all runs in ``store``."""
-    return draft_for(store, open_charges(store, inputs, config), inputs, config, keep)
+    due = open_charges(store, inputs, config, shared)
+    return draft_for(store, due, inputs, config, keep, shared)
 
 
-def open_charges(store: RunStore, inputs: BillingInputs, config: BillingConfig) -> DueRows:
+def open_charges(
+    store: RunStore, inputs: BillingInputs, config: BillingConfig, shared: SharedWork | None = None
+) -> DueRows:
     """The due rows that neither their export's ledger nor a run in ``store`` has billed."""
-    return {export.kind: partial(_due_rows, store, export, config) for export in inputs.exports}
+    return {
+        export.kind: partial(_due_rows, store, export, config, shared) for export in inputs.exports
+    }
 
 
 def draft_for(
-    store: RunStore, due: DueRows, inputs: BillingInputs, config: BillingConfig, keep: Keep
+    store: RunStore,
+    due: DueRows,
+    inputs: BillingInputs,
+    config: BillingConfig,
+    keep: Keep,
+    shared: SharedWork | None = None,
 ) -> dict[str, DataFrame]:
     """The tables of a run that bills the ``due`` rows, wherever they come from."""
-    rows, directory, last_issued = prepare_run(store, due, inputs, config, keep)
+    rows, directory, last_issued = prepare_run(store, due, inputs, config, keep, shared)
     return draft_run(store, rows, directory, inputs.roster, last_issued, config, keep)
 
 
 def prepare_run(
-    store: RunStore, due: DueRows, inputs: BillingInputs, config: BillingConfig, keep: Keep
+    store: RunStore,
+    due: DueRows,
+    inputs: BillingInputs,
+    config: BillingConfig,
+    keep: Keep,
+    shared: SharedWork | None = None,
 ) -> tuple[dict[ChargeKind, DataFrame], DataFrame, int]:
     """Work out the ``due`` rows, the billing directory and the last sequence, side by side."""
+    shared, year = shared or SharedWork(keep), config.invoice_date.year
+
+    def stored(find: Callable[[], DataFrame]) -> DataFrame:
+        found = find()
+        return found if shared.holds(found) else keep(found)
+
     directory, last_issued, *rows = side_by_side(
         store.spark,
-        lambda: keep(billing_directory(inputs.roster, inputs.contacts, config.groups)),
-        lambda: last_sequence_in_use(store, inputs.issued_invoices, config.invoice_date.year),
-        *(lambda find=find: keep(find()) for find in due.values()),
+        lambda: shared.directory(inputs.roster, inputs.contacts, config.groups),
+        lambda: last_sequence_in_use(store, inputs.issued_invoices, year, shared),
+        *(partial(stored, find) for find in due.values()),
     )
     return dict(zip(due, rows, strict=True)), directory, last_issued
 
 
-def _due_rows(store: RunStore, export: Export, config: BillingConfig) -> DataFrame:
+def _due_rows(
+    store: RunStore, export: Export, config: BillingConfig, shared: SharedWork | None = None
+) -> DataFrame:
+    """A lone run checks the whole ledger in one join. A series checks the imported part once."""
     kind, keys = export.kind, export.ledger_keys(config)
-    ledger = billed_rows(store, kind, keys, export.ledger)
-    return kind.due(kind.open_rows(export.rows, ledger, keys), config)
-
-
-def last_sequence_in_use(store: RunStore, issued_invoices: DataFrame, year: int) -> int:
+    if shared is None:
+        ledger = billed_rows(store, kind, keys, export.ledger)
+        return kind.due(kind.open_rows(export.rows, ledger, keys), config)
+    due = kind.due(shared.open_rows(export, keys), config)
+    if not store.segments(kind.ledger_table):
+        return due
+    return kind.open_rows(due.drop(*kind.parsed_columns), billed_rows(store, kind, keys), keys)
+
+
+def last_sequence_in_use(
+    store: RunStore, issued_invoices: DataFrame, year: int, shared: SharedWork | None = None
+) -> int:
     """The highest sequence of ``year`` in accounting's snapshot and in the runs of ``store``."""
-    snapshot = issued_invoices.select("invoice_number", "invoice_date")
-    return last_invoice_sequence(store.read(INVOICES, base=snapshot), year)
+    in_snapshot = (shared or SharedWork()).last_sequence(issued_invoices, year)
+    if not store.segments(INVOICES):
+        return in_snapshot
+    return max(in_snapshot, last_invoice_sequence(store.read(INVOICES), year))
 
 
 def record_rejects(

@@ -21,6 +21,7 @@ from tallyhouse.plans.intake import merge_downloads
 from tallyhouse.plans.linking import link_guests
 from tallyhouse.plans.outbox import current_invoices, rows_by_invoice, voided_numbers
 from tallyhouse.plans.reissue import reissue_invoices, void_invoices
+from tallyhouse.plans.shared import shared_work
 from tallyhouse.queries.common import CONFIG, Club, new_store
 from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.schemas import PAYER, PURCHASE_COLUMNS
@@ -153,9 +154,10 @@ def bill_successive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bill up to August, up to October and then the rest on New Year's Day; list all invoices."""
     club, store = Club(spark, data_dir), new_store(spark)
     august, october, new_year = date(2024, 8, 31), date(2024, 10, 31), date(2025, 1, 1)
-    for day, cutoff in ((august, august), (october, october), (new_year, None)):
-        config = BillingConfig(invoice_date=day, completion_date=day, bill_through=cutoff)
-        billing.bill(store, day.isoformat(), club.billing_inputs(club.drinks), config)
+    with shared_work(spark) as shared:
+        for day, cutoff in ((august, august), (october, october), (new_year, None)):
+            config = BillingConfig(invoice_date=day, completion_date=day, bill_through=cutoff)
+            billing.bill(store, day.isoformat(), club.billing_inputs(club.drinks), config, shared)
     return store.read(INVOICES).select(
         "invoice_number", "invoice_date", *PAYER, "contact_id", "total", "row_count"
     )
