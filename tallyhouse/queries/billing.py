resume_billing_run: check the export once for all attempts

Symptom: The stopped attempt, the restart and the follow-up run each repeated the same check against the imported ledger and the same matching of contacts.
Evidence: On 4 million purchases the export was scanned 6 times, and imported ledger, roster, contacts and issued invoices 3 times each. The three ledger checks made 416 of the 840 MB shuffled.
Fix: The three share the open rows, the billing directory and the snapshot's last invoice number. Each still drafts and writes all its own tables, and the follow-up checks the open rows against the committed ledger.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2639 -> 1335 s, shuffle 7.46 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 3.89 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 10124 -> 5983 s, shuffle 53.02 -> 36.88 GB, spill 0.00 -> 0.00 GB, read 23.46 -> 19.14 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 2391 -> 1712 s, shuffle 10.37 -> 8.08 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 4.64 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -131,17 +131,19 @@ def resume_billing_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a recovery, and show each invoice beside what the ledger gained for its payer.
 
     One attempt writes all its data and stops short of the commit. The run is then restarted under
-    the same id, and followed by one more run, which finds nothing left to bill.
+    the same id, and followed by one more run, which finds nothing left to bill. All three share
+    the work on the inputs, but each drafts and writes its own tables from what is committed.
     """
     club = Club(spark, data_dir)
     inputs = club.billing_inputs(club.drinks)
     stopped = Attempt(new_store(spark), "interrupted")
-    stopped.append(billing.draft_next_run(stopped.store, inputs, CONFIG))
-    stopped.flush()
+    with shared_work(spark) as shared:
+        stopped.append(billing.draft_next_run(stopped.store, inputs, CONFIG, shared=shared))
+        stopped.flush()
 
-    store = RunStore(spark, stopped.store.root)
-    for run_id in ("interrupted", "follow-up"):
-        billing.bill(store, run_id, inputs, CONFIG)
+        store = RunStore(spark, stopped.store.root)
+        for run_id in ("interrupted", "follow-up"):
+            billing.bill(store, run_id, inputs, CONFIG, shared)
     gained = payer_amounts(parse_prices(store.read(DRINKS.ledger_table)))
     return (
         store.read(INVOICES)

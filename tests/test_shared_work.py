@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +72,23 @@ def test_successive_runs_read_their_common_inputs_once(spark, folder, passes):
     assert passes("purchases", "purchase_ledger", "roster", "contacts") == [1, 1, 1, 1]
 
 
+def test_a_recovery_reads_its_inputs_once_and_still_makes_every_attempt(
+    spark, folder, store, passes, monkeypatch
+):
+    monkeypatch.setattr(billing, "new_store", lambda _: store)
+    assert_same_rows(
+        billing.resume_billing_run(spark, folder).select("invoice_number", "ledger_rows"),
+        [("2024-8", 4), ("2024-9", 1)],
+    )
+    assert passes(*TABLES) == [1] * len(TABLES)
+    assert len(list(Path(store.root).glob("attempts/*/invoices"))) == 3
+    reopened = RunStore(spark, store.root)
+    assert [commit.run_id for commit in reopened.commits] == ["interrupted", "follow-up"]
+    restart, follow_up = map(reopened.tables_of, reopened.commits)
+    assert follow_up["invoices"].isEmpty() and follow_up["rejects"].count() == 5
+    assert_same_rows(follow_up["rejects"], restart["rejects"])
+
+
 def test_a_series_follows_voidings_and_changes_of_contacts_and_keys(spark, folder, tmp_path):
     club = Club(spark, folder)
     inputs = club.billing_inputs(club.drinks)
@@ -93,5 +111,6 @@ def test_a_series_follows_voidings_and_changes_of_contacts_and_keys(spark, folde
         assert_same_rows(together.read(table), alone.read(table))
 
 
-def test_successive_runs_over_empty_tables_issue_nothing(spark, tmp_path):
-    assert billing.bill_successive_runs(spark, write_club(tmp_path)).isEmpty()
+@pytest.mark.parametrize("query", [billing.bill_successive_runs, billing.resume_billing_run])
+def test_a_series_over_empty_tables_issues_nothing(spark, tmp_path, query):
+    assert query(spark, write_club(tmp_path)).isEmpty()
