@@ -10,10 +10,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.config import ContactGroups
-from tallyhouse.operators.charges import Export
+from tallyhouse.operators.charges import ChargeKind, Export
 from tallyhouse.operators.invoices import last_invoice_sequence
 from tallyhouse.operators.routing import billing_directory
 from tallyhouse.runtime.scratch import Keep, materialize, short_lived_tables
+from tallyhouse.streaming.ledger_check import LedgerCheck
 
 
 class SharedWork:
@@ -41,6 +42,12 @@ class SharedWork:
             lambda: self._keep(export.kind.open_rows(export.rows, export.ledger, keys)),
         )
 
+    def ledger_check(self, kind: ChargeKind, ledger: DataFrame, keys: Sequence[str]) -> LedgerCheck:
+        """The check of a stream's batches against ``ledger``."""
+        return self._once(
+            ("ledger check", kind, ledger, *keys), lambda: LedgerCheck(kind, ledger, keys)
+        )
+
     def last_sequence(self, issued_invoices: DataFrame, year: int) -> int:
         """The highest sequence of ``year`` in accounting's snapshot."""
         return self._once(

@@ -12,6 +12,7 @@ from tallyhouse.operators.contacts import classify_contacts, upsert_contacts
 from tallyhouse.operators.purchases import parse_prices
 from tallyhouse.operators.statements import PAYER_DAY, list_distinct_products, payer_amounts
 from tallyhouse.plans.drafting import INVOICES
+from tallyhouse.plans.shared import shared_work
 from tallyhouse.queries.common import CONFIG, Club, new_store
 from tallyhouse.runtime.files import matching_names
 from tallyhouse.runtime.scratch import scratch_folder
@@ -51,14 +52,15 @@ def retry_held_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
         files = len(matching_names(spark, f"{arrivals}/*.parquet"))
         rows = watch_folder(spark, "purchases", arrivals, math.ceil(files / batches))
         inputs = club.billing_inputs(Export(DRINKS, rows, club.purchase_ledger))
-        catch_up(billing.bill_continuously(inputs, store, CONFIG))
-
-    bill_arrivals(~is_late, batches=2)
-    billing.retry_held(store, "unchanged", club.billing_inputs(), CONFIG)
-    bill_arrivals(is_late, batches=1)
-    refreshed = upsert_contacts(club.contacts, parse_contact_feed(club.contact_feed))
-    mended = replace(club.billing_inputs(), contacts=refreshed)
-    retried = billing.retry_held(store, "mended", mended, CONFIG)[INVOICES]
+        catch_up(billing.bill_continuously(inputs, store, CONFIG, shared))
+
+    with shared_work(spark) as shared:
+        bill_arrivals(~is_late, batches=2)
+        billing.retry_held(store, "unchanged", club.billing_inputs(), CONFIG, shared=shared)
+        bill_arrivals(is_late, batches=1)
+        refreshed = upsert_contacts(club.contacts, parse_contact_feed(club.contact_feed))
+        mended = replace(club.billing_inputs(), contacts=refreshed)
+        retried = billing.retry_held(store, "mended", mended, CONFIG, shared=shared)[INVOICES]
 
     billed = billing.billed_payers(store).join(
         retried.select(*PAYER, F.lit("retried").alias("outcome")), list(PAYER), "left"

@@ -15,11 +15,11 @@ from tallyhouse.operators.charges import DRINKS, ChargeKind
 from tallyhouse.operators.filters import valid_rows
 from tallyhouse.operators.invoices import last_invoice_sequence
 from tallyhouse.operators.ledger import drop_already_billed
-from tallyhouse.operators.routing import billing_directory
 from tallyhouse.plans.billing import BillingInputs, last_sequence_in_use, prepare_run
 from tallyhouse.plans.drafting import INVOICES, draft_run
 from tallyhouse.plans.outbox import VOIDED, require_ledger_columns
-from tallyhouse.runtime.scratch import materialize, short_lived_tables
+from tallyhouse.plans.shared import SharedWork
+from tallyhouse.runtime.scratch import short_lived_tables
 from tallyhouse.runtime.session import side_by_side
 from tallyhouse.schemas import PAYER, InputError
 from tallyhouse.storage.runs import Attempt, RunStore
@@ -34,7 +34,7 @@ _INVOICE_TOTALS = """
 
 
 def bill_continuously(
-    inputs: BillingInputs, store: RunStore, config: BillingConfig
+    inputs: BillingInputs, store: RunStore, config: BillingConfig, shared: SharedWork | None = None
 ) -> DataStreamWriter:
     """Bill the one export of ``inputs``, whose rows are a stream; the other tables are static.
 
@@ -43,17 +43,21 @@ def bill_continuously(
 
     The charges of payers who can't be billed are stored with their batch, for :func:`retry_held`.
     Whatever batch runs have billed into ``store`` counts as part of the ledger.
+
+    Given ``shared``, restarts and retries work through the static tables only once. It must stay
+    open for as long as the stream runs.
     """
     if config.bill_through:
         raise ValueError("a stream can't have a cutoff: the rows after it would never be billed")
     (export,) = inputs.exports
     kind, keys, year = export.kind, export.ledger_keys(config), config.invoice_date.year
     ledger = stack([export.ledger, *_billed_elsewhere(store, kind, keys)])
+    shared = shared or SharedWork()
     check, directory, last_issued = side_by_side(
         store.spark,
-        lambda: LedgerCheck(kind, ledger, keys),
-        lambda: materialize(billing_directory(inputs.roster, inputs.contacts, config.groups)),
-        lambda: last_sequence_in_use(store, inputs.issued_invoices, year),
+        lambda: shared.ledger_check(kind, ledger, keys),
+        lambda: shared.directory(inputs.roster, inputs.contacts, config.groups),
+        lambda: last_sequence_in_use(store, inputs.issued_invoices, year, shared),
     )
 
     def apply(attempt: Attempt, batch: DataFrame) -> None:
@@ -76,6 +80,7 @@ def retry_held(
     inputs: BillingInputs,
     config: BillingConfig,
     kind: ChargeKind = DRINKS,
+    shared: SharedWork | None = None,
 ) -> dict[str, DataFrame]:
     """Bill the charges that the stream in ``store`` has held back, by the contacts of ``inputs``.
 
@@ -94,7 +99,8 @@ def retry_held(
         return kind.parse(rows)
 
     def fill(attempt: Attempt) -> None:
-        due, directory, last_issued = prepare_run(store, {kind: unbilled}, inputs, config, keep)
+        held = {kind: unbilled}
+        due, directory, last_issued = prepare_run(store, held, inputs, config, keep, shared)
         run = draft_run(store, due, directory, inputs.roster, last_issued, config, keep)
         attempt.append(run)
         attempt.replace(table, _held_back(kind, due[kind], run[INVOICES]))

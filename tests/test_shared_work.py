@@ -11,10 +11,13 @@ from tallyhouse import RunStore
 from tallyhouse.plans.billing import bill
 from tallyhouse.plans.reissue import void_invoices
 from tallyhouse.plans.shared import shared_work
-from tallyhouse.queries import billing
+from tallyhouse.queries import billing, streams
 from tallyhouse.queries.common import CONFIG, Club
 from tallyhouse.sources import tables
-from tests.builders import contact, frame, invoice, person, purchase, write_club
+from tallyhouse.streaming.batches import catch_up
+from tallyhouse.streaming.billing import bill_continuously
+from tallyhouse.streaming.sources import replay_table
+from tests.builders import contact, fetch, frame, invoice, person, purchase, write_club
 from tests.compare import assert_same_rows
 
 # All people and purchases, the damaged ones too, are made up for the test.
@@ -89,6 +92,28 @@ def test_a_recovery_reads_its_inputs_once_and_still_makes_every_attempt(
     assert_same_rows(follow_up["rejects"], restart["rejects"])
 
 
+def test_restarts_and_retries_read_again_only_what_has_changed(spark, tmp_path, passes):
+    feed = [fetch(1, 3, firstName="Kim", familyName="Neu", zip="80331")]
+    payers = streams.retry_held_purchases(spark, write_club(tmp_path, contact_feed=feed, **TABLES))
+    assert_same_rows(
+        payers.select("contact_id", "outcome", "billed_rows", "held_rows"),
+        [(1, "streamed", 4, 0), (2, "streamed", 1, 0), (3, "retried", 2, 0)],
+    )
+    assert passes("purchase_ledger", "issued_invoices", "roster", "contacts") == [1, 1, 2, 2]
+
+
+def test_a_stream_sees_what_a_batch_run_billed_since_it_was_last_set_up(spark, folder, store):
+    club = Club(spark, folder)
+    rows = replay_table(spark, "purchases", club.location("purchases"), batches=1)
+    arriving = club.billing_inputs(replace(club.drinks, rows=rows))
+    with shared_work(spark) as shared:
+        bill_continuously(arriving, store, CONFIG, shared)
+        by_hand = bill(store, "by hand", club.billing_inputs(club.drinks), CONFIG, shared)
+        catch_up(bill_continuously(arriving, store, CONFIG, shared))
+    assert len(store.commits) > 1
+    assert_same_rows(store.read("invoices"), by_hand["invoices"])
+
+
 def test_a_series_follows_voidings_and_changes_of_contacts_and_keys(spark, folder, tmp_path):
     club = Club(spark, folder)
     inputs = club.billing_inputs(club.drinks)
